@@ -1,0 +1,59 @@
+"""Exact decimal arithmetic for prices and quantities."""
+
+from __future__ import annotations
+
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from orderhouse.schema import DECIMAL
+
+CENT = Decimal("0.01")
+
+
+def revenue() -> Column:
+    """A line's price after discount."""
+    return F.expr("l_extendedprice * (1 - l_discount)")
+
+
+def charge() -> Column:
+    """A line's price after discount and tax."""
+    return revenue() * (1 + F.col("l_tax"))
+
+
+def exact_sum(value: Column | str, places: int) -> Column:
+    """A decimal sum in the widest type, so that its type does not depend on how it was reached."""
+    return F.sum(value).cast(f"decimal(38,{places})")
+
+
+def ratio(numerator: Column, denominator: Column) -> Column:
+    """The quotient of two exact totals as a double; null if the denominator is zero."""
+    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
+def share(value: Column, condition: Column) -> Column:
+    """The fraction of the sum of `value` that comes from rows meeting `condition`."""
+    return ratio(F.coalesce(F.sum(F.when(condition, value)), F.lit(0)), F.sum(value))
+
+
+def mean(value: Column | str) -> Column:
+    """An unrounded mean. Spark's own average of decimals keeps only four more places."""
+    return ratio(F.sum(value), F.count(value))
+
+
+def mean_to_cents(value: Column | str) -> Column:
+    """The exact mean, rounded once and half away from zero, in integer arithmetic."""
+    cents, count = F.sum(value) * 100, F.nullif(F.count(value), F.lit(0))
+    half = F.when(cents < 0, -count).otherwise(count)
+    return from_cents(F.call_function("div", 2 * cents + half, 2 * count))
+
+
+def from_cents(cents: Column) -> Column:
+    """A whole number of hundredths as a decimal with two places."""
+    return (cents.cast("decimal(15,0)") * F.lit(CENT)).cast(DECIMAL)
+
+
+def cut_to_cents(amount: Column) -> Column:
+    """Drop all but two decimal places, moving toward zero."""
+    return F.when(amount < 0, F.ceil(amount, 2)).otherwise(F.floor(amount, 2))

@@ -1,0 +1,34 @@
+"""Suppliers and customers together with the nations they are in."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderhouse.operators.joins import on
+from orderhouse.warehouse import Warehouse
+
+
+def nations_named(wh: Warehouse, *names: str) -> DataFrame:
+    """The nations with one of the given names."""
+    return wh.nation.where(F.col("n_name").isin(*names))
+
+
+def nations_with_regions(wh: Warehouse) -> DataFrame:
+    """Every nation that lies in a known region, with that region's columns."""
+    return wh.nation.join(wh.region, on(n_regionkey="r_regionkey"))
+
+
+def nations_of_region(wh: Warehouse, region: str) -> DataFrame:
+    """The nations of one region."""
+    return nations_with_regions(wh).where(F.col("r_name") == region)
+
+
+def suppliers_in(wh: Warehouse, nations: DataFrame) -> DataFrame:
+    """The suppliers of some nations, with their nation's columns."""
+    return wh.supplier.join(nations, on(s_nationkey="n_nationkey"))
+
+
+def customers_in(wh: Warehouse, nations: DataFrame) -> DataFrame:
+    """The customers of some nations, with their nation's columns."""
+    return wh.customer.join(nations, on(c_nationkey="n_nationkey"))
