@@ -1,4 +1,4 @@
-"""Exact decimal arithmetic for prices and quantities."""
+"""Exact arithmetic for prices, quantities and counts."""
 
 from __future__ import annotations
 
@@ -27,6 +27,16 @@ def exact_sum(value: Column | str, places: int) -> Column:
     return F.sum(value).cast(f"decimal(38,{places})")
 
 
+def sum_or_zero(value: Column | str) -> Column:
+    """A sum that is 0, not null, when it has no terms."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
+def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division, which unlike `/` does not pass through a double."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient of two exact totals as a double; null if the denominator is zero."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
@@ -34,7 +44,7 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 def share(value: Column, condition: Column) -> Column:
     """The fraction of the sum of `value` that comes from rows meeting `condition`."""
-    return ratio(F.coalesce(F.sum(F.when(condition, value)), F.lit(0)), F.sum(value))
+    return ratio(sum_or_zero(F.when(condition, value)), F.sum(value))
 
 
 def mean(value: Column | str) -> Column:
@@ -46,7 +56,7 @@ def mean_to_cents(value: Column | str) -> Column:
     """The exact mean, rounded once and half away from zero, in integer arithmetic."""
     cents, count = F.sum(value) * 100, F.nullif(F.count(value), F.lit(0))
     half = F.when(cents < 0, -count).otherwise(count)
-    return from_cents(F.call_function("div", 2 * cents + half, 2 * count))
+    return from_cents(whole_quotient(2 * cents + half, 2 * count))
 
 
 def from_cents(cents: Column) -> Column:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +34,14 @@ def strip(text: Column) -> Column:
 def strip_right(text: Column) -> Column:
     """Remove ASCII white space from the end."""
     return F.rtrim(text, F.lit(ASCII_WHITE_SPACE))
+
+
+def holds_any(columns: Sequence[str], characters: str) -> Column:
+    """Whether one of the text columns holds one of the characters; never null."""
+    found = (F.col(name).contains(character) for name in columns for character in characters)
+    return F.coalesce(reduce(or_, found, F.lit(False)), F.lit(False))
+
+
+def blank_out(text: Column, characters: str) -> Column:
+    """Replace each of the characters by a space."""
+    return F.translate(text, characters, " " * len(characters))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -10,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderhouse.functions.literals import constant
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
@@ -19,19 +20,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows, such as a parameter grid, as a constant that needs no Python worker to read."""
     struct = StructType.fromDDL(ddl)
-    document = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows], default=str)
-    values = F.from_json(F.lit(document), f"array<{struct.simpleString()}>", {"mode": "FAILFAST"})
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    values = constant(records, f"array<{struct.simpleString()}>")
     return spark.range(0, 1, numPartitions=1).select(F.inline(values))
 
 
-def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns that later filters refer to.
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters refer to.
 
     Spark pushes a filter through a projection by copying the projected expressions into it, once
-    per mention. It cannot do so through a generator, so each value is computed a single time.
+    per mention. It cannot do so through a generator, so the value is computed a single time.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def aggregate_to_rows(rows: DataFrame, measures: Iterable[Mapping[str, Column]]) -> DataFrame:
@@ -40,3 +40,9 @@ def aggregate_to_rows(rows: DataFrame, measures: Iterable[Mapping[str, Column]])
         F.struct(*(value.alias(name) for name, value in measure.items())) for measure in measures
     ]
     return rows.agg(F.array(*structs).alias("measures")).select(F.inline("measures"))
+
+
+def aggregate_each(frames: Mapping[str, DataFrame], label: str, **aggregates: Column) -> DataFrame:
+    """One row of the same aggregates per frame, even an empty one, named in the column `label`."""
+    columns = [value.alias(name) for name, value in aggregates.items()]
+    return union_all(rows.agg(F.lit(name).alias(label), *columns) for name, rows in frames.items())

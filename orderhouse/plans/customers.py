@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.dates import in_period
-from orderhouse.functions.money import exact_sum, revenue
+from orderhouse.functions.arithmetic import exact_sum, revenue
 from orderhouse.functions.text import contains_in_order
 from orderhouse.operators.joins import on
 from orderhouse.plans.places import customers_in

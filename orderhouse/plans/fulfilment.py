@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.dates import day_literal, in_period
-from orderhouse.functions.money import exact_sum, revenue
+from orderhouse.functions.arithmetic import exact_sum, revenue
 from orderhouse.operators.joins import on, regroup
 from orderhouse.plans.places import nations_named, suppliers_in
 from orderhouse.warehouse import Warehouse

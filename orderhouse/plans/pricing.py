@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.functions.dates import day_literal, in_period
-from orderhouse.functions.money import CENT, charge, exact_sum, ratio, revenue, share
+from orderhouse.functions.arithmetic import CENT, charge, exact_sum, ratio, revenue, share
 from orderhouse.operators.joins import on, regroup
 from orderhouse.warehouse import Warehouse
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.dates import day_literal, in_period
-from orderhouse.functions.money import CENT, exact_sum, revenue
+from orderhouse.functions.arithmetic import CENT, exact_sum, revenue, sum_or_zero
 from orderhouse.generation.standard_lists import SEGMENTS
 from orderhouse.operators.frames import literal_rows
 from orderhouse.operators.groups import best_per_key, top_per_key
@@ -62,7 +62,7 @@ def forecast_revenue(
         grid.join(cells, covers, "left")
         .groupBy(*grid.columns)
         .agg(
-            F.coalesce(F.sum("lines"), F.lit(0)).alias("line_count"),
+            sum_or_zero("lines").alias("line_count"),
             exact_sum(F.col("price") * discount, 4).alias("revenue"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.dates import in_period
-from orderhouse.functions.money import exact_sum, revenue, share
+from orderhouse.functions.arithmetic import exact_sum, revenue, share
 from orderhouse.operators.joins import on, regroup
 from orderhouse.plans.places import customers_in, nations_named, nations_of_region, suppliers_in
 from orderhouse.warehouse import Warehouse

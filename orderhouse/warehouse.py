@@ -35,7 +35,9 @@ class Warehouse:
     @classmethod
     def from_database(cls, spark: SparkSession, database: str) -> Warehouse:
         """The tables of a database in the session's catalog."""
-        return cls(spark, lambda table: spark.table(f"{database}.{table.name}"))
+        return cls(
+            spark, lambda table: spark.table(f"{database}.{table.name}").select(*table.columns)
+        )
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Warehouse:
