@@ -52,10 +52,10 @@ def audit_line_rules(wh: Warehouse) -> DataFrame:
     )
     tallies = (
         {
-            "rule_name": F.lit(name),
-            "passed": F.count_if(name),
-            "failed": F.count(name) - F.count_if(name),
-            "undecided": F.count("*") - F.count(name),
+            "rule_name": f"'{name}'",
+            "passed": f"count_if({name})",
+            "failed": f"count({name}) - count_if({name})",
+            "undecided": f"count(*) - count({name})",
         }
         for name in rules
     )

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from orderhouse.operators.frames import aggregate_to_rows, union_all
 from orderhouse.schema import DECIMAL, TABLES, TEXT, Field
@@ -15,23 +14,22 @@ WHOLE_DIGITS = 13
 def audit_columns(wh: Warehouse) -> DataFrame:
     """Per column: forbidden nulls, values that are too long or too large, and the longest text."""
     return union_all(
-        aggregate_to_rows(wh[table], map(_measures, table.fields)).select(
-            F.lit(table.name).alias("table_name"), "*"
-        )
+        aggregate_to_rows(wh[table], (_measures(wh, table, field) for field in table.fields))
         for table in TABLES
     )
 
 
-def _measures(field: Field) -> dict[str, Column]:
-    value, zero = F.col(field.name), F.lit(0).cast("bigint")
-    oversized, longest = zero, F.lit(None).cast("int")
+def _measures(wh: Warehouse, table: Table, field: Field) -> dict[str, str]:
+    name, oversized, longest = field.name, "0L", "int(NULL)"
     if field.type == TEXT:
-        oversized, longest = F.count_if(F.length(value) > field.length), F.max(F.length(value))
-    elif field.type == DECIMAL:
-        oversized = F.count_if((value >= 10**WHOLE_DIGITS) | (value <= -(10**WHOLE_DIGITS)))
+        oversized, longest = f"count_if(length({name}) > {field.length})", f"max(length({name}))"
+    elif field.type == DECIMAL and (name, DECIMAL) not in wh[table].dtypes:
+        # Only a column that is stored in a wider type than the declared one can be out of range.
+        oversized = f"count_if(abs({name}) >= {10**WHOLE_DIGITS})"
     return {
-        "column_name": F.lit(field.name),
-        "null_violations": zero if field.nullable else F.count("*") - F.count(value),
+        "table_name": f"'{table.name}'",
+        "column_name": f"'{name}'",
+        "null_violations": "0L" if field.nullable else f"count(*) - count({name})",
         "size_violations": oversized,
         "max_length": longest,
     }

@@ -14,9 +14,10 @@ from orderhouse.audits.tolerance import KNOWN_CLASSES, comparable_number, is_tol
 from orderhouse.functions.arithmetic import ratio
 from orderhouse.functions.literals import constant
 from orderhouse.functions.text import strip_right
-from orderhouse.operators.frames import union_all, with_computed_once
+from orderhouse.operators.frames import in_even_ranges, union_all, with_computed_once
 from orderhouse.sources.answer_sets import answer_rows, read_answer_lines, split_cells
 from orderhouse.storage.drafts import Draft
+from orderhouse.storage.workspace import stage
 
 # The system whose answers are expected, and the one whose answers are checked.
 Pair = tuple[str, str]
@@ -55,6 +56,11 @@ def all_pairs(systems: Sequence[str]) -> list[Pair]:
     return list(combinations(sorted(systems), 2))
 
 
+def log_name(pair: Pair) -> str:
+    """The folder of a pair's logs."""
+    return "findings-" + "+".join(quote(name, safe="") for name in pair)
+
+
 def as_system(answer_lines: DataFrame, name: str) -> DataFrame:
     """The lines of one folder of answer sets as the single run of a system."""
     return answer_lines.withColumns({"run_id": F.lit(1).cast("bigint"), "system_name": F.lit(name)})
@@ -77,23 +83,20 @@ def compare_folders(
 def compare(
     lines: DataFrame, classes: DataFrame, pairs: Sequence[Pair], log_folder: str
 ) -> Comparison:
-    """Compare pairs of systems, and log the findings in a folder per pair and query.
+    """Compare pairs of systems, and log the findings as JSON lines per pair and query.
 
     `lines` has `run_id`, `system_name`, `query_no`, `line_no` and `line`. A pair's new log
     replaces its earlier one; the logs of other pairs stay.
     """
-    spark, found = lines.sparkSession, find_differences(lines, classes, pairs)
-    draft = Draft(spark, log_folder)
-    logs = found.withColumn("query", F.col("query_no")).hint("rebalance", "pair_no", "query")
-    logs.write.partitionBy("pair_no", "query").parquet(draft / "findings")
-    paths = [
-        draft.publish(f"findings/pair_no={no}", f"findings-{quote(a, '')}+{quote(b, '')}")
-        for no, (a, b) in enumerate(pairs)
-    ]
-    logged = spark.read.schema(found.drop("pair_no").schema).option("recursiveFileLookup", True)
+    findings = stage(find_differences(lines, classes, pairs), "findings")
+    draft = Draft(lines.sparkSession, log_folder)
+    logs = in_even_ranges(findings, "pair_no", "query_no", "run_id", "row_no", "col_no")
+    logs.write.partitionBy("pair_no", "query_no").json(draft / "findings")
+    for pair_no, pair in enumerate(pairs):
+        draft.publish(f"findings/pair_no={pair_no}", log_name(pair))
     queries = lines.select("query_no").distinct()
     compared = queries.select("query_no", F.inline(_pair_table(pairs))).select(*PAIR_AND_QUERY)
-    return Comparison(logged.parquet(*paths), compared)
+    return Comparison(findings.drop("pair_no"), compared)
 
 
 def find_differences(lines: DataFrame, classes: DataFrame, pairs: Sequence[Pair]) -> DataFrame:

@@ -6,17 +6,19 @@ from functools import reduce
 from graphlib import TopologicalSorter
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderhouse.audits.foreign_keys import names_parent
 from orderhouse.audits.primary_keys import repeated_keys, versions
 from orderhouse.functions.arithmetic import sum_or_zero
 from orderhouse.operators.frames import aggregate_each
-from orderhouse.operators.joins import join_summary, on
+from orderhouse.operators.joins import join_summary
 from orderhouse.schema import FOREIGN_KEYS, TABLES, ForeignKey, Table
 from orderhouse.session import in_parallel
-from orderhouse.storage.quarantine import write_apart
+from orderhouse.storage.quarantine import quarantine_name, write_apart
 from orderhouse.storage.snapshots import Snapshot, SnapshotFolder, StoredTable
+from orderhouse.storage.workspace import stage
 from orderhouse.warehouse import Warehouse
 
 NULL, DUPLICATE, ORPHAN = "null", "duplicate", "orphan"
@@ -33,13 +35,25 @@ def enforce_constraints(wh: Warehouse, folder: str) -> Snapshot:
     snapshots, repeated = SnapshotFolder(wh.spark, folder), repeated_keys(wh)
     stored: dict[str, StoredTable] = {}
 
+    def prejudge(table: Table) -> DataFrame:
+        return _judge_rows(wh[table], table, repeated.get(table))
+
+    prejudged = dict(zip(TABLES, in_parallel(wh.spark, prejudge, TABLES)))
+
+    def orphan_test(link: ForeignKey) -> tuple[DataFrame, Column]:
+        return _orphan_test(wh[link.child], link, stored[link.parent.name].read(wh.spark))
+
     def clean(table: Table) -> None:
-        judged = _judge_rows(wh[table], table, repeated.get(table))
-        for link in _enforced_links(table):
-            judged = _refuse_orphans(judged, link, stored[link.parent.name].read(wh.spark))
+        judged, links = prejudged[table], _enforced_links(table)
+        for link, (keys, is_orphan) in zip(links, in_parallel(wh.spark, orphan_test, links)):
+            judged = (
+                judged.join(keys, names_parent(link), "left")
+                .withColumn("reason", F.coalesce("reason", F.when(is_orphan, ORPHAN)))
+                .drop(*keys.columns)
+            )
         kept, removed = write_apart(judged, snapshots.new_path(table.name))
         stored[table.name] = StoredTable(kept, table.ddl)
-        stored[f"{table.name}_quarantine"] = StoredTable(
+        stored[quarantine_name(table.name)] = StoredTable(
             removed, f"{table.ddl}, reason string, copies bigint"
         )
 
@@ -58,7 +72,7 @@ def describe_enforcement(published: Snapshot) -> DataFrame:
 
     def outcomes(table: Table) -> DataFrame:
         kept = published[table.name].select(F.lit(None).alias("reason"), F.lit(1).alias("copies"))
-        return published[f"{table.name}_quarantine"].select("reason", "copies").unionByName(kept)
+        return published[quarantine_name(table.name)].select("reason", "copies").unionByName(kept)
 
     reason = F.col("reason")
     removed = {
@@ -86,8 +100,8 @@ def _judge_rows(rows: DataFrame, table: Table, repeated: DataFrame | None) -> Da
     if repeated is None:
         return rows.withColumns(verdict)
 
-    contested = versions(rows, table, repeated)
-    rivals = contested.groupBy(*key).agg(F.count_if(~has_null & (F.col("copies") > 0)).alias("rivals"))
+    contested = stage(versions(rows, table, repeated), "contested_rows")
+    rivals = contested.groupBy(*key).agg(F.count_if(~has_null).alias("rivals"))
     survivors = (~has_null & (F.col("rivals") == 1)).cast("bigint")
     shares = F.array(
         F.struct(F.lit(None).cast("string").alias("reason"), survivors.alias("copies")),
@@ -101,11 +115,15 @@ def _judge_rows(rows: DataFrame, table: Table, repeated: DataFrame | None) -> Da
     return settled.where("copies > 0").unionByName(uncontested)
 
 
-def _refuse_orphans(judged: DataFrame, link: ForeignKey, parents: DataFrame) -> DataFrame:
+def _orphan_test(rows: DataFrame, link: ForeignKey, parents: DataFrame) -> tuple[DataFrame, Column]:
+    """Keys to look a row's parent up in, and what tells an orphan after that outer join.
+
+    For a growing parent these are the keys that are missing, found from the key columns alone.
+    While few are, the wide rows are checked against them without being shuffled.
+    """
     parent_key = link.parent.key
-    is_orphan = F.col(parent_key[0]).isNull()
-    return (
-        judged.join(parents.select(*parent_key), on(**dict(zip(link.columns, parent_key))), "left")
-        .withColumn("reason", F.coalesce("reason", F.when(is_orphan, ORPHAN)))
-        .drop(*parent_key)
-    )
+    keys, found = parents.select(*parent_key), F.col(parent_key[0]).isNotNull()
+    if not link.parent.grows:
+        return keys, ~found
+    named = rows.select(*link.columns).toDF(*parent_key).distinct()
+    return stage(named.join(keys, list(parent_key), "left_anti"), "missing_keys"), found

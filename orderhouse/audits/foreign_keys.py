@@ -19,10 +19,15 @@ from orderhouse.warehouse import Warehouse
 ENTITY_TABLES = (CUSTOMER, ORDERS, PART, SUPPLIER)
 
 
+def names_parent(link: ForeignKey) -> list[Column]:
+    """The condition that joins a child to its parent."""
+    return on(**dict(zip(link.columns, link.parent.key)))
+
+
 def orphan_rows(wh: Warehouse, link: ForeignKey) -> DataFrame:
     """The child rows that name a parent which does not exist. A null names nothing."""
-    names_parent = on(**dict(zip(link.columns, link.parent.key)))
-    return wh[link.child].dropna(subset=link.columns).join(wh[link.parent], names_parent, "left_anti")
+    children = wh[link.child].dropna(subset=link.columns)
+    return children.join(wh[link.parent], names_parent(link), "left_anti")
 
 
 def audit_foreign_keys(wh: Warehouse) -> DataFrame:

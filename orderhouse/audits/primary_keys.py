@@ -56,7 +56,7 @@ def versions(rows: DataFrame, table: Table, keys: DataFrame) -> DataFrame:
 
 def audit_primary_keys(wh: Warehouse) -> DataFrame:
     """Per table: how many keys repeat, and how many of those have rows that disagree."""
-    tallies = [row_counts(wh)]
+    tallies = [row_counts(wh).withColumns({"surplus": F.lit(0), "versions": F.lit(0)})]
     for table, keys in repeated_keys(wh).items():
         per_key = (
             versions(wh[table], table, keys)
@@ -64,14 +64,9 @@ def audit_primary_keys(wh: Warehouse) -> DataFrame:
             .agg((F.sum("copies") - 1).alias("surplus"), F.count("*").alias("versions"))
         )
         tallies.append(per_key.select(F.lit(table.name).alias("table_name"), "surplus", "versions"))
-    measures = ("row_count", "surplus", "versions")
-    filled = (
-        rows.withColumns({name: F.lit(0) for name in measures if name not in rows.columns})
-        for rows in tallies
-    )
     rows, surplus = sum_or_zero("row_count"), sum_or_zero("surplus")
     return (
-        union_all(filled)
+        union_all(tallies, fill=True)
         .groupBy("table_name")
         .agg(
             rows.alias("row_count"),

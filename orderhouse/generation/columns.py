@@ -77,7 +77,7 @@ def with_text(
         .withColumn("passage_no", draw(1, passages))
         .withColumn("text_length", shortest + draw(2, longest - shortest + 1))
         .join(F.broadcast(pool), "passage_no")
-        .withColumn(name, F.substr("passage", start, "text_length"))
+        .withColumn(name, F.substr("passage", start, "text_length").cast("string"))
         .drop("text_hash", "text_length", *pool.columns)
     )
 
@@ -91,6 +91,9 @@ def _passages(spark: SparkSession, vocabulary: Vocabulary, length: int) -> tuple
     for depth, rules in enumerate(levels[:-1]):
         symbols = F.split(F.concat_ws(" ", _expand(symbols, rules, depth)), " ")
     text = F.concat_ws("", _expand(symbols, levels[-1], len(levels)))
+    if all(word.isascii() for forms in levels[-1].values() for word, _ in forms):
+        # Bytes can be cut at an offset directly; text must be walked character by character.
+        text = text.cast("binary")
     pool = (
         spark.range(0, count, numPartitions=8)
         .select(F.col("id").cast("int").alias("passage_no"))

@@ -8,20 +8,19 @@ from collections.abc import Sequence
 
 from orderhouse.generation.tables import Generator
 from orderhouse.generation.vocabulary import VocabularyError
-from orderhouse.schema import NATION, REGION, TABLES, Table
+from orderhouse.schema import TABLES, Table
 from orderhouse.session import in_parallel
 from orderhouse.sources import delimited, insert_script
 from orderhouse.sources.lines import file_stem
 from orderhouse.storage.drafts import Draft
 
 RENDERERS = {"delimited": delimited.render, "insert": insert_script.render}
-UNCHUNKED_TABLES = (REGION, NATION)
 RECIPE = "_recipe"
 
 
 def chunk_name(table: Table, chunk_no: int) -> str:
     """The name of a chunk. It is a folder of part files, so that many tasks can write it."""
-    return file_stem(table) if table in UNCHUNKED_TABLES else f"{file_stem(table)}.{chunk_no}"
+    return f"{file_stem(table)}.{chunk_no}" if table.grows else file_stem(table)
 
 
 def write_files(
@@ -48,7 +47,7 @@ def write_files(
     _agree_on_recipe(draft, _recipe(generator, chunk_count, file_format), force)
 
     def write(table: Table) -> list[str]:
-        count, chunks = (1, [1]) if table in UNCHUNKED_TABLES else (chunk_count, wanted)
+        count, chunks = (chunk_count, wanted) if table.grows else (1, [1])
         pending = [no for no in chunks if force or not draft.destination.has(chunk_name(table, no))]
         if pending:
             rows = generator.rows(table, generator.units(table, count, pending))

@@ -12,10 +12,10 @@ from orderhouse.generation.scale import chunk_span, numbered_units
 from orderhouse.generation.tables import Generator
 from orderhouse.operators.differences import differing_rows, fingerprint
 from orderhouse.operators.frames import literal_rows
-from orderhouse.schema import CUSTOMER, LINEITEM, ORDERS, PART, PARTSUPP, SUPPLIER, Table
+from orderhouse.schema import TABLES, Table
 from orderhouse.session import in_parallel
 
-GROWING_TABLES = (SUPPLIER, CUSTOMER, PART, PARTSUPP, ORDERS, LINEITEM)
+GROWING_TABLES = tuple(table for table in TABLES if table.grows)
 CHUNK_COUNTS = (1, 2, 3, 4, 7, 8, 11, 13, 16, 17, 32, 64)
 RUNS_DDL = (
     "table_name string, chunk_count int, row_count bigint, last_key bigint, "

@@ -11,7 +11,7 @@ from orderhouse.functions.arithmetic import revenue, sum_or_zero
 from orderhouse.operators.frames import aggregate_to_rows, union_all
 from orderhouse.operators.joins import on
 from orderhouse.plans.pricing import PRICING_GROUP, shipped_by
-from orderhouse.schema import TABLES
+from orderhouse.schema import TABLES, Table
 from orderhouse.warehouse import Warehouse
 
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
@@ -21,10 +21,9 @@ RANK_ACCURACY = 1000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def distinct_estimate(column: str) -> Column:
-    """An aggregate HyperLogLog estimate of a column's distinct values, never above their number."""
-    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-    return F.least(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)), F.count(column))
+def _distinct_estimate(column: str) -> str:
+    """SQL for a HyperLogLog estimate of an integer column's distinct values."""
+    return f"least(hll_sketch_estimate(hll_sketch_agg({column}, {SKETCH_BITS})), count({column}))"
 
 
 def sampled_pricing_summary(
@@ -54,8 +53,8 @@ def suppliers_per_brand(wh: Warehouse) -> DataFrame:
         .groupBy("p_brand", F.year("l_shipdate").alias("ship_year"))
         .agg(
             F.count("*").alias("line_count"),
-            distinct_estimate("l_suppkey").alias("est_suppliers"),
-            distinct_estimate("l_orderkey").alias("est_orders"),
+            F.expr(_distinct_estimate("l_suppkey")).alias("est_suppliers"),
+            F.expr(_distinct_estimate("l_orderkey")).alias("est_orders"),
         )
     )
 
@@ -63,20 +62,21 @@ def suppliers_per_brand(wh: Warehouse) -> DataFrame:
 def column_profile(wh: Warehouse) -> DataFrame:
     """Per column: its rows, its nulls and about how many distinct values it has."""
 
-    def measures(column: str) -> dict[str, Column]:
-        return {
-            "column_name": F.lit(column),
-            "row_count": F.count("*"),
-            "null_count": F.count("*") - F.count(column),
-            "est_distinct": distinct_estimate(column),
-        }
-
-    return union_all(
-        aggregate_to_rows(wh[table], map(measures, table.columns)).select(
-            F.lit(table.name).alias("table_name"), "*"
+    def profile(table: Table) -> DataFrame:
+        hashes = (f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in table.columns)
+        measures = (
+            {
+                "table_name": f"'{table.name}'",
+                "column_name": f"'{name}'",
+                "row_count": "count(*)",
+                "null_count": f"count(*) - count({name})",
+                "est_distinct": _distinct_estimate(name),
+            }
+            for name in table.columns
         )
-        for table in TABLES
-    )
+        return aggregate_to_rows(wh[table].selectExpr(*hashes), measures)
+
+    return union_all(map(profile, TABLES))
 
 
 def order_value_quantiles(wh: Warehouse, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:

@@ -9,41 +9,55 @@ from orderhouse.functions.arithmetic import ratio, whole_quotient
 from orderhouse.generation.tables import CODE_LISTS
 from orderhouse.inputs import NAMED_LISTS
 from orderhouse.operators.frames import union_all
-from orderhouse.schema import LINEITEM, ORDERS, TABLES
+from orderhouse.schema import TABLES
 from orderhouse.storage.drafts import Draft
 from orderhouse.warehouse import Warehouse
 
 WORD_LISTS = ("nouns", "verbs", "adjectives", "adverbs")
 GREATEST_WEIGHT = 2**31 - 1
+_USES = ("list_name", "token", "uses")
 
 
 def fit_weights(wh: Warehouse, named_lists: DataFrame) -> DataFrame:
-    """How often each code and word occurs, as `fitted_weight`, and its `share` of its list.
+    """How often each code and word occurs, as `fitted_weight`, and its `share` of its list."""
+    code_lists = [name for name, _ in CODE_LISTS.values()]
+    entries = named_lists.where(F.col("list_name").isin(*WORD_LISTS, *code_lists))
+    token, weight = ["list_name", "token"], F.col("fitted_weight")
+    counts = (
+        union_all([*_code_uses(wh), _word_uses(wh)])
+        .join(entries, token, "left_semi")
+        .groupBy(*token)
+        .agg(F.sum("uses").alias("uses"))
+    )
+    return (
+        entries.join(counts, token, "left")
+        .select("list_name", "pos", "token", F.coalesce("uses", F.lit(0)).alias("fitted_weight"))
+        .withColumn("share", ratio(weight, F.sum(weight).over(Window.partitionBy("list_name"))))
+    )
 
-    Words are the runs of ASCII letters in the whole comments of orders and lines.
-    """
-    codes = [
-        wh[table].select(F.lit(CODE_LISTS[column][0]).alias("source"), F.col(column).alias("token"))
+
+def _code_uses(wh: Warehouse) -> list[DataFrame]:
+    return [
+        wh[table].select(F.lit(CODE_LISTS[column][0]), column, F.lit(1)).toDF(*_USES)
         for table in TABLES
         for column in table.columns
         if column in CODE_LISTS
     ]
-    words = [
-        wh[table].select(
-            F.lit("comments").alias("source"),
-            F.explode(F.split(table.comment_column, "[^A-Za-z]+")).alias("token"),
-        )
-        for table in (ORDERS, LINEITEM)
-    ]
-    name, weight = F.col("list_name"), F.col("fitted_weight")
-    entries = named_lists.where(name.isin(*WORD_LISTS, *(code for code, _ in CODE_LISTS.values())))
-    entries = entries.withColumn("source", F.when(name.isin(*WORD_LISTS), "comments").otherwise(name))
-    seen = ["source", "token"]
-    counts = union_all(codes + words).join(entries, seen, "left_semi").groupBy(*seen).count()
+
+
+def _word_uses(wh: Warehouse) -> DataFrame:
+    """Words are the runs of ASCII letters in the whole comments of orders and lines.
+
+    What stands between spaces is counted first, so the costlier pattern sees each spelling once.
+    """
+    comments = wh.orders.select("o_comment").union(wh.lineitem.select("l_comment"))
     return (
-        entries.join(counts, seen, "left")
-        .select("list_name", "pos", "token", F.coalesce("count", F.lit(0)).alias("fitted_weight"))
-        .withColumn("share", ratio(weight, F.sum(weight).over(Window.partitionBy("list_name"))))
+        comments.select(F.explode(F.split("o_comment", " ")).alias("spelling"))
+        .groupBy("spelling")
+        .agg(F.count("*").alias("uses"))
+        .withColumn("token", F.explode(F.regexp_extract_all("spelling", F.lit("[A-Za-z]+"), 0)))
+        .withColumn("list_name", F.explode(F.lit(list(WORD_LISTS))))
+        .select(*_USES)
     )
 
 

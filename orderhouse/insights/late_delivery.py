@@ -53,41 +53,44 @@ def score_late_delivery(wh: Warehouse, train_before: date = date(1997, 1, 1)) ->
     examples = stage(delivery_examples(wh), "deliveries")
     is_training = F.col("o_orderdate") < day_literal(train_before)
     training, scored = examples.where(is_training), examples.where(~is_training)
-    model = _fit_terms(training)
-    if model is None:
+    log_odds = _learn_terms(examples, is_training)
+    if log_odds is None:
         return scored.select(*LINEITEM.key, "is_late", F.lit(0.5).alias("p_late"))
 
     expected = _probability(F.col("log_odds"))
     surprise = F.sum(F.col("is_late").cast("double") - expected)
     evidence = F.sum(expected * (1 - expected))
     corrections = (
-        _with_log_odds(training.where("l_suppkey IS NOT NULL"), model)
+        join_summary(training.where("l_suppkey IS NOT NULL"), log_odds, TERMS)
         .groupBy("l_suppkey")
         .agg((surprise / (evidence + SUPPLIER_SPREAD**-2)).alias("correction"))
     )
     p_late = _probability(F.col("log_odds") + F.coalesce("correction", F.lit(0.0)))
-    return join_summary(_with_log_odds(scored, model), corrections, ["l_suppkey"], "left").select(
-        *LINEITEM.key, "is_late", F.round(p_late, 6).alias("p_late")
+    return (
+        join_summary(scored, log_odds, TERMS)
+        .transform(join_summary, corrections, ["l_suppkey"], "left")
+        .select(*LINEITEM.key, "is_late", F.round(p_late, 6).alias("p_late"))
     )
 
 
-def _fit_terms(training: DataFrame) -> PipelineModel | None:
-    """Fit on counts of equal examples, so that iterations do not pass over the lines again."""
-    label = F.col("is_late").cast("double").alias("label")
-    cells = stage(training.groupBy(*TERMS, label).count(), "delivery_counts")
-    if cells.isEmpty():
+def _learn_terms(examples: DataFrame, is_training: Column) -> DataFrame | None:
+    """The `log_odds` of every combination of terms that occurs; None without training examples.
+
+    The model is fitted to, and applied to, counts of equal examples, so the lines are read once.
+    """
+    label = F.when(is_training, F.col("is_late").cast("double")).alias("label")
+    cells = stage(examples.groupBy(*TERMS, label).count(), "delivery_counts")
+    labelled = cells.where("label IS NOT NULL")
+    if labelled.isEmpty():
         return None
     steps = [
         FeatureHasher(inputCols=CATEGORIES, outputCol="categories", numFeatures=CATEGORY_SLOTS),
         VectorAssembler(inputCols=["promised_days", "categories"], outputCol="features"),
         LogisticRegression(weightCol="count", regParam=PENALTY, family="binomial", tol=1e-4),
     ]
-    return Pipeline(stages=steps).fit(cells)
-
-
-def _with_log_odds(examples: DataFrame, model: PipelineModel) -> DataFrame:
+    predicted = Pipeline(stages=steps).fit(labelled).transform(cells.select(*TERMS).distinct())
     log_odds = vector_to_array(F.col("rawPrediction"))[1]
-    return model.transform(examples).select(*examples.columns, log_odds.alias("log_odds"))
+    return stage(predicted.select(*TERMS, log_odds.alias("log_odds")), "delivery_odds")
 
 
 def _probability(log_odds: Column) -> Column:

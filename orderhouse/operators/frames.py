@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 from orderhouse.functions.literals import constant
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """All rows of the frames, matching columns by name. With `fill`, missing ones are null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=fill), frames)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
@@ -34,12 +34,23 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def aggregate_to_rows(rows: DataFrame, measures: Iterable[Mapping[str, Column]]) -> DataFrame:
-    """Aggregate `rows` in one pass into one result row per mapping of names to aggregates."""
-    structs = [
-        F.struct(*(value.alias(name) for name, value in measure.items())) for measure in measures
-    ]
-    return rows.agg(F.array(*structs).alias("measures")).select(F.inline("measures"))
+def in_even_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort rows for a write that is partitioned by the leading columns of `order`.
+
+    Every task slot gets an equal range, so a large partition is shared and small ones are not
+    scattered over many files.
+    """
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(slots, *order).sortWithinPartitions(*order)
+
+
+def aggregate_to_rows(rows: DataFrame, measures: Iterable[Mapping[str, str]]) -> DataFrame:
+    """Aggregate `rows` in one pass into one result row per mapping of names to SQL aggregates."""
+    structs = (
+        "struct({})".format(", ".join(f"{sql} AS {name}" for name, sql in measure.items()))
+        for measure in measures
+    )
+    return rows.selectExpr(f"array({', '.join(structs)}) AS measures").select(F.inline("measures"))
 
 
 def aggregate_each(frames: Mapping[str, DataFrame], label: str, **aggregates: Column) -> DataFrame:

@@ -12,7 +12,6 @@ from orderhouse.functions.dates import in_period
 from orderhouse.functions.arithmetic import exact_sum, revenue
 from orderhouse.functions.text import contains_in_order
 from orderhouse.operators.joins import on
-from orderhouse.plans.places import customers_in
 from orderhouse.warehouse import Warehouse
 
 
@@ -26,7 +25,8 @@ def returned_items(wh: Warehouse, *, start: date = date(1993, 10, 1), top: int =
     )
     contact = ("n_name", "c_address", "c_phone", "c_comment")
     return (
-        lost.join(customers_in(wh, wh.nation), on(o_custkey="c_custkey"))
+        lost.join(wh.customer, on(o_custkey="c_custkey"))
+        .join(wh.nation, on(c_nationkey="n_nationkey"))
         .select("c_custkey", "c_name", "revenue", "c_acctbal", *contact)
         .orderBy(F.desc("revenue"), "c_custkey")
         .limit(top)

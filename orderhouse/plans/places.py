@@ -1,4 +1,8 @@
-"""Suppliers and customers together with the nations they are in."""
+"""Narrowing suppliers and customers down to some nations.
+
+These are semi joins. Spark sizes a semi join by its left side but an inner join by the product of
+both, so only this way does it see in advance that a small result can be broadcast.
+"""
 
 from __future__ import annotations
 
@@ -14,21 +18,23 @@ def nations_named(wh: Warehouse, *names: str) -> DataFrame:
     return wh.nation.where(F.col("n_name").isin(*names))
 
 
-def nations_with_regions(wh: Warehouse) -> DataFrame:
-    """Every nation that lies in a known region, with that region's columns."""
-    return wh.nation.join(wh.region, on(n_regionkey="r_regionkey"))
-
-
 def nations_of_region(wh: Warehouse, region: str) -> DataFrame:
     """The nations of one region."""
-    return nations_with_regions(wh).where(F.col("r_name") == region)
+    regions = wh.region.where(F.col("r_name") == region)
+    return wh.nation.join(regions, on(n_regionkey="r_regionkey"), "left_semi")
 
 
 def suppliers_in(wh: Warehouse, nations: DataFrame) -> DataFrame:
-    """The suppliers of some nations, with their nation's columns."""
-    return wh.supplier.join(nations, on(s_nationkey="n_nationkey"))
+    """The suppliers of some nations."""
+    return wh.supplier.join(nations, on(s_nationkey="n_nationkey"), "left_semi")
 
 
 def customers_in(wh: Warehouse, nations: DataFrame) -> DataFrame:
-    """The customers of some nations, with their nation's columns."""
-    return wh.customer.join(nations, on(c_nationkey="n_nationkey"))
+    """The customers of some nations."""
+    return wh.customer.join(nations, on(c_nationkey="n_nationkey"), "left_semi")
+
+
+def with_region(wh: Warehouse, rows: DataFrame, nation_key: str) -> DataFrame:
+    """The rows whose nation lies in a known region, with the columns of both."""
+    located = rows.join(wh.nation, on(n_nationkey=nation_key))
+    return located.join(wh.region, on(n_regionkey="r_regionkey"))

@@ -23,12 +23,14 @@ def min_cost_supplier(
 ) -> DataFrame:
     """A region's cheapest offers for the products of one size and metal. Ties all stay."""
     parts = wh.part.where((F.col("p_size") == size) & F.col("p_type").endswith(metal))
+    suppliers = suppliers_in(wh, nations_of_region(wh, region))
     offers = wh.partsupp.join(parts, on(ps_partkey="p_partkey")).join(
-        suppliers_in(wh, nations_of_region(wh, region)), on(ps_suppkey="s_suppkey")
+        suppliers, on(ps_suppkey="s_suppkey")
     )
     contact = ("s_address", "s_phone", "s_comment")
     return (
         best_per_key(offers, ["p_partkey"], "ps_supplycost", F.min)
+        .join(wh.nation, on(s_nationkey="n_nationkey"))
         .orderBy(F.desc("s_acctbal"), "n_name", "s_name", "p_partkey", "s_suppkey")
         .select("s_acctbal", "s_name", "n_name", "p_partkey", "p_mfgr", *contact)
         .limit(top)

@@ -14,7 +14,7 @@ from orderhouse.functions.dates import day_literal, in_period
 from orderhouse.functions.arithmetic import CENT, exact_sum, revenue, sum_or_zero
 from orderhouse.generation.standard_lists import SEGMENTS
 from orderhouse.operators.frames import literal_rows
-from orderhouse.operators.groups import best_per_key, top_per_key
+from orderhouse.operators.groups import top_per_key
 from orderhouse.operators.joins import on, regroup
 from orderhouse.plans.fulfilment import most_valuable_first
 from orderhouse.plans.suppliers import with_supplier
@@ -128,6 +128,8 @@ def top_supplier(
         .groupBy("period", "l_suppkey")
         .agg(exact_sum("amount", 4).alias("total_revenue"))
     )
-    leaders = best_per_key(totals, ["period"], "total_revenue", F.max)
+    best = totals.groupBy("period").agg(F.struct("period", F.max("total_revenue")).alias("entry"))
+    best_of_period = best.agg(F.map_from_entries(F.collect_list("entry"))).scalar()
+    leaders = totals.where(F.col("total_revenue") == best_of_period[F.col("period")])
     period_start = F.add_months(day_literal(start), "period").alias("period_start")
     return with_supplier(wh, leaders).select(period_start, "s_suppkey", "s_name", "total_revenue")

@@ -19,13 +19,12 @@ def local_supplier_volume(
 ) -> DataFrame:
     """A year's revenue per nation of a region, where customer and supplier share the nation."""
     nations = nations_of_region(wh, region)
-    customers = customers_in(wh, nations).select("c_custkey", "c_nationkey")
-    suppliers = suppliers_in(wh, nations).select("s_suppkey", "s_nationkey", "n_name")
     return (
         wh.orders.where(in_period("o_orderdate", start, 12))
-        .join(customers, on(o_custkey="c_custkey"))
+        .join(customers_in(wh, nations), on(o_custkey="c_custkey"))
         .join(wh.lineitem, on(o_orderkey="l_orderkey"))
-        .join(suppliers, on(l_suppkey="s_suppkey", c_nationkey="s_nationkey"))
+        .join(suppliers_in(wh, nations), on(l_suppkey="s_suppkey", c_nationkey="s_nationkey"))
+        .join(wh.nation, on(s_nationkey="n_nationkey"))
         .groupBy("n_name")
         .agg(exact_sum(revenue(), 4).alias("revenue"))
         .orderBy(F.desc("revenue"), "n_name")
@@ -41,14 +40,15 @@ def volume_shipping(
 ) -> DataFrame:
     """The yearly value of goods shipped each way between two nations over two years."""
     nations = nations_named(wh, nation, partner)
-    name = F.col("n_name")
-    suppliers = suppliers_in(wh, nations).select("s_suppkey", name.alias("supp_nation"))
-    customers = customers_in(wh, nations).select("c_custkey", name.alias("cust_nation"))
+    names = nations.select("n_nationkey", "n_name")
     opposite = F.when(F.col("supp_nation") == nation, partner).otherwise(nation)
     return (
         wh.lineitem.where(in_period("l_shipdate", start, 24))
-        .join(suppliers, on(l_suppkey="s_suppkey"))
-        .join(wh.orders.join(customers, on(o_custkey="c_custkey")), on(l_orderkey="o_orderkey"))
+        .join(suppliers_in(wh, nations), on(l_suppkey="s_suppkey"))
+        .join(wh.orders, on(l_orderkey="o_orderkey"))
+        .join(customers_in(wh, nations), on(o_custkey="c_custkey"))
+        .join(names.toDF("s_nationkey", "supp_nation"), "s_nationkey")
+        .join(names.toDF("c_nationkey", "cust_nation"), "c_nationkey")
         .where(F.col("cust_nation") == opposite)
         .groupBy("supp_nation", "cust_nation", F.year("l_shipdate").alias("l_year"))
         .agg(exact_sum(revenue(), 4).alias("revenue"))
@@ -72,7 +72,8 @@ def market_share(
     return (
         wh.lineitem.join(parts, on(l_partkey="p_partkey"), "left_semi")
         .join(orders, on(l_orderkey="o_orderkey"))
-        .join(suppliers_in(wh, wh.nation), on(l_suppkey="s_suppkey"))
+        .join(wh.supplier, on(l_suppkey="s_suppkey"))
+        .join(wh.nation, on(s_nationkey="n_nationkey"))
         .groupBy(F.year("o_orderdate").alias("o_year"))
         .agg(share(revenue(), F.col("n_name") == nation).alias("mkt_share"))
         .orderBy("o_year")
@@ -107,7 +108,8 @@ def product_profit(wh: Warehouse, *, colour: str = "green") -> DataFrame:
     )
     return (
         sales.join(offers, on(l_partkey="ps_partkey", l_suppkey="ps_suppkey"))
-        .join(suppliers_in(wh, wh.nation), on(l_suppkey="s_suppkey"))
+        .join(wh.supplier, on(l_suppkey="s_suppkey"))
+        .join(wh.nation, on(s_nationkey="n_nationkey"))
         .groupBy(F.col("n_name").alias("nation"), "o_year")
         .agg(exact_sum(F.expr("revenue * offers - cost * quantity"), 4).alias("sum_profit"))
         .orderBy("nation", F.desc("o_year"))

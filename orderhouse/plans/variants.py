@@ -16,13 +16,17 @@ from orderhouse.storage.workspace import unique_name
 from orderhouse.warehouse import Warehouse
 
 MARKET_SHARE = """
-WITH regional_orders AS (
+WITH regional_nations AS (
+    SELECT n_nationkey
+    FROM {nation} SEMI JOIN {region} ON r_regionkey = n_regionkey AND r_name = :region
+),
+regional_customers AS (
+    SELECT c_custkey FROM {customer} SEMI JOIN regional_nations ON n_nationkey = c_nationkey
+),
+regional_orders AS (
     SELECT o_orderkey, year(o_orderdate) AS o_year
-    FROM {region}
-    JOIN {nation} ON n_regionkey = r_regionkey
-    JOIN {customer} ON c_nationkey = n_nationkey
-    JOIN {orders} ON o_custkey = c_custkey
-    WHERE r_name = :region AND o_orderdate >= :start AND o_orderdate < add_months(:start, 24)
+    FROM {orders} SEMI JOIN regional_customers ON c_custkey = o_custkey
+    WHERE o_orderdate >= :start AND o_orderdate < add_months(:start, 24)
 ),
 purchases AS (
     SELECT o_year, n_name AS origin, l_extendedprice * (1 - l_discount) AS amount

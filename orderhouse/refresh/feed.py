@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderhouse.operators.frames import union_all
 from orderhouse.schema import LINEITEM, ORDERS, Table
+from orderhouse.sources.refresh_files import LAYOUTS
+from orderhouse.storage.snapshots import Snapshot
 
 INSERT_KINDS = {ORDERS: "order", LINEITEM: "line"}
 DELETE = "delete"
 # The order in which the records of one key take effect.
 PRECEDENCE = ("set_no", "record_id")
+LINE_NO_BITS = 33
 
 
 def defect() -> Column:
@@ -35,6 +39,18 @@ def deletes(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("kind") == DELETE).select("set_no", "orderkey")
 
 
+def feed_from_files(imported: Snapshot) -> DataFrame:
+    """Imported refresh files as a feed. Within a set, earlier segments and lines come first."""
+    record_id = F.shiftleft(F.col("segment").cast("bigint"), LINE_NO_BITS) + F.col("line_no")
+    records = (
+        imported[kind]
+        .withColumnRenamed(layout.key[0], "orderkey")
+        .withColumns({"kind": F.lit(kind), "record_id": record_id})
+        for kind, layout in LAYOUTS.items()
+    )
+    return union_all(records, fill=True)
+
+
 def set_numbers(feed: DataFrame) -> list[int]:
     """The sets that a feed has records of, in ascending order."""
     return sorted(set_no for (set_no,) in feed.select("set_no").distinct().collect())

@@ -56,7 +56,7 @@ def apply_sets(
     """
     snapshots = SnapshotFolder(wh.spark, folder)
     latest = snapshots.latest()
-    applied = latest.notes["applied_sets"] if latest else []
+    applied = latest.notes.get("applied_sets", []) if latest else []
     if first_set is not None:
         feed = feed.where(F.col("set_no") >= first_set)
     if last_set is not None:
@@ -77,4 +77,4 @@ def apply_sets(
     tables[quarantine] = feed.withColumn("reason", defect()).where(F.col("reason").isNotNull())
     earlier = latest.tables if latest else {}
     written = {**earlier, **snapshots.write(tables)}
-    return snapshots.publish(written, after=latest, applied_sets=applied + pending)
+    return snapshots.publish(written, after=latest, base=wh.location, applied_sets=applied + pending)

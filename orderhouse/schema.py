@@ -23,11 +23,12 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A declared table, with its fields in file order."""
+    """A declared table, with its fields in file order. It `grows` with the scale, or is fixed."""
 
     name: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
+    grows: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -67,6 +68,7 @@ REGION = Table(
         Field("r_name", TEXT, 25),
         Field("r_comment", TEXT, 152, nullable=True),
     ),
+    grows=False,
 )
 NATION = Table(
     "nation",
@@ -77,6 +79,7 @@ NATION = Table(
         Field("n_regionkey", BIGINT),
         Field("n_comment", TEXT, 152, nullable=True),
     ),
+    grows=False,
 )
 SUPPLIER = Table(
     "supplier",

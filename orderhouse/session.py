@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Write accepted and quarantined rows side by side instead of sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

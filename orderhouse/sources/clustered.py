@@ -36,14 +36,12 @@ def cluster(
     if buckets is None:
         buckets = max(FEWEST_BUCKETS, math.ceil(wh.lineitem.count() / LINES_PER_BUCKET))
 
-    def write(table: Table) -> None:
+    def writer(table: Table) -> DataFrameWriter:
         if table in YEAR_PARTITIONS:
-            writer = _by_year_and_order(wh[table], table, buckets)
-        else:
-            writer = wh[table].orderBy(*LEADING_SORT_COLUMNS.get(table, ()), *table.key).write
-        database.save(table, writer)
+            return _by_year_and_order(wh[table], table, buckets)
+        return wh[table].orderBy(*LEADING_SORT_COLUMNS.get(table, ()), *table.key).write
 
-    in_parallel(wh.spark, write, tables)
+    database.save({table: writer(table) for table in tables})
     return wh.replacing({table: database.warehouse()[table] for table in tables})
 
 

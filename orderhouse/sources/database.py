@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from orderhouse.schema import TABLES, Table
+from orderhouse.session import in_parallel
 from orderhouse.storage.files import Folder
+from orderhouse.storage.snapshots import Snapshot, SnapshotFolder, StoredTable
 from orderhouse.storage.workspace import unique_name, work_folder
 from orderhouse.warehouse import Warehouse
 
@@ -17,7 +20,8 @@ class Database:
     """A database of external Parquet tables, created if it is missing.
 
     New contents are written to a new folder and the table is then pointed at it. A stopped load
-    therefore never leaves half a table, and replacing a table deletes no file.
+    therefore never leaves half a table, and replacing a table deletes no file. Every change is
+    also published as a snapshot at the database's location, for readers without its catalog.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
@@ -30,7 +34,7 @@ class Database:
             location = spark.catalog.getDatabase(name).locationUri
         else:
             spark.sql(f"{create} LOCATION :location", {"location": location})
-        self.folder = Folder(spark, location)
+        self._snapshots = SnapshotFolder(spark, location)
 
     @classmethod
     def in_workspace(cls, spark: SparkSession, label: str) -> Database:
@@ -45,36 +49,55 @@ class Database:
         listed = self.spark.sql(f"SHOW TABLES IN {self.name}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
-    def qualified(self, table: Table) -> str:
-        return f"{self.name}.{table.name}"
-
     def new_path(self, table: Table) -> str:
         """An unused path for new contents of `table`."""
-        return self.folder / unique_name(table.name)
+        return self._snapshots.new_path(table.name)
+
+    def attach(self, paths: Mapping[Table, str], **extras: StoredTable) -> Snapshot:
+        """Point tables, in the given order, at written Parquet files with their declared schemas.
+
+        `extras`, such as quarantines, become part of the snapshot but not of the catalog.
+        """
+        for table, path in paths.items():
+            self._detach(table)
+            declared = StructType.fromDDL(table.ddl)
+            self.spark.catalog.createTable(self._qualified(table), path, "parquet", declared)
+        return self._publish(paths, extras)
+
+    def save(self, writers: Mapping[Table, DataFrameWriter]) -> Snapshot:
+        """Replace tables by what partitioned or bucketed writers produce, keeping that layout."""
+        paths = {table: self.new_path(table) for table in writers}
+
+        def write(table: Table) -> str:
+            draft = f"{self.name}.{unique_name('draft')}"
+            writers[table].format("parquet").option("path", paths[table]).saveAsTable(draft)
+            return draft
+
+        for table, draft in zip(writers, in_parallel(self.spark, write, writers)):
+            self._detach(table)
+            self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self._qualified(table)}")
+        return self._publish(paths, {})
+
+    def clear(self) -> Snapshot:
+        """Create or reset all eight tables as empty ones, children before parents."""
+        folders = {table: Folder(self.spark, self.new_path(table)) for table in reversed(TABLES)}
+        return self.attach({table: folder.make("") for table, folder in folders.items()})
+
+    def _qualified(self, table: Table) -> str:
+        return f"{self.name}.{table.name}"
 
     def _detach(self, table: Table) -> None:
         """Take a table out of the catalog, leaving its files where they are."""
-        name = self.qualified(table)
+        name = self._qualified(table)
         if not self.spark.catalog.tableExists(name):
             return
         if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is not an external table; replacing it would delete data")
         self.spark.sql(f"DROP TABLE {name}")
 
-    def attach(self, table: Table, path: str) -> None:
-        """Make the Parquet files at `path` the contents of `table`, with its declared schema."""
-        self._detach(table)
-        declared = StructType.fromDDL(table.ddl)
-        self.spark.catalog.createTable(self.qualified(table), path, "parquet", declared)
-
-    def save(self, table: Table, writer: DataFrameWriter) -> None:
-        """Replace `table` by what a partitioned or bucketed writer produces."""
-        draft = f"{self.name}.{unique_name('draft')}"
-        writer.format("parquet").option("path", self.new_path(table)).saveAsTable(draft)
-        self._detach(table)
-        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.qualified(table)}")
-
-    def clear(self) -> None:
-        """Create or reset all eight tables as empty ones, children before parents."""
-        for table in reversed(TABLES):
-            self.attach(table, self.folder.make(unique_name(table.name)))
+    def _publish(self, paths: Mapping[Table, str], extras: Mapping[str, StoredTable]) -> Snapshot:
+        latest = self._snapshots.latest()
+        earlier = latest.tables if latest else {}
+        tables = {table.name: earlier[table.name] for table in TABLES if table.name in earlier}
+        tables |= {table.name: StoredTable(path, table.ddl) for table, path in paths.items()}
+        return self._snapshots.publish({**tables, **extras}, after=latest)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import sum_or_zero
@@ -26,7 +26,8 @@ from orderhouse.sources.lines import (
     without_good_text,
 )
 from orderhouse.storage.files import Folder
-from orderhouse.storage.quarantine import write_apart
+from orderhouse.storage.quarantine import WrittenApart, quarantine_name, write_apart
+from orderhouse.storage.snapshots import Snapshot, StoredTable
 from orderhouse.storage.workspace import stage
 from orderhouse.warehouse import Warehouse
 
@@ -44,14 +45,14 @@ class BadLineError(ValueError):
 
 @dataclass(frozen=True)
 class Load:
-    """A finished load: the tables, and per table the folder of lines that were set aside."""
+    """A finished load: the database's tables, and the snapshot with their quarantines."""
 
     warehouse: Warehouse
-    quarantines: Mapping[Table, str]
+    snapshot: Snapshot
 
     def rejects(self, table: Table) -> DataFrame:
         """The lines of a table that were not loaded, with file, line number and reason."""
-        return self.warehouse.spark.read.schema(REJECTS_DDL).parquet(self.quarantines[table])
+        return self.snapshot[quarantine_name(table.name)]
 
     def report(self) -> DataFrame:
         """What became of each table's lines, counted from the written tables."""
@@ -71,7 +72,7 @@ class Load:
             F.lit(None).cast("string").alias("reason"),
             F.length(table.comment_column).alias("chars"),
         )
-        if table not in self.quarantines:
+        if quarantine_name(table.name) not in self.snapshot.tables:
             return loaded
         return loaded.unionByName(self.rejects(table).select("reason"), allowMissingColumns=True)
 
@@ -101,10 +102,14 @@ def delivery_in(spark: SparkSession, folder: str) -> Delivery:
 
 
 def load_folder(
-    spark: SparkSession, folder: str, database: str, parse: Parser = delimited.parse
+    spark: SparkSession,
+    folder: str,
+    database: str,
+    location: str | None = None,
+    parse: Parser = delimited.parse,
 ) -> Load:
     """Reload a database from a folder of text files; `insert_script.parse` reads a dump."""
-    return load(delivery_in(spark, folder), Database(spark, database), parse)
+    return load(delivery_in(spark, folder), Database(spark, database, location), parse)
 
 
 def load(delivery: Delivery, database: Database, parse: Parser = delimited.parse) -> Load:
@@ -114,16 +119,11 @@ def load(delivery: Delivery, database: Database, parse: Parser = delimited.parse
     written side by side and go live only when all are complete, parents before children.
     """
 
-    def write(table: Table) -> tuple[str, str]:
+    def write(table: Table) -> WrittenApart:
         judged = _refuse_repeats(parse(delivery(table), table), table)
         return write_apart(without_good_text(judged), database.new_path(table))
 
-    quarantines = {}
-    for table, (accepted, refused) in zip(TABLES, in_parallel(database.spark, write, TABLES)):
-        database.attach(table, accepted)
-        quarantines[table] = refused
-    log.info("loaded %s: %s", database.name, ", ".join(database.table_names()))
-    return Load(database.warehouse(), quarantines)
+    return _go_live(database, dict(zip(TABLES, in_parallel(database.spark, write, TABLES))))
 
 
 def reload_leniently(
@@ -141,23 +141,34 @@ def reload_leniently(
     """
     database.clear()
 
-    def write(table: Table) -> tuple[str, str]:
+    def write(table: Table) -> WrittenApart:
         judged = _refuse_repeats(delimited.parse_lenient(delivery(table), table), table)
         accepted, refused = write_apart(without_good_text(judged), database.new_path(table))
         if limit is not None:
             first_rows = database.spark.read.schema(judged.schema).parquet(accepted)
             accepted = database.new_path(table)
             first_rows.orderBy(*ORIGIN).limit(limit).write.parquet(accepted)
-        return accepted, refused
+        return WrittenApart(accepted, refused)
 
     tables = sorted(tables, key=TABLES.index)
-    accepted, refused = zip(*in_parallel(database.spark, write, tables))
-    done = Load(database.warehouse(), dict(zip(tables, refused)))
-    for table, path in zip(tables, accepted):
-        if strict:
-            _fail_on_bad_field(done.rejects(table))
-        database.attach(table, path)
-    return done
+    complete = {}
+    for table, written in zip(tables, in_parallel(database.spark, write, tables)):
+        if strict and (bad := _first_bad_field(database.spark, written.quarantined)):
+            _go_live(database, complete)
+            raise BadLineError(f"{bad.file_name}, line {bad.line_no}: {bad.reason}")
+        complete[table] = written
+    return _go_live(database, complete)
+
+
+def _go_live(database: Database, written: Mapping[Table, WrittenApart]) -> Load:
+    quarantines = {
+        quarantine_name(table.name): StoredTable(paths.quarantined, REJECTS_DDL)
+        for table, paths in written.items()
+    }
+    accepted = {table: paths.accepted for table, paths in written.items()}
+    snapshot = database.attach(accepted, **quarantines)
+    log.info("%s has the tables %s", database.name, ", ".join(database.table_names()))
+    return Load(database.warehouse(), snapshot)
 
 
 def _refuse_repeats(parsed: DataFrame, table: Table) -> DataFrame:
@@ -182,7 +193,6 @@ def _refuse_repeats(parsed: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _fail_on_bad_field(rejects: DataFrame) -> None:
-    bad = rejects.where(~F.col("reason").isin(MALFORMED, REPEATED_KEY)).orderBy(*ORIGIN).first()
-    if bad is not None:
-        raise BadLineError(f"{bad.file_name}, line {bad.line_no}: {bad.reason}")
+def _first_bad_field(spark: SparkSession, quarantine: str) -> Row | None:
+    rejects = StoredTable(quarantine, REJECTS_DDL).read(spark)
+    return rejects.where(~F.col("reason").isin(MALFORMED, REPEATED_KEY)).orderBy(*ORIGIN).first()

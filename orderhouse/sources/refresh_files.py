@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import whole_quotient
-from orderhouse.operators.frames import union_all
+from orderhouse.operators.frames import in_even_ranges, literal_rows, union_all
 from orderhouse.schema import BIGINT, LINEITEM, ORDERS, Field, Table
 from orderhouse.session import in_parallel
 from orderhouse.sources import delimited
 from orderhouse.sources.lines import ORIGIN_DDL, REJECTS_DDL, without_good_text
 from orderhouse.storage.drafts import Draft
 from orderhouse.storage.files import Folder
-from orderhouse.storage.quarantine import write_apart
+from orderhouse.storage.quarantine import quarantine_name, write_apart
 from orderhouse.storage.snapshots import Snapshot, SnapshotFolder, StoredTable
 
 DELETE_KEYS = Table("delete", key=("orderkey",), fields=(Field("orderkey", BIGINT),))
@@ -59,7 +59,7 @@ def parse_changes(lines: DataFrame, kind: str) -> DataFrame:
 def import_changes(lines: DataFrame, folder: str) -> Snapshot:
     """Turn the lines of refresh files into typed tables, published together in `folder`.
 
-    The snapshot has the tables `order`, `line` and `delete`, and for each `<kind>_rejects`.
+    The snapshot has the tables `order`, `line` and `delete`, and for each `<kind>_quarantine`.
     """
     snapshots = SnapshotFolder(lines.sparkSession, folder)
 
@@ -68,7 +68,7 @@ def import_changes(lines: DataFrame, folder: str) -> Snapshot:
         accepted, refused = write_apart(parsed, snapshots.new_path(kind))
         return {
             kind: StoredTable(accepted, f"{ORIGIN_DDL}, {_PLACE_DDL}, {LAYOUTS[kind].ddl}"),
-            f"{kind}_rejects": StoredTable(refused, f"{REJECTS_DDL}, {_PLACE_DDL}"),
+            quarantine_name(kind): StoredTable(refused, f"{REJECTS_DDL}, {_PLACE_DDL}"),
         }
 
     written = in_parallel(lines.sparkSession, write, LAYOUTS)
@@ -84,7 +84,7 @@ def describe_import(imported: Snapshot) -> DataFrame:
         return imported[table].select(*file, F.lit(kind).alias("kind"), orderkey.alias("orderkey"))
 
     good = [keys(kind, kind, F.col(layout.key[0])) for kind, layout in LAYOUTS.items()]
-    bad = [keys(f"{kind}_rejects", kind, F.lit(None).cast("bigint")) for kind in LAYOUTS]
+    bad = [keys(quarantine_name(kind), kind, F.lit(None).cast("bigint")) for kind in LAYOUTS]
     return (
         union_all(good + bad)
         .groupBy(*file, "kind")
@@ -114,7 +114,7 @@ def write_sets(changes: Mapping[str, DataFrame], folder: str, gather: bool = Tru
         for kind, rows in changes.items()
     )
     if gather:
-        lines = lines.hint("rebalance", "file")
+        lines = in_even_ranges(lines, "set_no", "file", "line")
     draft = Draft(lines.sparkSession, folder)
     lines.write.partitionBy("set_no", "file").text(draft / "sets")
     for name in Folder(lines.sparkSession, draft / "sets").names():
@@ -123,10 +123,12 @@ def write_sets(changes: Mapping[str, DataFrame], folder: str, gather: bool = Tru
 
 def read_set_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The `set_no`, `kind`, `segment` and `orderkey` of every line that `write_sets` wrote."""
-    files = spark.read.schema("line string, set_no int, file string").text(folder, lineSep="\n")
+    if not Folder(spark, folder).names():
+        return literal_rows(spark, [], "set_no int, kind string, segment int, orderkey bigint")
+    files = spark.read.text(folder, lineSep="\n").withColumnRenamed("value", "line")
     kinds = (F.when(F.col("file").startswith(stem), kind) for kind, stem in FILE_STEMS.items())
     return files.select(
-        "set_no",
+        F.col("set_no").cast("int"),
         F.coalesce(*kinds).alias("kind"),
         F.substring_index("file", ".", -1).cast("int").alias("segment"),
         delimited.first_field().alias("orderkey"),

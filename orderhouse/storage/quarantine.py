@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,26 @@ ACCEPTED = f"{OUTCOME}=accepted"
 QUARANTINED = f"{OUTCOME}=quarantined"
 
 
+class WrittenApart(NamedTuple):
+    """The folders of the accepted and of the quarantined rows."""
+
+    accepted: str
+    quarantined: str
+
+
+def quarantine_name(name: str) -> str:
+    """What a snapshot calls the rows that were refused for the table `name`."""
+    return f"{name}_quarantine"
+
+
 def with_outcome(rows: DataFrame) -> DataFrame:
     """Add the column to partition by. A row is quarantined if it has a `reason`."""
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
     return rows.withColumn(OUTCOME, outcome)
 
 
-def write_apart(rows: DataFrame, path: str) -> tuple[str, str]:
-    """Write `rows` as Parquet. Returns the folder of accepted and of quarantined rows."""
+def write_apart(rows: DataFrame, path: str) -> WrittenApart:
+    """Write `rows` as Parquet under a new `path`, those with a `reason` apart from the others."""
     with_outcome(rows).write.partitionBy(OUTCOME).parquet(path)
     written = Folder(rows.sparkSession, path)
-    return written.make(ACCEPTED), written.make(QUARANTINED)
+    return WrittenApart(written.make(ACCEPTED), written.make(QUARANTINED))

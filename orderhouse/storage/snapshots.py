@@ -15,11 +15,9 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from orderhouse.operators.frames import literal_rows
-from orderhouse.schema import TABLES
 from orderhouse.session import in_parallel
 from orderhouse.storage.files import Folder
 from orderhouse.storage.workspace import unique_name
-from orderhouse.warehouse import Warehouse
 
 
 class StoredTable(NamedTuple):
@@ -44,11 +42,6 @@ class Snapshot:
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name].read(self.spark)
 
-    def over(self, wh: Warehouse) -> Warehouse:
-        """`wh` with this snapshot's version of every warehouse table that it holds."""
-        held = (table for table in TABLES if table.name in self.tables)
-        return wh.replacing({table: self[table.name] for table in held})
-
 
 class SnapshotFolder:
     """A folder that holds a series of snapshots."""

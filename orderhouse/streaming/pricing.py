@@ -20,9 +20,9 @@ SUMMARY_DDL = (
 
 
 def maintain_summary(lines: DataFrame, folder: str, days_back: int = 90) -> DataStreamWriter:
-    """Keep the summary in `folder` current. A resent line counts once, however late it comes.
+    """Keep the summary in `folder` current. Copies of a line count once, however late they come.
 
-    Resent lines are recognised by an aggregate that remembers the first and last batch a line was
+    Copies are recognised by an aggregate that remembers the first and last batch a line was
     in: it is new while the two are the same. Unlike `dropDuplicates`, an aggregate merges copies
     before the shuffle, so a flood of one line does not land in one task.
     """

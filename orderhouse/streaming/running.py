@@ -11,8 +11,13 @@ from orderhouse.schema import Table
 from orderhouse.storage.snapshots import Snapshot, SnapshotFolder, StoredTable
 
 BYTES_PER_BATCH = 256 * 2**30
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the state's rows would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 # Given a batch and the snapshot so far, writes and returns the tables of the next snapshot.
 Step = Callable[[DataFrame, Snapshot | None, SnapshotFolder], Mapping[str, StoredTable]]
@@ -30,13 +35,14 @@ def read_stream(
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a stream. Its state goes to disk, not the heap, unless the session says otherwise."""
-    if spark.conf.get(STATE_STORE_SETTING, None) is not None:
-        return writer.start()
-    spark.conf.set(STATE_STORE_SETTING, STATE_ON_DISK)
+    unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_ON_DISK[name])
     try:
         return writer.start()
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:

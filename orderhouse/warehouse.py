@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderhouse import schema
 from orderhouse.schema import TABLES, Table
+from orderhouse.storage.files import Folder
+from orderhouse.storage.snapshots import Snapshot, SnapshotFolder
 
 _NOT_FOUND = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"}
 
@@ -20,31 +22,51 @@ class MissingTableError(LookupError):
 class Warehouse:
     """The eight tables as DataFrames. Each is opened when it is first used."""
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[Table], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[Table], DataFrame],
+        location: str | None = None,
+    ):
         self.spark = spark
+        self.location = location
         self._open_table = open_table
         self._opened: dict[Table, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Warehouse:
         """Parquet tables named `wh_<table>.parquet`, read with their declared schemas."""
-        return cls(
-            spark, lambda table: spark.read.schema(table.ddl).parquet(table_path(folder, table))
-        )
+
+        def open_table(table: Table) -> DataFrame:
+            return spark.read.schema(table.ddl).parquet(table_path(folder, table))
+
+        return cls(spark, open_table, f"{folder.rstrip('/')}/")
 
     @classmethod
     def from_database(cls, spark: SparkSession, database: str) -> Warehouse:
         """The tables of a database in the session's catalog."""
-        return cls(
-            spark, lambda table: spark.table(f"{database}.{table.name}").select(*table.columns)
-        )
+
+        def open_table(table: Table) -> DataFrame:
+            return spark.table(f"{database}.{table.name}").select(*table.columns)
+
+        return cls(spark, open_table, database)
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Warehouse:
-        """A folder of tables if `location` has a slash in it, and otherwise a database."""
-        if "/" in location:
-            return cls.from_folder(spark, location)
-        return cls.from_database(spark, location)
+        """A database or, if `location` has a slash in it, a folder of tables or of snapshots.
+
+        A snapshot that holds only some tables takes the others from the `base` that it notes.
+        """
+        if "/" not in location:
+            return cls.from_database(spark, location)
+        folder = Folder(spark, location).path
+        latest = SnapshotFolder(spark, folder).latest()
+        if latest is None:
+            return cls.from_folder(spark, folder)
+        is_whole = all(table.name in latest.tables for table in TABLES)
+        base = None if is_whole else latest.notes.get("base")
+        below = cls.open(spark, base) if base else cls.from_folder(spark, folder)
+        return cls(spark, below.with_snapshot(latest).__getitem__, folder)
 
     def __getitem__(self, table: Table) -> DataFrame:
         if table not in self._opened:
@@ -62,9 +84,21 @@ class Warehouse:
 
     def replacing(self, tables: Mapping[Table, DataFrame]) -> Warehouse:
         """This warehouse with some of its tables exchanged."""
-        return Warehouse(
-            self.spark, lambda table: tables[table] if table in tables else self[table]
-        )
+
+        def open_table(table: Table) -> DataFrame:
+            return tables[table] if table in tables else self[table]
+
+        return Warehouse(self.spark, open_table, self.location)
+
+    def with_snapshot(self, snapshot: Snapshot) -> Warehouse:
+        """This warehouse with a snapshot's version of every table that the snapshot holds."""
+        held = (table for table in TABLES if table.name in snapshot.tables)
+        return self.replacing({table: snapshot[table.name].select(table.columns) for table in held})
+
+    def create_views(self) -> None:
+        """Let Spark SQL in this session see the tables under their plain names."""
+        for table in TABLES:
+            self[table].createOrReplaceTempView(table.name)
 
     region = property(lambda self: self[schema.REGION])
     nation = property(lambda self: self[schema.NATION])

@@ -81,7 +81,7 @@ def _publish_states(
     try:
         for last_set, state in zip(last_sets, states):
             published = apply_sets(wh, feed, folder, last_set=last_set)
-            state.set_result(State(published.over(wh), published.notes["applied_sets"][-1]))
+            state.set_result(State(wh.with_snapshot(published), published.notes["applied_sets"][-1]))
     finally:
         for state in states:
             state.cancel()

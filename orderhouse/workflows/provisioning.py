@@ -38,6 +38,5 @@ def provision_directly(generator: Generator, database: Database) -> Warehouse:
         generator.table(table).write.parquet(path)
         return path
 
-    for table, path in zip(TABLES, in_parallel(generator.spark, write, TABLES)):
-        database.attach(table, path)
+    database.attach(dict(zip(TABLES, in_parallel(generator.spark, write, TABLES))))
     return database.warehouse()

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from orderhouse.functions.dates import add_months
 from orderhouse.generation import standard_lists as lists
 from orderhouse.generation.tables import COLOURS, NATIONS
+from orderhouse.operators.joins import on
 from orderhouse.plans.catalogue import Parameters
-from orderhouse.plans.places import nations_with_regions
 from orderhouse.plans.sweeps import FORECAST_DISCOUNTS, FORECAST_QUANTITIES, FORECAST_YEARS
 from orderhouse.warehouse import Warehouse
 
@@ -27,7 +27,8 @@ class Choices:
     @classmethod
     def found_in(cls, wh: Warehouse) -> Choices:
         """A warehouse's first places and colours, as many as a generated one has."""
-        places = nations_with_regions(wh).orderBy("n_nationkey").select("n_name", "r_name")
+        located = wh.nation.join(wh.region, on(n_regionkey="r_regionkey"))
+        places = located.orderBy("n_nationkey").select("n_name", "r_name")
         colours = wh.part.select(F.substring_index("p_name", " ", 1).alias("colour")).dropna()
         return cls(
             tuple(map(tuple, places.take(NATIONS))) or cls.places,
