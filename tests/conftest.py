@@ -7,6 +7,7 @@ import os
 import pytest
 
 from orderhouse import build_session
+from tests.hostile_data import write_empty_folder, write_hostile_folder
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +34,13 @@ def tiny_dir() -> str:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(tiny_dir, tmp_path_factory) -> str:
+    return write_hostile_folder(tiny_dir, tmp_path_factory.mktemp("hostile"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tiny_dir, tmp_path_factory) -> str:
+    return write_empty_folder(tiny_dir, tmp_path_factory.mktemp("empty"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import inspect
 import math
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from importlib import import_module
 from pathlib import Path
 
@@ -78,6 +79,35 @@ def in_any_order(rows: Iterable[tuple] | DataFrame) -> list[tuple]:
     return sorted(tuples(rows) if isinstance(rows, DataFrame) else rows, key=sort_key)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text. After `collect` it shows what adaptive execution made of it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def text_folder(folder: Path, files: Mapping[str, Iterable[str]]) -> str:
+    """Text files with the given lines."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(folder)
+
+
 def text_lines(folder: str | Path) -> list[str]:
     """The lines of all visible files under a folder, taking the files in name order."""
     root = Path(str(folder).removeprefix("file:"))
