@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from orderhouse.operators.frames import aggregate_to_rows, union_all
-from orderhouse.schema import DECIMAL, TABLES, TEXT, Field
+from orderhouse.schema import DECIMAL, TABLES, TEXT, Field, Table
 from orderhouse.warehouse import Warehouse
 
 WHOLE_DIGITS = 13

@@ -7,7 +7,8 @@ WITH charges AS (
 rollups AS (
     SELECT l_orderkey, count(*) AS lines,
            CASE WHEN count(cents) = count(*) THEN sum(cents)::DECIMAL(36, 0) * 0.01 END AS total,
-           CASE WHEN bool_and(shipped) THEN 'F' WHEN bool_or(shipped) THEN 'P' ELSE 'O' END AS status
+           CASE WHEN bool_and(shipped) THEN 'F' WHEN bool_or(shipped) THEN 'P'
+                ELSE 'O' END AS status
     FROM charges
     GROUP BY l_orderkey
 )

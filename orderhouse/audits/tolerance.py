@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderhouse.operators.frames import literal_rows
 from orderhouse.sources.answer_sets import is_number
 
 EXACT_CLASSES = ("cnt", "int")
@@ -74,9 +75,9 @@ def comparable_number(cell: Column, cell_class: Column) -> Column:
     pointed = F.concat(digits, F.when(digits.contains("."), "").otherwise("."))
     magnitude = F.btrim(pointed, F.lit("0"))
     sign = F.when(cell.contains("-") & (magnitude != "."), "-0").otherwise("0")
-    number = F.when(cell_class.isin(*EXACT_CLASSES), F.concat(sign, magnitude, F.lit("0"))).otherwise(
-        cell.try_cast("decimal(21,2)").cast("string")
-    )
+    exact = F.concat(sign, magnitude, F.lit("0"))
+    to_the_cent = cell.try_cast("decimal(21,2)").cast("string")
+    number = F.when(cell_class.isin(*EXACT_CLASSES), exact).otherwise(to_the_cent)
     return F.when((cell_class != "str") & is_number(cell), number)
 
 

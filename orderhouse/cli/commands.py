@@ -97,7 +97,8 @@ def reload(spark: SparkSession, args: Namespace) -> None:
     """Empty a database and load regions, nations and suppliers by the forgiving rules."""
     delivery = loading.delivery_in(spark, args.files)
     database = Database(spark, args.database, args.output)
-    _show(loading.reload_leniently(delivery, database, strict=args.strict, limit=args.limit).report())
+    loaded = loading.reload_leniently(delivery, database, strict=args.strict, limit=args.limit)
+    _show(loaded.report())
 
 
 def provision(spark: SparkSession, args: Namespace) -> None:

@@ -53,7 +53,8 @@ def weighted_token(draw: Column, entries: Sequence[tuple[str, int]]) -> Column:
         return constant(repeated, "array<string>")[draw - 1]
 
     running = constant(bounds, "array<bigint>")
-    strides = constant([1 << bit for bit in reversed(range(len(bounds).bit_length()))], "array<int>")
+    bits = reversed(range(len(bounds).bit_length()))
+    strides = constant([1 << bit for bit in bits], "array<int>")
 
     def search_on(passed: Column, stride: Column) -> Column:
         return F.when(F.get(running, passed + stride - 1) < draw, passed + stride).otherwise(passed)

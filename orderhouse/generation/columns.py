@@ -22,7 +22,6 @@ WORD_LISTS = {
     "X": "auxiliaries",
     "T": "terminators",
 }
-GRAMMAR_LISTS = ("sentences", *PHRASE_LISTS.values(), *WORD_LISTS.values())
 # How a word joins the text before it, where that is not simply after a space.
 WORD_FORMS = {"P": " {} the", "T": "{}"}
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderhouse.functions.arithmetic import whole_quotient
 from orderhouse.generation.tables import FIRST_DAY, LAST_ORDER_DAY
 
-# Weeks are runs of seven days within a year; the first week is this many days short, plus one.
+# Weeks are runs of seven days within a year. With this shift, week 2 starts on 5 January.
 WEEK_SHIFT = 2
 
 
@@ -19,7 +19,7 @@ def calendar_covering(rows: DataFrame, date_column: str) -> DataFrame:
     """
     last_year = F.greatest(F.year(F.max(date_column)), F.lit(LAST_ORDER_DAY.year))
     year, day = F.col("year"), F.col("day")
-    days = F.sequence(F.make_date(year, F.lit(1), F.lit(1)), F.make_date(year, F.lit(12), F.lit(31)))
+    days = F.expr("sequence(make_date(year, 1, 1), make_date(year, 12, 31))")
     return (
         rows.agg(last_year.alias("last_year"))
         .select(F.explode(F.sequence(F.lit(FIRST_DAY.year), "last_year")).alias("year"))

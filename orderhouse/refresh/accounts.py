@@ -60,14 +60,14 @@ def account_for_deletes(wh: Warehouse, feed: DataFrame) -> DataFrame:
     """
     named = deletes(feed)
     stored_keys = union_all(
-        wh[table].select(F.col(table.key[0]).alias("orderkey"), F.lit(table == ORDERS).alias("head"))
+        wh[table].select(table.key[0], F.lit(table == ORDERS)).toDF("orderkey", "is_order")
         for table in INSERT_KINDS
     )
     hit = regroup(
         stored_keys.join(named, "orderkey", "left_semi"),
         ["orderkey"],
-        F.count_if(F.col("head")).alias("orders"),
-        F.count_if(~F.col("head")).alias("lines"),
+        F.count_if(F.col("is_order")).alias("orders"),
+        F.count_if(~F.col("is_order")).alias("lines"),
     )
     is_first_set = F.col("set_no") == F.min("set_no").over(Window.partitionBy("orderkey"))
     removes, so_far = F.col("removes"), Window.orderBy("set_no")

@@ -77,4 +77,4 @@ def apply_sets(
     tables[quarantine] = feed.withColumn("reason", defect()).where(F.col("reason").isNotNull())
     earlier = latest.tables if latest else {}
     written = {**earlier, **snapshots.write(tables)}
-    return snapshots.publish(written, after=latest, base=wh.location, applied_sets=applied + pending)
+    return snapshots.publish(written, latest, base=wh.location, applied_sets=applied + pending)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderhouse.schema import CUSTOMER, LINEITEM, ORDERS, SUPPLIER, TABLES, Table
-from orderhouse.session import in_parallel
 from orderhouse.sources.database import Database
 from orderhouse.warehouse import Warehouse
 

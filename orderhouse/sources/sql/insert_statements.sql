@@ -3,7 +3,8 @@
 openings AS (
     SELECT substr(table_name, 4) AS table_name,
            upper('insert into ' || substr(table_name, 4) || ' ('
-               || string_agg(column_name, ', ' ORDER BY ordinal_position) || ') values (') AS opening
+               || string_agg(column_name, ', ' ORDER BY ordinal_position)
+               || ') values (') AS opening
     FROM information_schema.columns
     WHERE starts_with(table_name, 'wh_')
     GROUP BY columns.table_name

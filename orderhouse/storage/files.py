@@ -24,9 +24,6 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
-    def has_file(self, name: str) -> bool:
-        return self._fs.isFile(self._entry(name))
-
     def names(self) -> list[str]:
         """The entries that Spark does not treat as hidden; none if the folder is missing."""
         if not self.has(""):

@@ -26,7 +26,7 @@ Step = Callable[[DataFrame, Snapshot | None, SnapshotFolder], Mapping[str, Store
 def read_stream(
     spark: SparkSession, path: str, table: Table, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that are or arrive at `path`. A backlog is worked off in bounded batches."""
+    """The Parquet files that are or arrive at `path`. A backlog comes in bounded batches."""
     parent, name = path.rstrip("/").rsplit("/", 1)
     reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", bytes_per_batch)
     # As a pattern, the path may be a single file as well as a folder.
@@ -67,4 +67,5 @@ def publishing(stream: DataFrame, folder: str, step: Step) -> DataStreamWriter:
         else:
             raise RuntimeError(f"the snapshots in {folder} are ahead of the stream's checkpoint")
 
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/progress")
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress")
+    return writer.foreachBatch(handle)

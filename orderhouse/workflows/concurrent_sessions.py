@@ -77,11 +77,12 @@ def run_sessions(
 def _publish_states(
     wh: Warehouse, feed: DataFrame, folder: str, last_sets: Sequence[int], states: Sequence[Future]
 ) -> None:
-    """Apply the instalments in turn. If one fails, waiting sessions are released, not left hanging."""
+    """Apply the instalments in turn. If one fails, the waiting sessions are released."""
     try:
         for last_set, state in zip(last_sets, states):
             published = apply_sets(wh, feed, folder, last_set=last_set)
-            state.set_result(State(wh.with_snapshot(published), published.notes["applied_sets"][-1]))
+            applied = published.notes["applied_sets"]
+            state.set_result(State(wh.with_snapshot(published), applied[-1]))
     finally:
         for state in states:
             state.cancel()

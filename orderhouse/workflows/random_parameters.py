@@ -61,7 +61,11 @@ def draw_parameters(random: Random, choices: Choices) -> Parameters:
     seller, its_region = pick(choices.places)
     return {
         1: {"days_back": random.randint(60, 120)},
-        2: {"size": random.randint(1, 50), "metal": pick(lists.TYPES).split()[-1], "region": region()},
+        2: {
+            "size": random.randint(1, 50),
+            "metal": pick(lists.TYPES).split()[-1],
+            "region": region(),
+        },
         3: {"segment": pick(lists.SEGMENTS), "day": date(1995, 3, random.randint(1, 31))},
         4: {"start": month(58)},
         5: {"region": region(), "start": year()},

@@ -77,7 +77,8 @@ class Model:
             part, quantity = draw(1808217256, n, 1, 20 * self.size), draw(209208115, n, 1, 50)
             shipped = ordered + timedelta(draw(1769349045, n, 1, 121))
             received = shipped + timedelta(draw(373135028, n, 1, 30))
-            keys = (32 * (number // 8) + number % 8, part, self.seller(part, draw(2095021727, n, 0, 3)))
+            seller = self.seller(part, draw(2095021727, n, 0, 3))
+            keys = (32 * (number // 8) + number % 8, part, seller)
             cents = (100 * quantity, quantity * retail_cents(part))
             cents += (draw(554590007, n, 0, 10), draw(721958466, n, 0, 8))
             state = (next(flags) if received <= TODAY else "N", "F" if shipped <= TODAY else "O")

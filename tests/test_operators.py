@@ -55,8 +55,8 @@ def test_a_top_list_is_cut_before_the_shuffle(skewed):
 
 def test_first_per_key_keeps_a_whole_row_with_its_nulls(spark):
     rows = [(1, 2, "late"), (1, 1, None), (None, 5, "only")]
-    first = first_per_key(literal_rows(spark, rows, "key int, turn int, v string"), ["key"], ["turn"])
-    assert in_any_order(first) == in_any_order(rows[1:])
+    table = literal_rows(spark, rows, "key int, turn int, value string")
+    assert in_any_order(first_per_key(table, ["key"], ["turn"])) == in_any_order(rows[1:])
 
 
 def test_marking_present_keys_ignores_stored_copies_and_nulls(spark):

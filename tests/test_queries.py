@@ -23,13 +23,19 @@ OTHER_PARAMETERS = {
         {"BUILDING": "MACHINERY", "03-15": "03-31"},
     ),
     4: ({"start": date(1995, 12, 1)}, {"1993-07-01": "1995-12-01", "1993-09-30": "1996-02-29"}),
-    5: ({"region": "BELMORRA", "start": date(1996, 1, 1)}, {"CORVASSE": "BELMORRA", "1994": "1996"}),
+    5: (
+        {"region": "BELMORRA", "start": date(1996, 1, 1)},
+        {"CORVASSE": "BELMORRA", "1994": "1996"},
+    ),
     6: (
         {"discount": Decimal("0.09"), "quantity": 25},
         {"0.05, 0.06, 0.07": "0.08, 0.09, 0.10", "< 24": "< 25"},
     ),
     7: ({"nation": "CALVETH"}, {"GORVANTH": "CALVETH"}),
-    8: ({"nation": "HESPAVON", "region": "CORVASSE"}, {"CALVETH": "HESPAVON", "BELMORRA": "CORVASSE"}),
+    8: (
+        {"nation": "HESPAVON", "region": "CORVASSE"},
+        {"CALVETH": "HESPAVON", "BELMORRA": "CORVASSE"},
+    ),
     9: ({"colour": "e c"}, {"green": "e c"}),
     10: ({"start": date(1994, 10, 1)}, {"1993": "1994"}),
     11: ({"fraction": Decimal("0.008")}, {"(SELECT count(*) FROM wh_supplier)": "125"}),
@@ -37,10 +43,16 @@ OTHER_PARAMETERS = {
     13: ({"first_word": "s", "second_word": "s."}, {"special.*requests": "s.*s[.]"}),
     14: ({"start": date(1996, 2, 1)}, {"1995-09-01": "1996-02-01", "1995-09-30": "1996-02-29"}),
     15: ({"start": date(1993, 1, 1)}, {"1996": "1993"}),
-    16: ({"other_than_type": "PROMO", "sizes": [9]}, {"MEDIUM POLISHED": "PROMO", "3, 9, 14, 19, 23, 36, 45, 49": "9"}),
+    16: (
+        {"other_than_type": "PROMO", "sizes": [9]},
+        {"MEDIUM POLISHED": "PROMO", "3, 9, 14, 19, 23, 36, 45, 49": "9"},
+    ),
     17: ({"brand": "Brand#12", "container": "SM BOX"}, {"#23": "#12", "MED BOX": "SM BOX"}),
     18: ({"quantity": 250}, {"300": "250"}),
-    19: ({"quantities": (9, 20, 30)}, {"5, 1)": "5, 9)", "10, 10)": "10, 20)", "15, 20)": "15, 30)"}),
+    19: (
+        {"quantities": (9, 20, 30)},
+        {"5, 1)": "5, 9)", "10, 10)": "10, 20)", "15, 20)": "15, 30)"},
+    ),
     20: ({"colour": "c", "nation": "CALVETH"}, {"forest": "c", "HESPAVON": "CALVETH"}),
     21: ({"nation": "CALVETH"}, {"UPPER VELDRA": "CALVETH"}),
     22: ({"codes": ["12", "16"]}, {"'13', '17', '18', '23', '29', '30', '31'": "'12', '16'"}),
@@ -109,7 +121,8 @@ def test_forecast_includes_both_discount_bounds_but_not_the_next_year(spark):
 
 
 def test_profit_counts_a_line_once_per_priced_offer(spark):
-    line = {"l_orderkey": 1, "l_partkey": 1, "l_suppkey": 1, "l_extendedprice": 100, "l_discount": 0}
+    line = {"l_orderkey": 1, "l_partkey": 1, "l_suppkey": 1}
+    line |= {"l_extendedprice": 100, "l_discount": 0}
     wh = warehouse(
         spark,
         **HOME,

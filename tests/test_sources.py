@@ -27,7 +27,8 @@ from tests.support import (
     warehouse,
 )
 
-AWKWARD_TEXTS = [" edges ", "it's", "'', '", 'a "b"', "back\\", "NULL", "", "é😀", "');", "'" * 50_000]
+AWKWARD_TEXTS = [" edges ", "it's", "'', '", 'a "b"', "back\\", "NULL", "", "é😀", "');"]
+AWKWARD_TEXTS += ["'" * 50_000]
 
 
 @pytest.fixture
@@ -106,7 +107,8 @@ def test_an_export_reads_back_unchanged(spark, tmp_path, text_format, writable,
 
 def test_numbers_are_written_for_bulk_loaders(spark, tmp_path):
     rows = [{"l_quantity": q, "l_discount": "-0.05"} for q in ("100.00", "0.00", "2.50", "-3.00")]
-    export = delimited.export(frame(spark, LINEITEM, rows), LINEITEM, str(tmp_path), final_pipe=False)
+    lines = frame(spark, LINEITEM, rows)
+    export = delimited.export(lines, LINEITEM, str(tmp_path), final_pipe=False)
     assert text_lines(export.files) == [f"||||{q}||-0.05" + "|" * 9 for q in (100, 0, "2.50", -3)]
 
 
@@ -182,7 +184,8 @@ def test_an_answer_set_keeps_its_order_over_several_files(spark, tmp_path):
     )
     answer_sets.write_answer_set(result.limit(3), str(tmp_path), "q7.out")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        answer_sets.write_answer_set(result.orderBy(F.desc("id")), str(tmp_path), "q7.out", places=2)
+        descending = result.orderBy(F.desc("id"))
+        answer_sets.write_answer_set(descending, str(tmp_path), "q7.out", places=2)
     assert len(list((tmp_path / "q7.out").glob("part-*"))) > 1
     lines = text_lines(tmp_path)
     assert (lines[0], lines[1], lines[-1]) == ("id|eighth|text", "499|62.38|a b ", "0|0.00|NULL")
