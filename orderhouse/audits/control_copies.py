@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.fields import parse_strictly
+from orderhouse.operators.joins import join_summary
+from orderhouse.storage.workspace import stage
 from orderhouse.schema import Table
 from orderhouse.sources import delimited
 from orderhouse.sources.lines import ORIGIN
@@ -38,10 +40,11 @@ def verify_copies(lines: DataFrame, stored: DataFrame, table: Table) -> DataFram
         .when(differing == "", "equal")
         .otherwise("different")
     )
+    copies = stage(delimited.with_fields(lines, table).withColumns(key).drop("line"), "copies")
+    # Copies are usually few. Picking their rows out first spares the table a shuffle.
+    originals = stored.join(copies.select(*key).distinct(), list(key), "left_semi")
     return (
-        delimited.with_fields(lines, table)
-        .withColumns(key)
-        .join(stored.withColumn("is_stored", F.lit(True)), list(key), "left")
+        join_summary(copies, originals.withColumn("is_stored", F.lit(True)), list(key), "left")
         .withColumn("differing", F.concat_ws(",", *unequal))
         .select(*ORIGIN, *key, verdict.alias("verdict"), differing)
         .withColumn("differing", F.when(F.col("verdict") == "different", differing))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,8 @@ WORD_LISTS = {
 # How a word joins the text before it, where that is not simply after a space.
 WORD_FORMS = {"P": " {} the", "T": "{}"}
 
-POOL_SENTENCES = 2**15
+POOL_SENTENCES = 2**14
+MOST_BROADCAST_CHARACTERS = 2**25
 CATEGORY_SEED = 1140279430
 
 Rules = Mapping[str, Sequence[Entry]]
@@ -61,7 +62,7 @@ def with_text(
     """Add a stretch of `shortest` to `longest` characters, cut anywhere from a run of sentences.
 
     A hash of the key and the column name picks a passage, a length and a starting point. The pool
-    of passages has a fixed number of sentences whatever the table's size, so it is broadcast.
+    of passages has a fixed number of sentences whatever the table's size.
     """
     if not 0 <= shortest <= longest:
         raise ValueError(f"{shortest} to {longest} is not a range of text lengths")
@@ -75,7 +76,7 @@ def with_text(
         rows.withColumn("text_hash", F.xxhash64(F.lit(name), *key))
         .withColumn("passage_no", draw(1, passages))
         .withColumn("text_length", shortest + draw(2, longest - shortest + 1))
-        .join(F.broadcast(pool), "passage_no")
+        .join(pool, "passage_no")
         .withColumn(name, F.substr("passage", start, "text_length").cast("string"))
         .drop("text_hash", "text_length", *pool.columns)
     )
@@ -84,7 +85,10 @@ def with_text(
 def _passages(spark: SparkSession, vocabulary: Vocabulary, length: int) -> tuple[DataFrame, int]:
     """Runs of sentences, each of at least `length` characters, and how many there are."""
     levels = _grammar(vocabulary)
-    sentences = max(1, math.ceil(length / _shortest_sentence(levels)))
+    shortest, longest = _sentence_length(levels, min), _sentence_length(levels, max)
+    if shortest == 0:
+        raise VocabularyError("the grammar allows an empty sentence")
+    sentences = max(1, math.ceil(length / shortest))
     count = math.ceil(POOL_SENTENCES / sentences)
     symbols = F.array_repeat(F.lit("S"), sentences)
     for depth, rules in enumerate(levels[:-1]):
@@ -94,12 +98,13 @@ def _passages(spark: SparkSession, vocabulary: Vocabulary, length: int) -> tuple
         # Bytes can be cut at an offset directly; text must be walked character by character.
         text = text.cast("binary")
     pool = (
-        spark.range(0, count, numPartitions=8)
+        spark.range(0, count, numPartitions=4)
         .select(F.col("id").cast("int").alias("passage_no"))
         .withColumn("passage", text)
         .withColumn("passage_length", F.length("passage"))
     )
-    return pool, count
+    is_small = count * sentences * longest <= MOST_BROADCAST_CHARACTERS
+    return pool.hint("broadcast" if is_small else "merge"), count
 
 
 def _grammar(vocabulary: Vocabulary) -> list[Rules]:
@@ -119,20 +124,19 @@ def _grammar(vocabulary: Vocabulary) -> list[Rules]:
     ]
 
 
-def _shortest_sentence(levels: Sequence[Rules]) -> int:
+def _sentence_length(levels: Sequence[Rules], extreme: Callable[[Iterable[int]], int]) -> int:
+    """The length of the shortest (`min`) or longest (`max`) sentence that the grammar allows."""
     *pattern_levels, words = levels
-    shortest = {symbol: min(len(word) for word, _ in forms) for symbol, forms in words.items()}
+    length = {symbol: extreme(len(word) for word, _ in forms) for symbol, forms in words.items()}
     try:
         for rules in reversed(pattern_levels):
-            shortest |= {
-                symbol: min(sum(shortest[part] for part in text.split(" ")) for text, _ in patterns)
-                for symbol, patterns in rules.items()
+            length |= {
+                symbol: extreme(sum(length[part] for part in text.split(" ")) for text, _ in forms)
+                for symbol, forms in rules.items()
             }
     except KeyError as error:
         raise VocabularyError(f"the grammar cannot expand the symbol {error}") from None
-    if shortest["S"] == 0:
-        raise VocabularyError("the grammar allows an empty sentence")
-    return shortest["S"]
+    return length["S"]
 
 
 def _expand(symbols: Column, rules: Rules, depth: int) -> Column:

@@ -22,7 +22,7 @@ def account_for_inserts(wh: Warehouse, feed: DataFrame) -> DataFrame:
 
 
 def _account_for_table(stored: DataFrame, table: Table, feed: DataFrame) -> DataFrame:
-    """The window over a key sees one row per set, and the one over a kind one row per set."""
+    """A key's records are counted per set first, so the window sees one row per set."""
     records = feed.where(F.col("kind") == INSERT_KINDS[table]).withColumnRenamed(
         "orderkey", table.key[0]
     )
@@ -38,7 +38,6 @@ def _account_for_table(stored: DataFrame, table: Table, feed: DataFrame) -> Data
     def records_that(condition: Column) -> Column:
         return sum_or_zero(F.when(condition, F.col("records")))
 
-    inserted_so_far = F.sum("inserted").over(Window.partitionBy("kind").orderBy("set_no"))
     return (
         per_set_and_key.withColumn("wins", is_new & is_first_set)
         .groupBy("set_no", "kind")
@@ -49,14 +48,14 @@ def _account_for_table(stored: DataFrame, table: Table, feed: DataFrame) -> Data
             records_that(~is_usable).alias("rejected"),
             exact_sum(F.when(wins, F.col("amount")), 2).alias("amount"),
         )
-        .withColumn("rows_after", _row_count(stored) + inserted_so_far)
+        .withColumn("rows_after", _row_count(stored) + _so_far("inserted"))
     )
 
 
 def account_for_deletes(wh: Warehouse, feed: DataFrame) -> DataFrame:
     """Per set: what the feed's deletes remove when its inserts are left out.
 
-    A key that several sets name takes effect in the first. Both windows see one row per set.
+    A key that several sets name takes effect in the first. The window sees one row per set.
     """
     named = deletes(feed)
     stored_keys = union_all(
@@ -70,12 +69,12 @@ def account_for_deletes(wh: Warehouse, feed: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_order")).alias("lines"),
     )
     is_first_set = F.col("set_no") == F.min("set_no").over(Window.partitionBy("orderkey"))
-    removes, so_far = F.col("removes"), Window.orderBy("set_no")
+    removes = F.col("removes")
     return (
         named.distinct()
         .join(hit, "orderkey", "left")
         .withColumn("removes", is_first_set & F.col("orders").isNotNull())
-        .groupBy("set_no")
+        .groupBy("set_no", "kind")
         .agg(
             F.count("*").alias("delete_keys"),
             sum_or_zero(F.when(removes, F.col("orders"))).alias("orders_removed"),
@@ -84,10 +83,11 @@ def account_for_deletes(wh: Warehouse, feed: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                "orders_left": _row_count(wh.orders) - F.sum("orders_removed").over(so_far),
-                "lines_left": _row_count(wh.lineitem) - F.sum("lines_removed").over(so_far),
+                "orders_left": _row_count(wh.orders) - _so_far("orders_removed"),
+                "lines_left": _row_count(wh.lineitem) - _so_far("lines_removed"),
             }
         )
+        .drop("kind")
     )
 
 
@@ -107,5 +107,10 @@ def describe_orders(published: Snapshot) -> DataFrame:
     return orders.join(lines, "orderkey", "full").fillna({"has_order": False, "line_count": 0})
 
 
+def _so_far(count: str) -> Column:
+    """A running total in a table with one row per set and kind."""
+    return F.sum(count).over(Window.partitionBy("kind").orderBy("set_no"))
+
+
 def _row_count(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()

@@ -35,8 +35,8 @@ def inserts(feed: DataFrame, table: Table) -> DataFrame:
 
 
 def deletes(feed: DataFrame) -> DataFrame:
-    """The `set_no` and `orderkey` of every delete."""
-    return feed.where(F.col("kind") == DELETE).select("set_no", "orderkey")
+    """The `kind`, `set_no` and `orderkey` of every delete."""
+    return feed.where(F.col("kind") == DELETE).select("kind", "set_no", "orderkey")
 
 
 def feed_from_files(imported: Snapshot) -> DataFrame:

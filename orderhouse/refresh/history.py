@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import revenue
 from orderhouse.operators.groups import first_per_key
-from orderhouse.operators.joins import mark_present, on
+from orderhouse.operators.joins import join_summary, mark_present
 from orderhouse.plans.pricing import PRICING_GROUP, shipped_by
 from orderhouse.refresh.feed import PRECEDENCE, deletes, inserts
 from orderhouse.schema import LINEITEM
@@ -25,17 +25,17 @@ def line_lifetimes(stored: DataFrame, feed: DataFrame, columns: list[str]) -> Da
     An order's list of deletes has at most one entry per set.
     """
     per_order = deletes(feed).groupBy("orderkey").agg(F.collect_set("set_no").alias("deleted_in"))
-    deleted, same_order = stage(per_order, "deleted_keys"), on(l_orderkey="orderkey")
+    deleted = stage(per_order, "deleted_keys").withColumnRenamed("orderkey", "l_orderkey")
     first_delete = F.array_min("deleted_in")
     next_delete = F.array_min(F.filter("deleted_in", lambda later: later >= F.col("set_no")))
     candidates = (
         mark_present(inserts(feed, LINEITEM), stored, LINEITEM.key, "is_stored")
-        .join(deleted, same_order, "left")
+        .transform(join_summary, deleted, ["l_orderkey"], "left")
         .where(~F.col("is_stored") | (first_delete < F.col("set_no")))
         .select(*LINEITEM.key, *PRECEDENCE, *columns, next_delete.alias("removed_in"))
     )
     inserted = first_per_key(candidates, [*LINEITEM.key, "removed_in"], PRECEDENCE)
-    original = stored.join(deleted, same_order, "left").select(
+    original = stored.join(deleted, "l_orderkey", "left").select(
         *columns, F.lit(BEFORE_ALL_SETS).alias("added_in"), first_delete.alias("removed_in")
     )
     return original.union(inserted.select(*columns, "set_no", "removed_in"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.operators.groups import first_per_key
-from orderhouse.operators.joins import mark_present, on
+from orderhouse.operators.joins import join_summary, mark_present
 from orderhouse.refresh.feed import INSERT_KINDS, PRECEDENCE, defect, deletes, inserts, set_numbers
 from orderhouse.schema import Table
 from orderhouse.storage.snapshots import Snapshot, SnapshotFolder
@@ -26,18 +26,19 @@ def merged(stored: DataFrame, table: Table, feed: DataFrame, deleted: DataFrame)
     the first survives, unless a stored row is still in its way. Inserted rows tell their
     `source_set` and `source_record`; for stored rows these are null.
     """
-    same_order = on(**{table.key[0]: "orderkey"})
+    order = [table.key[0]]
+    deleted = deleted.withColumnRenamed("orderkey", *order)
     is_free = F.coalesce(F.col("set_no") > F.col("deleted_in"), ~F.col("is_stored"))
     candidates = (
         mark_present(inserts(feed, table), stored, table.key, "is_stored")
-        .join(deleted, same_order, "left")
+        .transform(join_summary, deleted, order, "left")
         .where(is_free)
         .select(*table.columns, *PRECEDENCE)
     )
     inserted = first_per_key(candidates, table.key, PRECEDENCE).toDF(
         *table.columns, "source_set", "source_record"
     )
-    survivors = stored.join(deleted, same_order, "left_anti")
+    survivors = stored.join(deleted, order, "left_anti")
     return survivors.unionByName(inserted, allowMissingColumns=True)
 
 

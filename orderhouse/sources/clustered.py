@@ -38,7 +38,9 @@ def cluster(
     def writer(table: Table) -> DataFrameWriter:
         if table in YEAR_PARTITIONS:
             return _by_year_and_order(wh[table], table, buckets)
-        return wh[table].orderBy(*LEADING_SORT_COLUMNS.get(table, ()), *table.key).write
+        # The last sort key lets a flood of rows with one key be divided among tasks.
+        order = (*LEADING_SORT_COLUMNS.get(table, ()), *table.key, F.spark_partition_id())
+        return wh[table].orderBy(*order).write
 
     database.save({table: writer(table) for table in tables})
     return wh.replacing({table: database.warehouse()[table] for table in tables})

@@ -9,6 +9,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from orderhouse.operators.frames import literal_rows
+from orderhouse.plans.reports import row_counts
 from orderhouse.schema import TABLES, Table
 from orderhouse.storage.files import Folder
 from orderhouse.storage.workspace import runs_in_one_process, work_folder
@@ -74,18 +75,20 @@ def copy_warehouse(wh: Warehouse, target: JdbcTarget) -> DataFrame:
     whole. Children are emptied before their parents and loaded after them.
     """
     wh = wh.pinned()
+    sizes = dict(row_counts(wh).collect())
     for table in reversed(TABLES):
         target.replace(table, wh[table].limit(0))
-    contents = [(table.name, *_copy_table(wh[table], table, target)) for table in TABLES]
+    contents = [
+        (table.name, *_copy_table(wh[table], sizes[table.name], table, target)) for table in TABLES
+    ]
     return literal_rows(wh.spark, contents, CONTENTS_DDL)
 
 
-def _copy_table(rows: DataFrame, table: Table, target: JdbcTarget) -> Row:
+def _copy_table(rows: DataFrame, expected: int, table: Table, target: JdbcTarget) -> Row:
     """Load a table until its count is right.
 
     A task whose executor is lost just after committing runs again and inserts its rows twice.
     """
-    expected = rows.count()
     for _ in range(LOAD_ATTEMPTS):
         target.replace(table, rows)
         contents = _contents(rows.sparkSession, table, target)

@@ -101,6 +101,13 @@ def delivery_in(spark: SparkSession, folder: str) -> Delivery:
     return lambda table: read_lines(spark, folder, file_stem(table))
 
 
+def read_folder(
+    spark: SparkSession, folder: str, table: Table, path: str, parse: Parser = delimited.parse
+) -> SortedOut:
+    """Read one table's text files from `folder`, storing rows and rejects under a new `path`."""
+    return sort_out(parse(delivery_in(spark, folder)(table), table), table, path)
+
+
 def load_folder(
     spark: SparkSession,
     folder: str,

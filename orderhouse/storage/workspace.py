@@ -48,10 +48,13 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
     Besides cutting the lineage, this tells Spark the true size of the result. A join with it is
     a broadcast when it is under the session's threshold, and a splittable shuffle when it is not.
+    The table, which this call alone has made, is removed when the application ends.
     """
     spark = rows.sparkSession
     path = work_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
     return spark.read.schema(rows.schema).parquet(path)
 
 
