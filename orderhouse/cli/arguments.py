@@ -92,6 +92,7 @@ def build_parser() -> ArgumentParser:
     option("--queries", type=int, nargs="+", choices=QUERIES, default=QUERIES, metavar="NUMBER")
     option("--set", type=query_parameter, action="append", default=[], metavar="NUMBER.NAME=VALUE")
     option("--standard-places", action="store_true", help="ask about the built-in lists' places")
+    option("--seed", type=int, help="draw all parameters at random from their allowed ranges")
     option("--force", action="store_true", help="replace finished answer sets")
 
     command(commands.report, warehouse)
@@ -117,4 +118,15 @@ def build_parser() -> ArgumentParser:
 
     option = command(commands.qualify, output)
     option("--published", help="a folder of published answer sets to compare in full")
+
+    option = command(commands.sessions, warehouse)
+    option("feed", help="a Parquet feed of refresh records")
+    option("output", help="a new folder for the refreshed snapshots")
+    option("--users", type=int, default=3)
+    option("--refreshes", type=int, default=2)
+
+    option = command(commands.job)
+    option("name")
+    option("data_dir")
+    option("--output", help="write the result to this new Parquet folder instead of printing it")
     return parser

@@ -5,6 +5,7 @@ from __future__ import annotations
 from argparse import Namespace
 from functools import partial
 from itertools import combinations
+from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,18 +23,19 @@ from orderhouse.generation.vocabulary import Vocabulary
 from orderhouse.inputs import REFRESH_FEED
 from orderhouse.plans.catalogue import STANDARD_PLACES
 from orderhouse.plans.pricing import pricing_summary
-from orderhouse.refresh.feed import feed_from_files
-from orderhouse.refresh.merge import apply_sets
+from orderhouse.refresh.merge import apply_files, apply_sets
+from orderhouse.registry import all_jobs
 from orderhouse.sources import clustered, columns, delimited, insert_script, jdbc, loading
 from orderhouse.sources.answer_sets import write_answer_set
 from orderhouse.sources.database import Database
 from orderhouse.sources.lines import read_lines
-from orderhouse.sources.refresh_files import import_changes
 from orderhouse.storage.workspace import stage
 from orderhouse.warehouse import Warehouse
 from orderhouse.workflows import qualification
+from orderhouse.workflows.concurrent_sessions import run_sessions
 from orderhouse.workflows.provisioning import provision_through_files
 from orderhouse.workflows.query_suite import run_queries
+from orderhouse.workflows.random_parameters import Choices, draw_parameters
 from orderhouse.workflows.report_suite import run_reports
 
 PRINTED_ROWS = 200
@@ -129,11 +131,13 @@ def cluster(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run business queries and save their answer sets."""
-    places = STANDARD_PLACES if args.standard_places else {}
-    parameters = {query_no: dict(given) for query_no, given in places.items()}
+    wh = Warehouse.open(spark, args.warehouse)
+    preset = STANDARD_PLACES if args.standard_places else {}
+    if args.seed is not None:
+        preset = draw_parameters(Random(args.seed), Choices.found_in(wh))
+    parameters = {query_no: dict(given) for query_no, given in preset.items()}
     for query_no, name, value in args.set:
         parameters.setdefault(query_no, {})[name] = value
-    wh = Warehouse.open(spark, args.warehouse)
     _show(run_queries(wh, args.output, args.queries, parameters, args.force).orderBy("query_no"))
 
 
@@ -168,13 +172,13 @@ def enforce(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Apply refresh sets and publish the refreshed tables."""
+    wh = Warehouse.open(spark, args.warehouse)
+    set_range = {"first_set": args.first_set, "last_set": args.last_set}
     if args.files:
-        imported = import_changes(read_lines(spark, args.changes), f"{args.output}/imports")
-        feed = feed_from_files(imported)
+        published = apply_files(wh, read_lines(spark, args.changes), args.output, **set_range)
     else:
         feed = spark.read.schema(REFRESH_FEED.ddl).parquet(args.changes)
-    wh = Warehouse.open(spark, args.warehouse)
-    published = apply_sets(wh, feed, args.output, args.first_set, args.last_set)
+        published = apply_sets(wh, feed, args.output, **set_range)
     print(f"snapshot {published.number} has the sets {published.notes['applied_sets']}")
 
 
@@ -195,3 +199,22 @@ def qualify(spark: SparkSession, args: Namespace) -> int:
         database, f"{args.output}/answers", standard_classes(spark), published_folder=args.published
     )
     return _show_check(verdicts, "verdict = 'failed'")
+
+
+def sessions(spark: SparkSession, args: Namespace) -> None:
+    """Time several users' queries while refresh sets are being applied."""
+    feed = spark.read.schema(REFRESH_FEED.ddl).parquet(args.feed)
+    wh = Warehouse.open(spark, args.warehouse)
+    _show(run_sessions(wh, feed, args.output, args.users, args.refreshes).drop("fingerprint"))
+
+
+def job(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made job on a data folder."""
+    jobs = all_jobs()
+    if args.name not in jobs:
+        raise ValueError(f"unknown job {args.name!r}; choose from {', '.join(jobs)}")
+    result = jobs[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result)

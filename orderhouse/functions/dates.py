@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
@@ -24,3 +25,29 @@ def in_period(column: str, start: date, months: int) -> Column:
     """Whether a date lies in the `months` months that begin on `start`."""
     value = F.col(column)
     return (value >= day_literal(start)) & (value < day_literal(add_months(start, months)))
+
+
+@dataclass(frozen=True)
+class RollingPeriods:
+    """`count` overlapping periods of `months` months, one starting in each month from `first`."""
+
+    first: date
+    count: int
+    months: int = 3
+
+    def cover(self, column: str) -> Column:
+        """Whether a date lies in any of the periods."""
+        return in_period(column, self.first.replace(day=1), self.count + self.months - 1)
+
+    def month_of(self, column: str) -> Column:
+        """A date's month, counted from 0. A period has the number of its first month."""
+        return 12 * (F.year(column) - self.first.year) + F.month(column) - self.first.month
+
+    def holding(self, month: str) -> Column:
+        """The numbers of the periods that hold a covered month."""
+        earliest = F.greatest(F.col(month) - (self.months - 1), F.lit(0))
+        return F.sequence(earliest, F.least(month, F.lit(self.count - 1)))
+
+    def start_of(self, period: str) -> Column:
+        """The first day of the period with a number."""
+        return F.add_months(day_literal(self.first.replace(day=1)), period)

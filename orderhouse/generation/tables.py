@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import from_cents, whole_quotient
 from orderhouse.functions.dates import day_literal
-from orderhouse.functions.draws import advanced, state_at, uniform, weighted_token
+from orderhouse.functions.draws import MODULUS, advanced, state_at, uniform, weighted_token
 from orderhouse.functions.literals import constant
 from orderhouse.generation.columns import with_text
 from orderhouse.generation.scale import Scale, chunk_span, numbered_units
@@ -35,6 +35,7 @@ from orderhouse.warehouse import Warehouse
 
 # The standard starting value of each random sequence. The published answers depend on them.
 SEEDS = {
+    "s_address": 706178559,
     "s_nationkey": 110356601,
     "s_phone": 884434366,
     "s_acctbal": 962338209,
@@ -48,6 +49,7 @@ SEEDS = {
     "p_container": 727633698,
     "ps_availqty": 1671059989,
     "ps_supplycost": 1051288424,
+    "c_address": 881155353,
     "c_nationkey": 1489529863,
     "c_phone": 1521138112,
     "c_acctbal": 298370230,
@@ -97,6 +99,8 @@ COMMENT_LENGTHS = {
     ORDERS: (19, 78),
     LINEITEM: (10, 43),
 }
+# The standard letter of an address for each value of six bits.
+ADDRESS_ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ,"
 
 FIRST_DAY = date(1992, 1, 1)
 LAST_ORDER_DAY = date(1998, 8, 2)
@@ -225,10 +229,10 @@ class Generator:
         colours = constant(self.vocabulary.tokens("colours", COLOURS), "array<string>")
         places = range(1, COLOURS_PER_NAME + 1)
         swaps = {f"swap_{n}": _draw("p_name", n, COLOURS, "name_state", ahead=n) for n in places}
-        maker = _draw("p_mfgr", 1, 5)
+        chosen, maker = F.array(*map(_shuffled_into, places)), _draw("p_mfgr", 1, 5)
         columns = {
             "p_partkey": F.col("unit_no"),
-            "p_name": F.concat_ws(" ", *(colours[_shuffled_into(n) - 1] for n in places)),
+            "p_name": F.concat_ws(" ", F.transform(chosen, lambda colour: colours[colour - 1])),
             "p_mfgr": F.concat(F.lit("Manufacturer#"), maker),
             "p_brand": F.concat(F.lit("Brand#"), 10 * maker + _draw("p_brand", 1, 5)),
             "p_type": self._code("p_type"),
@@ -393,17 +397,15 @@ def _order_heads(units: DataFrame) -> DataFrame:
 def _companies(units: DataFrame, table: Table, prefix: str) -> DataFrame:
     """The columns that suppliers and customers have in common."""
     number, nation = F.col("unit_no"), _draw(f"{prefix}_nationkey", 0, NATIONS - 1)
-    name = _numbered(table.name.capitalize(), number)
     digit_groups = (
         _draw(f"{prefix}_phone", low, high, "phone_state", ahead)
         for ahead, (low, high) in enumerate([(100, 999), (100, 999), (1000, 9999)], start=1)
     )
-    noise = F.translate(F.base64(F.unhex(F.sha2(name, 256))), "+/", ", ")
-    return units.withColumn("phone_state", _state_before(3)).withColumns(
+    addressed = _with_address(units, f"{prefix}_address")
+    return addressed.withColumn("phone_state", _state_before(3)).withColumns(
         {
             table.key[0]: number,
-            f"{prefix}_name": name,
-            f"{prefix}_address": F.left(noise, 10 + F.pmod(F.hash(name), 31)),
+            f"{prefix}_name": _numbered(table.name.capitalize(), number),
             f"{prefix}_nationkey": nation,
             f"{prefix}_phone": F.concat_ws("-", 10 + nation, *digit_groups),
             f"{prefix}_acctbal": from_cents(_draw(f"{prefix}_acctbal", -99_999, 999_999)),
@@ -411,6 +413,22 @@ def _companies(units: DataFrame, table: Table, prefix: str) -> DataFrame:
     )
 
 
+def _with_address(units: DataFrame, column: str) -> DataFrame:
+    """An address takes nine draws: its length, and eight numbers that spell five letters each."""
+    shifts = constant([0, 6, 12, 18, 24], "array<int>")
+    alphabet = constant(list(ADDRESS_ALPHABET), "array<string>")
+
+    def spell(bits: Column) -> Column:
+        return F.transform(
+            shifts, lambda by: alphabet[F.call_function("shiftright", -bits, by).bitwiseAND(63)]
+        )
+
+    numbers = F.array(*(_draw(column, 0, MODULUS, "address_state", n) for n in range(2, 10)))
+    letters = F.concat_ws("", F.flatten(F.transform(numbers, spell)))
+    address = F.left(letters, _draw(column, 10, 40, "address_state", 1))
+    return units.withColumn("address_state", _state_before(9)).withColumn(column, address)
+
+
 def _numbered(title: str, number: Column) -> Column:
     digits = number.cast("string")
     return F.concat(F.lit(f"{title}#"), F.lpad(digits, F.greatest(F.length(digits), F.lit(9)), "0"))
@@ -428,5 +446,5 @@ def _shuffled_into(place: int) -> Column:
     """Which colour a Fisher-Yates shuffle moves to `place`, found by undoing the earlier swaps."""
     origin = F.col(f"swap_{place}")
     for earlier in reversed(range(1, place)):
-        origin = F.when(origin == F.col(f"swap_{earlier}"), earlier).otherwise(origin)
+        origin = F.coalesce(F.nullif(origin, f"swap_{earlier}"), F.lit(earlier))
     return origin

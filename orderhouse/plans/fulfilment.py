@@ -90,14 +90,14 @@ def shipping_modes(
     )
 
 
-def waiting_suppliers(wh: Warehouse, *, nation: str = "UPPER VELDRA", top: int = 100) -> DataFrame:
-    """A nation's suppliers by their late lines on finished orders where nobody else was late.
+def held_up_orders(wh: Warehouse) -> DataFrame:
+    """Finished orders with several suppliers but one `late_supplier`, and its `late_lines`.
 
     One pass over the lines replaces two self joins. An order has several suppliers if its least
     and greatest supplier differ, and a single late one if its least and greatest late one agree.
     """
     late_supplier = F.when(is_late(), F.col("l_suppkey"))
-    held_up = (
+    return (
         wh.lineitem.groupBy("l_orderkey")
         .agg(
             (F.min("l_suppkey") != F.max("l_suppkey")).alias("several_suppliers"),
@@ -106,10 +106,14 @@ def waiting_suppliers(wh: Warehouse, *, nation: str = "UPPER VELDRA", top: int =
             F.count(late_supplier).alias("late_lines"),
         )
         .where("several_suppliers AND one_was_late")
+        .join(wh.orders.where(F.col("o_orderstatus") == "F"), on(l_orderkey="o_orderkey"))
     )
-    finished = wh.orders.where(F.col("o_orderstatus") == "F")
+
+
+def waiting_suppliers(wh: Warehouse, *, nation: str = "UPPER VELDRA", top: int = 100) -> DataFrame:
+    """A nation's suppliers by their late lines on finished orders where nobody else was late."""
     return (
-        held_up.join(finished, on(l_orderkey="o_orderkey"))
+        held_up_orders(wh)
         .join(suppliers_in(wh, nations_named(wh, nation)), on(late_supplier="s_suppkey"))
         .groupBy("s_name")
         .agg(F.sum("late_lines").alias("numwait"))

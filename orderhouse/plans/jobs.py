@@ -197,3 +197,18 @@ def sweep_shipping_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 def sweep_top_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top suppliers of every three-month period from 1993 to 1997."""
     return sweeps.top_supplier(Warehouse.from_folder(spark, data_dir))
+
+
+def sweep_returned_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty costliest returners of 24 three-month periods, from February 1993 on."""
+    return sweeps.returned_items(Warehouse.from_folder(spark, data_dir))
+
+
+def sweep_customer_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The histogram of orders per customer for all 16 pairs of excluding words."""
+    return sweeps.customer_distribution(Warehouse.from_folder(spark, data_dir))
+
+
+def sweep_waiting_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every nation's hundred suppliers who most often alone held up finished orders."""
+    return sweeps.waiting_suppliers(Warehouse.from_folder(spark, data_dir))

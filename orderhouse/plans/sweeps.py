@@ -11,18 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import CENT, exact_sum, revenue, sum_or_zero
-from orderhouse.functions.dates import day_literal, in_period
-from orderhouse.generation.standard_lists import SEGMENTS
+from orderhouse.functions.dates import RollingPeriods, day_literal, in_period
+from orderhouse.functions.literals import constant
+from orderhouse.functions.text import contains_in_order
+from orderhouse.generation.standard_lists import REMARK_ADJECTIVES, REMARK_NOUNS, SEGMENTS
 from orderhouse.operators.frames import literal_rows
 from orderhouse.operators.groups import top_per_key
 from orderhouse.operators.joins import on, regroup
-from orderhouse.plans.fulfilment import most_valuable_first
+from orderhouse.plans.fulfilment import held_up_orders, most_valuable_first
+from orderhouse.plans.places import customers_in
 from orderhouse.plans.suppliers import with_supplier
 from orderhouse.warehouse import Warehouse
 
 FORECAST_YEARS = range(1993, 1998)
 FORECAST_DISCOUNTS = tuple(cents * CENT for cents in range(2, 10))
 FORECAST_QUANTITIES = (24, 25)
+SHIPPING_QUARTERS = RollingPeriods(date(1993, 1, 1), count=58)
+RETURN_QUARTERS = RollingPeriods(date(1993, 2, 1), count=24)
 
 
 def forecast_revenue(
@@ -105,31 +110,77 @@ def shipping_priority(
     return leaders.select("c_mktsegment", cutoff, "rank_no", "l_orderkey", "revenue", "o_orderdate")
 
 
-def top_supplier(
-    wh: Warehouse, *, first_month: date = date(1993, 1, 1), periods: int = 58, months: int = 3
+def top_supplier(wh: Warehouse, *, periods: RollingPeriods = SHIPPING_QUARTERS) -> DataFrame:
+    """The top suppliers of every period."""
+    totals = _revenue_per_period(wh.lineitem, "l_suppkey", "l_shipdate", periods, "total_revenue")
+    best = totals.groupBy("period").agg(F.struct("period", F.max("total_revenue")).alias("entry"))
+    best_of_period = best.agg(F.map_from_entries(F.collect_list("entry"))).scalar()
+    leaders = totals.where(F.col("total_revenue") == best_of_period[F.col("period")])
+    period_start = periods.start_of("period").alias("period_start")
+    return with_supplier(wh, leaders).select(period_start, "s_suppkey", "s_name", "total_revenue")
+
+
+def returned_items(
+    wh: Warehouse, *, periods: RollingPeriods = RETURN_QUARTERS, top: int = 20
+) -> DataFrame:
+    """The customers with the most revenue lost to returns, for the orders of every period."""
+    returned = wh.lineitem.where(F.col("l_returnflag") == "R").join(
+        wh.orders, on(l_orderkey="o_orderkey")
+    )
+    lost = _revenue_per_period(returned, "o_custkey", "o_orderdate", periods, "revenue").join(
+        customers_in(wh, wh.nation), on(o_custkey="c_custkey")
+    )
+    leaders = top_per_key(lost, ["period"], [F.desc("revenue"), F.asc("c_custkey")], top, "rank_no")
+    period_start = periods.start_of("period").alias("period_start")
+    return leaders.select(period_start, "rank_no", "c_custkey", "c_name", "revenue")
+
+
+def customer_distribution(
+    wh: Warehouse,
+    *,
+    first_words: Sequence[str] = REMARK_ADJECTIVES,
+    second_words: Sequence[str] = REMARK_NOUNS,
 ) -> DataFrame:
-    """The top suppliers of overlapping periods of `months` months, one starting every month.
+    """The histogram of orders per customer for every pair of words that excludes an order.
 
-    Revenue is added up per supplier and month first, and only those totals are handed to each
-    period that holds the month.
+    A customer's counts for all pairs travel in one row, so there is a single shuffle and join.
     """
-    start = first_month.replace(day=1)
-    month = 12 * (F.year("l_shipdate") - start.year) + F.month("l_shipdate") - start.month
-    monthly = (
-        wh.lineitem.where(in_period("l_shipdate", start, periods + months - 1))
-        .groupBy("l_suppkey", month.alias("month"))
-        .agg(F.sum(revenue()).alias("amount"))
+    pairs = sorted(set(product(first_words, second_words)))
+    counts = (F.count_if(~contains_in_order(F.col("o_comment"), *pair)) for pair in pairs)
+    per_customer = wh.orders.groupBy("o_custkey").agg(F.array(*counts).alias("counts"))
+    counts_or_zeros = F.coalesce("counts", constant([0] * len(pairs), "array<bigint>"))
+    words = constant(pairs, "array<array<string>>")[F.col("pair")]
+    return (
+        wh.customer.join(per_customer, on(c_custkey="o_custkey"), "left")
+        .select(F.posexplode(counts_or_zeros).alias("pair", "c_count"))
+        .groupBy("pair", "c_count")
+        .agg(F.count("*").alias("custdist"))
+        .select(words[0].alias("first_word"), words[1].alias("second_word"), "c_count", "custdist")
     )
-    holding_periods = F.sequence(
-        F.greatest(F.col("month") - (months - 1), F.lit(0)), F.least("month", F.lit(periods - 1))
+
+
+def waiting_suppliers(wh: Warehouse, *, top: int = 100) -> DataFrame:
+    """For every nation, the suppliers that most often were the only late one on an order."""
+    waits = (
+        held_up_orders(wh)
+        .join(wh.supplier, on(late_supplier="s_suppkey"))
+        .join(wh.nation, on(s_nationkey="n_nationkey"))
+        .groupBy("n_name", "s_name")
+        .agg(F.sum("late_lines").alias("numwait"))
     )
-    totals = (
-        monthly.withColumn("period", F.explode(holding_periods))
-        .groupBy("period", "l_suppkey")
-        .agg(exact_sum("amount", 4).alias("total_revenue"))
+    leaders = top_per_key(waits, ["n_name"], [F.desc("numwait"), F.asc("s_name")], top, "rank_no")
+    return leaders.select("n_name", "rank_no", "s_name", "numwait")
+
+
+def _revenue_per_period(
+    lines: DataFrame, key: str, day: str, periods: RollingPeriods, name: str
+) -> DataFrame:
+    """Add up revenue per key and month first, and hand only those totals to the month's periods."""
+    return (
+        lines.where(periods.cover(day))
+        .groupBy(key, periods.month_of(day).alias("month"))
+        .agg(F.sum(revenue()).alias("amount"))
+        .withColumn("period", F.explode(periods.holding("month")))
+        .groupBy("period", key)
+        .agg(exact_sum("amount", 4).alias(name))
     )
-    best = totals.groupBy("period").agg(F.struct("period", F.max("total_revenue")).alias("entry"))
-    best_of_period = best.agg(F.map_from_entries(F.collect_list("entry"))).scalar()
-    leaders = totals.where(F.col("total_revenue") == best_of_period[F.col("period")])
-    period_start = F.add_months(day_literal(start), "period").alias("period_start")
-    return with_supplier(wh, leaders).select(period_start, "s_suppkey", "s_name", "total_revenue")

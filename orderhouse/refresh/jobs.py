@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.inputs import REFRESH_FEED, read_input
+from orderhouse.inputs import LANDING_LINES, REFRESH_FEED, read_input
 from orderhouse.refresh.accounts import account_for_deletes, account_for_inserts, describe_orders
 from orderhouse.refresh.feed import DELETE, INSERT_KINDS
 from orderhouse.refresh.history import pricing_summary_per_set
-from orderhouse.refresh.merge import apply_sets
+from orderhouse.refresh.merge import apply_files, apply_sets
 from orderhouse.refresh.segments import write_segmented
+from orderhouse.sources.database import Database
+from orderhouse.sources.lines import lines_in
+from orderhouse.sources.loading import load
 from orderhouse.sources.refresh_files import read_set_keys
 from orderhouse.storage.workspace import work_folder
 from orderhouse.warehouse import Warehouse
@@ -42,6 +45,14 @@ def apply_refresh_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_for_deletes(wh, feed)
 
 
+def apply_refresh_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the bulk delivery, merge its refresh files and describe every order key that is left."""
+    lines = read_input(spark, data_dir, LANDING_LINES)
+    wh = load(lines_in(lines, "bulk"), Database.in_workspace(spark, "delivered")).warehouse
+    changes = lines.where(F.col("file_name").startswith("refresh/"))
+    return describe_orders(apply_files(wh, changes, work_folder(spark, "refreshed")))
+
+
 def pricing_summary_per_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pricing summary as it stands after each refresh set."""
     wh, feed = _inputs(spark, data_dir)

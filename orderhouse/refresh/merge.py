@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 from orderhouse.operators.groups import first_per_key
 from orderhouse.operators.joins import join_summary, mark_present
-from orderhouse.refresh.feed import INSERT_KINDS, PRECEDENCE, defect, deletes, inserts, set_numbers
+from orderhouse.refresh.feed import (
+    INSERT_KINDS,
+    PRECEDENCE,
+    defect,
+    deletes,
+    feed_from_files,
+    inserts,
+    set_numbers,
+)
 from orderhouse.schema import Table
+from orderhouse.sources.refresh_files import import_changes
 from orderhouse.storage.snapshots import Snapshot, SnapshotFolder
 from orderhouse.storage.workspace import stage
 from orderhouse.warehouse import Warehouse
@@ -79,3 +88,9 @@ def apply_sets(
     earlier = latest.tables if latest else {}
     written = {**earlier, **snapshots.write(tables)}
     return snapshots.publish(written, latest, base=wh.location, applied_sets=applied + pending)
+
+
+def apply_files(wh: Warehouse, lines: DataFrame, folder: str, **set_range: int | None) -> Snapshot:
+    """Like `apply_sets`, for the lines of refresh files. Bad lines stay in `<folder>/imports`."""
+    feed = feed_from_files(import_changes(lines, f"{folder}/imports"))
+    return apply_sets(wh, feed, folder, **set_range)

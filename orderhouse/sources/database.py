@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderhouse.operators.frames import literal_rows
 from orderhouse.schema import TABLES, Table
 from orderhouse.session import in_parallel
 from orderhouse.storage.files import Folder
@@ -15,6 +18,8 @@ from orderhouse.storage.snapshots import Snapshot, SnapshotFolder, StoredTable
 from orderhouse.storage.workspace import unique_name, work_folder
 from orderhouse.warehouse import Warehouse
 
+LISTING_DDL = "table_name string, definition string, row_count bigint"
+
 
 class Database:
     """A database of external Parquet tables, created if it is missing.
@@ -49,6 +54,17 @@ class Database:
         listed = self.spark.sql(f"SHOW TABLES IN {self.name}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
+    def describe(self) -> DataFrame:
+        """Every table that the catalog lists, with its typed columns and its number of rows."""
+
+        def describe_table(name: str) -> DataFrame:
+            rows = self.spark.table(f"{self.name}.{name}")
+            columns = ", ".join(" ".join(column) for column in rows.dtypes)
+            return rows.agg(F.lit(name), F.lit(columns), F.count("*"))
+
+        listing = literal_rows(self.spark, [], LISTING_DDL)
+        return reduce(DataFrame.union, map(describe_table, self.table_names()), listing)
+
     def new_path(self, table: Table) -> str:
         """An unused path for new contents of `table`."""
         return self._snapshots.new_path(table.name)

@@ -52,8 +52,10 @@ def render(table: Table) -> Column:
 
 def _render_value(field: Field) -> Column:
     text, quote = F.col(field.name).cast("string"), F.lit("'")
+    if field.type == TEXT:
+        text = F.replace(text, quote, F.lit("''"))
     if field.type in QUOTED_TYPES:
-        text = F.concat(quote, F.replace(text, quote, F.lit("''")), quote)
+        text = F.concat(quote, text, quote)
     return F.coalesce(text, F.lit(NULL))
 
 

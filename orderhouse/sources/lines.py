@@ -52,6 +52,8 @@ def read_lines(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     splits change with the number of executors and the numbering depends on them.
     """
     root = Folder(spark, folder)
+    if not root.has(""):
+        raise FileNotFoundError(f"there is no folder {folder}")
     paths = [root / name for name in root.names() if name.startswith(prefix)]
     if not paths:
         return literal_rows(spark, [], LANDING_LINES.ddl)

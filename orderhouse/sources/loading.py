@@ -25,7 +25,6 @@ from orderhouse.sources.lines import (
     read_lines,
     without_good_text,
 )
-from orderhouse.storage.files import Folder
 from orderhouse.storage.quarantine import WrittenApart, quarantine_name, write_apart
 from orderhouse.storage.snapshots import Snapshot, StoredTable
 from orderhouse.storage.workspace import stage
@@ -96,8 +95,6 @@ def sort_out(parsed: DataFrame, table: Table, path: str) -> SortedOut:
 
 def delivery_in(spark: SparkSession, folder: str) -> Delivery:
     """The files `<table>.tbl*` of a folder."""
-    if not Folder(spark, folder).has(""):
-        raise FileNotFoundError(f"there is no folder {folder}")
     return lambda table: read_lines(spark, folder, file_stem(table))
 
 

@@ -1,6 +1,6 @@
 """Control figures from the published answers at scale factor 1."""
 
-# Per query: the number of result rows, and the leading rows. Generated free text is left blank.
+# Per query: the number of result rows, and the leading rows. Comments are left blank.
 CONTROL_FIGURES = {
     1: (
         4,
@@ -16,12 +16,12 @@ CONTROL_FIGURES = {
     9: (175, "ALGERIA|1998|27136900.18", "ALGERIA|1997|48611833.50"),
     10: (
         20,
-        "57040|Customer#000057040|734235.25|632.87|JAPAN| |22-895-641-3466| ",
-        "143347|Customer#000143347|721002.69|2557.47|EGYPT| |14-742-935-3718| ",
+        "57040|Customer#000057040|734235.25|632.87|JAPAN|Eioyzjf4pp|22-895-641-3466| ",
+        "143347|Customer#000143347|721002.69|2557.47|EGYPT|1aReFYv,Kw4|14-742-935-3718| ",
     ),
     12: (2, "MAIL|6202|9324", "SHIP|6200|9262"),
     14: (1, "16.38"),
-    15: (1, "8449|Supplier#000008449| |20-469-856-8873|1772627.21"),
+    15: (1, "8449|Supplier#000008449|Wp34zim9qYFbVctdW|20-469-856-8873|1772627.21"),
     17: (1, "348406.02"),
     18: (
         57,

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +17,10 @@ from orderhouse.workflows.provisioning import provision_directly
 from orderhouse.workflows.published_figures import CONTROL_FIGURES
 from orderhouse.workflows.query_suite import run_queries
 
-# Addresses and comments are generated in the published shape, but not letter for letter. These
-# result columns show them, and this query's counts depend on their wording.
-FREE_TEXT_COLUMNS = {2: [6, 8], 10: [6, 8], 15: [3], 20: [2]}
+# Comments are generated in the published shape, but not word for word. These queries show one in
+# their eighth column, and the counts of the last one depend on the wording.
+QUERIES_WITH_COMMENT = (2, 10)
+COMMENT_COLUMN = 8
 FREE_TEXT_QUERY = 13
 
 
@@ -58,12 +56,10 @@ def judge_answers(
         as_system(read_answer_lines(spark, folder), "computed")
     )
     query_no, verdict = F.col("query_no"), F.col("verdict")
-    is_free_text = reduce(
-        or_, ((query_no == no) & F.col("col_no").isin(at) for no, at in FREE_TEXT_COLUMNS.items())
-    )
+    is_comment = query_no.isin(*QUERIES_WITH_COMMENT) & (F.col("col_no") == COMMENT_COLUMN)
     differences = (
         compare(lines, classes, [("published", "computed")], f"{folder}/comparison")
-        .findings.where(~is_free_text & (verdict != "row_missing"))
+        .findings.where(~is_comment & (verdict != "row_missing"))
         .groupBy(query_no)
         .agg(
             F.count_if(verdict != "tolerated").alias("mismatches"),

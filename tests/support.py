@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import inspect
 import math
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -15,7 +13,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-import orderhouse
 from orderhouse.schema import BIGINT, DATE, DECIMAL, INT, TEXT, Table
 from orderhouse.warehouse import Warehouse
 
@@ -29,18 +26,6 @@ ARROW_TYPES = {
 }
 
 
-def all_jobs() -> list[Callable[[SparkSession, str], DataFrame]]:
-    """Every public function in the `jobs` module of a subpackage."""
-    paths = sorted(Path(orderhouse.__file__).parent.glob("*/jobs.py"))
-    modules = [import_module(f"orderhouse.{path.parent.name}.jobs") for path in paths]
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-
-
 def arrow_table(table: Table, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of a declared table. Omitted columns are null; decimals and dates may be text."""
     rows = list(rows)

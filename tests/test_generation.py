@@ -96,6 +96,8 @@ def test_published_rows_of_factor_one(factor_one):
     assert first(ORDERS)[:5] == (1, 36901, "O", Decimal("173665.47"), date(1996, 1, 2))
     assert first(LINEITEM)[:6] == (1, 155190, 7706, 1, 17, Decimal("21168.23"))
     assert first(PART).p_name == "goldenrod lavender spring chocolate lace"
+    assert factor_one.chunk(SUPPLIER, 10_000, 8449).first().s_address == "Wp34zim9qYFbVctdW"
+    assert factor_one.chunk(CUSTOMER, 150_000, 143347).first().c_address == "1aReFYv,Kw4"
     inserted = new_rows(factor_one, ORDERS, [75]).orderBy("o_orderkey").first()
     assert (inserted.o_orderkey, inserted.o_custkey) == (444009, 95779)
 

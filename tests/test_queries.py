@@ -11,8 +11,9 @@ import pytest
 from orderhouse.crosscheck import expected_sql
 from orderhouse.plans import customers, fulfilment, pricing, reports, suppliers, trade, variants
 from orderhouse.plans.catalogue import QUERIES, check_parameters, parse_parameter
+from orderhouse.registry import all_jobs
 from orderhouse.warehouse import Warehouse
-from tests.support import all_jobs, assert_matches_sql, physical_plan, settings, tuples, warehouse
+from tests.support import assert_matches_sql, physical_plan, settings, tuples, warehouse
 
 # Per query: other parameters, and the edits that make its SQL statement ask the same.
 OTHER_PARAMETERS = {
@@ -67,7 +68,7 @@ HOME = {
 @pytest.mark.parametrize("query_no", QUERIES)
 def test_parameters_change_the_question(spark, small_dir, query_no):
     parameters, edits = OTHER_PARAMETERS[query_no]
-    (job,) = (job for job in all_jobs() if job.__name__.startswith(f"q{query_no:02d}_"))
+    (job,) = (job for name, job in all_jobs().items() if name.startswith(f"q{query_no:02d}_"))
     assert all(old in expected_sql(job) for old in edits)
     sql = re.sub("|".join(map(re.escape, edits)), lambda old: edits[old[0]], expected_sql(job))
     check_parameters(query_no, parameters)

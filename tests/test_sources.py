@@ -98,9 +98,9 @@ def test_statements_are_checked_and_remarks_dropped(spark):
 def test_an_export_reads_back_unchanged(spark, tmp_path, text_format, writable, unwritable):
     text_format.export(regions(spark, ["stale"] * 30), REGION, str(tmp_path))
     export = text_format.export(regions(spark, writable + unwritable), REGION, str(tmp_path))
-    parsed = text_format.parse(read_lines(spark, str(tmp_path), "region.tbl"), REGION)
-    read_back = parsed.orderBy("r_regionkey").select("r_comment", "reason")
-    assert tuples(read_back) == [(text, None) for text in writable]
+    read = loading.read_folder(spark, str(tmp_path), REGION, f"{tmp_path}/read", text_format.parse)
+    assert [row.r_comment for row in read.rows.orderBy("line_no").collect()] == writable
+    assert read.rejects.isEmpty()
     set_aside = spark.read.parquet(export.quarantine).collect()
     assert sorted(row.r_comment for row in set_aside) == sorted(unwritable)
 

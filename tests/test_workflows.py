@@ -66,12 +66,11 @@ def test_scale_factor_one_gives_the_published_figures(spark, tiny_dir):
     }
 
 
-def test_published_answer_files_are_compared_in_full_but_for_free_text(spark, wh, tmp_path):
+def test_published_answer_files_are_compared_in_full_but_for_comments(spark, wh, tmp_path):
     folder = tmp_path / "computed"
-    sizes = run_queries(wh, str(folder), [3, 4, 6, 15])
-    answers = {name: text_lines(folder / name) for name in ("q3.out", "q4.out", "q15.out")}
-    key, name, _, *rest = answers["q15.out"][1].split("|")
-    answers["q15.out"][1] = "|".join([key, name, "another address", *rest])
+    sizes = run_queries(wh, str(folder), [3, 4, 6, 10])
+    answers = {name: text_lines(folder / name) for name in ("q3.out", "q4.out", "q10.out")}
+    answers["q10.out"][1] += " and a longer comment"
     answers["q3.out"].pop()
     answers["q4.out"][-1] += "0"
     published = text_folder(tmp_path / "published", answers)
@@ -80,7 +79,7 @@ def test_published_answer_files_are_compared_in_full_but_for_free_text(spark, wh
         3: "failed",
         4: "failed",
         6: "not compared",
-        15: "passed",
+        10: "passed",
     }
 
 
