@@ -18,7 +18,7 @@ from orderhouse.schema import FOREIGN_KEYS, TABLES, ForeignKey, Table
 from orderhouse.session import in_parallel
 from orderhouse.storage.quarantine import quarantine_name, write_apart
 from orderhouse.storage.snapshots import Snapshot, SnapshotFolder, StoredTable
-from orderhouse.storage.workspace import stage
+from orderhouse.storage.workspace import stage, with_known_size
 from orderhouse.warehouse import Warehouse
 
 NULL, DUPLICATE, ORPHAN = "null", "duplicate", "orphan"
@@ -126,4 +126,4 @@ def _orphan_test(rows: DataFrame, link: ForeignKey, parents: DataFrame) -> tuple
     if not link.parent.grows:
         return keys, ~found
     named = rows.select(*link.columns).toDF(*parent_key).distinct()
-    return stage(named.join(keys, list(parent_key), "left_anti"), "missing_keys"), found
+    return with_known_size(named.join(keys, list(parent_key), "left_anti"), "missing_keys"), found

@@ -13,7 +13,7 @@ from orderhouse.operators.joins import join_summary
 from orderhouse.schema import Table
 from orderhouse.sources import delimited
 from orderhouse.sources.lines import ORIGIN
-from orderhouse.storage.workspace import stage
+from orderhouse.storage.workspace import with_known_size
 
 
 def verify_copies(lines: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
@@ -40,9 +40,10 @@ def verify_copies(lines: DataFrame, stored: DataFrame, table: Table) -> DataFram
         .when(differing == "", "equal")
         .otherwise("different")
     )
-    copies = stage(delimited.with_fields(lines, table).withColumns(key).drop("line"), "copies")
+    copies = delimited.with_fields(lines, table).withColumns(key)
     # Copies are usually few. Picking their rows out first spares the table a shuffle.
-    originals = stored.join(copies.select(*key).distinct(), list(key), "left_semi")
+    copied_keys = with_known_size(copies.select(*key).distinct(), "copied_keys")
+    originals = stored.join(copied_keys, list(key), "left_semi")
     return (
         join_summary(copies, originals.withColumn("is_stored", F.lit(True)), list(key), "left")
         .withColumn("differing", F.concat_ws(",", *unequal))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,11 +70,11 @@ def with_text(
     def draw(purpose: int, count: Column | int) -> Column:
         return F.pmod(F.xxhash64("text_hash", F.lit(purpose)), count).cast("int")
 
-    start = 1 + draw(3, F.col("passage_length") - F.col("text_length") + 1)
+    start = 1 + draw(2, F.col("passage_length") - F.col("text_length") + 1)
     return (
         rows.withColumn("text_hash", F.xxhash64(F.lit(name), *key))
-        .withColumn("passage_no", draw(1, passages))
-        .withColumn("text_length", shortest + draw(2, longest - shortest + 1))
+        .withColumn("passage_no", F.col("text_hash").bitwiseAND(passages - 1))
+        .withColumn("text_length", shortest + draw(1, longest - shortest + 1))
         .join(pool, "passage_no")
         .withColumn(name, F.substr("passage", start, "text_length").cast("string"))
         .drop("text_hash", "text_length", *pool.columns)
@@ -83,13 +82,13 @@ def with_text(
 
 
 def _passages(spark: SparkSession, vocabulary: Vocabulary, length: int) -> tuple[DataFrame, int]:
-    """Runs of sentences, each of at least `length` characters, and how many there are."""
+    """Runs of sentences, each of at least `length` characters, and their number, a power of two."""
     levels = _grammar(vocabulary)
     shortest, longest = _sentence_length(levels, min), _sentence_length(levels, max)
     if shortest == 0:
         raise VocabularyError("the grammar allows an empty sentence")
-    sentences = max(1, math.ceil(length / shortest))
-    count = math.ceil(POOL_SENTENCES / sentences)
+    sentences = 1 << (length // shortest).bit_length()
+    count = max(1, POOL_SENTENCES // sentences)
     symbols = F.array_repeat(F.lit("S"), sentences)
     for depth, rules in enumerate(levels[:-1]):
         symbols = F.split(F.concat_ws(" ", _expand(symbols, rules, depth)), " ")
@@ -99,7 +98,7 @@ def _passages(spark: SparkSession, vocabulary: Vocabulary, length: int) -> tuple
         text = text.cast("binary")
     pool = (
         spark.range(0, count, numPartitions=4)
-        .select(F.col("id").cast("int").alias("passage_no"))
+        .select(F.col("id").alias("passage_no"))
         .withColumn("passage", text)
         .withColumn("passage_length", F.length("passage"))
     )

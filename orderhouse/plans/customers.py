@@ -12,6 +12,7 @@ from orderhouse.functions.arithmetic import exact_sum, revenue
 from orderhouse.functions.dates import in_period
 from orderhouse.functions.text import contains_in_order
 from orderhouse.operators.joins import on
+from orderhouse.storage.workspace import with_known_size
 from orderhouse.warehouse import Warehouse
 
 
@@ -61,7 +62,8 @@ def large_volume_customer(wh: Warehouse, *, quantity: int = 300, top: int = 100)
         .where(F.col("sum_qty") > quantity)
     )
     return (
-        large.join(wh.orders, on(l_orderkey="o_orderkey"))
+        with_known_size(large, "large_orders")
+        .join(wh.orders, on(l_orderkey="o_orderkey"))
         .join(wh.customer, on(o_custkey="c_custkey"))
         .select("c_name", "c_custkey", "o_orderkey", "o_orderdate", "o_totalprice", "sum_qty")
         .orderBy(F.desc("o_totalprice"), "o_orderdate", "o_orderkey")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderhouse.functions.arithmetic import exact_sum, revenue
 from orderhouse.functions.dates import day_literal, in_period
 from orderhouse.operators.joins import on, regroup
-from orderhouse.plans.places import nations_named, suppliers_in
+from orderhouse.plans.selections import nations_named, suppliers_in
 from orderhouse.warehouse import Warehouse
 
 HIGH_PRIORITIES = ("1-URGENT", "2-HIGH")

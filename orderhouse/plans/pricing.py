@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderhouse.functions.arithmetic import CENT, charge, exact_sum, ratio, revenue, share
 from orderhouse.functions.dates import day_literal, in_period
 from orderhouse.operators.joins import on, regroup
+from orderhouse.plans.selections import parts_where
 from orderhouse.warehouse import Warehouse
 
 LAST_SHIP_DATE = date(1998, 12, 1)
@@ -26,6 +27,7 @@ PRODUCT_CLASSES = (
     (("MED BAG", "MED BOX", "MED PKG", "MED PACK"), 10),
     (("LG CASE", "LG BOX", "LG PACK", "LG PKG"), 15),
 )
+QUANTITY_SPAN = 10
 # The query is defined with 'AIR REG', although the ship mode in the data is spelled 'REG AIR'.
 AIR_MODES = ("AIR", "AIR REG")
 
@@ -103,7 +105,7 @@ def small_quantity_revenue(
     The lines are read once and reduced to a histogram of quantities per product. The window sees
     one row per distinct quantity, however often a product was sold.
     """
-    parts = wh.part.where((F.col("p_brand") == brand) & (F.col("p_container") == container))
+    parts = parts_where(wh, (F.col("p_brand") == brand) & (F.col("p_container") == container))
     sold = wh.lineitem.where(F.col("l_quantity").isNotNull()).join(
         parts, on(l_partkey="p_partkey"), "left_semi"
     )
@@ -135,17 +137,19 @@ def discounted_revenue(
     """
     if not len(brands) == len(quantities) == len(PRODUCT_CLASSES):
         raise ValueError("give one brand and one quantity for each of the three product classes")
-    classes = (
+    in_class = [
         (F.col("p_brand") == brand)
         & F.col("p_container").isin(*containers)
         & F.col("p_size").between(1, size)
-        & F.col("l_quantity").between(quantity, quantity + 10)
-        for brand, quantity, (containers, size) in zip(brands, quantities, PRODUCT_CLASSES)
-    )
+        for brand, (containers, size) in zip(brands, PRODUCT_CLASSES)
+    ]
+    fewest = F.coalesce(*map(F.when, in_class, quantities)).alias("fewest")
+    quantity = F.col("l_quantity")
     return (
         wh.lineitem.where(F.col("l_shipmode").isin(*AIR_MODES))
         .where(F.col("l_shipinstruct") == "DELIVER IN PERSON")
-        .join(wh.part, on(l_partkey="p_partkey"))
-        .where(reduce(or_, classes))
+        .where(quantity.between(min(quantities), max(quantities) + QUANTITY_SPAN))
+        .join(parts_where(wh, reduce(or_, in_class), fewest), on(l_partkey="p_partkey"))
+        .where(quantity.between(F.col("fewest"), F.col("fewest") + QUANTITY_SPAN))
         .agg(exact_sum(revenue(), 4).alias("revenue"))
     )

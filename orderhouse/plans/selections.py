@@ -1,18 +1,24 @@
-"""Narrowing suppliers and customers down to some nations.
+"""Narrowing products, suppliers and customers down before they meet the large tables.
 
-These are semi joins. Spark sizes a semi join by its left side but an inner join by the product of
-both, so only this way does it see in advance that a small result can be broadcast.
+Nations are applied by semi joins. Spark sizes a semi join by its left side but an inner join by
+the product of both, so only this way does it see in advance that a result can be broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.operators.joins import on
+from orderhouse.storage.workspace import with_known_size
 from orderhouse.warehouse import Warehouse
 
 
+def parts_where(wh: Warehouse, condition: Column, *columns: Column | str) -> DataFrame:
+    """The key and some columns of a few products. They are broadcast if they fit."""
+    return with_known_size(wh.part.where(condition).select("p_partkey", *columns), "parts")
+
+
 def nations_named(wh: Warehouse, *names: str) -> DataFrame:
     """The nations with one of the given names."""
     return wh.nation.where(F.col("n_name").isin(*names))

@@ -14,7 +14,7 @@ from orderhouse.functions.dates import in_period
 from orderhouse.functions.text import contains_in_order
 from orderhouse.operators.groups import best_per_key
 from orderhouse.operators.joins import on, regroup
-from orderhouse.plans.places import nations_named, nations_of_region, suppliers_in
+from orderhouse.plans.selections import nations_named, nations_of_region, parts_where, suppliers_in
 from orderhouse.warehouse import Warehouse
 
 
@@ -22,7 +22,7 @@ def min_cost_supplier(
     wh: Warehouse, *, size: int = 15, metal: str = "BRASS", region: str = "CORVASSE", top: int = 100
 ) -> DataFrame:
     """A region's cheapest offers for the products of one size and metal. Ties all stay."""
-    parts = wh.part.where((F.col("p_size") == size) & F.col("p_type").endswith(metal))
+    parts = parts_where(wh, (F.col("p_size") == size) & F.col("p_type").endswith(metal), "p_mfgr")
     suppliers = suppliers_in(wh, nations_of_region(wh, region))
     offers = wh.partsupp.join(parts, on(ps_partkey="p_partkey")).join(
         suppliers, on(ps_suppkey="s_suppkey")
@@ -120,7 +120,7 @@ def part_promotion(
     nation: str = "HESPAVON",
 ) -> DataFrame:
     """A nation's suppliers who stock over half a year's shipments of a product of one colour."""
-    parts = wh.part.where(F.col("p_name").startswith(colour)).select("p_partkey")
+    parts = parts_where(wh, F.col("p_name").startswith(colour))
     lines = wh.lineitem.where(in_period("l_shipdate", start, 12))
     shipped = regroup(
         lines.join(parts, on(l_partkey="p_partkey"), "left_semi"),

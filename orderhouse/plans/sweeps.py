@@ -19,7 +19,7 @@ from orderhouse.operators.frames import literal_rows
 from orderhouse.operators.groups import top_per_key
 from orderhouse.operators.joins import on, regroup
 from orderhouse.plans.fulfilment import held_up_orders, most_valuable_first
-from orderhouse.plans.places import customers_in
+from orderhouse.plans.selections import customers_in
 from orderhouse.plans.suppliers import with_supplier
 from orderhouse.warehouse import Warehouse
 

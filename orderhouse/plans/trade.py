@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from orderhouse.functions.arithmetic import exact_sum, revenue, share
 from orderhouse.functions.dates import in_period
 from orderhouse.operators.joins import on, regroup
-from orderhouse.plans.places import customers_in, nations_named, nations_of_region, suppliers_in
+from orderhouse.plans.selections import (
+    customers_in,
+    nations_named,
+    nations_of_region,
+    parts_where,
+    suppliers_in,
+)
 from orderhouse.warehouse import Warehouse
 
 
@@ -65,7 +71,7 @@ def market_share(
     start: date = date(1995, 1, 1),
 ) -> DataFrame:
     """A supplier nation's yearly share of what a region bought of one type over two years."""
-    parts = wh.part.where(F.col("p_type") == part_type)
+    parts = parts_where(wh, F.col("p_type") == part_type)
     orders = wh.orders.where(in_period("o_orderdate", start, 24)).join(
         customers_in(wh, nations_of_region(wh, region)), on(o_custkey="c_custkey"), "left_semi"
     )
@@ -87,7 +93,7 @@ def product_profit(wh: Warehouse, *, colour: str = "green") -> DataFrame:
     added up per pair before they meet, so that a best seller is a few rows by then and repeats
     on both sides never multiply out.
     """
-    parts = wh.part.where(F.col("p_name").contains(colour)).select("p_partkey")
+    parts = parts_where(wh, F.col("p_name").contains(colour))
     has_terms = F.expr(
         "l_extendedprice IS NOT NULL AND l_discount IS NOT NULL AND l_quantity IS NOT NULL"
     )

@@ -11,7 +11,7 @@ from orderhouse.operators.joins import join_summary, mark_present
 from orderhouse.plans.pricing import PRICING_GROUP, shipped_by
 from orderhouse.refresh.feed import PRECEDENCE, deletes, inserts
 from orderhouse.schema import LINEITEM
-from orderhouse.storage.workspace import stage
+from orderhouse.storage.workspace import with_known_size
 
 # Stored lines count as added by a set that comes before all others.
 BEFORE_ALL_SETS = -(2**63)
@@ -25,7 +25,7 @@ def line_lifetimes(stored: DataFrame, feed: DataFrame, columns: list[str]) -> Da
     An order's list of deletes has at most one entry per set.
     """
     per_order = deletes(feed).groupBy("orderkey").agg(F.collect_set("set_no").alias("deleted_in"))
-    deleted = stage(per_order, "deleted_keys").withColumnRenamed("orderkey", "l_orderkey")
+    deleted = with_known_size(per_order, "deleted_keys").withColumnRenamed("orderkey", "l_orderkey")
     first_delete = F.array_min("deleted_in")
     next_delete = F.array_min(F.filter("deleted_in", lambda later: later >= F.col("set_no")))
     candidates = (

@@ -19,7 +19,7 @@ from orderhouse.refresh.feed import (
 from orderhouse.schema import Table
 from orderhouse.sources.refresh_files import import_changes
 from orderhouse.storage.snapshots import Snapshot, SnapshotFolder
-from orderhouse.storage.workspace import stage
+from orderhouse.storage.workspace import with_known_size
 from orderhouse.warehouse import Warehouse
 
 
@@ -78,7 +78,7 @@ def apply_sets(
     if applied and pending[0] < applied[-1]:
         raise ValueError(f"set {pending[0]} cannot follow set {applied[-1]}, which is applied")
 
-    deleted = stage(last_deletes(feed), "deleted_keys")
+    deleted = with_known_size(last_deletes(feed), "deleted_keys")
     tables = {
         table.name: merged(latest[table.name] if latest else wh[table], table, feed, deleted)
         for table in INSERT_KINDS

@@ -27,7 +27,7 @@ from orderhouse.sources.lines import (
 )
 from orderhouse.storage.quarantine import WrittenApart, quarantine_name, write_apart
 from orderhouse.storage.snapshots import Snapshot, StoredTable
-from orderhouse.storage.workspace import stage
+from orderhouse.storage.workspace import with_known_size
 from orderhouse.warehouse import Warehouse
 
 Delivery = Callable[[Table], DataFrame]
@@ -191,7 +191,7 @@ def _refuse_repeats(parsed: DataFrame, table: Table) -> DataFrame:
     )
     reason = F.coalesce("reason", F.when(origin > F.col("first_origin"), REPEATED_KEY))
     return (
-        parsed.join(stage(repeated, "repeated_keys"), list(table.key), "left")
+        parsed.join(with_known_size(repeated, "repeated_keys"), list(table.key), "left")
         .withColumn("reason", reason)
         .select(*parsed.columns)
     )

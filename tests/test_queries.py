@@ -7,11 +7,14 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderhouse.crosscheck import expected_sql
 from orderhouse.plans import customers, fulfilment, pricing, reports, suppliers, trade, variants
 from orderhouse.plans.catalogue import QUERIES, check_parameters, parse_parameter
 from orderhouse.registry import all_jobs
+from orderhouse.schema import PART
+from orderhouse.storage.workspace import stage
 from orderhouse.warehouse import Warehouse
 from tests.support import assert_matches_sql, physical_plan, settings, tuples, warehouse
 
@@ -217,3 +220,13 @@ def test_filters_and_projections_reach_the_scan(spark, small_dir):
     assert "GreaterThanOrEqual(l_discount,0.05)" in plan
     assert "LessThan(l_quantity,24.00)" in plan
     assert "l_comment" not in plan
+
+
+def test_a_few_products_of_many_are_broadcast_so_the_lines_stay_put(spark, small_dir):
+    stored = Warehouse.from_folder(spark, small_dir)
+    fillers = spark.range(-300_000, 0).select(F.col("id").alias("p_partkey"))
+    many = stage(stored.part.unionByName(fillers, allowMissingColumns=True), "parts")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        result = pricing.small_quantity_revenue(stored.replacing({PART: many}))
+        assert "SortMergeJoin" not in physical_plan(result)
+    assert tuples(result) == tuples(pricing.small_quantity_revenue(stored))
