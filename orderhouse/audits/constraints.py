@@ -14,11 +14,12 @@ from orderhouse.audits.primary_keys import repeated_keys, versions
 from orderhouse.functions.arithmetic import sum_or_zero
 from orderhouse.operators.frames import aggregate_each
 from orderhouse.operators.joins import join_summary
+from orderhouse.operators.sizing import with_known_size
 from orderhouse.schema import FOREIGN_KEYS, TABLES, ForeignKey, Table
 from orderhouse.session import in_parallel
 from orderhouse.storage.quarantine import quarantine_name, write_apart
 from orderhouse.storage.snapshots import Snapshot, SnapshotFolder, StoredTable
-from orderhouse.storage.workspace import stage, with_known_size
+from orderhouse.storage.workspace import stage
 from orderhouse.warehouse import Warehouse
 
 NULL, DUPLICATE, ORPHAN = "null", "duplicate", "orphan"

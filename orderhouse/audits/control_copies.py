@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions.fields import parse_strictly
 from orderhouse.operators.joins import join_summary
+from orderhouse.operators.sizing import with_known_size
 from orderhouse.schema import Table
 from orderhouse.sources import delimited
 from orderhouse.sources.lines import ORIGIN
-from orderhouse.storage.workspace import with_known_size
 
 
 def verify_copies(lines: DataFrame, stored: DataFrame, table: Table) -> DataFrame:

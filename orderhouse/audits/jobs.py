@@ -14,7 +14,7 @@ from orderhouse.audits.primary_keys import audit_primary_keys
 from orderhouse.audits.tolerance import classes_from_lists
 from orderhouse.inputs import LANDING_LINES, NAMED_LISTS, RESULT_LINES, read_input
 from orderhouse.schema import ORDERS
-from orderhouse.sources.lines import lines_in
+from orderhouse.sources.lines import lines_of
 from orderhouse.storage.workspace import work_folder
 from orderhouse.warehouse import Warehouse
 
@@ -51,7 +51,7 @@ def check_order_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_sample_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every delivered control copy of a stored order."""
-    copies = lines_in(read_input(spark, data_dir, LANDING_LINES), "sample")(ORDERS)
+    copies = lines_of(read_input(spark, data_dir, LANDING_LINES), "sample", ORDERS)
     return verify_copies(copies, Warehouse.from_folder(spark, data_dir).orders, ORDERS)
 
 

@@ -12,7 +12,7 @@ from orderhouse.functions.arithmetic import exact_sum, revenue
 from orderhouse.functions.dates import in_period
 from orderhouse.functions.text import contains_in_order
 from orderhouse.operators.joins import on
-from orderhouse.storage.workspace import with_known_size
+from orderhouse.operators.sizing import with_known_size
 from orderhouse.warehouse import Warehouse
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.operators.joins import on
-from orderhouse.storage.workspace import with_known_size
+from orderhouse.operators.sizing import with_known_size
 from orderhouse.warehouse import Warehouse
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from orderhouse.functions.arithmetic import revenue
 from orderhouse.operators.groups import first_per_key
 from orderhouse.operators.joins import join_summary, mark_present
+from orderhouse.operators.sizing import with_known_size
 from orderhouse.plans.pricing import PRICING_GROUP, shipped_by
 from orderhouse.refresh.feed import PRECEDENCE, deletes, inserts
 from orderhouse.schema import LINEITEM
-from orderhouse.storage.workspace import with_known_size
 
 # Stored lines count as added by a set that comes before all others.
 BEFORE_ALL_SETS = -(2**63)

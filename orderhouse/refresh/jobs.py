@@ -12,8 +12,7 @@ from orderhouse.refresh.history import pricing_summary_per_set
 from orderhouse.refresh.merge import apply_files, apply_sets
 from orderhouse.refresh.segments import write_segmented
 from orderhouse.sources.database import Database
-from orderhouse.sources.lines import lines_in
-from orderhouse.sources.loading import load
+from orderhouse.sources.loading import delivery_landed, load
 from orderhouse.sources.refresh_files import read_set_keys
 from orderhouse.storage.workspace import work_folder
 from orderhouse.warehouse import Warehouse
@@ -48,7 +47,7 @@ def apply_refresh_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_refresh_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the bulk delivery, merge its refresh files and describe every order key that is left."""
     lines = read_input(spark, data_dir, LANDING_LINES)
-    wh = load(lines_in(lines, "bulk"), Database.in_workspace(spark, "delivered")).warehouse
+    wh = load(delivery_landed(lines, "bulk"), Database.in_workspace(spark, "delivered")).warehouse
     changes = lines.where(F.col("file_name").startswith("refresh/"))
     return describe_orders(apply_files(wh, changes, work_folder(spark, "refreshed")))
 

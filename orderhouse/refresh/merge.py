@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.operators.groups import first_per_key
-from orderhouse.operators.joins import join_summary, mark_present
+from orderhouse.operators.joins import join_summary, mark_present, on
+from orderhouse.operators.sizing import with_known_size
 from orderhouse.refresh.feed import (
     INSERT_KINDS,
     PRECEDENCE,
@@ -18,39 +21,10 @@ from orderhouse.refresh.feed import (
 )
 from orderhouse.schema import Table
 from orderhouse.sources.refresh_files import import_changes
-from orderhouse.storage.snapshots import Snapshot, SnapshotFolder
-from orderhouse.storage.workspace import with_known_size
+from orderhouse.storage.snapshots import Snapshot, SnapshotFolder, StoredTable
 from orderhouse.warehouse import Warehouse
 
 
-def last_deletes(feed: DataFrame) -> DataFrame:
-    """Per deleted `orderkey`, the last set that deletes it, as `deleted_in`."""
-    return deletes(feed).groupBy("orderkey").agg(F.max("set_no").alias("deleted_in"))
-
-
-def merged(stored: DataFrame, table: Table, feed: DataFrame, deleted: DataFrame) -> DataFrame:
-    """Orders or lines after all sets of a feed, given the feed's `last_deletes`.
-
-    A stored row survives if its order is never deleted. Of the inserts after a key's last delete
-    the first survives, unless a stored row is still in its way. Inserted rows tell their
-    `source_set` and `source_record`; for stored rows these are null.
-    """
-    order = [table.key[0]]
-    deleted = deleted.withColumnRenamed("orderkey", *order)
-    is_free = F.coalesce(F.col("set_no") > F.col("deleted_in"), ~F.col("is_stored"))
-    candidates = (
-        mark_present(inserts(feed, table), stored, table.key, "is_stored")
-        .transform(join_summary, deleted, order, "left")
-        .where(is_free)
-        .select(*table.columns, *PRECEDENCE)
-    )
-    inserted = first_per_key(candidates, table.key, PRECEDENCE).toDF(
-        *table.columns, "source_set", "source_record"
-    )
-    survivors = stored.join(deleted, order, "left_anti")
-    return survivors.unionByName(inserted, allowMissingColumns=True)
-
-
 def apply_sets(
     wh: Warehouse,
     feed: DataFrame,
@@ -60,9 +34,9 @@ def apply_sets(
 ) -> Snapshot:
     """Apply the feed's sets within a range, and publish `orders` and `lineitem` in `folder`.
 
-    The work starts from the folder's latest snapshot, or from `wh` if there is none; `wh` itself
-    is never changed. A snapshot notes its `applied_sets`, and those are skipped, so the call can be
-    repeated safely. Unusable records are kept in a table `quarantine_<snapshot number>`.
+    The first snapshot is a full copy, which leaves `wh` as it is. Later snapshots rewrite
+    only the files that hold a deleted key. A snapshot notes its `applied_sets`, and those are
+    skipped, so the call can be repeated. Unusable records go to `quarantine_<snapshot number>`.
     """
     snapshots = SnapshotFolder(wh.spark, folder)
     latest = snapshots.latest()
@@ -77,16 +51,7 @@ def apply_sets(
         return latest
     if applied and pending[0] < applied[-1]:
         raise ValueError(f"set {pending[0]} cannot follow set {applied[-1]}, which is applied")
-
-    deleted = with_known_size(last_deletes(feed), "deleted_keys")
-    tables = {
-        table.name: merged(latest[table.name] if latest else wh[table], table, feed, deleted)
-        for table in INSERT_KINDS
-    }
-    quarantine = f"quarantine_{latest.number + 1 if latest else 1}"
-    tables[quarantine] = feed.withColumn("reason", defect()).where(F.col("reason").isNotNull())
-    earlier = latest.tables if latest else {}
-    written = {**earlier, **snapshots.write(tables)}
+    written = _write_next_tables(wh, feed, snapshots, latest)
     return snapshots.publish(written, latest, base=wh.location, applied_sets=applied + pending)
 
 
@@ -94,3 +59,72 @@ def apply_files(wh: Warehouse, lines: DataFrame, folder: str, **set_range: int |
     """Like `apply_sets`, for the lines of refresh files. Bad lines stay in `<folder>/imports`."""
     feed = feed_from_files(import_changes(lines, f"{folder}/imports"))
     return apply_sets(wh, feed, folder, **set_range)
+
+
+def last_deletes(feed: DataFrame) -> DataFrame:
+    """Per deleted `orderkey`, the last set that deletes it, as `deleted_in`."""
+    deleted = deletes(feed).groupBy("orderkey").agg(F.max("set_no").alias("deleted_in"))
+    return with_known_size(deleted, "deleted_keys")
+
+
+def merged(
+    stored: DataFrame,
+    table: Table,
+    feed: DataFrame,
+    deleted: DataFrame,
+    rewritten: DataFrame | None = None,
+) -> DataFrame:
+    """Orders or lines after all sets of a feed, given the feed's `last_deletes`.
+
+    A stored row survives if its order is never deleted. Of the inserts after a key's last delete
+    the first survives, unless a stored row is still in its way. Inserted rows tell their
+    `source_set` and `source_record`. With `rewritten`, only that part of `stored` is carried over.
+    """
+    order = [table.key[0]]
+    deleted = deleted.withColumnRenamed("orderkey", *order)
+    is_free = F.coalesce(F.col("set_no") > F.col("deleted_in"), ~F.col("is_stored"))
+    candidates = (
+        mark_present(inserts(feed, table), stored, table.key, "is_stored")
+        .transform(join_summary, deleted, order, "left")
+        .where(is_free)
+        .select(*table.columns, *PRECEDENCE)
+    )
+    inserted = first_per_key(candidates, table.key, PRECEDENCE).toDF(
+        *table.columns, "source_set", "source_record"
+    )
+    survivors = (stored if rewritten is None else rewritten).join(deleted, order, "left_anti")
+    return survivors.unionByName(inserted, allowMissingColumns=True).select(inserted.columns)
+
+
+def _write_next_tables(
+    wh: Warehouse, feed: DataFrame, snapshots: SnapshotFolder, latest: Snapshot | None
+) -> dict[str, StoredTable]:
+    deleted, earlier = last_deletes(feed), latest.tables if latest else {}
+    unusable = feed.withColumn("reason", defect()).where(F.col("reason").isNotNull())
+    tables = {f"quarantine_{latest.number + 1 if latest else 1}": unusable}
+    untouched: dict[str, list[str]] = {}
+    for table in INSERT_KINDS:
+        if table.name in earlier:
+            stored = latest[table.name]
+            rewritten, untouched[table.name] = _split_by_deletes(stored, table, deleted)
+        else:
+            stored = rewritten = wh[table]
+        tables[table.name] = merged(stored, table, feed, deleted, rewritten)
+    written = snapshots.write(tables)
+    for name, files in untouched.items():
+        written[name] = written[name]._replace(shared_files=tuple(files))
+    return {**earlier, **written}
+
+
+def _split_by_deletes(
+    stored: DataFrame, table: Table, deleted: DataFrame
+) -> tuple[DataFrame, list[str]]:
+    """The rows of the files that hold a deleted key, and the paths of all other files."""
+    keys = stored.select(table.key[0], F.col("_metadata.file_path").alias("file"))
+    hits = keys.join(deleted, on(**{table.key[0]: "orderkey"}), "left_semi")
+    hit = {urlsplit(uri).path for (uri,) in hits.select("file").distinct().collect()}
+    touched, untouched = [], []
+    for uri in sorted(stored.inputFiles()):
+        (touched if urlsplit(uri).path in hit else untouched).append(unquote(uri))
+    reader = stored.sparkSession.read.schema(stored.schema)
+    return reader.parquet(*touched) if touched else stored.limit(0), untouched

@@ -84,9 +84,9 @@ def _name_inside(root: Folder, uri: Column) -> Column:
     return F.regexp_replace(decoded, rf"/(part-[0-9][^/]*|{HEADER_FILE})$", "")
 
 
-def lines_in(lines: DataFrame, folder: str) -> Callable[[Table], DataFrame]:
-    """For a table, the landed lines of its files in `folder`."""
-    return lambda table: lines.where(F.col("file_name").startswith(f"{folder}/{file_stem(table)}"))
+def lines_of(landed: DataFrame, folder: str, table: Table) -> DataFrame:
+    """The landed lines of a table's files in one delivery folder."""
+    return landed.where(F.col("file_name").startswith(f"{folder}/{file_stem(table)}"))
 
 
 def typed_rows(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import sum_or_zero
 from orderhouse.operators.frames import aggregate_each
+from orderhouse.operators.sizing import on_all_slots, with_known_size
 from orderhouse.schema import NATION, REGION, SUPPLIER, TABLES, Table
 from orderhouse.session import in_parallel
 from orderhouse.sources import delimited
@@ -22,12 +23,12 @@ from orderhouse.sources.lines import (
     ORIGIN_DDL,
     REJECTS_DDL,
     file_stem,
+    lines_of,
     read_lines,
     without_good_text,
 )
 from orderhouse.storage.quarantine import WrittenApart, quarantine_name, write_apart
 from orderhouse.storage.snapshots import Snapshot, StoredTable
-from orderhouse.storage.workspace import with_known_size
 from orderhouse.warehouse import Warehouse
 
 Delivery = Callable[[Table], DataFrame]
@@ -98,6 +99,11 @@ def delivery_in(spark: SparkSession, folder: str) -> Delivery:
     return lambda table: read_lines(spark, folder, file_stem(table))
 
 
+def delivery_landed(landed: DataFrame, folder: str) -> Delivery:
+    """The files `<folder>/<table>.tbl*` of a table of landed lines."""
+    return lambda table: on_all_slots(lines_of(landed, folder, table))
+
+
 def read_folder(
     spark: SparkSession, folder: str, table: Table, path: str, parse: Parser = delimited.parse
 ) -> SortedOut:

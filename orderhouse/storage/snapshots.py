@@ -21,13 +21,14 @@ from orderhouse.storage.workspace import unique_name
 
 
 class StoredTable(NamedTuple):
-    """A folder of Parquet files and the schema to read it with."""
+    """A folder of Parquet files, its schema, and the files it shares with an earlier version."""
 
     path: str
     ddl: str
+    shared_files: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.ddl).parquet(self.path)
+        return spark.read.schema(self.ddl).parquet(self.path, *self.shared_files)
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,10 @@ class SnapshotFolder:
         if not names:
             return None
         manifest = json.loads(self._manifests.read_text(names[-1]))
-        tables = {name: StoredTable(*entry) for name, entry in manifest["tables"].items()}
+        tables = {
+            name: StoredTable(path, ddl, tuple(shared_files))
+            for name, (path, ddl, shared_files) in manifest["tables"].items()
+        }
         return Snapshot(self.spark, manifest["number"], tables, manifest["notes"])
 
     def read_latest(self, name: str, ddl: str) -> DataFrame:

@@ -58,18 +58,6 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def with_known_size(rows: DataFrame, label: str) -> DataFrame:
-    """Prepare the selective side of a join, so that it is broadcast if it really is small.
-
-    Spark's estimate ignores what filters and aggregates remove. Adaptive execution finds out, but
-    only after it has shuffled the large side. So unless the estimate already fits the broadcast
-    threshold, the rows are staged and Spark decides by their size on disk.
-    """
-    query = rows._jdf.queryExecution()
-    threshold = query.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return rows if query.optimizedPlan().stats().sizeInBytes() <= threshold else stage(rows, label)
-
-
 def freeze(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, keeping their partitions and the order in each."""
     shared_folder(rows.sparkSession)

@@ -9,7 +9,7 @@ from orderhouse.functions.arithmetic import exact_sum
 from orderhouse.inputs import LANDING_LINES, REFRESH_FEED, input_path
 from orderhouse.operators.joins import on
 from orderhouse.schema import LINEITEM, Table
-from orderhouse.sources.lines import lines_in
+from orderhouse.sources.lines import lines_of
 from orderhouse.storage.workspace import work_folder
 from orderhouse.streaming.assembly import current_assembly, maintain_assembly
 from orderhouse.streaming.loading import load_continuously, loaded_lines
@@ -25,7 +25,7 @@ def _input_stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame
 
 def stream_load_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the bulk delivery's order lines as they land, and account for each file."""
-    lines = lines_in(_input_stream(spark, data_dir, LANDING_LINES), "bulk")(LINEITEM)
+    lines = lines_of(_input_stream(spark, data_dir, LANDING_LINES), "bulk", LINEITEM)
     folder = work_folder(spark, "streamed_load")
     catch_up(spark, load_continuously(lines, LINEITEM, folder))
     is_loaded = F.col("reason").isNull()

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderhouse.schema import Table
 from orderhouse.storage.snapshots import Snapshot, SnapshotFolder, StoredTable
+from orderhouse.storage.workspace import runs_in_one_process
 
 BYTES_PER_BATCH = 256 * 2**30
 STATE_ON_DISK = {
@@ -35,9 +36,13 @@ def read_stream(
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a stream. Its state goes to disk, not the heap, unless the session says otherwise."""
-    unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+    defaults = dict(STATE_ON_DISK)
+    if runs_in_one_process(spark):
+        # A stream cannot merge small partitions at run time, and each has a store of its own.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_ON_DISK[name])
+        spark.conf.set(name, defaults[name])
     try:
         return writer.start()
     finally:

@@ -12,15 +12,18 @@ from orderhouse.generation.refresh_sets import deleted_keys, new_rows, write_ref
 from orderhouse.generation.scale import Scale
 from orderhouse.generation.tables import Generator
 from orderhouse.inputs import REFRESH_FEED, input_path, read_input
+from orderhouse.operators.differences import differing_rows
 from orderhouse.refresh.accounts import account_for_deletes, account_for_inserts
 from orderhouse.refresh.feed import feed_from_files
 from orderhouse.refresh.history import pricing_summary_per_set
 from orderhouse.refresh.merge import apply_sets
 from orderhouse.refresh.segments import write_segmented
 from orderhouse.schema import LINEITEM, ORDERS
+from orderhouse.sources.database import Database
 from orderhouse.sources.lines import read_lines
 from orderhouse.sources.refresh_files import import_changes
 from orderhouse.warehouse import Warehouse, table_path
+from orderhouse.workflows.provisioning import provision_directly
 from tests.support import frame, in_any_order, stored_rows, text_lines, tuples
 
 
@@ -71,6 +74,21 @@ def test_sets_give_the_same_tables_however_they_are_grouped(
     assert refreshed.customer.count() == wh.customer.count()
 
 
+def test_a_later_refresh_rewrites_only_the_files_with_deleted_keys(spark, tmp_path):
+    generator, folder = Generator(spark, Scale(40)), str(tmp_path / "data base")
+    stored = provision_directly(generator, Database(spark, "refreshed_in_place", folder))
+    changes = [("delete", 1), ("order", 9), ("order", 24_000)]
+    records = [{"set_no": 1, "record_id": key, "kind": k, "orderkey": key} for k, key in changes]
+    apply_sets(stored, frame(spark, REFRESH_FEED, records), folder)
+
+    refreshed = Warehouse.open(spark, folder)
+    for table in (ORDERS, LINEITEM):
+        before, after = (set(state[table].inputFiles()) for state in (stored, refreshed))
+        assert len(before) > 1 and len(before - after) == 1
+    changed = differing_rows(stored.orders, refreshed.orders).select("o_orderkey", "surplus")
+    assert sorted(tuples(changed)) == [(1, -1), (9, 1)]
+
+
 def test_applied_sets_are_skipped_and_earlier_ones_refused(wh, feed, tmp_path):
     published = apply_sets(wh, feed, str(tmp_path), first_set=2, last_set=3)
     assert published.notes["applied_sets"] == [2, 3]
