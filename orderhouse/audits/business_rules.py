@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import CENT, cut_to_cents, exact_sum, revenue
 from orderhouse.functions.dates import day_literal
-from orderhouse.generation.tables import CURRENT_DAY, LINE_RANGES, order_status
+from orderhouse.generation.orders import order_status
+from orderhouse.generation.standard_values import CURRENT_DAY, LINE_RANGES
 from orderhouse.operators.frames import aggregate_to_rows
 from orderhouse.operators.joins import on
 from orderhouse.schema import LINEITEM

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from graphlib import TopologicalSorter
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.audits.foreign_keys import names_parent
@@ -14,7 +15,7 @@ from orderhouse.audits.primary_keys import repeated_keys, versions
 from orderhouse.functions.arithmetic import sum_or_zero
 from orderhouse.operators.frames import aggregate_each
 from orderhouse.operators.joins import join_summary
-from orderhouse.operators.sizing import with_known_size
+from orderhouse.operators.sizing import fits_broadcast, with_known_size
 from orderhouse.schema import FOREIGN_KEYS, TABLES, ForeignKey, Table
 from orderhouse.session import in_parallel
 from orderhouse.storage.quarantine import quarantine_name, write_apart
@@ -36,35 +37,17 @@ def enforce_constraints(wh: Warehouse, folder: str) -> Snapshot:
     snapshots, repeated = SnapshotFolder(wh.spark, folder), repeated_keys(wh)
     stored: dict[str, StoredTable] = {}
 
-    def prejudge(table: Table) -> DataFrame:
-        return _judge_rows(wh[table], table, repeated.get(table))
-
-    prejudged = dict(zip(TABLES, in_parallel(wh.spark, prejudge, TABLES)))
-
-    def orphan_test(link: ForeignKey) -> tuple[DataFrame, Column]:
-        return _orphan_test(wh[link.child], link, stored[link.parent.name].read(wh.spark))
-
     def clean(table: Table) -> None:
-        judged, links = prejudged[table], _enforced_links(table)
-        for link, (keys, is_orphan) in zip(links, in_parallel(wh.spark, orphan_test, links)):
-            judged = (
-                judged.join(keys, names_parent(link), "left")
-                .withColumn("reason", F.coalesce("reason", F.when(is_orphan, ORPHAN)))
-                .drop(*keys.columns)
-            )
+        judged = _judge_rows(wh[table], table, repeated.get(table))
+        for link in _enforced_links(table):
+            kept_parents = stored[link.parent.name].read(wh.spark)
+            judged = _refuse_orphans(judged, wh[table], link, kept_parents)
         kept, removed = write_apart(judged, snapshots.new_path(table.name))
         stored[table.name] = StoredTable(kept, table.ddl)
-        stored[quarantine_name(table.name)] = StoredTable(
-            removed, f"{table.ddl}, reason string, copies bigint"
-        )
+        stored[quarantine_name(table.name)] = StoredTable(removed, judged.schema.toDDL())
 
-    parents_first = TopologicalSorter(
-        {table: [link.parent for link in _enforced_links(table)] for table in TABLES}
-    )
-    parents_first.prepare()
-    while ready := parents_first.get_ready():
-        in_parallel(wh.spark, clean, ready)
-        parents_first.done(*ready)
+    for level in _parents_first():
+        in_parallel(wh.spark, clean, level)
     return snapshots.publish(stored, after=snapshots.latest())
 
 
@@ -93,6 +76,17 @@ def _enforced_links(table: Table) -> list[ForeignKey]:
     return [link for link in FOREIGN_KEYS if link.child == table and not link.implied]
 
 
+def _parents_first() -> Iterator[tuple[Table, ...]]:
+    """The tables in groups that depend only on earlier groups."""
+    order = TopologicalSorter(
+        {table: [link.parent for link in _enforced_links(table)] for table in TABLES}
+    )
+    order.prepare()
+    while level := order.get_ready():
+        yield level
+        order.done(*level)
+
+
 def _judge_rows(rows: DataFrame, table: Table, repeated: DataFrame | None) -> DataFrame:
     """Add `reason` and `copies` for nulls and duplicates. Only repeated keys' rows are grouped."""
     key = list(table.key)
@@ -116,15 +110,21 @@ def _judge_rows(rows: DataFrame, table: Table, repeated: DataFrame | None) -> Da
     return settled.where("copies > 0").unionByName(uncontested)
 
 
-def _orphan_test(rows: DataFrame, link: ForeignKey, parents: DataFrame) -> tuple[DataFrame, Column]:
-    """Keys to look a row's parent up in, and what tells an orphan after that outer join.
+def _refuse_orphans(
+    judged: DataFrame, rows: DataFrame, link: ForeignKey, parents: DataFrame
+) -> DataFrame:
+    """Give a reason to those of a table's judged rows that lack a parent.
 
-    For a growing parent these are the keys that are missing, found from the key columns alone.
-    While few are, the wide rows are checked against them without being shuffled.
+    If the parents are too many to broadcast, the missing keys are first found from the key columns
+    of `rows` alone. While few are missing, the wide rows are then checked without a shuffle.
     """
-    parent_key = link.parent.key
-    keys, found = parents.select(*parent_key), F.col(parent_key[0]).isNotNull()
-    if not link.parent.grows:
-        return keys, ~found
-    named = rows.select(*link.columns).toDF(*parent_key).distinct()
-    return with_known_size(named.join(keys, list(parent_key), "left_anti"), "missing_keys"), found
+    key = list(link.parent.key)
+    lookup, is_orphan = parents.select(key), F.col(key[0]).isNull()
+    if not fits_broadcast(lookup):
+        missing = rows.select(*link.columns).toDF(*key).distinct().join(lookup, key, "left_anti")
+        lookup, is_orphan = with_known_size(missing, "missing_keys"), ~is_orphan
+    return (
+        judged.join(lookup, names_parent(link), "left")
+        .withColumn("reason", F.coalesce("reason", F.when(is_orphan, ORPHAN)))
+        .drop(*key)
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import whole_quotient
-from orderhouse.generation.tables import FIRST_DAY, LAST_ORDER_DAY
+from orderhouse.generation.standard_values import FIRST_DAY, LAST_ORDER_DAY
 
 # Weeks are runs of seven days within a year. With this shift, week 2 starts on 5 January.
 WEEK_SHIFT = 2

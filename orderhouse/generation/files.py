@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections.abc import Sequence
 
 from orderhouse.generation.tables import Generator
@@ -44,7 +42,7 @@ def write_files(
     _check_tokens(generator)
     wanted = range(1, chunk_count + 1) if chunk_no is None else [chunk_no]
     draft = Draft(generator.spark, folder)
-    _agree_on_recipe(draft, _recipe(generator, chunk_count, file_format), force)
+    _agree_on_recipe(draft, f"{generator.recipe.name}-{chunk_count}-{file_format}-chunks", force)
 
     def write(table: Table) -> list[str]:
         count, chunks = (chunk_count, wanted) if table.grows else (1, [1])
@@ -67,13 +65,6 @@ def _check_tokens(generator: Generator) -> None:
                 raise VocabularyError(f"a text file cannot hold {token!r} of the list {name!r}")
 
 
-def _recipe(generator: Generator, chunk_count: int, file_format: str) -> str:
-    """A name for everything that decides what the chunks hold."""
-    lists = json.dumps([generator.vocabulary.lists, generator.weighted], sort_keys=True)
-    digest = hashlib.sha256(lists.encode()).hexdigest()[:12]
-    return f"{generator.scale.suppliers}-suppliers-{chunk_count}-chunks-{file_format}-{digest}"
-
-
 def _agree_on_recipe(draft: Draft, recipe: str, force: bool) -> None:
     """Never let one folder mix chunks that do not add up to the same warehouse."""
     folder = draft.destination

@@ -12,7 +12,8 @@ from orderhouse.generation.files import write_files
 from orderhouse.generation.invariance import check_invariance
 from orderhouse.generation.refresh_sets import deleted_keys, new_rows, write_refresh_sets
 from orderhouse.generation.scale import Scale
-from orderhouse.generation.tables import COMMENT_LENGTHS, Generator
+from orderhouse.generation.standard_values import COMMENT_LENGTHS
+from orderhouse.generation.tables import Generator
 from orderhouse.generation.vocabulary import Vocabulary
 from orderhouse.operators.frames import aggregate_each
 from orderhouse.operators.joins import on

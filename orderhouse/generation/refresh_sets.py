@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import whole_quotient
+from orderhouse.generation.orders import order_key
 from orderhouse.generation.scale import numbered_units
-from orderhouse.generation.tables import Generator, order_key
+from orderhouse.generation.tables import Generator
 from orderhouse.schema import LINEITEM, ORDERS, Table
 from orderhouse.sources.refresh_files import delete_segment, insert_segment, write_sets
 

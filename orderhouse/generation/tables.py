@@ -3,25 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass, field
-from datetime import date
-from functools import reduce
-from itertools import accumulate
-from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.functions.arithmetic import from_cents, whole_quotient
-from orderhouse.functions.dates import day_literal
-from orderhouse.functions.draws import MODULUS, advanced, state_at, uniform, weighted_token
-from orderhouse.functions.literals import constant
-from orderhouse.generation.columns import with_text
+from orderhouse.functions.draws import state_at
+from orderhouse.generation import orders, parties, products
+from orderhouse.generation.recipe import Recipe
 from orderhouse.generation.scale import Scale, chunk_span, numbered_units
 from orderhouse.generation.vocabulary import Vocabulary
 from orderhouse.schema import (
     CUSTOMER,
-    DECIMAL,
     LINEITEM,
     NATION,
     ORDERS,
@@ -33,110 +25,42 @@ from orderhouse.schema import (
 )
 from orderhouse.warehouse import Warehouse
 
-# The standard starting value of each random sequence. The published answers depend on them.
-SEEDS = {
-    "s_address": 706178559,
-    "s_nationkey": 110356601,
-    "s_phone": 884434366,
-    "s_acctbal": 962338209,
-    "is_reviewed": 202794285,
-    "review_kind": 753643799,
-    "p_name": 709314158,
-    "p_mfgr": 1,
-    "p_brand": 46831694,
-    "p_type": 1841581359,
-    "p_size": 1193163244,
-    "p_container": 727633698,
-    "ps_availqty": 1671059989,
-    "ps_supplycost": 1051288424,
-    "c_address": 881155353,
-    "c_nationkey": 1489529863,
-    "c_phone": 1521138112,
-    "c_acctbal": 298370230,
-    "c_mktsegment": 1140279430,
-    "o_custkey": 851767375,
-    "o_orderdate": 1066728069,
-    "o_orderpriority": 591449447,
-    "o_clerk": 1171034773,
-    "line_count": 1434868289,
-    "l_partkey": 1808217256,
-    "l_suppkey": 2095021727,
-    "l_quantity": 209208115,
-    "l_discount": 554590007,
-    "l_tax": 721958466,
-    "l_returnflag": 717419739,
-    "l_shipdate": 1769349045,
-    "l_commitdate": 904914315,
-    "l_receiptdate": 373135028,
-    "l_shipinstruct": 1371272478,
-    "l_shipmode": 675466456,
+_MAKERS = {
+    REGION: parties.make_regions,
+    NATION: parties.make_nations,
+    SUPPLIER: parties.make_suppliers,
+    CUSTOMER: parties.make_customers,
+    PART: products.make_parts,
+    PARTSUPP: products.make_offers,
+    ORDERS: orders.make_orders,
+    LINEITEM: orders.make_lines,
 }
-# What a valid line draws from: units, hundredths, or days after the previous event.
-LINE_RANGES = {
-    "l_quantity": (1, 50),
-    "l_discount": (0, 10),
-    "l_tax": (0, 8),
-    "l_shipdate": (1, 121),
-    "l_commitdate": (30, 90),
-    "l_receiptdate": (1, 30),
-}
-# The list that each coded column is drawn from, and the number of codes it must have.
-CODE_LISTS = {
-    "p_type": ("types", 150),
-    "p_container": ("containers", 40),
-    "c_mktsegment": ("segments", 5),
-    "o_orderpriority": ("priorities", 5),
-    "l_shipinstruct": ("instructions", 4),
-    "l_shipmode": ("modes", 7),
-}
-COMMENT_LENGTHS = {
-    REGION: (28, 115),
-    NATION: (28, 115),
-    SUPPLIER: (25, 100),
-    PART: (5, 22),
-    PARTSUPP: (49, 198),
-    CUSTOMER: (29, 116),
-    ORDERS: (19, 78),
-    LINEITEM: (10, 43),
-}
-# The standard letter of an address for each value of six bits.
-ADDRESS_ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ,"
-
-FIRST_DAY = date(1992, 1, 1)
-LAST_ORDER_DAY = date(1998, 8, 2)
-# Flags and statuses describe the warehouse as it stands on this day.
-CURRENT_DAY = date(1995, 6, 17)
-NATIONS = 25
-COLOURS = 92
-COLOURS_PER_NAME = 5
-OFFERS_PER_PART = 4
-MOST_LINES = 7
-
-_DAYS_UNTIL_NOW = (CURRENT_DAY - FIRST_DAY).days
-
-
-def order_key(number: Column, gap: Column | int = 0) -> Column:
-    """Orders use the first 8 of every 32 keys; refreshes fill the three gaps after them."""
-    return 32 * F.shiftright(number, 3) + 8 * gap + number.bitwiseAND(7)
 
 
-@dataclass(frozen=True)
 class Generator:
     """Makes the tables of one warehouse, whole or in chunks that together equal the whole.
 
-    Codes are equally likely unless `weighted` is set; then they follow their lists' weights.
+    Without a `vocabulary` the built-in lists are used. Codes are equally likely unless `weighted`
+    is set; then they follow their lists' weights.
     """
 
-    spark: SparkSession
-    scale: Scale
-    vocabulary: Vocabulary = field(default_factory=Vocabulary.standard)
-    weighted: bool = False
+    def __init__(
+        self,
+        spark: SparkSession,
+        scale: Scale,
+        vocabulary: Vocabulary | None = None,
+        weighted: bool = False,
+    ):
+        self.spark = spark
+        self.scale = scale
+        self.vocabulary = vocabulary or Vocabulary.standard()
+        self.recipe = Recipe(scale, self.vocabulary, weighted)
 
     @classmethod
     def mirroring(cls, spark: SparkSession, data_dir: str) -> Generator:
         """A generator with the lists of a data folder, and about as many orders as it has."""
-        orders = Warehouse.from_folder(spark, data_dir).orders.count()
-        return cls(spark, Scale.holding(orders), Vocabulary.from_folder(spark, data_dir))
+        scale = Scale.holding(Warehouse.from_folder(spark, data_dir).orders.count())
+        return cls(spark, scale, Vocabulary.from_folder(spark, data_dir))
 
     def warehouse(self) -> Warehouse:
         """All eight tables, generated whenever a query reads them."""
@@ -156,9 +80,9 @@ class Generator:
             REGION: len(self.vocabulary.entries("regions")),
             NATION: len(self.vocabulary.entries("nations")),
             SUPPLIER: self.scale.suppliers,
+            CUSTOMER: self.scale.customers,
             PART: self.scale.parts,
             PARTSUPP: self.scale.parts,
-            CUSTOMER: self.scale.customers,
             ORDERS: self.scale.orders,
             LINEITEM: self.scale.orders,
         }[table]
@@ -170,7 +94,8 @@ class Generator:
         if chunk_count < 1:
             raise ValueError("there must be at least one chunk")
         chosen = range(1, chunk_count + 1) if chunk_nos is None else chunk_nos
-        spans = [(no, chunk_span(self.unit_count(table), chunk_count, no)) for no in chosen]
+        total = self.unit_count(table)
+        spans = [(chunk_no, chunk_span(total, chunk_count, chunk_no)) for chunk_no in chosen]
         return numbered_units(self.spark, spans, "chunk_no")
 
     def rows(self, table: Table, units: DataFrame) -> DataFrame:
@@ -178,273 +103,5 @@ class Generator:
 
         Offers also have their `slot`. Units of orders may bring their own `orderkey`.
         """
-        make = {
-            REGION: self._regions,
-            NATION: self._nations,
-            SUPPLIER: self._suppliers,
-            PART: self._parts,
-            PARTSUPP: self._offers,
-            CUSTOMER: self._customers,
-            ORDERS: self._orders,
-            LINEITEM: self._lines,
-        }[table]
-        made = make(units.withColumn("state", state_at(F.col("unit_no"))))
+        made = _MAKERS[table](units.withColumn("state", state_at(F.col("unit_no"))), self.recipe)
         return made.select(*units.columns, *(["slot"] if table == PARTSUPP else []), *table.columns)
-
-    def _regions(self, units: DataFrame) -> DataFrame:
-        key = F.col("unit_no") - 1
-        names = [name for name, _ in self.vocabulary.entries("regions")]
-        columns = {"r_regionkey": key, "r_name": constant(names, "array<string>")[key]}
-        return self._with_comment(units.withColumns(columns), REGION)
-
-    def _nations(self, units: DataFrame) -> DataFrame:
-        """A nation's weight is the step from the previous nation's region key to its own."""
-        key, nations = F.col("unit_no") - 1, self.vocabulary.entries("nations")
-        region_keys = list(accumulate(step for _, step in nations))
-        columns = {
-            "n_nationkey": key,
-            "n_name": constant([name for name, _ in nations], "array<string>")[key],
-            "n_regionkey": constant(region_keys, "array<bigint>")[key],
-        }
-        return self._with_comment(units.withColumns(columns), NATION)
-
-    def _suppliers(self, units: DataFrame) -> DataFrame:
-        """One supplier in a thousand gets a customer's verdict written over its comment."""
-        comment, opening = F.col("s_comment"), "Customer "
-        verdict = F.when(_draw("review_kind", 0, 100) < 50, "Complaints").otherwise("Recommends")
-        spare = F.length(comment) - len(opening) - F.length(verdict)
-        cuts = [F.pmod(F.hash("unit_no", F.lit(cut)), spare + 1) + 1 for cut in range(2)]
-        opened = F.overlay(comment, F.lit(opening), F.least(*cuts))
-        reviewed = F.overlay(opened, verdict, F.greatest(*cuts) + len(opening))
-        suppliers = self._with_comment(_companies(units, SUPPLIER, "s"), SUPPLIER)
-        is_reviewed = _draw("is_reviewed", 1, 10_000) <= 10
-        return suppliers.withColumn("s_comment", F.when(is_reviewed, reviewed).otherwise(comment))
-
-    def _customers(self, units: DataFrame) -> DataFrame:
-        customers = _companies(units, CUSTOMER, "c")
-        segment = self._code("c_mktsegment")
-        return self._with_comment(customers.withColumn("c_mktsegment", segment), CUSTOMER)
-
-    def _parts(self, units: DataFrame) -> DataFrame:
-        colours = constant(self.vocabulary.tokens("colours", COLOURS), "array<string>")
-        places = range(1, COLOURS_PER_NAME + 1)
-        swaps = {f"swap_{n}": _draw("p_name", n, COLOURS, "name_state", ahead=n) for n in places}
-        chosen, maker = F.array(*map(_shuffled_into, places)), _draw("p_mfgr", 1, 5)
-        columns = {
-            "p_partkey": F.col("unit_no"),
-            "p_name": F.concat_ws(" ", F.transform(chosen, lambda colour: colours[colour - 1])),
-            "p_mfgr": F.concat(F.lit("Manufacturer#"), maker),
-            "p_brand": F.concat(F.lit("Brand#"), 10 * maker + _draw("p_brand", 1, 5)),
-            "p_type": self._code("p_type"),
-            "p_size": _draw("p_size", 1, 50).cast("int"),
-            "p_container": self._code("p_container"),
-            "p_retailprice": from_cents(_retail_cents("unit_no")),
-        }
-        shuffled = units.withColumn("name_state", _state_before(COLOURS)).withColumns(swaps)
-        return self._with_comment(shuffled.withColumns(columns), PART)
-
-    def _offers(self, units: DataFrame) -> DataFrame:
-        slot = F.col("slot")
-        slots = (
-            units.withColumn("part_state", _state_before(OFFERS_PER_PART))
-            .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(OFFERS_PER_PART - 1))))
-            .withColumn("state", advanced("part_state", slot + 1, OFFERS_PER_PART))
-        )
-        columns = {
-            "ps_partkey": F.col("unit_no"),
-            "ps_suppkey": self._supplier_in_slot(F.col("unit_no"), slot),
-            "ps_availqty": _draw("ps_availqty", 1, 9999).cast("int"),
-            "ps_supplycost": from_cents(_draw("ps_supplycost", 100, 100_000)),
-        }
-        return self._with_comment(slots.withColumns(columns), PARTSUPP, "slot")
-
-    def _orders(self, units: DataFrame) -> DataFrame:
-        """An order's total and status are rolled up from its lines, in the task that makes them."""
-        heads = _order_heads(units)
-        discounted = whole_quotient(F.col("cents") * (100 - _line_draw("l_discount")), 100)
-        taxed = whole_quotient(discounted * (100 + _line_draw("l_tax")), 100)
-        drawn = (
-            self._split_into_lines(heads)
-            .groupBy(*heads.columns)
-            .agg(
-                F.sum(taxed).alias("total_cents"),
-                F.count_if(F.col("ship_day") <= _DAYS_UNTIL_NOW).alias("lines_shipped"),
-            )
-            .withColumn("customer", self._key("o_custkey", self.scale.customers, "state"))
-        )
-        customer, lines_shipped = F.col("customer"), F.col("lines_shipped")
-        neighbour = F.when(customer < self.scale.customers, customer + 1).otherwise(customer - 1)
-        columns = {
-            "o_orderkey": F.col("orderkey"),
-            # Every third customer never orders.
-            "o_custkey": F.when(customer % 3 == 0, neighbour).otherwise(customer),
-            "o_orderstatus": order_status(lines_shipped, F.col("line_count")),
-            "o_totalprice": from_cents(F.col("total_cents")),
-            "o_orderdate": _as_date(F.col("order_day")),
-            "o_orderpriority": self._code("o_orderpriority"),
-            "o_clerk": _numbered("Clerk", _draw("o_clerk", 1, self.scale.clerks)),
-            "o_shippriority": F.lit(0),
-        }
-        return self._with_comment(drawn.withColumns(columns), ORDERS)
-
-    def _lines(self, units: DataFrame) -> DataFrame:
-        """Only lines that were received draw a return flag, so a line must know how many earlier
-        ones did. Each order notes its received lines in a bit mask before it is split up."""
-
-        def receipt_bit(n: int) -> Column:
-            waits = (_line_draw(day, "lines_state", n) for day in ("l_shipdate", "l_receiptdate"))
-            arrival = reduce(add, waits, F.col("order_day"))
-            return F.when(arrival <= _DAYS_UNTIL_NOW, 2**n).otherwise(0)
-
-        received = reduce(add, map(receipt_bit, range(1, MOST_LINES + 1)))
-        received_so_far = F.expr("bit_count(received & (shiftleft(2, l_linenumber) - 1))")
-        lines = self._split_into_lines(_order_heads(units).withColumn("received", received))
-        lines = lines.withColumn("flag_state", advanced("lines_state", received_so_far, MOST_LINES))
-
-        ship_day = F.col("ship_day")
-        slot = _draw("l_suppkey", 0, OFFERS_PER_PART - 1, "line_state")
-        flag = F.when(_draw("l_returnflag", 1, 2, "flag_state") == 1, "R").otherwise("A")
-        columns = {
-            "l_orderkey": F.col("orderkey"),
-            "l_suppkey": self._supplier_in_slot(F.col("l_partkey"), slot),
-            "l_quantity": F.col("quantity").cast(DECIMAL),
-            "l_extendedprice": from_cents(F.col("cents")),
-            "l_discount": from_cents(_line_draw("l_discount")),
-            "l_tax": from_cents(_line_draw("l_tax")),
-            "l_returnflag": F.when(F.bit_get("received", "l_linenumber") == 1, flag).otherwise("N"),
-            "l_linestatus": F.when(ship_day <= _DAYS_UNTIL_NOW, "F").otherwise("O"),
-            "l_shipdate": _as_date(ship_day),
-            "l_commitdate": _as_date(F.col("order_day") + _line_draw("l_commitdate")),
-            "l_receiptdate": _as_date(ship_day + _line_draw("l_receiptdate")),
-            "l_shipinstruct": self._code("l_shipinstruct", "line_state"),
-            "l_shipmode": self._code("l_shipmode", "line_state"),
-        }
-        return self._with_comment(lines.withColumns(columns), LINEITEM, "l_linenumber")
-
-    def _split_into_lines(self, heads: DataFrame) -> DataFrame:
-        """One row per line, with the values that both the line and its order depend on."""
-        part = self._key("l_partkey", self.scale.parts, "line_state")
-        return (
-            heads.withColumn("l_linenumber", F.explode(F.sequence(F.lit(1), "line_count")))
-            .withColumn("line_state", advanced("lines_state", F.col("l_linenumber"), MOST_LINES))
-            .withColumns(
-                {
-                    "l_partkey": part,
-                    "quantity": _line_draw("l_quantity"),
-                    "ship_day": F.col("order_day") + _line_draw("l_shipdate"),
-                }
-            )
-            .withColumn("cents", F.col("quantity") * _retail_cents("l_partkey"))
-        )
-
-    def _with_comment(self, rows: DataFrame, table: Table, *within_unit: str) -> DataFrame:
-        key = ["unit_no", *within_unit]
-        return with_text(rows, table.comment_column, key, *COMMENT_LENGTHS[table], self.vocabulary)
-
-    def _code(self, column: str, state: str = "state") -> Column:
-        name, count = CODE_LISTS[column]
-        if self.weighted:
-            entries = self.vocabulary.choices(name)
-        else:
-            entries = [(token, 1) for token in self.vocabulary.tokens(name, count)]
-        total_weight = sum(weight for _, weight in entries)
-        return weighted_token(_draw(column, 1, total_weight, state), entries)
-
-    def _key(self, column: str, count: int, state: str) -> Column:
-        """A key from 1 to `count`. A very large warehouse takes it from a 64-bit hash."""
-        if self.scale.outgrows_draws:
-            return 1 + F.pmod(F.xxhash64(F.lit(SEEDS[column]), "unit_no", state), count)
-        return _draw(column, 1, count, state)
-
-    def _supplier_in_slot(self, part: Column, slot: Column) -> Column:
-        """A product's suppliers lie about a quarter of all suppliers apart."""
-        suppliers = max(1, self.scale.suppliers)
-        stride = suppliers // OFFERS_PER_PART + whole_quotient(part - 1, suppliers)
-        return (part + slot * stride) % suppliers + 1
-
-
-def order_status(lines_shipped: Column, line_count: Column) -> Column:
-    """F if all of an order's lines are shipped, O if none is, and P in between."""
-    return F.when(lines_shipped == line_count, "F").when(lines_shipped == 0, "O").otherwise("P")
-
-
-def _draw(name: str, low: int, high: int, state: str = "state", ahead: int = 0) -> Column:
-    return uniform(SEEDS[name], low, high, state, ahead)
-
-
-def _state_before(draws_per_unit: int) -> Column:
-    """The state just before a unit's draws, in a sequence that gives each unit several."""
-    return state_at((F.col("unit_no") - 1) * draws_per_unit)
-
-
-def _line_draw(column: str, state: str = "line_state", ahead: int = 0) -> Column:
-    return _draw(column, *LINE_RANGES[column], state, ahead)
-
-
-def _order_heads(units: DataFrame) -> DataFrame:
-    """What an order shares with its lines."""
-    has_key = "orderkey" in units.columns
-    return units.withColumns(
-        {
-            "orderkey": F.col("orderkey") if has_key else order_key(F.col("unit_no")),
-            "order_day": _draw("o_orderdate", 0, (LAST_ORDER_DAY - FIRST_DAY).days),
-            "line_count": _draw("line_count", 1, MOST_LINES).cast("int"),
-            "lines_state": _state_before(MOST_LINES),
-        }
-    )
-
-
-def _companies(units: DataFrame, table: Table, prefix: str) -> DataFrame:
-    """The columns that suppliers and customers have in common."""
-    number, nation = F.col("unit_no"), _draw(f"{prefix}_nationkey", 0, NATIONS - 1)
-    digit_groups = (
-        _draw(f"{prefix}_phone", low, high, "phone_state", ahead)
-        for ahead, (low, high) in enumerate([(100, 999), (100, 999), (1000, 9999)], start=1)
-    )
-    addressed = _with_address(units, f"{prefix}_address")
-    return addressed.withColumn("phone_state", _state_before(3)).withColumns(
-        {
-            table.key[0]: number,
-            f"{prefix}_name": _numbered(table.name.capitalize(), number),
-            f"{prefix}_nationkey": nation,
-            f"{prefix}_phone": F.concat_ws("-", 10 + nation, *digit_groups),
-            f"{prefix}_acctbal": from_cents(_draw(f"{prefix}_acctbal", -99_999, 999_999)),
-        }
-    )
-
-
-def _with_address(units: DataFrame, column: str) -> DataFrame:
-    """An address takes nine draws: its length, and eight numbers that spell five letters each."""
-    shifts = constant([0, 6, 12, 18, 24], "array<int>")
-    alphabet = constant(list(ADDRESS_ALPHABET), "array<string>")
-
-    def spell(bits: Column) -> Column:
-        return F.transform(
-            shifts, lambda by: alphabet[F.call_function("shiftright", -bits, by).bitwiseAND(63)]
-        )
-
-    numbers = F.array(*(_draw(column, 0, MODULUS, "address_state", n) for n in range(2, 10)))
-    letters = F.concat_ws("", F.flatten(F.transform(numbers, spell)))
-    address = F.left(letters, _draw(column, 10, 40, "address_state", 1))
-    return units.withColumn("address_state", _state_before(9)).withColumn(column, address)
-
-
-def _numbered(title: str, number: Column) -> Column:
-    digits = number.cast("string")
-    return F.concat(F.lit(f"{title}#"), F.lpad(digits, F.greatest(F.length(digits), F.lit(9)), "0"))
-
-
-def _retail_cents(part: str) -> Column:
-    return F.expr(f"90000 + {part} div 10 % 20001 + 100 * ({part} % 1000)")
-
-
-def _as_date(days: Column) -> Column:
-    return F.date_add(day_literal(FIRST_DAY), days.cast("int"))
-
-
-def _shuffled_into(place: int) -> Column:
-    """Which colour a Fisher-Yates shuffle moves to `place`, found by undoing the earlier swaps."""
-    origin = F.col(f"swap_{place}")
-    for earlier in reversed(range(1, place)):
-        origin = F.coalesce(F.nullif(origin, f"swap_{earlier}"), F.lit(earlier))
-    return origin

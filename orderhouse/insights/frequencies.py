@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import ratio, whole_quotient
-from orderhouse.generation.tables import CODE_LISTS
+from orderhouse.generation.standard_values import CODE_LISTS
 from orderhouse.inputs import NAMED_LISTS
 from orderhouse.operators.frames import union_all
 from orderhouse.schema import TABLES

@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame
 from orderhouse.storage.workspace import stage
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, going by file sizes, would broadcast `rows` in a join."""
+    return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
 def with_known_size(rows: DataFrame, label: str) -> DataFrame:
     """Prepare the selective side of a join, so that it is broadcast if it really is small.
 
@@ -14,8 +19,7 @@ def with_known_size(rows: DataFrame, label: str) -> DataFrame:
     only after it has shuffled the large side. So unless the estimate already fits the broadcast
     threshold, the rows are staged and Spark decides by their size on disk.
     """
-    fits = _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
-    return rows if fits else stage(rows, label)
+    return rows if fits_broadcast(rows) else stage(rows, label)
 
 
 def on_all_slots(rows: DataFrame) -> DataFrame:

@@ -57,6 +57,7 @@ def run_sessions(
     states[0].set_result(State(wh, None))
 
     def query(session_no: int) -> list[tuple]:
+        wh.spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"session_{session_no}")
         random = Random(f"{seed} {session_no}")
         parameters, entries = draw_parameters(random, choices), []
         for index, query_no in enumerate(random.sample(query_nos, len(query_nos))):

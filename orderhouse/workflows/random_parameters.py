@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions.dates import add_months
 from orderhouse.generation import standard_lists as lists
-from orderhouse.generation.tables import COLOURS, NATIONS
+from orderhouse.generation.standard_values import COLOURS, NATIONS
 from orderhouse.operators.joins import on
 from orderhouse.plans.catalogue import Parameters
 from orderhouse.plans.sweeps import FORECAST_DISCOUNTS, FORECAST_QUANTITIES, FORECAST_YEARS

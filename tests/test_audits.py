@@ -7,18 +7,20 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from orderhouse.audits import jobs
 from orderhouse.audits.business_rules import audit_order_rollups
 from orderhouse.audits.columns import audit_columns
 from orderhouse.audits.constraints import describe_enforcement, enforce_constraints
 from orderhouse.audits.control_copies import verify_copies
 from orderhouse.audits.foreign_keys import audit_foreign_keys, orphan_rows
 from orderhouse.audits.primary_keys import audit_primary_keys, repeated_keys
+from orderhouse.crosscheck import expected_sql
 from orderhouse.schema import FOREIGN_KEYS, LINEITEM, PART, PARTSUPP, TABLES
 from orderhouse.sources import delimited
 from orderhouse.sources.lines import read_lines
 from orderhouse.storage.quarantine import quarantine_name
 from orderhouse.warehouse import Warehouse
-from tests.support import tuples, warehouse
+from tests.support import assert_matches_sql, settings, tuples, warehouse
 
 
 def test_repeated_keys_conflict_only_if_their_rows_differ(spark):
@@ -69,7 +71,10 @@ def test_an_export_verifies_against_the_table_it_came_from(spark, hostile_dir, t
 
 def test_enforcement_loses_no_row_and_a_second_pass_removes_none(spark, hostile_dir, tmp_path):
     original = Warehouse.from_folder(spark, hostile_dir)
-    published = enforce_constraints(original, str(tmp_path))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        published = enforce_constraints(original, str(tmp_path))
+    accounts = describe_enforcement(published)
+    assert_matches_sql(accounts, expected_sql(jobs.enforce_constraints), hostile_dir)
     for table in TABLES:
         accounted = Counter(tuples(published[table.name]))
         for *row, _, copies in tuples(published[quarantine_name(table.name)]):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from itertools import accumulate
@@ -191,8 +190,8 @@ def test_runs_that_disagree_leave_their_differing_rows(spark, tmp_path):
         ({"sentences": {"NP Z": 1}}, "symbol 'Z'"),
     ],
 )
-def test_an_unusable_list_fails_clearly(generator, lists, message):
-    broken = replace(generator, vocabulary=generator.vocabulary.taking(Vocabulary.of(**lists)))
+def test_an_unusable_list_fails_clearly(spark, lists, message):
+    broken = Generator(spark, Scale(1), Vocabulary.standard().taking(Vocabulary.of(**lists)))
     with pytest.raises(VocabularyError, match=message):
         broken.table(CUSTOMER)
 
