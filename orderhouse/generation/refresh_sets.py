@@ -68,7 +68,7 @@ def _changed_orders(
         raise ValueError(f"set numbers run from 1 to {LAST_SET}")
     number = F.col("unit_no")
     gap = whole_quotient(F.col("set_no"), SETS_PER_GAP) + gaps_ahead
-    return numbered_units(generator.spark, spans, "set_no").withColumns(
+    return numbered_units(generator.spark, spans, "set_no", apart=False).withColumns(
         {
             "segment": segment_of((number - 1) % max(1, size), F.lit(size), segments),
             "orderkey": order_key(number, gap),

@@ -80,25 +80,28 @@ def chunk_span(units: int, chunk_count: int, chunk_no: int) -> range:
     return range((chunk_no - 1) * size + 1, last + 1)
 
 
-def numbered_units(spark: SparkSession, spans: Sequence[Span], label: str) -> DataFrame:
+def numbered_units(
+    spark: SparkSession, spans: Sequence[Span], label: str, apart: bool = True
+) -> DataFrame:
     """A row with `unit_no` for each number of each span, and the span's tag in the column `label`.
 
-    A unit is what gets generated in one piece: a row, a product's offers or an order's lines. No
-    task works on two spans, and a long span is shared among many tasks. Spark knows that the rows
-    are partitioned by the further column `id`, so grouping by it needs no shuffle.
+    A unit is what gets generated in one piece: a row, a product's offers or an order's lines. A
+    long span is shared among many tasks, and if spans are kept `apart`, no task works on two. Spark
+    knows that the rows are partitioned by the column `id`, so grouping by it needs no shuffle.
     """
     longest = max([1, *(len(numbers) for _, numbers in spans)])
-    idle_slots = _divide_up(spark.sparkContext.defaultParallelism, max(1, len(spans)))
-    tasks_per_span = max(
-        _divide_up(longest, MOST_UNITS_PER_TASK),
-        min(idle_slots, _divide_up(longest, FEWEST_UNITS_PER_TASK)),
-    )
+    total = len(spans) * longest
+    worth_a_task = max(len(spans), _divide_up(total, FEWEST_UNITS_PER_TASK))
+    slots = spark.sparkContext.defaultParallelism
+    tasks = max(1, min(slots, worth_a_task), _divide_up(total, MOST_UNITS_PER_TASK))
+    if apart and spans:
+        tasks = len(spans) * _divide_up(tasks, len(spans))
     described = [{"tag": tag, "start": run.start, "stop": run.stop} for tag, run in spans]
     table = constant(described, "array<struct<tag: int, start: bigint, stop: bigint>>")
     span = table[whole_quotient(F.col("id"), longest)]
     unit_no = span["start"] + F.col("id") % longest
     return (
-        spark.range(0, len(spans) * longest, numPartitions=max(1, len(spans) * tasks_per_span))
+        spark.range(0, total, numPartitions=tasks)
         .where(unit_no < span["stop"])
         .select("id", span["tag"].alias(label), unit_no.alias("unit_no"))
     )

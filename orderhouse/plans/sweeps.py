@@ -7,7 +7,7 @@ from datetime import date
 from decimal import Decimal
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import CENT, exact_sum, revenue, sum_or_zero
@@ -83,26 +83,31 @@ def shipping_priority(
 ) -> DataFrame:
     """The most valuable unshipped orders of every segment on every day of a range.
 
-    The tables are joined once. A line then counts on the days of the range that lie strictly
-    between its order date and its ship date.
+    The tables are joined once. An order's revenue changes only when a line ships, so it is worked
+    out once per stretch between shipments. The window sees at most one row per day of the range.
     """
     first, last = day_literal(first_day), day_literal(last_day)
     customers = wh.customer.where(F.col("c_mktsegment").isin(list(segments)))
     orders = wh.orders.where(F.col("o_orderdate") < last).join(customers, on(o_custkey="c_custkey"))
-    since = F.greatest(F.date_add("o_orderdate", 1), first)
-    until = F.least(F.date_sub("l_shipdate", 1), last)
     waiting = (
         wh.lineitem.where(F.col("l_shipdate") > first)
         .join(orders, on(l_orderkey="o_orderkey"))
-        .where(since <= until)
-        .withColumn("amount", revenue())
-        .withColumn("cutoff", F.explode(F.sequence(F.unix_date(since), F.unix_date(until))))
+        .withColumn("until", F.least(F.date_sub("l_shipdate", 1), last))
+        .where("until > o_orderdate")
     )
-    per_order = regroup(
+    stretches = regroup(
         waiting,
-        ["c_mktsegment", "cutoff", "l_orderkey", "o_orderdate"],
-        exact_sum("amount", 4).alias("revenue"),
+        ["c_mktsegment", "l_orderkey", "o_orderdate", "until"],
+        F.sum(revenue()).alias("amount"),
     )
+    backwards = Window.partitionBy("l_orderkey").orderBy(F.desc("until"))
+    previous_event = F.coalesce(F.lead("until").over(backwards), "o_orderdate")
+    per_order = stretches.withColumns(
+        {
+            "revenue": F.sum("amount").over(backwards),
+            "since": F.greatest(F.date_add(previous_event, 1), first),
+        }
+    ).withColumn("cutoff", F.explode(F.sequence(F.unix_date("since"), F.unix_date("until"))))
     leaders = top_per_key(
         per_order, ["cutoff", "c_mktsegment"], most_valuable_first(), top, "rank_no"
     )

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from orderhouse.schema import CUSTOMER, LINEITEM, ORDERS, SUPPLIER, TABLES, Table
+from orderhouse.functions.arithmetic import exact_sum
+from orderhouse.schema import CUSTOMER, LINEITEM, ORDERS, PARTSUPP, SUPPLIER, TABLES, Table
 from orderhouse.sources.database import Database
 from orderhouse.warehouse import Warehouse
 
@@ -18,6 +19,14 @@ FEWEST_BUCKETS = 4
 YEAR_PARTITIONS = {ORDERS: ("o_orderyear", "o_orderdate"), LINEITEM: ("l_shipyear", "l_shipdate")}
 # The other tables are sorted by their primary key, after these columns.
 LEADING_SORT_COLUMNS = {SUPPLIER: ("s_nationkey",), CUSTOMER: ("c_nationkey",)}
+# The column that is added up to vouch for a rewritten table.
+CONTROL_AMOUNTS = {
+    SUPPLIER: "s_acctbal",
+    PARTSUPP: "ps_supplycost",
+    CUSTOMER: "c_acctbal",
+    ORDERS: "o_totalprice",
+    LINEITEM: "l_extendedprice",
+}
 
 
 def cluster(
@@ -46,6 +55,22 @@ def cluster(
     return wh.replacing({table: database.warehouse()[table] for table in tables})
 
 
+def control_totals(rows: DataFrame, table: Table) -> DataFrame:
+    """A table's row count, key range and amount: per year if it is dated, or else in one row."""
+    key = table.key[0]
+    totals = (
+        F.count("*").alias("row_count"),
+        F.min(key).alias("first_key"),
+        F.max(key).alias("last_key"),
+        exact_sum(CONTROL_AMOUNTS[table], 2).alias("amount"),
+    )
+    if table in YEAR_PARTITIONS:
+        summary = rows.groupBy(F.year(YEAR_PARTITIONS[table][1]).alias("data_year")).agg(*totals)
+    else:
+        summary = rows.agg(F.lit(None).cast("int").alias("data_year"), *totals)
+    return summary.select(F.lit(table.name).alias("table_name"), "*")
+
+
 def _by_year_and_order(rows: DataFrame, table: Table, buckets: int) -> DataFrameWriter:
     """Gather each file's rows in one task. Rebalancing splits a bucket that is far too large."""
     (year, day), orderkey = YEAR_PARTITIONS[table], table.key[0]

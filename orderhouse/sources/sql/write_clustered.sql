@@ -1,11 +1,16 @@
-WITH stored (table_name, data_year, key, amount) AS (
-    SELECT 'lineitem', year(l_shipdate)::INT, l_orderkey, l_extendedprice FROM wh_lineitem
-    UNION ALL SELECT 'orders', year(o_orderdate)::INT, o_orderkey, o_totalprice FROM wh_orders
-    UNION ALL SELECT 'supplier', NULL, s_suppkey, s_acctbal FROM wh_supplier
-    UNION ALL SELECT 'customer', NULL, c_custkey, c_acctbal FROM wh_customer
-    UNION ALL SELECT 'partsupp', NULL, ps_partkey, ps_supplycost FROM wh_partsupp
-)
-SELECT table_name, data_year, count(*) AS row_count, min(key) AS first_key, max(key) AS last_key,
-       sum(amount) AS amount
-FROM stored
-GROUP BY table_name, data_year
+SELECT 'lineitem' AS table_name, year(l_shipdate)::INT AS data_year, count(*) AS row_count,
+       min(l_orderkey) AS first_key, max(l_orderkey) AS last_key, sum(l_extendedprice) AS amount
+FROM wh_lineitem
+GROUP BY 2
+UNION ALL
+SELECT 'orders', year(o_orderdate)::INT, count(*), min(o_orderkey), max(o_orderkey),
+       sum(o_totalprice)
+FROM wh_orders
+GROUP BY 2
+UNION ALL
+SELECT 'supplier', NULL, count(*), min(s_suppkey), max(s_suppkey), sum(s_acctbal) FROM wh_supplier
+UNION ALL
+SELECT 'customer', NULL, count(*), min(c_custkey), max(c_custkey), sum(c_acctbal) FROM wh_customer
+UNION ALL
+SELECT 'partsupp', NULL, count(*), min(ps_partkey), max(ps_partkey), sum(ps_supplycost)
+FROM wh_partsupp

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from orderhouse.cli import main
@@ -42,3 +44,23 @@ def test_unusable_input_is_explained(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run(f"query {tmp_path} {tmp_path} --set 6.discount=six")
     assert "6.discount=six" in capsys.readouterr().err
+
+
+def test_enforce_cluster_export_and_reload(spark, tiny_dir, tmp_path, capsys):
+    at = tmp_path
+    assert run(f"enforce {tiny_dir} {at}/clean") == 0
+    assert run(f"cluster {at}/clean {at}/fast --database laid_out --buckets 2") == 0
+    assert run(f"query {at}/clean {at}/a --seed 7 --queries 3 12") == 0
+    assert run(f"query {at}/fast {at}/b --seed 7 --queries 3 12") == 0
+    assert text_lines(at / "a") == text_lines(at / "b")
+
+    assert run(f"export laid_out {at}/text --tables region nation") == 0
+    capsys.readouterr()
+    assert run(f"reload {at}/text {at}/few --database first_rows --limit 20") == 0
+    assert re.search(r"\|nation +\|20 ", capsys.readouterr().out)
+
+
+def test_a_ready_made_job_runs_by_name(spark, tiny_dir, tmp_path):
+    assert run(f"job table_row_counts {tiny_dir} --output {tmp_path}/counts") == 0
+    assert spark.read.parquet(f"{tmp_path}/counts").count() == 8
+    assert run(f"job no_such_job {tiny_dir}") == 2
