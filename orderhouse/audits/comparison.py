@@ -139,6 +139,9 @@ def _disputed_places(rows: DataFrame, classes: DataFrame) -> DataFrame:
     def texts_in(col_no: Column) -> Column:
         return F.transform("cells", lambda cells: strip_right(F.get(cells, col_no - 1)))
 
+    def number_or_text(number: Column, text: Column) -> Column:
+        return F.coalesce(number, F.concat(F.lit("text "), text))
+
     def is_disputed(values: Column) -> Column:
         return F.when(F.col("col_no") == 0, F.size(F.array_distinct("widths")) > 1).otherwise(
             cell_class.isNull() | (F.size(F.array_distinct(values)) > 1)
@@ -153,7 +156,7 @@ def _disputed_places(rows: DataFrame, classes: DataFrame) -> DataFrame:
         .where(is_disputed(F.col("texts")))
     )
     numbers = F.transform("texts", lambda text: comparable_number(text, cell_class))
-    values = F.zip_with("numbers", "texts", lambda number, text: F.coalesce(number, text))
+    values = F.zip_with("numbers", "texts", number_or_text)
     return with_computed_once(places, "numbers", numbers).where(is_disputed(values))
 
 

@@ -33,7 +33,8 @@ def write_files(
     """Write all chunks of some tables, or just `chunk_no`, and return each table's paths.
 
     A chunk gets its name only when it is complete, and finished chunks are kept unless `force` is
-    set. Running again after a stop therefore writes just what is missing.
+    set. Running again after a stop therefore writes just what is missing. The fixed tables come
+    with chunk 1, so that separate runs for different chunks never write the same file.
     """
     if file_format not in RENDERERS:
         raise ValueError(f"unknown format {file_format!r}; choose from {list(RENDERERS)}")
@@ -45,7 +46,7 @@ def write_files(
     _agree_on_recipe(draft, f"{generator.recipe.name}-{chunk_count}-{file_format}-chunks", force)
 
     def write(table: Table) -> list[str]:
-        count, chunks = (chunk_count, wanted) if table.grows else (1, [1])
+        count, chunks = (chunk_count, wanted) if table.grows else (1, {1} & set(wanted))
         pending = [no for no in chunks if force or not draft.destination.has(chunk_name(table, no))]
         if pending:
             rows = generator.rows(table, generator.units(table, count, pending))

@@ -52,7 +52,8 @@ def apply_sets(
     if applied and pending[0] < applied[-1]:
         raise ValueError(f"set {pending[0]} cannot follow set {applied[-1]}, which is applied")
     written = _write_next_tables(wh, feed, snapshots, latest)
-    return snapshots.publish(written, latest, base=wh.location, applied_sets=applied + pending)
+    base = latest.notes.get("base") if latest else wh.location
+    return snapshots.publish(written, after=latest, base=base, applied_sets=applied + pending)
 
 
 def apply_files(wh: Warehouse, lines: DataFrame, folder: str, **set_range: int | None) -> Snapshot:

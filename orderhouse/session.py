@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Write accepted and quarantined rows side by side instead of sorting them apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Keep a few thousand groups' sketches in memory before falling back to a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -94,7 +94,8 @@ def write_answer_set(
     """
     spark = sorted_rows.sparkSession
     draft = Draft(spark, folder)
-    sorted_rows.select(render(sorted_rows.schema.fields, places)).write.text(draft / name)
+    cells = sorted_rows.toDF(*(f"cell_{index}" for index in range(len(sorted_rows.columns))))
+    cells.select(render(cells.schema.fields, places)).write.text(draft / name)
     written = Folder(spark, draft / name)
     written.write_text(HEADER_FILE, "|".join(sorted_rows.columns) + "\n")
     if label:

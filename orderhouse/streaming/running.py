@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ STATE_ON_DISK = {
 # Given a batch and the snapshot so far, writes and returns the tables of the next snapshot.
 Step = Callable[[DataFrame, Snapshot | None, SnapshotFolder], Mapping[str, StoredTable]]
 
+_starting = threading.Lock()
+
 
 def read_stream(
     spark: SparkSession, path: str, table: Table, bytes_per_batch: int = BYTES_PER_BATCH
@@ -35,19 +38,23 @@ def read_stream(
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream. Its state goes to disk, not the heap, unless the session says otherwise."""
+    """Start a stream. Its state goes to disk, not the heap, unless the session says otherwise.
+
+    A stream copies the session's settings as it starts, so the defaults are set only meanwhile.
+    """
     defaults = dict(STATE_ON_DISK)
     if runs_in_one_process(spark):
         # A stream cannot merge small partitions at run time, and each has a store of its own.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        return writer.start()
-    finally:
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            return writer.start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:

@@ -65,7 +65,8 @@ class Warehouse:
             return cls.from_folder(spark, folder)
         is_whole = all(table.name in latest.tables for table in TABLES)
         base = None if is_whole else latest.notes.get("base")
-        below = cls.open(spark, base) if base else cls.from_folder(spark, folder)
+        is_elsewhere = base is not None and Folder(spark, base).path != folder
+        below = cls.open(spark, base) if is_elsewhere else cls.from_folder(spark, folder)
         return cls(spark, below.with_snapshot(latest).__getitem__, folder)
 
     def __getitem__(self, table: Table) -> DataFrame:

@@ -119,9 +119,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     actual = tuples(result)
     if not re.search(r"^ORDER BY .*(\nLIMIT \d+)?\Z", sql, re.MULTILINE):
         actual, expected = in_any_order(actual), in_any_order(expected)
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    assert len(actual) == len(expected), f"{data_dir}: {len(actual)} rows, not {len(expected)}"
     for got, wanted in zip(actual, expected):
-        assert got == wanted or all(map(_same_cell, got, wanted)), f"{got} instead of {wanted}"
+        assert all(map(_same_cell, got, wanted)), f"{data_dir}: {got}, not {wanted}"
     return len(actual)
 
 

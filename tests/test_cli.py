@@ -29,9 +29,9 @@ def test_generate_load_refresh_query_and_compare(spark, tmp_path, capsys):
     assert run(f"compare {at}/log old={at}/before same={at}/before") == 0
     assert run(f"compare {at}/log old={at}/before new={at}/after") == 1
 
-    statement = "SELECT r_name FROM region ORDER BY r_regionkey DESC LIMIT 2"
+    statement = "SELECT r_name, r_regionkey * 1.5 FROM region ORDER BY r_regionkey DESC LIMIT 2"
     assert main(["sql", "walkthrough", statement, "--output", f"{at}/own"]) == 0
-    assert text_lines(at / "own") == ["r_name", "MIDDLE EAST", "EUROPE"]
+    assert text_lines(at / "own")[1:] == ["MIDDLE EAST|6.0", "EUROPE|4.5"]
 
 
 def test_an_audit_of_dirty_tables_fails(spark, tiny_dir):

@@ -30,6 +30,7 @@ CASES = [
     ("avg", "-200", "-202", "tolerated"),
     ("avg", "198", "200", "mismatch"),
     ("avg", "0", "0.01", "mismatch"),
+    ("num", "9" * 18 + ".995", "1" + "0" * 18 + ".00", "mismatch"),
     ("guess", "same", "same", "unknown_class"),
 ]
 

@@ -65,8 +65,9 @@ def feed(spark, hostile_dir):
 def test_sets_give_the_same_tables_however_they_are_grouped(
     spark, wh, feed, states, tmp_path, instalments
 ):
+    refreshed = wh
     for last_set in instalments:
-        apply_sets(wh, feed, str(tmp_path), last_set=last_set)
+        apply_sets(refreshed, feed, str(tmp_path), last_set=last_set)
         refreshed = Warehouse.open(spark, str(tmp_path))
         for table, after in states.items():
             expected = (tuple(row.values()) for row in after[last_set])
