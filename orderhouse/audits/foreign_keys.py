@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderhouse.audits.primary_keys import KEY_SLOTS, in_key_slots
 from orderhouse.functions.arithmetic import sum_or_zero
 from orderhouse.functions.literals import constant
-from orderhouse.operators.frames import literal_rows, union_all
+from orderhouse.operators.frames import literal_rows
 from orderhouse.operators.joins import on
 from orderhouse.schema import CUSTOMER, FOREIGN_KEYS, ORDERS, PART, SUPPLIER, ForeignKey
 from orderhouse.warehouse import Warehouse
@@ -73,19 +73,16 @@ def _per_link(wh: Warehouse, links: Sequence[ForeignKey], *aggregates: Column) -
     """
     zeros = [(number, 0, 0, 0, 0) for number in range(len(links))]
     layout = "link_no int, key_1 bigint, key_2 bigint, children bigint, parents bigint"
-    sides = [literal_rows(wh.spark, zeros, layout)]
+    census = literal_rows(wh.spark, zeros, layout)
     for number, link in enumerate(links):
-        children = _child_rows(wh, link).select(*in_key_slots(link.columns), "children")
-        parents = wh[link.parent].select(*in_key_slots(link.parent.key), F.lit(0).alias("children"))
-        sides += [
-            rows.withColumns({"link_no": F.lit(number), "parents": F.lit(is_parent)})
-            for is_parent, rows in enumerate([children, parents])
-        ]
+        child_key, parent_key = in_key_slots(link.columns), in_key_slots(link.parent.key)
+        children = _child_rows(wh, link).selectExpr(str(number), *child_key, "children", "0")
+        parents = wh[link.parent].selectExpr(str(number), *parent_key, "0", "1")
+        census = census.union(children).union(parents)
     names = [{"child_table": link.child.name, "parent_table": link.parent.name} for link in links]
     tables = constant(names, "array<struct<child_table: string, parent_table: string>>")
     counts = (
-        union_all(sides)
-        .groupBy("link_no", *KEY_SLOTS)
+        census.groupBy("link_no", *KEY_SLOTS)
         .agg(F.sum("children").alias("children"), F.sum("parents").alias("parents"))
         .groupBy("link_no")
         .agg(*aggregates)

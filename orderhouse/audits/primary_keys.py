@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import sum_or_zero
@@ -20,10 +20,9 @@ from orderhouse.warehouse import Warehouse
 KEY_SLOTS = ("key_1", "key_2")
 
 
-def in_key_slots(columns: Sequence[str]) -> list[Column]:
-    """A key in the common layout, which lets one shuffle serve all tables."""
-    values = [*map(F.col, columns), F.lit(0)]
-    return [value.cast("bigint").alias(slot) for value, slot in zip(values, KEY_SLOTS)]
+def in_key_slots(columns: Sequence[str]) -> list[str]:
+    """SQL for a key in the common layout, which lets one shuffle serve all tables."""
+    return [f"bigint({value}) AS {slot}" for value, slot in zip([*columns, 0], KEY_SLOTS)]
 
 
 def repeated_keys(wh: Warehouse) -> dict[Table, DataFrame]:
@@ -32,7 +31,7 @@ def repeated_keys(wh: Warehouse) -> dict[Table, DataFrame]:
     Only key columns are read and shuffled. The result is stored in the shared folder.
     """
     keys = union_all(
-        wh[table].select(F.lit(number).alias("table_no"), *in_key_slots(table.key))
+        wh[table].selectExpr(f"{number} AS table_no", *in_key_slots(table.key))
         for number, table in enumerate(TABLES)
     )
     repeated = keys.groupBy(*keys.columns).agg(F.count("*").alias("copies")).where("copies > 1")

@@ -27,14 +27,14 @@ def join_summary(
     return rows.join(summary.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def regroup(joined: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate a join's output by columns that include the join key; one row per `key`.
+def regroup(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per `key`, for use just before or after a join on some of the same columns.
 
-    Grouping by the bare columns would reuse the join's partitions, and by default Spark does not
-    split a hot join key when a later step depends on them. Grouping by one struct of the columns
-    frees the join, at the price of shuffling the partial aggregates.
+    A grouping by the bare columns would share its partitions with the join, and by default Spark
+    does not split a hot join key then. Grouping by one struct of the columns frees the join, at
+    the price of one more shuffle of already aggregated rows.
     """
-    packed = joined.withColumn("packed_key", F.struct(*key))
+    packed = rows.withColumn("packed_key", F.struct(*key))
     if not aggregates:
         return packed.select("packed_key").distinct().select("packed_key.*")
     grouped = packed.groupBy("packed_key").agg(*aggregates)
@@ -45,8 +45,8 @@ def mark_present(rows: DataFrame, stored: DataFrame, key: Sequence[str], flag: s
     """Add a boolean `flag` that tells whether a row's key occurs in the far larger `stored`.
 
     The stored keys are first narrowed to those asked for. That needs no shuffle of `stored` while
-    `rows` is small, and it collapses any number of stored copies of one key.
+    `rows` is small, and either side may hold any number of copies of one key.
     """
-    found = stored.select(*key).join(rows.select(*key), list(key), "left_semi")
+    found = stored.select(*key).join(regroup(rows, key), list(key), "left_semi")
     present = regroup(found, key).withColumn(flag, F.lit(True))
     return join_summary(rows, present, key, "left").withColumn(flag, F.col(flag).isNotNull())

@@ -63,7 +63,7 @@ def account_for_deletes(wh: Warehouse, feed: DataFrame) -> DataFrame:
         for table in INSERT_KINDS
     )
     hit = regroup(
-        stored_keys.join(named, "orderkey", "left_semi"),
+        stored_keys.join(regroup(named, ["orderkey"]), "orderkey", "left_semi"),
         ["orderkey"],
         F.count_if(F.col("is_order")).alias("orders"),
         F.count_if(~F.col("is_order")).alias("lines"),
