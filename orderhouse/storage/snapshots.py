@@ -14,7 +14,6 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderhouse.operators.frames import literal_rows
 from orderhouse.session import in_parallel
 from orderhouse.storage.files import Folder
 from orderhouse.storage.workspace import unique_name
@@ -64,13 +63,6 @@ class SnapshotFolder:
         }
         return Snapshot(self.spark, manifest["number"], tables, manifest["notes"])
 
-    def read_latest(self, name: str, ddl: str) -> DataFrame:
-        """A table of the newest snapshot; empty before the first is published."""
-        latest = self.latest()
-        if latest is None:
-            return literal_rows(self.spark, [], ddl)
-        return latest.tables[name]._replace(ddl=ddl).read(self.spark)
-
     def new_path(self, name: str) -> str:
         """An unused path to write a table to."""
         return self._tables / unique_name(name)

@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderhouse.functions.arithmetic import exact_sum
-from orderhouse.operators.frames import literal_rows
-from orderhouse.refresh.feed import DELETE, INSERT_KINDS, defect, set_numbers
+from orderhouse.refresh.feed import DELETE, INSERT_KINDS, defect
 from orderhouse.schema import LINEITEM
-from orderhouse.storage.files import Folder
-from orderhouse.storage.snapshots import Snapshot, SnapshotFolder, StoredTable
-from orderhouse.streaming.running import publishing
+from orderhouse.streaming.compaction import compacting, kept_records
 
 # A piece of an order is the order record itself, which has no line number, or one of its lines.
 PIECE = ("set_no", "orderkey", "line_no")
@@ -36,17 +33,16 @@ def maintain_assembly(feed: DataFrame, folder: str) -> DataStreamWriter:
         "arrived_at",
         F.when(is_line, F.col("l_extendedprice")).otherwise(F.col("o_totalprice")).alias("amount"),
     )
-    return publishing(pieces, folder, _add_batch)
+    return compacting(pieces, folder, F.col("set_no"), _first_per_piece)
 
 
 def current_assembly(spark: SparkSession, folder: str) -> DataFrame:
     """Per set and order: which sides have come, their amounts, and how far apart they arrived."""
-    latest = SnapshotFolder(spark, folder).latest()
     is_line, amount = F.col("line_no").isNotNull(), F.col("amount")
     state = F.when(F.every(is_line), "no_order").when(F.some(is_line), "matched")
     wait = F.timestamp_diff("SECOND", F.min("arrived_at"), F.max("arrived_at"))
     return (
-        _read_sets(spark, list(latest.tables.values()) if latest else [])
+        kept_records(spark, folder, PIECES_DDL)
         .groupBy("set_no", "orderkey")
         .agg(
             state.otherwise("no_lines").alias("state"),
@@ -58,21 +54,6 @@ def current_assembly(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _read_sets(spark: SparkSession, sets: list[StoredTable]) -> DataFrame:
-    if not sets:
-        return literal_rows(spark, [], PIECES_DDL)
-    return spark.read.schema(PIECES_DDL).parquet(*(stored.path for stored in sets))
-
-
-def _add_batch(
-    batch: DataFrame, latest: Snapshot | None, snapshots: SnapshotFolder
-) -> dict[str, StoredTable]:
-    spark, sets = batch.sparkSession, dict(latest.tables) if latest else {}
-    if sets:
-        touched = (f"set={set_no}" for set_no in set_numbers(batch))
-        batch = batch.unionByName(_read_sets(spark, [sets[n] for n in touched if n in sets]))
-    first = (F.min_by(name, "record_id").alias(name) for name in batch.columns[len(PIECE) :])
-    written = Folder(spark, snapshots.new_path("pieces"))
-    pieces = batch.groupBy(*PIECE).agg(*first).withColumn("set", F.col("set_no"))
-    pieces.write.partitionBy("set").parquet(written.path)
-    return sets | {name: StoredTable(written / name, PIECES_DDL) for name in written.names()}
+def _first_per_piece(pieces: DataFrame) -> DataFrame:
+    values = (name for name in pieces.columns if name not in PIECE)
+    return pieces.groupBy(*PIECE).agg(*(F.min_by(name, "record_id").alias(name) for name in values))

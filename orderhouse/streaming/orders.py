@@ -11,8 +11,12 @@ from orderhouse.operators.groups import first_per_key
 from orderhouse.refresh.feed import DELETE, INSERT_KINDS
 from orderhouse.refresh.merge import last_deletes, merged
 from orderhouse.schema import ORDERS
-from orderhouse.storage.snapshots import Snapshot, SnapshotFolder, StoredTable
-from orderhouse.streaming.running import publishing
+from orderhouse.storage.snapshots import SnapshotFolder
+from orderhouse.streaming.compaction import compacting, kept_records
+
+# A set's order keys tend to be neighbours, so records are kept in parts by key range.
+KEY_RANGE_BITS = 28
+PARTS = 256
 
 
 def maintain_orders(feed: DataFrame, folder: str) -> DataStreamWriter:
@@ -23,12 +27,13 @@ def maintain_orders(feed: DataFrame, folder: str) -> DataStreamWriter:
     """
     records = feed.where(F.col("kind").isin(INSERT_KINDS[ORDERS], DELETE))
     columns = ("orderkey", "set_no", "kind", "record_id", *ORDERS.columns[1:])
-    return publishing(records.select(*columns), folder, _add_batch)
+    part = F.pmod(F.shiftright("orderkey", KEY_RANGE_BITS), PARTS)
+    return compacting(records.select(*columns), folder, part, _still_deciding)
 
 
 def deciding_records(spark: SparkSession, folder: str) -> DataFrame:
     """The kept records as of the last finished batch, in the layout of the feed."""
-    return SnapshotFolder(spark, folder).read_latest("records", REFRESH_FEED.ddl)
+    return kept_records(spark, folder, REFRESH_FEED.ddl)
 
 
 def current_orders(stored: DataFrame, folder: str) -> DataFrame:
@@ -44,18 +49,14 @@ def publish_orders(stored: DataFrame, folder: str) -> DataFrame:
     return snapshots.publish(written, after=snapshots.latest())[ORDERS.name]
 
 
-def _add_batch(
-    batch: DataFrame, latest: Snapshot | None, snapshots: SnapshotFolder
-) -> dict[str, StoredTable]:
-    records = batch.unionByName(latest["records"]) if latest else batch
+def _still_deciding(records: DataFrame) -> DataFrame:
     set_no, is_delete = F.col("set_no"), F.col("kind") == DELETE
     # After the grouping, an order has at most two records per set.
     last_delete = F.max(F.when(is_delete, set_no)).over(Window.partitionBy("orderkey"))
     is_spent = (set_no < last_delete) | ((set_no == last_delete) & ~is_delete)
-    kept = (
+    return (
         first_per_key(records, ["orderkey", "set_no", "kind"], ["record_id"])
         .withColumn("is_spent", is_spent)
         .where("is_spent IS NOT TRUE")
         .drop("is_spent")
     )
-    return snapshots.write({"records": kept})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderhouse.functions.arithmetic import charge, exact_sum, revenue
+from orderhouse.operators.frames import literal_rows
 from orderhouse.plans.pricing import PRICING_GROUP, shipped_by
 from orderhouse.schema import LINEITEM
 from orderhouse.storage.snapshots import Snapshot, SnapshotFolder, StoredTable
@@ -38,7 +39,8 @@ def maintain_summary(lines: DataFrame, folder: str, days_back: int = 90) -> Data
 
 def current_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The summary as of the last finished batch."""
-    return SnapshotFolder(spark, folder).read_latest("summary", SUMMARY_DDL)
+    latest = SnapshotFolder(spark, folder).latest()
+    return latest["summary"] if latest else literal_rows(spark, [], SUMMARY_DDL)
 
 
 def _add_batch(

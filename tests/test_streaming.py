@@ -20,7 +20,7 @@ from orderhouse.streaming.orders import current_orders, maintain_orders
 from orderhouse.streaming.pricing import current_summary, maintain_summary
 from orderhouse.streaming.running import STATE_ON_DISK, catch_up, read_stream
 from orderhouse.warehouse import Warehouse, table_path
-from tests.support import in_any_order
+from tests.support import arrow_table, in_any_order
 
 DELIVERIES = ([0, 1], [2], [], [3])
 
@@ -103,3 +103,18 @@ def test_orders_are_assembled_whichever_side_comes_first(
     folder = trickle(spark, source, REFRESH_FEED, tmp_path, maintain_assembly, with_crashes)
     at_once = jobs.stream_order_assembly(spark, hostile_dir)
     assert in_any_order(current_assembly(spark, folder)) == in_any_order(at_once)
+
+
+def test_a_batch_rewrites_only_the_parts_that_it_has_records_of(spark, tmp_path):
+    inbox, folder = tmp_path / "in", str(tmp_path / "out")
+    inbox.mkdir()
+
+    def deliver(record_id, *set_nos):
+        records = [{"set_no": no, "record_id": record_id, "kind": "order"} for no in set_nos]
+        pq.write_table(arrow_table(REFRESH_FEED, records), inbox / f"{record_id}.parquet")
+        catch_up(spark, maintain_assembly(read_stream(spark, str(inbox), REFRESH_FEED), folder))
+        return SnapshotFolder(spark, folder).latest().tables
+
+    before, after = deliver(7, 1, 2), deliver(3, 2)
+    assert {name for name in after if after[name] != before[name]} == {"part=2"}
+    assert current_assembly(spark, folder).count() == 2
