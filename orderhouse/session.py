@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The 22 queries alone generate several hundred classes; by default only 100 are kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Write accepted and quarantined rows side by side instead of sorting them apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Keep a few thousand groups' sketches in memory before falling back to a sort.
