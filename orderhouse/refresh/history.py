@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import revenue
 from orderhouse.operators.groups import first_per_key
-from orderhouse.operators.joins import join_summary, mark_present
+from orderhouse.operators.joins import mark_present
 from orderhouse.operators.sizing import with_known_size
 from orderhouse.plans.pricing import PRICING_GROUP, shipped_by
 from orderhouse.refresh.feed import PRECEDENCE, deletes, inserts
@@ -29,8 +29,9 @@ def line_lifetimes(stored: DataFrame, feed: DataFrame, columns: list[str]) -> Da
     first_delete = F.array_min("deleted_in")
     next_delete = F.array_min(F.filter("deleted_in", lambda later: later >= F.col("set_no")))
     candidates = (
-        mark_present(inserts(feed, LINEITEM), stored, LINEITEM.key, "is_stored")
-        .transform(join_summary, deleted, ["l_orderkey"], "left")
+        inserts(feed, LINEITEM)
+        .join(deleted, "l_orderkey", "left")
+        .transform(mark_present, stored, LINEITEM.key, "is_stored")
         .where(~F.col("is_stored") | (first_delete < F.col("set_no")))
         .select(*LINEITEM.key, *PRECEDENCE, *columns, next_delete.alias("removed_in"))
     )

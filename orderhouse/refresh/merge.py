@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.operators.groups import first_per_key
-from orderhouse.operators.joins import join_summary, mark_present, on
+from orderhouse.operators.joins import mark_present, on
 from orderhouse.operators.sizing import with_known_size
 from orderhouse.refresh.feed import (
     INSERT_KINDS,
@@ -85,8 +85,9 @@ def merged(
     deleted = deleted.withColumnRenamed("orderkey", *order)
     is_free = F.coalesce(F.col("set_no") > F.col("deleted_in"), ~F.col("is_stored"))
     candidates = (
-        mark_present(inserts(feed, table), stored, table.key, "is_stored")
-        .transform(join_summary, deleted, order, "left")
+        inserts(feed, table)
+        .join(deleted, order, "left")
+        .transform(mark_present, stored, table.key, "is_stored")
         .where(is_free)
         .select(*table.columns, *PRECEDENCE)
     )
