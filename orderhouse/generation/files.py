@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import Column
+
 from orderhouse.generation.tables import Generator
 from orderhouse.generation.vocabulary import VocabularyError
 from orderhouse.schema import TABLES, Table
@@ -14,6 +16,7 @@ from orderhouse.storage.drafts import Draft
 
 RENDERERS = {"delimited": delimited.render, "insert": insert_script.render}
 RECIPE = "_recipe"
+UNITS_PER_SLOT_AND_JOB = 10_000_000
 
 
 def chunk_name(table: Table, chunk_no: int) -> str:
@@ -46,19 +49,33 @@ def write_files(
     _agree_on_recipe(draft, f"{generator.recipe.name}-{chunk_count}-{file_format}-chunks", force)
 
     def write(table: Table) -> list[str]:
+        line = RENDERERS[file_format](table)
         count, chunks = (chunk_count, wanted) if table.grows else (1, {1} & set(wanted))
         pending = [no for no in chunks if force or not draft.destination.has(chunk_name(table, no))]
-        if pending:
-            rows = generator.rows(table, generator.units(table, count, pending))
-            lines = rows.select("chunk_no", RENDERERS[file_format](table).alias("line"))
-            lines.write.partitionBy("chunk_no").text(draft / table.name)
-        for no in pending:
-            draft.publish(f"{table.name}/chunk_no={no}", chunk_name(table, no))
+        at_once = _chunks_per_job(generator, table, count)
+        for first in range(0, len(pending), at_once):
+            _write_chunks(generator, folder, table, count, pending[first : first + at_once], line)
         return [draft.destination / chunk_name(table, no) for no in chunks]
 
     return dict(zip(tables, in_parallel(generator.spark, write, tables)))
 
 
+def _chunks_per_job(generator: Generator, table: Table, chunk_count: int) -> int:
+    """Enough chunks to keep the cluster busy for minutes, which is all that a stop can lose."""
+    units_per_job = generator.spark.sparkContext.defaultParallelism * UNITS_PER_SLOT_AND_JOB
+    return max(1, units_per_job * chunk_count // max(1, generator.unit_count(table)))
+
+
+def _write_chunks(
+    generator: Generator, folder: str, table: Table, count: int, chunks: list[int], line: Column
+) -> None:
+    draft = Draft(generator.spark, folder)
+    rows = generator.rows(table, generator.units(table, count, chunks))
+    rows.select("chunk_no", line.alias("line")).write.partitionBy("chunk_no").text(draft / "chunks")
+    for no in chunks:
+        draft.publish(f"chunks/chunk_no={no}", chunk_name(table, no))
+
+
 def _check_tokens(generator: Generator) -> None:
     for name in generator.vocabulary.lists:
         for token, _ in generator.vocabulary.entries(name):

@@ -29,19 +29,19 @@ _PLACE_DDL = "set_no int, segment int"
 
 
 def insert_segment(rank: Column, keys: Column, segments: int) -> Column:
-    """The segment of the order of `rank`, from 0, among a set's `keys` new orders."""
-    return _segment(rank, keys - 1, segments)
+    """The segment of an order by its `rank` from 0. Each takes its share of `keys`, rounded up."""
+    return (1 + whole_quotient(rank, _share(keys + (segments - 1), segments))).cast("int")
 
 
 def delete_segment(rank: Column, keys: Column, segments: int) -> Column:
-    """The segment of a delete key. Segments take one key more than their even share."""
-    return _segment(rank, keys, segments)
+    """The segment of a delete key. Each takes one key more than its share, rounded down."""
+    return (1 + whole_quotient(rank, _share(keys, segments) + 1)).cast("int")
 
 
-def _segment(rank: Column, keys: Column, segments: int) -> Column:
+def _share(keys: Column, segments: int) -> Column:
     if segments < 1:
         raise ValueError("there must be at least one segment")
-    return (1 + whole_quotient(rank, whole_quotient(keys, segments) + 1)).cast("int")
+    return whole_quotient(keys, segments)
 
 
 def parse_changes(lines: DataFrame, kind: str) -> DataFrame:

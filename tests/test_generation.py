@@ -9,6 +9,7 @@ from decimal import Decimal
 from itertools import accumulate
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderhouse.audits.business_rules import audit_line_rules, audit_order_rollups
@@ -248,3 +249,16 @@ def test_files_are_resumed_kept_and_only_replaced_by_force(generator, tmp_path):
     statements = text_lines(folder)
     assert len(statements) == generator.scale.customers
     assert all(line.startswith("INSERT INTO CUSTOMER (C_CUSTKEY, ") for line in statements)
+
+
+def test_a_large_table_keeps_the_chunks_it_finished_before_a_stop(spark, tmp_path, monkeypatch):
+    class StopsInChunkTwo(Generator):
+        def rows(self, table, units):
+            return super().rows(table, units.where(F.assert_true(F.col("chunk_no") != 2).isNull()))
+
+    monkeypatch.setattr("orderhouse.generation.files.UNITS_PER_SLOT_AND_JOB", 0)
+    with pytest.raises(PySparkException):
+        write_files(StopsInChunkTwo(spark, Scale(9)), str(tmp_path), [SUPPLIER], chunk_count=3)
+    assert len(text_lines(tmp_path)) == 3
+    write_files(Generator(spark, Scale(9)), str(tmp_path), [SUPPLIER], chunk_count=3)
+    assert [int(line.split("|")[0]) for line in text_lines(tmp_path)] == list(range(1, 10))
