@@ -10,7 +10,7 @@ from orderhouse.functions.dates import day_literal
 from orderhouse.generation.orders import order_status
 from orderhouse.generation.standard_values import CURRENT_DAY, LINE_RANGES
 from orderhouse.operators.frames import aggregate_to_rows
-from orderhouse.operators.joins import on
+from orderhouse.operators.joins import join_salted, on
 from orderhouse.schema import LINEITEM
 from orderhouse.warehouse import Warehouse
 
@@ -46,9 +46,11 @@ def line_rules() -> dict[str, Column]:
 def audit_line_rules(wh: Warehouse) -> DataFrame:
     """Per rule: the lines that pass it, that fail it, and for which it cannot be decided."""
     rules = line_rules()
+    dates = wh.orders.select("o_orderkey", "o_orderdate")
+    prices = wh.part.select("p_partkey", "p_retailprice")
     judged = (
-        wh.lineitem.join(wh.orders, on(l_orderkey="o_orderkey"), "left")
-        .join(wh.part, on(l_partkey="p_partkey"), "left")
+        join_salted(wh.lineitem, dates, "l_orderkey", "o_orderkey", "left")
+        .transform(join_salted, prices, "l_partkey", "p_partkey", "left", source=wh.lineitem)
         .select(*(holds.alias(name) for name, holds in rules.items()))
     )
     tallies = (

@@ -46,7 +46,7 @@ def build_parser() -> ArgumentParser:
         return subparser.add_argument
 
     warehouse, generator, output, tables, text = (ArgumentParser(add_help=False) for _ in range(5))
-    warehouse.add_argument("warehouse", help="a folder of tables or of snapshots, or a database")
+    warehouse.add_argument("warehouse", help="a database name, or a folder's path with a slash")
     generator.add_argument("--scale", type=scale_factor, required=True, help="1 is about 1 GB")
     generator.add_argument("--lists", help="a Parquet table of lists to replace the built-in ones")
     generator.add_argument("--weighted", action="store_true", help="draw codes by their weights")

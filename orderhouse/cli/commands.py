@@ -119,6 +119,8 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def export_jdbc(spark: SparkSession, args: Namespace) -> None:
     """Copy the tables to the database in the setting spark.orderhouse.jdbc.url."""
+    if spark.conf.get(jdbc.URL_SETTING, None) is None:
+        raise ValueError(f"name the database in the setting {jdbc.URL_SETTING}")
     wh = Warehouse.open(spark, args.warehouse)
     _show(jdbc.copy_warehouse(wh, jdbc.JdbcTarget.from_session(spark)))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import revenue, sum_or_zero
 from orderhouse.operators.frames import aggregate_to_rows, union_all
-from orderhouse.operators.joins import on
+from orderhouse.operators.joins import join_salted
 from orderhouse.plans.pricing import PRICING_GROUP, shipped_by
 from orderhouse.schema import TABLES, Table
 from orderhouse.warehouse import Warehouse
@@ -49,7 +49,7 @@ def suppliers_per_brand(wh: Warehouse) -> DataFrame:
     """Per brand and ship year: the lines, and about how many suppliers and orders they are from."""
     return (
         wh.lineitem.where(F.col("l_shipdate").isNotNull())
-        .join(wh.part, on(l_partkey="p_partkey"))
+        .transform(join_salted, wh.part.select("p_partkey", "p_brand"), "l_partkey", "p_partkey")
         .groupBy("p_brand", F.year("l_shipdate").alias("ship_year"))
         .agg(
             F.count("*").alias("line_count"),

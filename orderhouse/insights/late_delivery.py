@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.dates import day_literal
-from orderhouse.operators.joins import join_summary, on, regroup
+from orderhouse.operators.joins import join_summary, on
 from orderhouse.plans.fulfilment import is_late
 from orderhouse.schema import LINEITEM
 from orderhouse.storage.workspace import stage
@@ -32,14 +32,15 @@ SUPPLIER_SPREAD = 0.7
 def delivery_examples(wh: Warehouse) -> DataFrame:
     """One row per line with known dates: its terms, its supplier, its order date and `is_late`."""
     promised_days = F.datediff("l_commitdate", "o_orderdate")
+    plausible_days = F.least(F.greatest(promised_days, F.lit(0)), F.lit(LONGEST_PROMISE))
     return (
-        wh.lineitem.where(is_late().isNotNull())
+        wh.lineitem.withColumn("is_late", is_late())
+        .where("is_late IS NOT NULL")
+        .select(*LINEITEM.key, "l_suppkey", "l_shipmode", "l_commitdate", "is_late")
+        .distinct()
         .join(wh.orders.where("o_orderdate IS NOT NULL"), on(l_orderkey="o_orderkey"))
-        .withColumn("is_late", is_late())
-        .withColumn(
-            "promised_days", F.least(F.greatest(promised_days, F.lit(0)), F.lit(LONGEST_PROMISE))
-        )
-        .transform(regroup, [*LINEITEM.key, *TERMS, "l_suppkey", "o_orderdate", "is_late"])
+        .withColumn("promised_days", plausible_days)
+        .select(*LINEITEM.key, *TERMS, "l_suppkey", "o_orderdate", "is_late")
     )
 
 

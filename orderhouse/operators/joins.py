@@ -1,4 +1,4 @@
-"""Joins in the shapes that let Spark split a hot key over many tasks."""
+"""Joins that do not leave a hot key to one task: reduced first, salted, or left splittable."""
 
 from __future__ import annotations
 
@@ -7,12 +7,74 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderhouse.operators.sizing import fits_broadcast
+
+# A key is hot if it has this share of a sample, and enough sampled rows for that to mean anything.
+HOT_SHARE = 0.001
+FEWEST_HOT_SAMPLES = 20
+SAMPLED_SHARE = 0.01
+SALTS_PER_SLOT = 4
+
 
 def on(**pairs: str) -> list[Column]:
     """An equality join condition: `on(l_orderkey="o_orderkey")`."""
     return [F.col(left) == F.col(right) for left, right in pairs.items()]
 
 
+def join_amounts(
+    rows: DataFrame,
+    other: DataFrame,
+    condition: list[Column],
+    by: Sequence[str],
+    **amounts: Column,
+) -> DataFrame:
+    """Join the `by` columns and some `amounts` of `rows` to `other`, for summing up afterwards.
+
+    If the join has to shuffle, the amounts are first added up per `by`. A hot key then shrinks to a
+    few rows in each task, and the shuffle carries totals instead of rows.
+    """
+    values = rows.select(*by, *(value.alias(name) for name, value in amounts.items()))
+    if not fits_broadcast(other):
+        values = values.groupBy(*by).agg(*(F.sum(name).alias(name) for name in amounts))
+    return values.join(other, condition)
+
+
+def join_salted(
+    rows: DataFrame,
+    other: DataFrame,
+    key: str,
+    other_key: str,
+    how: str = "inner",
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows that cannot be added up beforehand to `other`, which has one row per key.
+
+    If the join has to shuffle, the rows of a hot key are dealt out over all task slots, and its one
+    partner is repeated for each. Adaptive execution alone can miss a flood of equal rows, because
+    it goes by compressed size. Hot keys are looked for in `source`, the table that `rows` came
+    from. Without any, this is a plain join that can use the tables' bucketing.
+    """
+    condition, source = on(**{key: other_key}), rows if source is None else source
+    hot = [] if fits_broadcast(other) or fits_broadcast(source) else hot_keys(source, key)
+    if not hot:
+        return rows.join(other, condition, how)
+    salts = SALTS_PER_SLOT * rows.sparkSession.sparkContext.defaultParallelism
+    is_hot = F.col(key).isNull() | F.col(key).isin(hot)
+    # Unlike a random number, a row's partition is the same when a lost task is run again.
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    last_salt = F.when(F.col(other_key).isin(hot), salts - 1).otherwise(0)
+    repeated = other.withColumn("other_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    joined = rows.withColumn("salt", salt).join(repeated, [*condition, *on(salt="other_salt")], how)
+    return joined.drop("salt", "other_salt")
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys, at most `1 / HOT_SHARE` of them, that stand out in a sample of the key column."""
+    counts = rows.select(key).sample(SAMPLED_SHARE, seed=0).groupBy(key).count()
+    enough = F.greatest(HOT_SHARE * counts.agg(F.sum("count")).scalar(), F.lit(FEWEST_HOT_SAMPLES))
+    return [row[key] for row in counts.where(F.col("count") >= enough).collect()]
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

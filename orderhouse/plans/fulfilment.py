@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderhouse.functions.arithmetic import exact_sum, revenue
+from orderhouse.functions.arithmetic import exact_sum, revenue, sum_or_zero
 from orderhouse.functions.dates import day_literal, in_period
-from orderhouse.operators.joins import on, regroup
+from orderhouse.operators.joins import join_amounts, on
 from orderhouse.plans.selections import nations_named, suppliers_in
 from orderhouse.warehouse import Warehouse
 
@@ -35,16 +35,17 @@ def shipping_priority(
     orders = wh.orders.where(F.col("o_orderdate") < day_literal(day)).join(
         customers, on(o_custkey="c_custkey"), "left_semi"
     )
-    unshipped = wh.lineitem.where(F.col("l_shipdate") > day_literal(day)).join(
-        orders, on(l_orderkey="o_orderkey")
-    )
-    per_order = regroup(
-        unshipped,
-        ["l_orderkey", "o_orderdate", "o_shippriority"],
-        exact_sum(revenue(), 4).alias("revenue"),
+    unshipped = join_amounts(
+        wh.lineitem.where(F.col("l_shipdate") > day_literal(day)),
+        orders.select("o_orderkey", "o_orderdate", "o_shippriority"),
+        on(l_orderkey="o_orderkey"),
+        ["l_orderkey"],
+        amount=revenue(),
     )
     return (
-        per_order.select("l_orderkey", "revenue", "o_orderdate", "o_shippriority")
+        unshipped.groupBy("l_orderkey", "o_orderdate", "o_shippriority")
+        .agg(exact_sum("amount", 4).alias("revenue"))
+        .select("l_orderkey", "revenue", "o_orderdate", "o_shippriority")
         .orderBy(*most_valuable_first())
         .limit(top)
     )
@@ -52,11 +53,17 @@ def shipping_priority(
 
 def order_priority(wh: Warehouse, *, start: date = date(1993, 7, 1)) -> DataFrame:
     """The number of a quarter's orders that have a late line, by priority."""
-    late_lines = wh.lineitem.where(is_late()).join(
-        wh.orders.where(in_period("o_orderdate", start, 3)), on(l_orderkey="o_orderkey")
+    orders = wh.orders.where(in_period("o_orderdate", start, 3))
+    late = join_amounts(
+        wh.lineitem.where(is_late()),
+        orders.select("o_orderkey", "o_orderpriority"),
+        on(l_orderkey="o_orderkey"),
+        ["l_orderkey"],
+        late_lines=F.lit(1),
     )
     return (
-        regroup(late_lines, ["o_orderkey", "o_orderpriority"])
+        late.select("l_orderkey", "o_orderpriority")
+        .distinct()
         .groupBy("o_orderpriority")
         .agg(F.count("*").alias("order_count"))
         .orderBy("o_orderpriority")
@@ -79,12 +86,13 @@ def shipping_modes(
     orders = wh.orders.select(
         "o_orderkey", F.col("o_orderpriority").isin(*HIGH_PRIORITIES).alias("is_high")
     )
+    by, is_high = ["l_orderkey", "l_shipmode"], F.col("is_high")
     return (
-        lines.join(orders, on(l_orderkey="o_orderkey"))
+        join_amounts(lines, orders, on(l_orderkey="o_orderkey"), by, lines=F.lit(1))
         .groupBy("l_shipmode")
         .agg(
-            F.count_if(F.col("is_high")).alias("high_line_count"),
-            F.count_if(~F.col("is_high")).alias("low_line_count"),
+            sum_or_zero(F.when(is_high, F.col("lines"))).alias("high_line_count"),
+            sum_or_zero(F.when(~is_high, F.col("lines"))).alias("low_line_count"),
         )
         .orderBy("l_shipmode")
     )

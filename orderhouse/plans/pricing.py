@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import CENT, charge, exact_sum, ratio, revenue, share
 from orderhouse.functions.dates import day_literal, in_period
-from orderhouse.operators.joins import on, regroup
-from orderhouse.plans.selections import parts_where
+from orderhouse.operators.joins import join_amounts, join_salted, on, regroup
+from orderhouse.plans.selections import lines_of_parts, parts_where
 from orderhouse.warehouse import Warehouse
 
 LAST_SHIP_DATE = date(1998, 12, 1)
@@ -90,11 +90,9 @@ def forecast_revenue(
 def promotion_effect(wh: Warehouse, *, start: date = date(1995, 9, 1)) -> DataFrame:
     """The percentage of a month's revenue that came from promotional products."""
     parts = wh.part.select("p_partkey", F.col("p_type").startswith("PROMO").alias("promoted"))
-    return (
-        wh.lineitem.where(in_period("l_shipdate", start, 1))
-        .join(parts, on(l_partkey="p_partkey"))
-        .agg((100 * share(revenue(), F.col("promoted"))).alias("promo_revenue"))
-    )
+    lines = wh.lineitem.where(in_period("l_shipdate", start, 1))
+    sales = join_amounts(lines, parts, on(l_partkey="p_partkey"), ["l_partkey"], amount=revenue())
+    return sales.agg((100 * share(F.col("amount"), F.col("promoted"))).alias("promo_revenue"))
 
 
 def small_quantity_revenue(
@@ -106,9 +104,7 @@ def small_quantity_revenue(
     one row per distinct quantity, however often a product was sold.
     """
     parts = parts_where(wh, (F.col("p_brand") == brand) & (F.col("p_container") == container))
-    sold = wh.lineitem.where(F.col("l_quantity").isNotNull()).join(
-        parts, on(l_partkey="p_partkey"), "left_semi"
-    )
+    sold = lines_of_parts(wh.lineitem.where(F.col("l_quantity").isNotNull()), parts)
     histogram = regroup(
         sold,
         ["l_partkey", "l_quantity"],
@@ -144,12 +140,12 @@ def discounted_revenue(
         for brand, (containers, size) in zip(brands, PRODUCT_CLASSES)
     ]
     fewest = F.coalesce(*map(F.when, in_class, quantities)).alias("fewest")
-    quantity = F.col("l_quantity")
+    parts, quantity = parts_where(wh, reduce(or_, in_class), fewest), F.col("l_quantity")
     return (
         wh.lineitem.where(F.col("l_shipmode").isin(*AIR_MODES))
         .where(F.col("l_shipinstruct") == "DELIVER IN PERSON")
         .where(quantity.between(min(quantities), max(quantities) + QUANTITY_SPAN))
-        .join(parts_where(wh, reduce(or_, in_class), fewest), on(l_partkey="p_partkey"))
+        .transform(join_salted, parts, "l_partkey", "p_partkey")
         .where(quantity.between(F.col("fewest"), F.col("fewest") + QUANTITY_SPAN))
         .agg(exact_sum(revenue(), 4).alias("revenue"))
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderhouse.operators.joins import on
+from orderhouse.operators.joins import join_salted, on
 from orderhouse.operators.sizing import with_known_size
 from orderhouse.warehouse import Warehouse
 
@@ -19,6 +19,11 @@ def parts_where(wh: Warehouse, condition: Column, *columns: Column | str) -> Dat
     return with_known_size(wh.part.where(condition).select("p_partkey", *columns), "parts")
 
 
+def lines_of_parts(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """The lines of some products."""
+    return join_salted(lines, parts, "l_partkey", "p_partkey", "left_semi")
+
+
 def nations_named(wh: Warehouse, *names: str) -> DataFrame:
     """The nations with one of the given names."""
     return wh.nation.where(F.col("n_name").isin(*names))

@@ -14,7 +14,13 @@ from orderhouse.functions.dates import in_period
 from orderhouse.functions.text import contains_in_order
 from orderhouse.operators.groups import best_per_key
 from orderhouse.operators.joins import on, regroup
-from orderhouse.plans.selections import nations_named, nations_of_region, parts_where, suppliers_in
+from orderhouse.plans.selections import (
+    lines_of_parts,
+    nations_named,
+    nations_of_region,
+    parts_where,
+    suppliers_in,
+)
 from orderhouse.warehouse import Warehouse
 
 
@@ -123,7 +129,7 @@ def part_promotion(
     parts = parts_where(wh, F.col("p_name").startswith(colour))
     lines = wh.lineitem.where(in_period("l_shipdate", start, 12))
     shipped = regroup(
-        lines.join(parts, on(l_partkey="p_partkey"), "left_semi"),
+        lines_of_parts(lines, parts),
         ["l_partkey", "l_suppkey"],
         F.sum("l_quantity").alias("shipped"),
     )

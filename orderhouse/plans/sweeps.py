@@ -17,7 +17,8 @@ from orderhouse.functions.text import contains_in_order
 from orderhouse.generation.standard_lists import REMARK_ADJECTIVES, REMARK_NOUNS, SEGMENTS
 from orderhouse.operators.frames import literal_rows
 from orderhouse.operators.groups import top_per_key
-from orderhouse.operators.joins import on, regroup
+from orderhouse.operators.joins import join_amounts, on
+from orderhouse.plans.customers import returns_on
 from orderhouse.plans.fulfilment import held_up_orders, most_valuable_first
 from orderhouse.plans.selections import customers_in
 from orderhouse.plans.suppliers import with_supplier
@@ -89,16 +90,18 @@ def shipping_priority(
     first, last = day_literal(first_day), day_literal(last_day)
     customers = wh.customer.where(F.col("c_mktsegment").isin(list(segments)))
     orders = wh.orders.where(F.col("o_orderdate") < last).join(customers, on(o_custkey="c_custkey"))
-    waiting = (
-        wh.lineitem.where(F.col("l_shipdate") > first)
-        .join(orders, on(l_orderkey="o_orderkey"))
-        .withColumn("until", F.least(F.date_sub("l_shipdate", 1), last))
-        .where("until > o_orderdate")
+    unshipped = wh.lineitem.where(F.col("l_shipdate") > first)
+    waiting = join_amounts(
+        unshipped.withColumn("until", F.least(F.date_sub("l_shipdate", 1), last)),
+        orders.select("o_orderkey", "o_orderdate", "c_mktsegment"),
+        on(l_orderkey="o_orderkey"),
+        ["l_orderkey", "until"],
+        amount=revenue(),
     )
-    stretches = regroup(
-        waiting,
-        ["c_mktsegment", "l_orderkey", "o_orderdate", "until"],
-        F.sum(revenue()).alias("amount"),
+    stretches = (
+        waiting.where("until > o_orderdate")
+        .groupBy("c_mktsegment", "l_orderkey", "o_orderdate", "until")
+        .agg(F.sum("amount").alias("amount"))
     )
     backwards = Window.partitionBy("l_orderkey").orderBy(F.desc("until"))
     previous_event = F.coalesce(F.lead("until").over(backwards), "o_orderdate")
@@ -117,7 +120,8 @@ def shipping_priority(
 
 def top_supplier(wh: Warehouse, *, periods: RollingPeriods = SHIPPING_QUARTERS) -> DataFrame:
     """The top suppliers of every period."""
-    totals = _revenue_per_period(wh.lineitem, "l_suppkey", "l_shipdate", periods, "total_revenue")
+    lines = wh.lineitem.where(periods.cover("l_shipdate")).withColumn("amount", revenue())
+    totals = _revenue_per_period(lines, "l_suppkey", "l_shipdate", periods, "total_revenue")
     best = totals.groupBy("period").agg(F.struct("period", F.max("total_revenue")).alias("entry"))
     best_of_period = best.agg(F.map_from_entries(F.collect_list("entry"))).scalar()
     leaders = totals.where(F.col("total_revenue") == best_of_period[F.col("period")])
@@ -129,9 +133,7 @@ def returned_items(
     wh: Warehouse, *, periods: RollingPeriods = RETURN_QUARTERS, top: int = 20
 ) -> DataFrame:
     """The customers with the most revenue lost to returns, for the orders of every period."""
-    returned = wh.lineitem.where(F.col("l_returnflag") == "R").join(
-        wh.orders, on(l_orderkey="o_orderkey")
-    )
+    returned = returns_on(wh, periods.cover("o_orderdate"))
     lost = _revenue_per_period(returned, "o_custkey", "o_orderdate", periods, "revenue").join(
         customers_in(wh, wh.nation), on(o_custkey="c_custkey")
     )
@@ -180,11 +182,10 @@ def waiting_suppliers(wh: Warehouse, *, top: int = 100) -> DataFrame:
 def _revenue_per_period(
     lines: DataFrame, key: str, day: str, periods: RollingPeriods, name: str
 ) -> DataFrame:
-    """Add up revenue per key and month first, and hand only those totals to the month's periods."""
+    """Add up `amount` per key and month, and hand only those totals to the month's periods."""
     return (
-        lines.where(periods.cover(day))
-        .groupBy(key, periods.month_of(day).alias("month"))
-        .agg(F.sum(revenue()).alias("amount"))
+        lines.groupBy(key, periods.month_of(day).alias("month"))
+        .agg(F.sum("amount").alias("amount"))
         .withColumn("period", F.explode(periods.holding("month")))
         .groupBy("period", key)
         .agg(exact_sum("amount", 4).alias(name))

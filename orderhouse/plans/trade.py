@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import exact_sum, revenue, share
 from orderhouse.functions.dates import in_period
-from orderhouse.operators.joins import on, regroup
+from orderhouse.operators.joins import join_amounts, join_salted, on, regroup
 from orderhouse.plans.selections import (
     customers_in,
+    lines_of_parts,
     nations_named,
     nations_of_region,
     parts_where,
@@ -25,11 +26,14 @@ def local_supplier_volume(
 ) -> DataFrame:
     """A year's revenue per nation of a region, where customer and supplier share the nation."""
     nations = nations_of_region(wh, region)
-    return (
+    orders = (
         wh.orders.where(in_period("o_orderdate", start, 12))
         .join(customers_in(wh, nations), on(o_custkey="c_custkey"))
-        .join(wh.lineitem, on(o_orderkey="l_orderkey"))
-        .join(suppliers_in(wh, nations), on(l_suppkey="s_suppkey", c_nationkey="s_nationkey"))
+        .select("o_orderkey", "c_nationkey")
+    )
+    return (
+        _with_suppliers(wh, _with_orders(wh, wh.lineitem, orders), suppliers_in(wh, nations))
+        .where("c_nationkey = s_nationkey")
         .join(wh.nation, on(s_nationkey="n_nationkey"))
         .groupBy("n_name")
         .agg(exact_sum(revenue(), 4).alias("revenue"))
@@ -48,16 +52,22 @@ def volume_shipping(
     nations = nations_named(wh, nation, partner)
     names = nations.select("n_nationkey", "n_name")
     opposite = F.when(F.col("supp_nation") == nation, partner).otherwise(nation)
+    lines = wh.lineitem.where(in_period("l_shipdate", start, 24))
+    exported = _with_suppliers(wh, lines, suppliers_in(wh, nations))
+    ordered = _with_orders(wh, exported, wh.orders.select("o_orderkey", "o_custkey"))
+    traded = join_amounts(
+        ordered.withColumn("l_year", F.year("l_shipdate")),
+        customers_in(wh, nations).select("c_custkey", "c_nationkey"),
+        on(o_custkey="c_custkey"),
+        ["o_custkey", "s_nationkey", "l_year"],
+        amount=revenue(),
+    )
     return (
-        wh.lineitem.where(in_period("l_shipdate", start, 24))
-        .join(suppliers_in(wh, nations), on(l_suppkey="s_suppkey"))
-        .join(wh.orders, on(l_orderkey="o_orderkey"))
-        .join(customers_in(wh, nations), on(o_custkey="c_custkey"))
-        .join(names.toDF("s_nationkey", "supp_nation"), "s_nationkey")
+        traded.join(names.toDF("s_nationkey", "supp_nation"), "s_nationkey")
         .join(names.toDF("c_nationkey", "cust_nation"), "c_nationkey")
         .where(F.col("cust_nation") == opposite)
-        .groupBy("supp_nation", "cust_nation", F.year("l_shipdate").alias("l_year"))
-        .agg(exact_sum(revenue(), 4).alias("revenue"))
+        .groupBy("supp_nation", "cust_nation", "l_year")
+        .agg(exact_sum("amount", 4).alias("revenue"))
         .orderBy("supp_nation", "cust_nation", "l_year")
     )
 
@@ -75,10 +85,10 @@ def market_share(
     orders = wh.orders.where(in_period("o_orderdate", start, 24)).join(
         customers_in(wh, nations_of_region(wh, region)), on(o_custkey="c_custkey"), "left_semi"
     )
+    lines = lines_of_parts(wh.lineitem, parts)
+    bought = _with_orders(wh, lines, orders.select("o_orderkey", "o_orderdate"))
     return (
-        wh.lineitem.join(parts, on(l_partkey="p_partkey"), "left_semi")
-        .join(orders, on(l_orderkey="o_orderkey"))
-        .join(wh.supplier, on(l_suppkey="s_suppkey"))
+        _with_suppliers(wh, bought, wh.supplier)
         .join(wh.nation, on(s_nationkey="n_nationkey"))
         .groupBy(F.year("o_orderdate").alias("o_year"))
         .agg(share(revenue(), F.col("n_name") == nation).alias("mkt_share"))
@@ -97,9 +107,9 @@ def product_profit(wh: Warehouse, *, colour: str = "green") -> DataFrame:
     has_terms = F.expr(
         "l_extendedprice IS NOT NULL AND l_discount IS NOT NULL AND l_quantity IS NOT NULL"
     )
+    lines = lines_of_parts(wh.lineitem, parts)
     sales = (
-        wh.lineitem.join(parts, on(l_partkey="p_partkey"), "left_semi")
-        .join(wh.orders, on(l_orderkey="o_orderkey"))
+        _with_orders(wh, lines, wh.orders.select("o_orderkey", "o_orderdate"))
         .groupBy("l_partkey", "l_suppkey", F.year("o_orderdate").alias("o_year"))
         .agg(
             F.sum(F.when(has_terms, revenue())).alias("revenue"),
@@ -120,3 +130,12 @@ def product_profit(wh: Warehouse, *, colour: str = "green") -> DataFrame:
         .agg(exact_sum(F.expr("revenue * offers - cost * quantity"), 4).alias("sum_profit"))
         .orderBy("nation", F.desc("o_year"))
     )
+
+
+def _with_orders(wh: Warehouse, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    return join_salted(lines, orders, "l_orderkey", "o_orderkey", source=wh.lineitem)
+
+
+def _with_suppliers(wh: Warehouse, lines: DataFrame, suppliers: DataFrame) -> DataFrame:
+    nation_keys = suppliers.select("s_suppkey", "s_nationkey")
+    return join_salted(lines, nation_keys, "l_suppkey", "s_suppkey", source=wh.lineitem)

@@ -38,7 +38,7 @@ class Database:
             spark.sql(create)
             location = spark.catalog.getDatabase(name).locationUri
         else:
-            spark.sql(f"{create} LOCATION :location", {"location": location})
+            spark.sql(f"{create} LOCATION :location", {"location": Folder(spark, location).path})
         self._snapshots = SnapshotFolder(spark, location)
 
     @classmethod

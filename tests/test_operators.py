@@ -11,18 +11,17 @@ from orderhouse.operators.components import connected_components
 from orderhouse.operators.differences import differing_rows, fingerprint
 from orderhouse.operators.frames import literal_rows
 from orderhouse.operators.groups import first_per_key, top_per_key
-from orderhouse.operators.joins import join_summary, mark_present, regroup
+from orderhouse.operators.joins import (
+    hot_keys,
+    join_amounts,
+    join_salted,
+    join_summary,
+    mark_present,
+    on,
+    regroup,
+)
 from orderhouse.operators.positions import renumber, with_positions
-from tests.support import in_any_order, physical_plan, settings, tuples
-
-# Thresholds that make a small table behave like one too large to broadcast.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-    "spark.sql.shuffle.partitions": 32,
-}
+from tests.support import AS_IF_LARGE, in_any_order, physical_plan, settings, tuples
 
 
 @pytest.fixture
@@ -47,6 +46,26 @@ def test_grouping_after_a_join_leaves_the_hot_key_splittable(spark, skewed):
     assert "skew=true" in physical_plan(grouped)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_salting_deals_out_a_flood_of_equal_rows_and_changes_none(spark, skewed, how, hot_key):
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))
+    rows = spark.range(0, 60_000, numPartitions=8).select(key.alias("key"))
+    other = spark.range(50_000).toDF("other_key")
+    assert hot_keys(rows, "key") == [hot_key]
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = join_salted(rows, other, "key", "other_key", how)
+        per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        assert max(count for _, count in per_task.collect()) < 20_000
+    assert differing_rows(rows.join(other, on(key="other_key"), how), joined).isEmpty()
+
+
+def test_amounts_are_added_up_before_a_join_that_shuffles(spark, skewed):
+    other = spark.range(1).toDF("other_key")
+    joined = join_amounts(skewed, other, on(key="other_key"), ["key"], copies=F.lit(1))
+    assert tuples(joined) == [(0, 20_000, 0)]
+
+
 def test_a_top_list_is_cut_before_the_shuffle(skewed):
     top = top_per_key(skewed, ["key"], [F.asc("value")], 3, "rank")
     assert top.where("key = 0").count() == 3
