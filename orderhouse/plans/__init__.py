@@ -3,5 +3,6 @@
 A query takes a `Warehouse` and keyword parameters, and returns a DataFrame. In all of them a null
 fails any condition, repeated rows count each time, text is compared exactly and money is added in
 exact decimals. No query carries a broadcast hint: Spark broadcasts a side only after checking its
-size. On large tables a query first writes out its most selective side, to make that size known.
+size. On large tables a query first writes out its most selective side, to make that size known,
+and samples its join keys for hot ones.
 """

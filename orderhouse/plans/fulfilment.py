@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderhouse.functions.arithmetic import exact_sum, revenue, sum_or_zero
 from orderhouse.functions.dates import day_literal, in_period
 from orderhouse.operators.joins import join_amounts, on
-from orderhouse.plans.selections import nations_named, suppliers_in
+from orderhouse.plans.selections import nations_named, orders_of_customers, suppliers_in
 from orderhouse.warehouse import Warehouse
 
 HIGH_PRIORITIES = ("1-URGENT", "2-HIGH")
@@ -32,9 +32,8 @@ def shipping_priority(
 ) -> DataFrame:
     """The most valuable orders of a market segment that were not yet shipped on `day`."""
     customers = wh.customer.where(F.col("c_mktsegment") == segment)
-    orders = wh.orders.where(F.col("o_orderdate") < day_literal(day)).join(
-        customers, on(o_custkey="c_custkey"), "left_semi"
-    )
+    placed = wh.orders.where(F.col("o_orderdate") < day_literal(day))
+    orders = orders_of_customers(placed, customers)
     unshipped = join_amounts(
         wh.lineitem.where(F.col("l_shipdate") > day_literal(day)),
         orders.select("o_orderkey", "o_orderdate", "o_shippriority"),

@@ -24,6 +24,19 @@ def lines_of_parts(lines: DataFrame, parts: DataFrame) -> DataFrame:
     return join_salted(lines, parts, "l_partkey", "p_partkey", "left_semi")
 
 
+def offers_of_parts(wh: Warehouse, parts: DataFrame) -> DataFrame:
+    """The offers of some products, with any columns that `parts` has besides its key."""
+    how = "inner" if len(parts.columns) > 1 else "left_semi"
+    return join_salted(wh.partsupp, parts, "ps_partkey", "p_partkey", how)
+
+
+def orders_of_customers(orders: DataFrame, customers: DataFrame, *columns: str) -> DataFrame:
+    """The orders of some customers, with the named columns of their customer."""
+    how = "inner" if columns else "left_semi"
+    chosen = customers.select("c_custkey", *columns)
+    return join_salted(orders, chosen, "o_custkey", "c_custkey", how)
+
+
 def nations_named(wh: Warehouse, *names: str) -> DataFrame:
     """The nations with one of the given names."""
     return wh.nation.where(F.col("n_name").isin(*names))

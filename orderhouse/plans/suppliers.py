@@ -18,6 +18,7 @@ from orderhouse.plans.selections import (
     lines_of_parts,
     nations_named,
     nations_of_region,
+    offers_of_parts,
     parts_where,
     suppliers_in,
 )
@@ -30,9 +31,7 @@ def min_cost_supplier(
     """A region's cheapest offers for the products of one size and metal. Ties all stay."""
     parts = parts_where(wh, (F.col("p_size") == size) & F.col("p_type").endswith(metal), "p_mfgr")
     suppliers = suppliers_in(wh, nations_of_region(wh, region))
-    offers = wh.partsupp.join(parts, on(ps_partkey="p_partkey")).join(
-        suppliers, on(ps_suppkey="s_suppkey")
-    )
+    offers = offers_of_parts(wh, parts).join(suppliers, on(ps_suppkey="s_suppkey"))
     contact = ("s_address", "s_phone", "s_comment")
     return (
         best_per_key(offers, ["p_partkey"], "ps_supplycost", F.min)
@@ -108,7 +107,7 @@ def part_supplier_counts(
     kind = ("p_brand", "p_type", "p_size")
     # Spark would push an anti join below the product filter, and shuffle all offers for it.
     return (
-        wh.partsupp.join(parts, on(ps_partkey="p_partkey"))
+        offers_of_parts(wh, parts.select("p_partkey", *kind))
         .join(criticised, on(ps_suppkey="s_suppkey"), "left")
         .where(F.col("s_suppkey").isNull())
         .transform(regroup, [*kind, "ps_suppkey"])
@@ -134,7 +133,7 @@ def part_promotion(
         F.sum("l_quantity").alias("shipped"),
     )
     stocked = regroup(
-        wh.partsupp.join(parts, on(ps_partkey="p_partkey"), "left_semi"),
+        offers_of_parts(wh, parts),
         ["ps_partkey", "ps_suppkey"],
         F.max("ps_availqty").cast("bigint").alias("stock"),
     )

@@ -20,7 +20,7 @@ from orderhouse.operators.groups import top_per_key
 from orderhouse.operators.joins import join_amounts, on
 from orderhouse.plans.customers import returns_on
 from orderhouse.plans.fulfilment import held_up_orders, most_valuable_first
-from orderhouse.plans.selections import customers_in
+from orderhouse.plans.selections import customers_in, orders_of_customers
 from orderhouse.plans.suppliers import with_supplier
 from orderhouse.warehouse import Warehouse
 
@@ -89,7 +89,8 @@ def shipping_priority(
     """
     first, last = day_literal(first_day), day_literal(last_day)
     customers = wh.customer.where(F.col("c_mktsegment").isin(list(segments)))
-    orders = wh.orders.where(F.col("o_orderdate") < last).join(customers, on(o_custkey="c_custkey"))
+    placed = wh.orders.where(F.col("o_orderdate") < last)
+    orders = orders_of_customers(placed, customers, "c_mktsegment")
     unshipped = wh.lineitem.where(F.col("l_shipdate") > first)
     waiting = join_amounts(
         unshipped.withColumn("until", F.least(F.date_sub("l_shipdate", 1), last)),

@@ -15,6 +15,8 @@ from orderhouse.plans.selections import (
     lines_of_parts,
     nations_named,
     nations_of_region,
+    offers_of_parts,
+    orders_of_customers,
     parts_where,
     suppliers_in,
 )
@@ -26,13 +28,11 @@ def local_supplier_volume(
 ) -> DataFrame:
     """A year's revenue per nation of a region, where customer and supplier share the nation."""
     nations = nations_of_region(wh, region)
-    orders = (
-        wh.orders.where(in_period("o_orderdate", start, 12))
-        .join(customers_in(wh, nations), on(o_custkey="c_custkey"))
-        .select("o_orderkey", "c_nationkey")
-    )
+    placed = wh.orders.where(in_period("o_orderdate", start, 12))
+    orders = orders_of_customers(placed, customers_in(wh, nations), "c_nationkey")
+    bought = _with_orders(wh, wh.lineitem, orders.select("o_orderkey", "c_nationkey"))
     return (
-        _with_suppliers(wh, _with_orders(wh, wh.lineitem, orders), suppliers_in(wh, nations))
+        _with_suppliers(wh, bought, suppliers_in(wh, nations))
         .where("c_nationkey = s_nationkey")
         .join(wh.nation, on(s_nationkey="n_nationkey"))
         .groupBy("n_name")
@@ -82,9 +82,8 @@ def market_share(
 ) -> DataFrame:
     """A supplier nation's yearly share of what a region bought of one type over two years."""
     parts = parts_where(wh, F.col("p_type") == part_type)
-    orders = wh.orders.where(in_period("o_orderdate", start, 24)).join(
-        customers_in(wh, nations_of_region(wh, region)), on(o_custkey="c_custkey"), "left_semi"
-    )
+    placed = wh.orders.where(in_period("o_orderdate", start, 24))
+    orders = orders_of_customers(placed, customers_in(wh, nations_of_region(wh, region)))
     lines = lines_of_parts(wh.lineitem, parts)
     bought = _with_orders(wh, lines, orders.select("o_orderkey", "o_orderdate"))
     return (
@@ -117,7 +116,7 @@ def product_profit(wh: Warehouse, *, colour: str = "green") -> DataFrame:
         )
     )
     offers = regroup(
-        wh.partsupp.join(parts, on(ps_partkey="p_partkey"), "left_semi"),
+        offers_of_parts(wh, parts),
         ["ps_partkey", "ps_suppkey"],
         F.count("ps_supplycost").alias("offers"),
         F.sum("ps_supplycost").alias("cost"),
