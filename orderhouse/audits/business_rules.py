@@ -48,9 +48,10 @@ def audit_line_rules(wh: Warehouse) -> DataFrame:
     rules = line_rules()
     dates = wh.orders.select("o_orderkey", "o_orderdate")
     prices = wh.part.select("p_partkey", "p_retailprice")
+    hot = wh.hot_keys(LINEITEM)
     judged = (
-        join_salted(wh.lineitem, dates, "l_orderkey", "o_orderkey", "left")
-        .transform(join_salted, prices, "l_partkey", "p_partkey", "left", source=wh.lineitem)
+        join_salted(wh.lineitem, dates, "l_orderkey", "o_orderkey", "left", hot)
+        .transform(join_salted, prices, "l_partkey", "p_partkey", "left", hot)
         .select(*(holds.alias(name) for name, holds in rules.items()))
     )
     tallies = (

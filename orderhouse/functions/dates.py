@@ -35,9 +35,10 @@ class RollingPeriods:
     count: int
     months: int = 3
 
-    def cover(self, column: str) -> Column:
-        """Whether a date lies in any of the periods."""
-        return in_period(column, self.first.replace(day=1), self.count + self.months - 1)
+    @property
+    def extent(self) -> tuple[date, int]:
+        """The first day and the number of months of all periods together."""
+        return self.first.replace(day=1), self.count + self.months - 1
 
     def month_of(self, column: str) -> Column:
         """A date's month, counted from 0. A period has the number of its first month."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.dates import day_literal
-from orderhouse.operators.joins import join_summary, on
+from orderhouse.operators.joins import join_salted, join_summary, on
 from orderhouse.plans.fulfilment import is_late
 from orderhouse.schema import LINEITEM
 from orderhouse.storage.workspace import stage
@@ -63,13 +63,13 @@ def score_late_delivery(wh: Warehouse, train_before: date = date(1997, 1, 1)) ->
     evidence = F.sum(expected * (1 - expected))
     corrections = (
         join_summary(training.where("l_suppkey IS NOT NULL"), log_odds, TERMS)
-        .groupBy("l_suppkey")
+        .groupBy(F.col("l_suppkey").alias("supplier"))
         .agg((surprise / (evidence + SUPPLIER_SPREAD**-2)).alias("correction"))
     )
     p_late = _probability(F.col("log_odds") + F.coalesce("correction", F.lit(0.0)))
     return (
         join_summary(scored, log_odds, TERMS)
-        .transform(join_summary, corrections, ["l_suppkey"], "left")
+        .transform(join_salted, corrections, "l_suppkey", "supplier", "left", wh.hot_keys(LINEITEM))
         .select(*LINEITEM.key, "is_late", F.round(p_late, 6).alias("p_late"))
     )
 

@@ -6,31 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import sum_or_zero
-from orderhouse.operators.components import FINISHING_EDGES, connected_components
-from orderhouse.operators.joins import join_summary, on
+from orderhouse.operators.components import connected_components
+from orderhouse.operators.joins import join_salted, on
+from orderhouse.plans.selections import offers_with_suppliers
+from orderhouse.schema import PARTSUPP
 from orderhouse.storage.workspace import stage
 from orderhouse.warehouse import Warehouse
 
 
-def pool_suppliers(wh: Warehouse, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def pool_suppliers(wh: Warehouse) -> DataFrame:
     """Each supplier's pool: its least supplier key, its size and its number of products.
 
     A product links its suppliers to the least of them, its anchor, rather than each to each. The
     graph so has no more edges than there are offers, and a product is counted at its anchor.
     """
-    offers = wh.partsupp.join(wh.supplier, on(ps_suppkey="s_suppkey"), "left_semi")
-    anchors = stage(offers.groupBy("ps_partkey").agg(F.min("ps_suppkey").alias("a")), "anchors")
-    edges = offers.join(anchors, "ps_partkey").select("a", F.col("ps_suppkey").alias("b"))
+    offers = offers_with_suppliers(wh, wh.partsupp, wh.supplier, "left_semi")
+    least = offers.groupBy("ps_partkey").agg(F.min("ps_suppkey"))
+    anchors = stage(least.toDF("product", "a"), "anchors")
+    linked = join_salted(offers, anchors, "ps_partkey", "product", source=wh.hot_keys(PARTSUPP))
+    edges = linked.select("a", F.col("ps_suppkey").alias("b"))
     anchored = anchors.groupBy("a").agg(F.count("*").alias("products"))
     members = stage(
-        wh.supplier.join(connected_components(edges, finishing_edges), on(s_suppkey="node"), "left")
+        wh.supplier.join(connected_components(edges), on(s_suppkey="node"), "left")
         .join(anchored, on(s_suppkey="a"), "left")
         .select("s_suppkey", F.coalesce("component", "s_suppkey").alias("component"), "products"),
         "members",
     )
-    pools = members.groupBy("component").agg(
-        F.min("s_suppkey").alias("pool_id"),
+    pools = members.groupBy(F.col("component").alias("pool_id")).agg(
         F.count("*").alias("pool_size"),
         sum_or_zero("products").alias("pool_products"),
     )
-    return join_summary(members, pools, ["component"]).drop("component", "products")
+    return join_salted(members, pools, "component", "pool_id").drop("component", "products")

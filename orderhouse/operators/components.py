@@ -1,43 +1,38 @@
 """Connected components of a graph with integer nodes.
 
-The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", ICDE 2020): in each pass every node merges into the neighbour with the lowest
-hash. That takes a logarithmic number of passes even for a long chain, and it uses only partial
-aggregates and splittable joins, so a node with a third of all edges does no harm.
+In each pass every node merges into its lowest neighbour, until no edge is left. Going by the nodes'
+own order collapses stars and cliques at once but crawls along a chain, so a pass that fails to
+halve the edges is followed by one in a hashed order (Bögeholz, Brand and Todor, "In-database
+connected component analysis", ICDE 2020). That keeps the number of passes logarithmic. They use
+only partial aggregates and salted joins, so a node with a third of all edges does no harm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderhouse.operators.joins import HotKeys, join_salted
 from orderhouse.storage.workspace import stage
 
-# A contracted graph of this many edges, 16 bytes each, is finished in memory by one task.
-FINISHING_EDGES = 1_000_000
-
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
-    """Label each `node` of the edges, columns `a` and `b`, with some node of its `component`.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each `node` that the edges `a`, `b` link to another with its `component`'s least node.
 
     Every pass is stored in the shared folder, which keeps plans short and survives lost executors.
     """
-    edges, _ = _stage_edges(edges)
-    merges = []
-    for pass_no in count():
-        merges.append(stage(_merge_targets(edges, pass_no), "merges"))
-        edges, remaining = _stage_edges(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1]))
-        if remaining <= finishing_edges:
-            break
-    labels = _finish(edges) if remaining else merges.pop()
+    edges, remaining = _stage_edges(edges)
+    merges, seeds = [], [None]
+    while remaining:
+        merges.append(stage(_merge_targets(edges, seeds[-1]), "merges"))
+        hubs = HotKeys(edges, "a", "b")
+        merged = _follow(_follow(edges, "a", merges[-1], hubs), "b", merges[-1], hubs)
+        before, (edges, remaining) = remaining, _stage_edges(merged)
+        seeds.append(len(seeds) if 2 * remaining > before else None)
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     while merges:
         labels = _follow(merges.pop(), "component", labels)
-    return labels
+    return _named_by_least_node(labels) if any(seeds) else labels
 
 
 def _stage_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -47,9 +42,9 @@ def _stage_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     return staged, staged.count()
 
 
-def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, seed: int | None) -> DataFrame:
     def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(pass_no), node)
+        return F.col(node) if seed is None else F.xxhash64(F.lit(seed), node)
 
     lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     return (
@@ -59,24 +54,14 @@ def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
     )
 
 
-def _follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _follow(
+    rows: DataFrame, column: str, labels: DataFrame, source: HotKeys | None = None
+) -> DataFrame:
     """Replace the nodes in `column` by their labels, where they have one."""
-    lookup = labels.toDF("labelled", "label")
-    joined = rows.join(lookup, F.col(column) == F.col("labelled"), "left")
+    joined = join_salted(rows, labels.toDF("labelled", "label"), column, "labelled", "left", source)
     return joined.withColumn(column, F.coalesce("label", column)).select(*rows.columns)
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        nodes, ends = np.unique([table["a"].to_numpy(), table["b"].to_numpy()], return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+def _named_by_least_node(labels: DataFrame) -> DataFrame:
+    labels = stage(labels, "labels")
+    return _follow(labels, "component", labels.groupBy("component").agg(F.min("node")))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderhouse.functions.literals import constant
+from orderhouse.operators.sizing import task_count
 
 
 def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
@@ -37,11 +38,10 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def in_even_ranges(rows: DataFrame, *order: str) -> DataFrame:
     """Sort rows for a write that is partitioned by the leading columns of `order`.
 
-    Every task slot gets an equal range, so a large partition is shared and small ones are not
-    scattered over many files.
+    Every task gets an equal range, so a large partition is shared and small ones are not scattered
+    over many files.
     """
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartitionByRange(slots, *order).sortWithinPartitions(*order)
+    return rows.repartitionByRange(task_count(rows), *order).sortWithinPartitions(*order)
 
 
 def aggregate_to_rows(rows: DataFrame, measures: Iterable[Mapping[str, str]]) -> DataFrame:

@@ -2,18 +2,45 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from orderhouse.operators.sizing import fits_broadcast
+from orderhouse.operators.sizing import fits_broadcast, task_count
 
 # A key is hot if it has this share of a sample, and enough sampled rows for that to mean anything.
 HOT_SHARE = 0.001
 FEWEST_HOT_SAMPLES = 20
 SAMPLED_SHARE = 0.01
-SALTS_PER_SLOT = 4
+FEWEST_SALTS = 32
+
+
+class HotKeys:
+    """The values that stand out in some key columns, all of one type, of a table.
+
+    The table is sampled when the first column is asked for, and only then, for all of them.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self.rows, self._keys = rows, keys
+        self._found: list[Row] | None = None
+        self._sampling = threading.Lock()
+
+    def __getitem__(self, key: str) -> list:
+        """The hot values of one column, at most `1 / HOT_SHARE` of them."""
+        with self._sampling:
+            if self._found is None:
+                self._found = self._sample()
+        return [value for column, value, _ in self._found if self._keys[column] == key]
+
+    def _sample(self) -> list[Row]:
+        sample = self.rows.select(*self._keys).sample(SAMPLED_SHARE, seed=0)
+        counts = sample.select(F.posexplode(F.array(*self._keys))).groupBy("pos", "col").count()
+        sampled = counts.agg(F.sum("count") / len(self._keys)).scalar()
+        enough = F.greatest(HOT_SHARE * sampled, F.lit(FEWEST_HOT_SAMPLES))
+        return counts.where(F.col("count") >= enough).collect()
 
 
 def on(**pairs: str) -> list[Column]:
@@ -45,20 +72,20 @@ def join_salted(
     key: str,
     other_key: str,
     how: str = "inner",
-    source: DataFrame | None = None,
+    source: HotKeys | None = None,
 ) -> DataFrame:
     """Join rows that cannot be added up beforehand to `other`, which has one row per key.
 
-    If the join has to shuffle, the rows of a hot key are dealt out over all task slots, and its one
+    If the join has to shuffle, the rows of a hot key are dealt out over many tasks, and its one
     partner is repeated for each. Adaptive execution alone can miss a flood of equal rows, because
-    it goes by compressed size. Hot keys are looked for in `source`, the table that `rows` came
-    from. Without any, this is a plain join that can use the tables' bucketing.
+    it goes by compressed size. `source` has the hot keys of the table that `rows` came from; by
+    default `rows` is sampled. Without any, this is a plain join that can use the tables' bucketing.
     """
-    condition, source = on(**{key: other_key}), rows if source is None else source
-    hot = [] if fits_broadcast(other) or fits_broadcast(source) else hot_keys(source, key)
+    condition, source = on(**{key: other_key}), source or HotKeys(rows, key)
+    hot = [] if fits_broadcast(other) or fits_broadcast(source.rows) else source[key]
     if not hot:
         return rows.join(other, condition, how)
-    salts = SALTS_PER_SLOT * rows.sparkSession.sparkContext.defaultParallelism
+    salts = max(FEWEST_SALTS, task_count(source.rows))
     is_hot = F.col(key).isNull() | F.col(key).isin(hot)
     # Unlike a random number, a row's partition is the same when a lost task is run again.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
@@ -68,13 +95,6 @@ def join_salted(
     return joined.drop("salt", "other_salt")
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys, at most `1 / HOT_SHARE` of them, that stand out in a sample of the key column."""
-    counts = rows.select(key).sample(SAMPLED_SHARE, seed=0).groupBy(key).count()
-    enough = F.greatest(HOT_SHARE * counts.agg(F.sum("count")).scalar(), F.lit(FEWEST_HOT_SAMPLES))
-    return [row[key] for row in counts.where(F.col("count") >= enough).collect()]
-
-
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

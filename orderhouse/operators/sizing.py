@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderhouse.storage.workspace import stage
 
@@ -32,6 +32,21 @@ def on_all_slots(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance") if tiny < _estimated_bytes(rows) < large else rows
 
 
+def task_count(rows: DataFrame) -> int:
+    """Among how many tasks to share `rows`: one per split of their size, and every slot at least.
+
+    The session's shuffle partitions limit it, because the estimate after a join can be far too high.
+    """
+    settings, slots = _settings(rows), rows.sparkSession.sparkContext.defaultParallelism
+    splits = _estimated_bytes(rows) // settings.filesMaxPartitionBytes()
+    return max(slots, min(splits, settings.numShufflePartitions()))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 

@@ -5,22 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import exact_sum, revenue
-from orderhouse.functions.dates import in_period
 from orderhouse.functions.text import contains_in_order
 from orderhouse.operators.joins import join_amounts, on
 from orderhouse.operators.sizing import with_known_size
+from orderhouse.schema import ORDERS
 from orderhouse.warehouse import Warehouse
 
 
-def returns_on(wh: Warehouse, is_chosen_order: Column) -> DataFrame:
+def returns_on(wh: Warehouse, orders: DataFrame) -> DataFrame:
     """The revenue of returned lines as `amount`, beside their order's customer and date."""
     return join_amounts(
         wh.lineitem.where(F.col("l_returnflag") == "R"),
-        wh.orders.where(is_chosen_order).select("o_orderkey", "o_custkey", "o_orderdate"),
+        orders.select("o_orderkey", "o_custkey", "o_orderdate"),
         on(l_orderkey="o_orderkey"),
         ["l_orderkey"],
         amount=revenue(),
@@ -30,7 +30,7 @@ def returns_on(wh: Warehouse, is_chosen_order: Column) -> DataFrame:
 def returned_items(wh: Warehouse, *, start: date = date(1993, 10, 1), top: int = 20) -> DataFrame:
     """The customers with the most revenue lost to returns on a quarter's orders."""
     lost = (
-        returns_on(wh, in_period("o_orderdate", start, 3))
+        returns_on(wh, wh.in_period(ORDERS, start, 3))
         .groupBy("o_custkey")
         .agg(exact_sum("amount", 4).alias("revenue"))
     )

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import exact_sum, revenue, sum_or_zero
-from orderhouse.functions.dates import day_literal, in_period
+from orderhouse.functions.dates import in_period
 from orderhouse.operators.joins import join_amounts, on
 from orderhouse.plans.selections import nations_named, orders_of_customers, suppliers_in
+from orderhouse.schema import LINEITEM, ORDERS
 from orderhouse.warehouse import Warehouse
 
 HIGH_PRIORITIES = ("1-URGENT", "2-HIGH")
@@ -32,10 +33,10 @@ def shipping_priority(
 ) -> DataFrame:
     """The most valuable orders of a market segment that were not yet shipped on `day`."""
     customers = wh.customer.where(F.col("c_mktsegment") == segment)
-    placed = wh.orders.where(F.col("o_orderdate") < day_literal(day))
-    orders = orders_of_customers(placed, customers)
+    placed = wh.dated(ORDERS, last=day - timedelta(days=1))
+    orders = orders_of_customers(wh, placed, customers)
     unshipped = join_amounts(
-        wh.lineitem.where(F.col("l_shipdate") > day_literal(day)),
+        wh.dated(LINEITEM, first=day + timedelta(days=1)),
         orders.select("o_orderkey", "o_orderdate", "o_shippriority"),
         on(l_orderkey="o_orderkey"),
         ["l_orderkey"],
@@ -52,7 +53,7 @@ def shipping_priority(
 
 def order_priority(wh: Warehouse, *, start: date = date(1993, 7, 1)) -> DataFrame:
     """The number of a quarter's orders that have a late line, by priority."""
-    orders = wh.orders.where(in_period("o_orderdate", start, 3))
+    orders = wh.in_period(ORDERS, start, 3)
     late = join_amounts(
         wh.lineitem.where(is_late()),
         orders.select("o_orderkey", "o_orderpriority"),
@@ -117,11 +118,21 @@ def held_up_orders(wh: Warehouse) -> DataFrame:
     )
 
 
+def late_lines_of(wh: Warehouse, suppliers: DataFrame) -> DataFrame:
+    """The `late_lines` of held-up orders beside the name and nation of their supplier."""
+    return join_amounts(
+        held_up_orders(wh),
+        suppliers.select("s_suppkey", "s_name", "s_nationkey"),
+        on(late_supplier="s_suppkey"),
+        ["late_supplier"],
+        late_lines=F.col("late_lines"),
+    )
+
+
 def waiting_suppliers(wh: Warehouse, *, nation: str = "UPPER VELDRA", top: int = 100) -> DataFrame:
     """A nation's suppliers by their late lines on finished orders where nobody else was late."""
     return (
-        held_up_orders(wh)
-        .join(suppliers_in(wh, nations_named(wh, nation)), on(late_supplier="s_suppkey"))
+        late_lines_of(wh, suppliers_in(wh, nations_named(wh, nation)))
         .groupBy("s_name")
         .agg(F.sum("late_lines").alias("numwait"))
         .orderBy(F.desc("numwait"), "s_name")

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import CENT, charge, exact_sum, ratio, revenue, share
-from orderhouse.functions.dates import day_literal, in_period
-from orderhouse.operators.joins import join_amounts, join_salted, on, regroup
+from orderhouse.functions.dates import day_literal
+from orderhouse.operators.joins import join_amounts, on, regroup
 from orderhouse.plans.selections import lines_of_parts, parts_where
+from orderhouse.schema import LINEITEM
 from orderhouse.warehouse import Warehouse
 
 LAST_SHIP_DATE = date(1998, 12, 1)
@@ -80,9 +81,9 @@ def forecast_revenue(
     quantity: int = 24,
 ) -> DataFrame:
     """What a year would have gained without discounts near `discount` on small quantities."""
-    return wh.lineitem.where(
-        in_period("l_shipdate", start, 12)
-        & F.col("l_discount").between(discount - CENT, discount + CENT)
+    lines = wh.in_period(LINEITEM, start, 12)
+    return lines.where(
+        F.col("l_discount").between(discount - CENT, discount + CENT)
         & (F.col("l_quantity") < quantity)
     ).agg(exact_sum(F.col("l_extendedprice") * F.col("l_discount"), 4).alias("revenue"))
 
@@ -90,7 +91,7 @@ def forecast_revenue(
 def promotion_effect(wh: Warehouse, *, start: date = date(1995, 9, 1)) -> DataFrame:
     """The percentage of a month's revenue that came from promotional products."""
     parts = wh.part.select("p_partkey", F.col("p_type").startswith("PROMO").alias("promoted"))
-    lines = wh.lineitem.where(in_period("l_shipdate", start, 1))
+    lines = wh.in_period(LINEITEM, start, 1)
     sales = join_amounts(lines, parts, on(l_partkey="p_partkey"), ["l_partkey"], amount=revenue())
     return sales.agg((100 * share(F.col("amount"), F.col("promoted"))).alias("promo_revenue"))
 
@@ -104,7 +105,7 @@ def small_quantity_revenue(
     one row per distinct quantity, however often a product was sold.
     """
     parts = parts_where(wh, (F.col("p_brand") == brand) & (F.col("p_container") == container))
-    sold = lines_of_parts(wh.lineitem.where(F.col("l_quantity").isNotNull()), parts)
+    sold = lines_of_parts(wh, wh.lineitem.where(F.col("l_quantity").isNotNull()), parts)
     histogram = regroup(
         sold,
         ["l_partkey", "l_quantity"],
@@ -141,11 +142,13 @@ def discounted_revenue(
     ]
     fewest = F.coalesce(*map(F.when, in_class, quantities)).alias("fewest")
     parts, quantity = parts_where(wh, reduce(or_, in_class), fewest), F.col("l_quantity")
-    return (
+    flown = (
         wh.lineitem.where(F.col("l_shipmode").isin(*AIR_MODES))
         .where(F.col("l_shipinstruct") == "DELIVER IN PERSON")
         .where(quantity.between(min(quantities), max(quantities) + QUANTITY_SPAN))
-        .transform(join_salted, parts, "l_partkey", "p_partkey")
+    )
+    return (
+        lines_of_parts(wh, flown, parts)
         .where(quantity.between(F.col("fewest"), F.col("fewest") + QUANTITY_SPAN))
         .agg(exact_sum(revenue(), 4).alias("revenue"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.operators.joins import join_salted, on
 from orderhouse.operators.sizing import with_known_size
+from orderhouse.schema import LINEITEM, ORDERS, PARTSUPP
 from orderhouse.warehouse import Warehouse
 
 
@@ -19,22 +20,32 @@ def parts_where(wh: Warehouse, condition: Column, *columns: Column | str) -> Dat
     return with_known_size(wh.part.where(condition).select("p_partkey", *columns), "parts")
 
 
-def lines_of_parts(lines: DataFrame, parts: DataFrame) -> DataFrame:
-    """The lines of some products."""
-    return join_salted(lines, parts, "l_partkey", "p_partkey", "left_semi")
+def lines_of_parts(wh: Warehouse, lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """Those of `lines` that sold some products, with any columns that `parts` has besides its key."""
+    how = "inner" if len(parts.columns) > 1 else "left_semi"
+    return join_salted(lines, parts, "l_partkey", "p_partkey", how, wh.hot_keys(LINEITEM))
 
 
 def offers_of_parts(wh: Warehouse, parts: DataFrame) -> DataFrame:
     """The offers of some products, with any columns that `parts` has besides its key."""
     how = "inner" if len(parts.columns) > 1 else "left_semi"
-    return join_salted(wh.partsupp, parts, "ps_partkey", "p_partkey", how)
+    return join_salted(wh.partsupp, parts, "ps_partkey", "p_partkey", how, wh.hot_keys(PARTSUPP))
+
+
+def offers_with_suppliers(
+    wh: Warehouse, offers: DataFrame, suppliers: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join some offers to some suppliers."""
+    return join_salted(offers, suppliers, "ps_suppkey", "s_suppkey", how, wh.hot_keys(PARTSUPP))
 
 
-def orders_of_customers(orders: DataFrame, customers: DataFrame, *columns: str) -> DataFrame:
-    """The orders of some customers, with the named columns of their customer."""
+def orders_of_customers(
+    wh: Warehouse, orders: DataFrame, customers: DataFrame, *columns: str
+) -> DataFrame:
+    """Those of `orders` that some customers placed, with the named columns of their customer."""
     how = "inner" if columns else "left_semi"
     chosen = customers.select("c_custkey", *columns)
-    return join_salted(orders, chosen, "o_custkey", "c_custkey", how)
+    return join_salted(orders, chosen, "o_custkey", "c_custkey", how, wh.hot_keys(ORDERS))
 
 
 def nations_named(wh: Warehouse, *names: str) -> DataFrame:

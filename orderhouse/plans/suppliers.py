@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import exact_sum, revenue
-from orderhouse.functions.dates import in_period
 from orderhouse.functions.text import contains_in_order
 from orderhouse.operators.groups import best_per_key
 from orderhouse.operators.joins import on, regroup
@@ -19,9 +18,11 @@ from orderhouse.plans.selections import (
     nations_named,
     nations_of_region,
     offers_of_parts,
+    offers_with_suppliers,
     parts_where,
     suppliers_in,
 )
+from orderhouse.schema import LINEITEM
 from orderhouse.warehouse import Warehouse
 
 
@@ -31,7 +32,7 @@ def min_cost_supplier(
     """A region's cheapest offers for the products of one size and metal. Ties all stay."""
     parts = parts_where(wh, (F.col("p_size") == size) & F.col("p_type").endswith(metal), "p_mfgr")
     suppliers = suppliers_in(wh, nations_of_region(wh, region))
-    offers = offers_of_parts(wh, parts).join(suppliers, on(ps_suppkey="s_suppkey"))
+    offers = offers_with_suppliers(wh, offers_of_parts(wh, parts), suppliers)
     contact = ("s_address", "s_phone", "s_comment")
     return (
         best_per_key(offers, ["p_partkey"], "ps_supplycost", F.min)
@@ -52,7 +53,7 @@ def important_stock(
     """
     suppliers = suppliers_in(wh, nations_named(wh, nation))
     stock = (
-        wh.partsupp.join(suppliers, on(ps_suppkey="s_suppkey"), "left_semi")
+        offers_with_suppliers(wh, wh.partsupp, suppliers, "left_semi")
         .groupBy("ps_partkey")
         .agg(exact_sum(F.col("ps_supplycost") * F.col("ps_availqty"), 2).alias("value"))
     )
@@ -78,7 +79,7 @@ def with_supplier(wh: Warehouse, leaders: DataFrame) -> DataFrame:
 def top_supplier(wh: Warehouse, *, start: date = date(1996, 1, 1)) -> DataFrame:
     """The supplier or suppliers with the greatest revenue in a quarter."""
     totals = (
-        wh.lineitem.where(in_period("l_shipdate", start, 3))
+        wh.in_period(LINEITEM, start, 3)
         .groupBy("l_suppkey")
         .agg(exact_sum(revenue(), 4).alias("total_revenue"))
     )
@@ -105,10 +106,10 @@ def part_supplier_counts(
     )
     criticised = wh.supplier.where(contains_in_order(F.col("s_comment"), "Customer", "Complaints"))
     kind = ("p_brand", "p_type", "p_size")
+    offers = offers_of_parts(wh, parts.select("p_partkey", *kind))
     # Spark would push an anti join below the product filter, and shuffle all offers for it.
     return (
-        offers_of_parts(wh, parts.select("p_partkey", *kind))
-        .join(criticised, on(ps_suppkey="s_suppkey"), "left")
+        offers_with_suppliers(wh, offers, criticised.select("s_suppkey"), "left")
         .where(F.col("s_suppkey").isNull())
         .transform(regroup, [*kind, "ps_suppkey"])
         .groupBy(*kind)
@@ -126,9 +127,9 @@ def part_promotion(
 ) -> DataFrame:
     """A nation's suppliers who stock over half a year's shipments of a product of one colour."""
     parts = parts_where(wh, F.col("p_name").startswith(colour))
-    lines = wh.lineitem.where(in_period("l_shipdate", start, 12))
+    lines = wh.in_period(LINEITEM, start, 12)
     shipped = regroup(
-        lines_of_parts(lines, parts),
+        lines_of_parts(wh, lines, parts),
         ["l_partkey", "l_suppkey"],
         F.sum("l_quantity").alias("shipped"),
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from itertools import product
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import CENT, exact_sum, revenue, sum_or_zero
-from orderhouse.functions.dates import RollingPeriods, day_literal, in_period
+from orderhouse.functions.dates import RollingPeriods, day_literal
 from orderhouse.functions.literals import constant
 from orderhouse.functions.text import contains_in_order
 from orderhouse.generation.standard_lists import REMARK_ADJECTIVES, REMARK_NOUNS, SEGMENTS
@@ -19,9 +19,10 @@ from orderhouse.operators.frames import literal_rows
 from orderhouse.operators.groups import top_per_key
 from orderhouse.operators.joins import join_amounts, on
 from orderhouse.plans.customers import returns_on
-from orderhouse.plans.fulfilment import held_up_orders, most_valuable_first
+from orderhouse.plans.fulfilment import late_lines_of, most_valuable_first
 from orderhouse.plans.selections import customers_in, orders_of_customers
 from orderhouse.plans.suppliers import with_supplier
+from orderhouse.schema import LINEITEM, ORDERS
 from orderhouse.warehouse import Warehouse
 
 FORECAST_YEARS = range(1993, 1998)
@@ -46,11 +47,9 @@ def forecast_revenue(
     quantity, discount = F.col("l_quantity"), F.col("l_discount")
     lowest_bound = F.coalesce(*(F.when(quantity < bound, bound) for bound in sorted(quantities)))
     cells = (
-        wh.lineitem.where(
-            in_period("l_shipdate", date(min(years), 1, 1), 12 * (max(years) - min(years) + 1))
-            & discount.between(min(discounts) - CENT, max(discounts) + CENT)
-            & (quantity < max(quantities))
-        )
+        wh.dated(LINEITEM, date(min(years), 1, 1), date(max(years), 12, 31))
+        .where(discount.between(min(discounts) - CENT, max(discounts) + CENT))
+        .where(quantity < max(quantities))
         .groupBy(F.year("l_shipdate").alias("year"), discount, lowest_bound.alias("bound"))
         .agg(F.count("*").alias("lines"), F.sum("l_extendedprice").alias("price"))
     )
@@ -89,9 +88,9 @@ def shipping_priority(
     """
     first, last = day_literal(first_day), day_literal(last_day)
     customers = wh.customer.where(F.col("c_mktsegment").isin(list(segments)))
-    placed = wh.orders.where(F.col("o_orderdate") < last)
-    orders = orders_of_customers(placed, customers, "c_mktsegment")
-    unshipped = wh.lineitem.where(F.col("l_shipdate") > first)
+    placed = wh.dated(ORDERS, last=last_day - timedelta(days=1))
+    orders = orders_of_customers(wh, placed, customers, "c_mktsegment")
+    unshipped = wh.dated(LINEITEM, first=first_day + timedelta(days=1))
     waiting = join_amounts(
         unshipped.withColumn("until", F.least(F.date_sub("l_shipdate", 1), last)),
         orders.select("o_orderkey", "o_orderdate", "c_mktsegment"),
@@ -121,7 +120,7 @@ def shipping_priority(
 
 def top_supplier(wh: Warehouse, *, periods: RollingPeriods = SHIPPING_QUARTERS) -> DataFrame:
     """The top suppliers of every period."""
-    lines = wh.lineitem.where(periods.cover("l_shipdate")).withColumn("amount", revenue())
+    lines = wh.in_period(LINEITEM, *periods.extent).withColumn("amount", revenue())
     totals = _revenue_per_period(lines, "l_suppkey", "l_shipdate", periods, "total_revenue")
     best = totals.groupBy("period").agg(F.struct("period", F.max("total_revenue")).alias("entry"))
     best_of_period = best.agg(F.map_from_entries(F.collect_list("entry"))).scalar()
@@ -134,7 +133,7 @@ def returned_items(
     wh: Warehouse, *, periods: RollingPeriods = RETURN_QUARTERS, top: int = 20
 ) -> DataFrame:
     """The customers with the most revenue lost to returns, for the orders of every period."""
-    returned = returns_on(wh, periods.cover("o_orderdate"))
+    returned = returns_on(wh, wh.in_period(ORDERS, *periods.extent))
     lost = _revenue_per_period(returned, "o_custkey", "o_orderdate", periods, "revenue").join(
         customers_in(wh, wh.nation), on(o_custkey="c_custkey")
     )
@@ -170,8 +169,7 @@ def customer_distribution(
 def waiting_suppliers(wh: Warehouse, *, top: int = 100) -> DataFrame:
     """For every nation, the suppliers that most often were the only late one on an order."""
     waits = (
-        held_up_orders(wh)
-        .join(wh.supplier, on(late_supplier="s_suppkey"))
+        late_lines_of(wh, wh.supplier)
         .join(wh.nation, on(s_nationkey="n_nationkey"))
         .groupBy("n_name", "s_name")
         .agg(F.sum("late_lines").alias("numwait"))

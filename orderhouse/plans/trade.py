@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import exact_sum, revenue, share
-from orderhouse.functions.dates import in_period
 from orderhouse.operators.joins import join_amounts, join_salted, on, regroup
 from orderhouse.plans.selections import (
     customers_in,
@@ -20,6 +19,7 @@ from orderhouse.plans.selections import (
     parts_where,
     suppliers_in,
 )
+from orderhouse.schema import LINEITEM, ORDERS
 from orderhouse.warehouse import Warehouse
 
 
@@ -28,11 +28,11 @@ def local_supplier_volume(
 ) -> DataFrame:
     """A year's revenue per nation of a region, where customer and supplier share the nation."""
     nations = nations_of_region(wh, region)
-    placed = wh.orders.where(in_period("o_orderdate", start, 12))
-    orders = orders_of_customers(placed, customers_in(wh, nations), "c_nationkey")
-    bought = _with_orders(wh, wh.lineitem, orders.select("o_orderkey", "c_nationkey"))
+    placed = wh.in_period(ORDERS, start, 12)
+    orders = orders_of_customers(wh, placed, customers_in(wh, nations), "c_nationkey")
+    supplied = _with_suppliers(wh, wh.lineitem, suppliers_in(wh, nations))
     return (
-        _with_suppliers(wh, bought, suppliers_in(wh, nations))
+        _with_orders(wh, supplied, orders.select("o_orderkey", "c_nationkey"))
         .where("c_nationkey = s_nationkey")
         .join(wh.nation, on(s_nationkey="n_nationkey"))
         .groupBy("n_name")
@@ -52,7 +52,7 @@ def volume_shipping(
     nations = nations_named(wh, nation, partner)
     names = nations.select("n_nationkey", "n_name")
     opposite = F.when(F.col("supp_nation") == nation, partner).otherwise(nation)
-    lines = wh.lineitem.where(in_period("l_shipdate", start, 24))
+    lines = wh.in_period(LINEITEM, start, 24)
     exported = _with_suppliers(wh, lines, suppliers_in(wh, nations))
     ordered = _with_orders(wh, exported, wh.orders.select("o_orderkey", "o_custkey"))
     traded = join_amounts(
@@ -82,9 +82,9 @@ def market_share(
 ) -> DataFrame:
     """A supplier nation's yearly share of what a region bought of one type over two years."""
     parts = parts_where(wh, F.col("p_type") == part_type)
-    placed = wh.orders.where(in_period("o_orderdate", start, 24))
-    orders = orders_of_customers(placed, customers_in(wh, nations_of_region(wh, region)))
-    lines = lines_of_parts(wh.lineitem, parts)
+    placed = wh.in_period(ORDERS, start, 24)
+    orders = orders_of_customers(wh, placed, customers_in(wh, nations_of_region(wh, region)))
+    lines = lines_of_parts(wh, wh.lineitem, parts)
     bought = _with_orders(wh, lines, orders.select("o_orderkey", "o_orderdate"))
     return (
         _with_suppliers(wh, bought, wh.supplier)
@@ -106,7 +106,7 @@ def product_profit(wh: Warehouse, *, colour: str = "green") -> DataFrame:
     has_terms = F.expr(
         "l_extendedprice IS NOT NULL AND l_discount IS NOT NULL AND l_quantity IS NOT NULL"
     )
-    lines = lines_of_parts(wh.lineitem, parts)
+    lines = lines_of_parts(wh, wh.lineitem, parts)
     sales = (
         _with_orders(wh, lines, wh.orders.select("o_orderkey", "o_orderdate"))
         .groupBy("l_partkey", "l_suppkey", F.year("o_orderdate").alias("o_year"))
@@ -132,9 +132,9 @@ def product_profit(wh: Warehouse, *, colour: str = "green") -> DataFrame:
 
 
 def _with_orders(wh: Warehouse, lines: DataFrame, orders: DataFrame) -> DataFrame:
-    return join_salted(lines, orders, "l_orderkey", "o_orderkey", source=wh.lineitem)
+    return join_salted(lines, orders, "l_orderkey", "o_orderkey", source=wh.hot_keys(LINEITEM))
 
 
 def _with_suppliers(wh: Warehouse, lines: DataFrame, suppliers: DataFrame) -> DataFrame:
     nation_keys = suppliers.select("s_suppkey", "s_nationkey")
-    return join_salted(lines, nation_keys, "l_suppkey", "s_suppkey", source=wh.lineitem)
+    return join_salted(lines, nation_keys, "l_suppkey", "s_suppkey", source=wh.hot_keys(LINEITEM))

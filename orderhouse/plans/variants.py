@@ -1,7 +1,8 @@
 """Five of the business queries worded in Spark SQL.
 
 Parameters are bound as values, never spliced into the text. A table in braces is bound to a
-DataFrame for the length of the call, so runs on different warehouses can share a session.
+DataFrame for the length of the call, so runs on different warehouses can share a session. Lines
+are added up before each join, so a hot product, order or supplier is a few rows by then.
 """
 
 from __future__ import annotations
@@ -10,50 +11,58 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-
-from orderhouse.schema import TABLES
+from pyspark.sql import functions as F
+
+from orderhouse.plans.selections import (
+    customers_in,
+    lines_of_parts,
+    nations_of_region,
+    orders_of_customers,
+    parts_where,
+)
+from orderhouse.schema import LINEITEM, ORDERS, TABLES
 from orderhouse.storage.workspace import unique_name
 from orderhouse.warehouse import Warehouse
 
 MARKET_SHARE = """
-WITH regional_nations AS (
-    SELECT n_nationkey
-    FROM {nation} SEMI JOIN {region} ON r_regionkey = n_regionkey AND r_name = :region
-),
-regional_customers AS (
-    SELECT c_custkey FROM {customer} SEMI JOIN regional_nations ON n_nationkey = c_nationkey
-),
-regional_orders AS (
-    SELECT o_orderkey, year(o_orderdate) AS o_year
-    FROM {orders} SEMI JOIN regional_customers ON c_custkey = o_custkey
-    WHERE o_orderdate >= :start AND o_orderdate < add_months(:start, 24)
+WITH sold AS (
+    SELECT l_orderkey, l_suppkey, sum(l_extendedprice * (1 - l_discount)) AS amount
+    FROM {lineitem}
+    GROUP BY l_orderkey, l_suppkey
 ),
 purchases AS (
-    SELECT o_year, n_name AS origin, l_extendedprice * (1 - l_discount) AS amount
-    FROM {lineitem}
-    SEMI JOIN {part} ON p_partkey = l_partkey AND p_type = :part_type
-    JOIN regional_orders ON o_orderkey = l_orderkey
-    JOIN {supplier} ON s_suppkey = l_suppkey
-    JOIN {nation} ON n_nationkey = s_nationkey
+    SELECT year(o_orderdate) AS o_year, l_suppkey, sum(amount) AS amount
+    FROM sold
+    JOIN {orders} ON o_orderkey = l_orderkey
+    GROUP BY o_year, l_suppkey
 )
 SELECT o_year,
-       try_divide(double(sum(decode(origin, :nation, amount, 0))), double(sum(amount))) AS mkt_share
+       try_divide(double(sum(decode(n_name, :nation, amount, 0))), double(sum(amount))) AS mkt_share
 FROM purchases
+JOIN {supplier} ON s_suppkey = l_suppkey
+JOIN {nation} ON n_nationkey = s_nationkey
 GROUP BY o_year
 ORDER BY o_year
 """
 
 SHIPPING_MODES = """
-WITH urgency AS (
-    SELECT o_orderkey, decode(o_orderpriority, '1-URGENT', true, '2-HIGH', true, false) AS is_high
+WITH late AS (
+    SELECT l_orderkey, l_shipmode, count(*) AS line_count
+    FROM {lineitem}
+    WHERE l_shipmode IN (:first_mode, :second_mode)
+      AND l_receiptdate >= :start AND l_receiptdate < add_months(:start, 12)
+      AND l_shipdate < l_commitdate AND l_receiptdate > l_commitdate
+    GROUP BY l_orderkey, l_shipmode
+),
+urgency AS (
+    SELECT o_orderkey, decode(o_orderpriority, '1-URGENT', 1, '2-HIGH', 1, 0) AS high
     FROM {orders}
 )
-SELECT l_shipmode, count_if(is_high) AS high_line_count, count_if(NOT is_high) AS low_line_count
-FROM {lineitem}
+SELECT l_shipmode,
+       sum(line_count * high) AS high_line_count,
+       sum(line_count * (1 - high)) AS low_line_count
+FROM late
 JOIN urgency ON o_orderkey = l_orderkey
-WHERE l_shipmode IN (:first_mode, :second_mode)
-  AND l_receiptdate >= :start AND l_receiptdate < add_months(:start, 12)
-  AND l_shipdate < l_commitdate AND l_receiptdate > l_commitdate
 GROUP BY l_shipmode
 ORDER BY l_shipmode
 """
@@ -83,11 +92,13 @@ ORDER BY custdist DESC, ordercount DESC
 """
 
 PROMOTION_EFFECT = """
-WITH sales AS (
-    SELECT left(p_type, 5) AS grade, l_extendedprice * (1 - l_discount) AS amount
+WITH sold AS (
+    SELECT l_partkey, sum(l_extendedprice * (1 - l_discount)) AS amount
     FROM {lineitem}
-    JOIN {part} ON p_partkey = l_partkey
-    WHERE l_shipdate >= :start AND l_shipdate < add_months(:start, 1)
+    GROUP BY l_partkey
+),
+sales AS (
+    SELECT left(p_type, 5) AS grade, amount FROM sold JOIN {part} ON p_partkey = l_partkey
 )
 SELECT 100 * try_divide(double(sum(decode(grade, 'PROMO', amount, 0))), double(sum(amount)))
        AS promo_revenue
@@ -99,7 +110,6 @@ WITH totals AS (
     SELECT l_suppkey,
            CAST(sum(l_extendedprice * (1 - l_discount)) AS DECIMAL(38, 4)) AS total_revenue
     FROM {lineitem}
-    WHERE l_shipdate >= :start AND l_shipdate < add_months(:start, 3)
     GROUP BY l_suppkey
 )
 SELECT s_suppkey, s_name, s_address, s_phone, total_revenue
@@ -124,8 +134,15 @@ def market_share(
     part_type: str = "ECONOMY ANODIZED STEEL",
     start: date = date(1995, 1, 1),
 ) -> DataFrame:
-    """The market share query, picking out the nation by value matching."""
-    return run_sql(wh, MARKET_SHARE, nation=nation, region=region, part_type=part_type, start=start)
+    """The market share query, picking out the nation by value matching.
+
+    The statement is bound to the lines of the product type and the orders of the region, because
+    those selections check their size and salt a best seller or a large customer.
+    """
+    lines = lines_of_parts(wh, wh.lineitem, parts_where(wh, F.col("p_type") == part_type))
+    customers = customers_in(wh, nations_of_region(wh, region))
+    orders = orders_of_customers(wh, wh.in_period(ORDERS, start, 24), customers)
+    return run_sql(wh.replacing({LINEITEM: lines, ORDERS: orders}), MARKET_SHARE, nation=nation)
 
 
 def shipping_modes(
@@ -151,9 +168,13 @@ def customer_distribution(
 
 def promotion_effect(wh: Warehouse, *, start: date = date(1995, 9, 1)) -> DataFrame:
     """The promotion share query, matching the first five characters of the type."""
-    return run_sql(wh, PROMOTION_EFFECT, start=start)
+    return run_sql(_shipped_in(wh, start, 1), PROMOTION_EFFECT)
 
 
 def top_supplier(wh: Warehouse, *, start: date = date(1996, 1, 1)) -> DataFrame:
     """The top supplier query as one statement with a common table expression."""
-    return run_sql(wh, TOP_SUPPLIER, start=start)
+    return run_sql(_shipped_in(wh, start, 3), TOP_SUPPLIER)
+
+
+def _shipped_in(wh: Warehouse, start: date, months: int) -> Warehouse:
+    return wh.replacing({LINEITEM: wh.in_period(LINEITEM, start, months)})

@@ -175,6 +175,9 @@ LINEITEM = Table(
 # Parents come before their children, which is the order of loading.
 TABLES = (REGION, NATION, SUPPLIER, PART, PARTSUPP, CUSTOMER, ORDERS, LINEITEM)
 
+# The partition column that a dated table may be stored with, and the date it is the year of.
+YEAR_PARTITIONS = {ORDERS: ("o_orderyear", "o_orderdate"), LINEITEM: ("l_shipyear", "l_shipdate")}
+
 FOREIGN_KEYS = (
     ForeignKey(NATION, ("n_regionkey",), REGION),
     ForeignKey(SUPPLIER, ("s_nationkey",), NATION),

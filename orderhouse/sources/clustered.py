@@ -4,19 +4,27 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import exact_sum
-from orderhouse.schema import CUSTOMER, LINEITEM, ORDERS, PARTSUPP, SUPPLIER, TABLES, Table
+from orderhouse.schema import (
+    CUSTOMER,
+    LINEITEM,
+    ORDERS,
+    PARTSUPP,
+    SUPPLIER,
+    TABLES,
+    YEAR_PARTITIONS,
+    Table,
+)
 from orderhouse.sources.database import Database
+from orderhouse.storage.snapshots import Layout
 from orderhouse.warehouse import Warehouse
 
 LINES_PER_BUCKET = 20_000_000
 FEWEST_BUCKETS = 4
 
-# The partition column of each dated table, and the date it is the year of.
-YEAR_PARTITIONS = {ORDERS: ("o_orderyear", "o_orderdate"), LINEITEM: ("l_shipyear", "l_shipdate")}
 # The other tables are sorted by their primary key, after these columns.
 LEADING_SORT_COLUMNS = {SUPPLIER: ("s_nationkey",), CUSTOMER: ("c_nationkey",)}
 # The column that is added up to vouch for a rewritten table.
@@ -44,15 +52,20 @@ def cluster(
     if buckets is None:
         buckets = max(FEWEST_BUCKETS, math.ceil(wh.lineitem.count() / LINES_PER_BUCKET))
 
-    def writer(table: Table) -> DataFrameWriter:
+    def arranged(table: Table) -> DataFrame:
         if table in YEAR_PARTITIONS:
-            return _by_year_and_order(wh[table], table, buckets)
+            year, day = YEAR_PARTITIONS[table]
+            return wh[table].withColumn(year, F.year(day))
         # The last sort key lets a flood of rows with one key be divided among tasks.
         order = (*LEADING_SORT_COLUMNS.get(table, ()), *table.key, F.spark_partition_id())
-        return wh[table].orderBy(*order).write
+        return wh[table].orderBy(*order)
 
-    database.save({table: writer(table) for table in tables})
-    return wh.replacing({table: database.warehouse()[table] for table in tables})
+    layouts = {
+        table: Layout(buckets, table.key[:1], table.key, [year])
+        for table, (year, _) in YEAR_PARTITIONS.items()
+    }
+    saved = database.save({table: arranged(table) for table in tables}, layouts)
+    return wh.replacing({table: saved[table.name] for table in tables})
 
 
 def control_totals(rows: DataFrame, table: Table) -> DataFrame:
@@ -69,11 +82,3 @@ def control_totals(rows: DataFrame, table: Table) -> DataFrame:
     else:
         summary = rows.agg(F.lit(None).cast("int").alias("data_year"), *totals)
     return summary.select(F.lit(table.name).alias("table_name"), "*")
-
-
-def _by_year_and_order(rows: DataFrame, table: Table, buckets: int) -> DataFrameWriter:
-    """Gather each file's rows in one task. Rebalancing splits a bucket that is far too large."""
-    (year, day), orderkey = YEAR_PARTITIONS[table], table.key[0]
-    placed = rows.withColumns({year: F.year(day), "bucket": F.pmod(F.hash(orderkey), buckets)})
-    writer = placed.hint("rebalance", year, "bucket").drop("bucket").write
-    return writer.partitionBy(year).bucketBy(buckets, orderkey).sortBy(*table.key)

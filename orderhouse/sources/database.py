@@ -6,7 +6,7 @@ import re
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -78,21 +78,19 @@ class Database:
             self._detach(table)
             declared = StructType.fromDDL(table.ddl)
             self.spark.catalog.createTable(self._qualified(table), path, "parquet", declared)
-        return self._publish(paths, extras)
-
-    def save(self, writers: Mapping[Table, DataFrameWriter]) -> Snapshot:
-        """Replace tables by what partitioned or bucketed writers produce, keeping that layout."""
-        paths = {table: self.new_path(table) for table in writers}
-
-        def write(table: Table) -> str:
-            draft = f"{self.name}.{unique_name('draft')}"
-            writers[table].format("parquet").option("path", paths[table]).saveAsTable(draft)
-            return draft
-
-        for table, draft in zip(writers, in_parallel(self.spark, write, writers)):
+        stored = {table.name: StoredTable(path, table.ddl) for table, path in paths.items()}
+        return self._publish(stored | extras)
+
+    def save(self, tables: Mapping[Table, DataFrame], layouts: Mapping[Table, Layout]) -> Snapshot:
+        """Replace tables by new rows. The catalog and the snapshot both note their layouts."""
+        stored = self._snapshots.write(
+            {table.name: rows for table, rows in tables.items()},
+            {table.name: layout for table, layout in layouts.items()},
+        )
+        for table in tables:
             self._detach(table)
-            self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self._qualified(table)}")
-        return self._publish(paths, {})
+            stored[table.name].declare(self.spark, self._qualified(table))
+        return self._publish(stored)
 
     def clear(self) -> Snapshot:
         """Create or reset all eight tables as empty ones, children before parents."""
@@ -111,9 +109,8 @@ class Database:
             raise ValueError(f"{name} is not an external table; replacing it would delete data")
         self.spark.sql(f"DROP TABLE {name}")
 
-    def _publish(self, paths: Mapping[Table, str], extras: Mapping[str, StoredTable]) -> Snapshot:
+    def _publish(self, changed: Mapping[str, StoredTable]) -> Snapshot:
         latest = self._snapshots.latest()
         earlier = latest.tables if latest else {}
-        tables = {table.name: earlier[table.name] for table in TABLES if table.name in earlier}
-        tables |= {table.name: StoredTable(path, table.ddl) for table, path in paths.items()}
-        return self._snapshots.publish({**tables, **extras}, after=latest)
+        kept = {table.name: earlier[table.name] for table in TABLES if table.name in earlier}
+        return self._snapshots.publish({**kept, **changed}, after=latest)

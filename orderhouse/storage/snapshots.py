@@ -7,17 +7,47 @@ readable, which lets running queries finish on the state they started with.
 
 from __future__ import annotations
 
+import hashlib
 import json
-from collections.abc import Mapping
+import threading
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from orderhouse.session import in_parallel
 from orderhouse.storage.files import Folder
 from orderhouse.storage.workspace import unique_name
 
+# Only the catalog can tell Spark that files are bucketed, so such tables are declared here.
+LAYOUTS_DATABASE = "orderhouse_layouts"
+
+_declaring = threading.Lock()
+
+
+class Layout(NamedTuple):
+    """How a table's files are bucketed, sorted and partitioned."""
+
+    buckets: int
+    bucket_by: Sequence[str]
+    sort_by: Sequence[str]
+    partition_by: Sequence[str] = ()
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Gather each file's rows in one task. Rebalancing splits an outsized bucket."""
+        placed = rows.withColumn("bucket", F.pmod(F.hash(*self.bucket_by), self.buckets))
+        writer = placed.hint("rebalance", *self.partition_by, "bucket").drop("bucket").write
+        writer = writer.bucketBy(self.buckets, *self.bucket_by).sortBy(*self.sort_by)
+        return writer.partitionBy(*self.partition_by).format("parquet")
+
+    def clauses(self) -> str:
+        """The layout as part of a CREATE TABLE statement."""
+        bucket_by, sort_by, partition_by = map(", ".join, self[1:])
+        buckets = f"CLUSTERED BY ({bucket_by}) SORTED BY ({sort_by}) INTO {self.buckets} BUCKETS"
+        return f"PARTITIONED BY ({partition_by}) {buckets}" if partition_by else buckets
+
 
 class StoredTable(NamedTuple):
     """A folder of Parquet files, its schema, and the files it shares with an earlier version."""
@@ -25,9 +55,36 @@ class StoredTable(NamedTuple):
     path: str
     ddl: str
     shared_files: tuple[str, ...] = ()
+    layout: Layout | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.ddl).parquet(self.path, *self.shared_files)
+        if self.layout is None:
+            return spark.read.schema(self.ddl).parquet(self.path, *self.shared_files)
+        name = self._name_in_catalog(spark)
+        with _declaring:
+            if not spark.catalog.tableExists(name):
+                self.declare(spark, name)
+        return spark.table(name)
+
+    def declare(self, spark: SparkSession, name: str) -> None:
+        """Enter the files in the catalog as an external table."""
+        layout = self.layout.clauses() if self.layout else ""
+        statement = f"CREATE TABLE {name} ({self.ddl}) USING parquet {layout} LOCATION :path"
+        spark.sql(statement, {"path": self.path})
+        if self.layout and self.layout.partition_by:
+            spark.catalog.recoverPartitions(name)
+
+    def write(self, rows: DataFrame) -> None:
+        """Create the folder with these rows."""
+        if self.layout is None:
+            rows.write.parquet(self.path)
+        else:
+            writer = self.layout.writer(rows).option("path", self.path)
+            writer.saveAsTable(self._name_in_catalog(rows.sparkSession))
+
+    def _name_in_catalog(self, spark: SparkSession) -> str:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {LAYOUTS_DATABASE}")
+        return f"{LAYOUTS_DATABASE}.files_{hashlib.sha256(self.path.encode()).hexdigest()[:24]}"
 
 
 @dataclass(frozen=True)
@@ -57,22 +114,22 @@ class SnapshotFolder:
         if not names:
             return None
         manifest = json.loads(self._manifests.read_text(names[-1]))
-        tables = {
-            name: StoredTable(path, ddl, tuple(shared_files))
-            for name, (path, ddl, shared_files) in manifest["tables"].items()
-        }
+        tables = {name: _stored_table(*entry) for name, entry in manifest["tables"].items()}
         return Snapshot(self.spark, manifest["number"], tables, manifest["notes"])
 
     def new_path(self, name: str) -> str:
         """An unused path to write a table to."""
         return self._tables / unique_name(name)
 
-    def write(self, tables: Mapping[str, DataFrame]) -> dict[str, StoredTable]:
+    def write(
+        self, tables: Mapping[str, DataFrame], layouts: Mapping[str, Layout] | None = None
+    ) -> dict[str, StoredTable]:
         """Write tables side by side. No reader finds them until they are published."""
 
         def write_one(name: str) -> StoredTable:
-            stored = StoredTable(self.new_path(name), tables[name].schema.toDDL())
-            tables[name].write.parquet(stored.path)
+            layout = layouts.get(name) if layouts else None
+            stored = StoredTable(self.new_path(name), tables[name].schema.toDDL(), layout=layout)
+            stored.write(tables[name])
             return stored
 
         return dict(zip(tables, in_parallel(self.spark, write_one, tables)))
@@ -87,3 +144,7 @@ class SnapshotFolder:
         self._manifests.write_text(hidden, json.dumps(manifest, indent=1))
         self._manifests.move(hidden, f"{number:010d}.json")
         return Snapshot(self.spark, number, tables, notes)
+
+
+def _stored_table(path: str, ddl: str, shared: list, layout: list | None = None) -> StoredTable:
+    return StoredTable(path, ddl, tuple(shared), layout and Layout(*layout))

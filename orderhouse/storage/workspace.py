@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 import tempfile
 import threading
@@ -58,6 +59,15 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps, as a job of many large steps should.
+
+    Spark does that when it collects their plans as garbage, which can otherwise take half an hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def freeze(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, keeping their partitions and the order in each."""
     shared_folder(rows.sparkSession)

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import date, timedelta
+from operator import ge, le
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderhouse import schema
-from orderhouse.schema import TABLES, Table
+from orderhouse.functions.dates import add_months, day_literal
+from orderhouse.operators.joins import HotKeys
+from orderhouse.schema import TABLES, YEAR_PARTITIONS, Table
 from orderhouse.storage.files import Folder
 from orderhouse.storage.snapshots import Snapshot, SnapshotFolder
 
@@ -32,6 +37,7 @@ class Warehouse:
         self.location = location
         self._open_table = open_table
         self._opened: dict[Table, DataFrame] = {}
+        self._hot_keys: dict[Table, HotKeys] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Warehouse:
@@ -47,7 +53,7 @@ class Warehouse:
         """The tables of a database in the session's catalog."""
 
         def open_table(table: Table) -> DataFrame:
-            return spark.table(f"{database}.{table.name}").select(*table.columns)
+            return _declared_columns(spark.table(f"{database}.{table.name}"), table)
 
         return cls(spark, open_table, database)
 
@@ -67,9 +73,32 @@ class Warehouse:
         base = None if is_whole else latest.notes.get("base")
         is_elsewhere = base is not None and Folder(spark, base).path != folder
         below = cls.open(spark, base) if is_elsewhere else cls.from_folder(spark, folder)
-        return cls(spark, below.with_snapshot(latest).__getitem__, folder)
+        return cls(spark, below.with_snapshot(latest)._stored, folder)
 
     def __getitem__(self, table: Table) -> DataFrame:
+        stored = self._stored(table)
+        years = _year_columns(stored, table)
+        return stored.drop(*years) if years else stored
+
+    def dated(self, table: Table, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The orders placed, or lines shipped, from `first` to `last`, both included.
+
+        If the table is partitioned by year, the other years' files are not even opened.
+        """
+        rows, day = self._stored(table), F.col(YEAR_PARTITIONS[table][1])
+        years = _year_columns(rows, table)
+        for bound, within in ((first, ge), (last, le)):
+            if bound is not None:
+                rows = rows.where(within(day, day_literal(bound)))
+                for year in years:
+                    rows = rows.where(within(F.col(year), bound.year))
+        return rows.drop(*years) if years else rows
+
+    def in_period(self, table: Table, start: date, months: int) -> DataFrame:
+        """The orders placed, or lines shipped, in the `months` months that begin on `start`."""
+        return self.dated(table, start, add_months(start, months) - timedelta(days=1))
+
+    def _stored(self, table: Table) -> DataFrame:
         if table not in self._opened:
             try:
                 self._opened[table] = self._open_table(table)
@@ -79,22 +108,31 @@ class Warehouse:
                 raise MissingTableError(f"the warehouse has no table {table.name!r}") from error
         return self._opened[table]
 
+    def hot_keys(self, table: Table) -> HotKeys:
+        """The hot values of a table's key columns. All queries on this state share one sample."""
+        keys = (name for name in table.columns if name.endswith("key"))
+        return self._hot_keys.setdefault(table, HotKeys(self[table], *keys))
+
     def pinned(self) -> Warehouse:
         """Open all tables now, so that a missing one fails before any work is done."""
-        return self.replacing({table: self[table] for table in TABLES})
+        for table in TABLES:
+            self._stored(table)
+        return self
 
     def replacing(self, tables: Mapping[Table, DataFrame]) -> Warehouse:
         """This warehouse with some of its tables exchanged."""
 
         def open_table(table: Table) -> DataFrame:
-            return tables[table] if table in tables else self[table]
+            return tables[table] if table in tables else self._stored(table)
 
-        return Warehouse(self.spark, open_table, self.location)
+        changed = Warehouse(self.spark, open_table, self.location)
+        changed._hot_keys = {t: hot for t, hot in self._hot_keys.copy().items() if t not in tables}
+        return changed
 
     def with_snapshot(self, snapshot: Snapshot) -> Warehouse:
         """This warehouse with a snapshot's version of every table that the snapshot holds."""
         held = (table for table in TABLES if table.name in snapshot.tables)
-        return self.replacing({table: snapshot[table.name].select(table.columns) for table in held})
+        return self.replacing({t: _declared_columns(snapshot[t.name], t) for t in held})
 
     def create_views(self) -> None:
         """Let Spark SQL in this session see the tables under their plain names."""
@@ -111,6 +149,15 @@ class Warehouse:
     lineitem = property(lambda self: self[schema.LINEITEM])
 
 
+def _year_columns(rows: DataFrame, table: Table) -> list[str]:
+    """The name of the table's partition column, if `rows` has it."""
+    return [year for year in YEAR_PARTITIONS.get(table, ())[:1] if year in rows.columns]
+
+
+def _declared_columns(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.select(*table.columns, *_year_columns(rows, table))
+
+
 def table_path(folder: str, table: Table) -> str:
     """Where a folder of warehouse tables keeps `table`."""
     return f"{folder}/wh_{table.name}.parquet"

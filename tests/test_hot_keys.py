@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderhouse.audits.business_rules import audit_line_rules
-from orderhouse.plans import customers, fulfilment, pricing, sweeps, trade
+from orderhouse.operators.joins import HotKeys
+from orderhouse.plans import customers, fulfilment, pricing, sweeps, trade, variants
 from orderhouse.schema import LINEITEM
 from orderhouse.storage.workspace import stage
 from orderhouse.warehouse import Warehouse
@@ -21,6 +22,7 @@ SALTED = (
     trade.market_share,
     trade.product_profit,
     pricing.small_quantity_revenue,
+    variants.market_share,
     audit_line_rules,
 )
 REDUCED_PER_ORDER = (
@@ -30,6 +32,8 @@ REDUCED_PER_ORDER = (
     fulfilment.waiting_suppliers,
     customers.returned_items,
     sweeps.shipping_priority,
+    variants.market_share,
+    variants.shipping_modes,
 )
 
 
@@ -61,3 +65,19 @@ def test_lines_are_added_up_before_they_are_shuffled(spark, flooded, query):
     plan = plan_as_if_large(spark, query, flooded).splitlines()
     inputs = [below for step, below in pairwise(plan) if "hashpartitioning(l_orderkey" in step]
     assert inputs and all("HashAggregate" in step for step in inputs)
+
+
+def test_the_promotion_statement_adds_lines_up_per_product(spark, flooded):
+    plan = plan_as_if_large(spark, variants.promotion_effect, flooded).splitlines()
+    inputs = [below for step, below in pairwise(plan) if "hashpartitioning(l_partkey" in step]
+    assert inputs and all("HashAggregate" in step for step in inputs)
+
+
+def test_the_lines_of_one_state_are_sampled_once(spark, small_dir, monkeypatch):
+    sampled, sample = [], HotKeys._sample
+    monkeypatch.setattr(HotKeys, "_sample", lambda hot: sampled.append(hot.rows) or sample(hot))
+    wh = Warehouse.from_folder(spark, small_dir)
+    with settings(spark, AS_IF_LARGE):
+        for query in (*SALTED, pricing.discounted_revenue):
+            query(wh)
+    assert [rows.columns for rows in sampled].count(LINEITEM.columns) == 1

@@ -21,7 +21,7 @@ from orderhouse.insights.late_delivery import score_late_delivery
 from orderhouse.insights.pools import pool_suppliers
 from orderhouse.schema import CUSTOMER, LINEITEM, ORDERS, PART, TABLES
 from orderhouse.warehouse import Warehouse, table_path
-from tests.support import in_any_order, settings, stored_rows, tuples, warehouse
+from tests.support import AS_IF_LARGE, in_any_order, settings, stored_rows, tuples, warehouse
 
 
 @pytest.fixture(params=["small_dir", "hostile_dir", "empty_dir"])
@@ -97,9 +97,11 @@ def test_quantiles_are_prices_near_their_ranks(spark, data_dir):
             assert first <= last and first - slack <= quantile * count <= last + slack
 
 
-def test_pools_are_the_same_when_contraction_runs_to_the_end(spark, small_dir):
-    wh = Warehouse.from_folder(spark, small_dir)
-    assert in_any_order(pool_suppliers(wh, finishing_edges=0)) == in_any_order(pool_suppliers(wh))
+def test_pools_are_the_same_when_nothing_can_be_broadcast(spark, tiny_dir):
+    wh = Warehouse.from_folder(spark, tiny_dir)
+    with settings(spark, AS_IF_LARGE):
+        shuffled = in_any_order(pool_suppliers(wh))
+    assert shuffled == in_any_order(pool_suppliers(wh))
 
 
 @pytest.mark.parametrize("sample", ["tiny_dir", "small_dir"])

@@ -12,7 +12,7 @@ from orderhouse.operators.differences import differing_rows, fingerprint
 from orderhouse.operators.frames import literal_rows
 from orderhouse.operators.groups import first_per_key, top_per_key
 from orderhouse.operators.joins import (
-    hot_keys,
+    HotKeys,
     join_amounts,
     join_salted,
     join_summary,
@@ -20,6 +20,7 @@ from orderhouse.operators.joins import (
     on,
     regroup,
 )
+from orderhouse.operators.membership import join_few, may_hold
 from orderhouse.operators.positions import renumber, with_positions
 from tests.support import AS_IF_LARGE, in_any_order, physical_plan, settings, tuples
 
@@ -52,7 +53,7 @@ def test_salting_deals_out_a_flood_of_equal_rows_and_changes_none(spark, skewed,
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))
     rows = spark.range(0, 60_000, numPartitions=8).select(key.alias("key"))
     other = spark.range(50_000).toDF("other_key")
-    assert hot_keys(rows, "key") == [hot_key]
+    assert HotKeys(rows, "key")["key"] == [hot_key]
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
         joined = join_salted(rows, other, "key", "other_key", how)
         per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
@@ -100,15 +101,14 @@ def test_renumbering_closes_gaps_across_blocks(spark):
     assert sorted(tuples(renumber(rows, ["key"], "n", "position", block_bits=3))) == expected
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 100, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_ring(spark, finishing_edges):
+def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     nodes = Random(2).sample(range(-(10**12), 10**12), 420)
     chain, star, ring = nodes[:300], nodes[300:400], nodes[400:]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star)]
     edges += 2 * list(zip(ring, ring[1:] + ring[:1]))
-    labels = connected_components(literal_rows(spark, edges, "a bigint, b bigint"), finishing_edges)
+    labels = connected_components(literal_rows(spark, edges, "a bigint, b bigint"))
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
-    assert sorted(members for _, members in found) == sorted(map(sorted, (chain, star, ring)))
+    assert dict(found) == {min(members): sorted(members) for members in (chain, star, ring)}
 
 
 def test_a_fingerprint_ignores_order_but_not_repeats_or_the_place_of_a_null(spark):
@@ -124,3 +124,13 @@ def test_differing_rows_count_surplus_copies(spark):
     expected = literal_rows(spark, [(1,), (2,), (None,)], "a int")
     actual = literal_rows(spark, [(2,), (2,), (2,), (None,)], "a int")
     assert in_any_order(differing_rows(expected, actual)) == [(1, -1), (2, 2)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_to_a_few_keys_shuffles_little_and_loses_nothing(spark, how):
+    rows = spark.range(20_000).select(F.nullif("id", F.lit(500)).alias("key"))
+    few = rows.where("key IS NULL OR key % 100 = 0").withColumn("partner", F.lit(1))
+    with settings(spark, AS_IF_LARGE):
+        joined = join_few(rows, few, ["key"], how)
+    assert in_any_order(joined) == in_any_order(join_summary(rows, few, ["key"], how))
+    assert 200 <= rows.where(may_hold(few, ["key"])).count() < 600

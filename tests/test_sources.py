@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from orderhouse.inputs import LANDING_LINES
 from orderhouse.operators.frames import literal_rows
 from orderhouse.operators.joins import on
+from orderhouse.plans.pricing import forecast_revenue
 from orderhouse.schema import LINEITEM, NATION, ORDERS, REGION, SUPPLIER, TABLES
 from orderhouse.sources import answer_sets, columns, delimited, insert_script, jdbc, loading
 from orderhouse.sources.clustered import cluster
 from orderhouse.sources.database import Database
 from orderhouse.sources.lines import read_lines
+from orderhouse.storage.snapshots import LAYOUTS_DATABASE
 from orderhouse.warehouse import Warehouse
 from tests.support import (
     frame,
@@ -208,11 +210,14 @@ def test_clustering_changes_no_row_prunes_years_and_spares_the_join(spark, hosti
     for table in TABLES:
         assert in_any_order(wh[table]) == in_any_order(original[table])
 
-    one_year = spark.table(f"{database.name}.lineitem").where("l_shipyear = 1995")
-    assert "PartitionFilters: [isnotnull(l_shipyear" in physical_plan(one_year)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        plan = physical_plan(wh.lineitem.join(wh.orders, on(l_orderkey="o_orderkey")))
-    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    location = spark.catalog.getDatabase(database.name).locationUri
+    spark.sql(f"DROP DATABASE {LAYOUTS_DATABASE} CASCADE")
+    for opened in (database.warehouse(), Warehouse.open(spark.newSession(), location)):
+        assert in_any_order(opened.lineitem) == in_any_order(original.lineitem)
+        assert "PartitionFilters: [isnotnull(l_shipyear" in physical_plan(forecast_revenue(opened))
+        with settings(opened.spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            plan = physical_plan(opened.lineitem.join(opened.orders, on(l_orderkey="o_orderkey")))
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
 def test_the_database_gets_rows_whole_and_once_even_if_a_task_repeats(spark):
