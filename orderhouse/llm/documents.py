@@ -3,16 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from orderhouse.llm.arrays import text_slices
 from orderhouse.operators.membership import join_few
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -20,8 +15,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Ids may be null or repeated, so a row is found again by its id together with a hash of its text.
 ROW_KEY = ("doc_id", "text_hash")
 
-BatchFunction = Callable[[pa.RecordBatch], Mapping[str, object]]
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the Parquet tables of a data folder."""
@@ -33,11 +26,6 @@ def tokenizer_file(path: str) -> bytes:
     return (Path(os.environ.get("TOKENIZER_DIR", "")) / path).read_bytes()
 
 
-def arrow_schema(ddl: str) -> pa.Schema:
-    """The schema of the batches that a task must return for these columns."""
-    return to_arrow_schema(StructType.fromDDL(ddl))
-
-
 def valid_text() -> Column:
     """The column `text`, with a replacement character for bytes that are not UTF-8."""
     return F.make_valid_utf8("text").alias("text")
@@ -59,23 +47,3 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose `doc_id` is not in a stored table of ids."""
     packed = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
     return join_few(packed, ids, ["doc_id"], "left_anti").select("row.*")
-
-
-def batched(start: Callable[[], BatchFunction], ddl: str, *inputs: Column) -> dict[str, Column]:
-    """The columns `ddl`, which Python computes from `inputs` in slices of bounded `text`.
-
-    Each task calls `start` once for the function to apply. Other columns never leave the JVM.
-    """
-    schema = arrow_schema(ddl)
-
-    @F.arrow_udf(ddl)
-    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = None
-        for rows in batches:
-            function = function or start()
-            parts = text_slices([pa.RecordBatch.from_struct_array(rows)])
-            results = [pa.record_batch(function(part), schema=schema) for part in parts]
-            yield pa.concat_batches(results).to_struct_array()
-
-    result = compute(F.struct(*inputs))
-    return {name: result[name] for name in schema.names}

@@ -26,8 +26,9 @@ from orderhouse.llm.arrays import (
     scramble,
     text_slices,
 )
-from orderhouse.llm.documents import ROW_KEY, arrow_schema
+from orderhouse.llm.documents import ROW_KEY
 from orderhouse.llm.jaccard.shingles import ShingleSets, Similarity
+from orderhouse.llm.tasks import arrow_schema, map_texts
 from orderhouse.operators.components import connected_components
 from orderhouse.operators.joins import join_salted
 from orderhouse.operators.membership import may_hold
@@ -54,7 +55,7 @@ def profile(texts: DataFrame, similarity: Similarity) -> DataFrame:
             described = [sets.sizes, keys, signatures(sets, similarity, rarity)]
             yield pa.record_batch([*rows.select(ROW_KEY).columns, *described], schema=schema)
 
-    return texts.mapInArrow(describe, PROFILE_DDL)
+    return map_texts(texts, describe, PROFILE_DDL)
 
 
 def find_families(profiles: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def _rarity(texts: DataFrame, words: int) -> np.ndarray:
             total += rows["counts"].flatten().to_numpy().reshape(len(rows), -1).sum(axis=0)
         yield pa.record_batch({"stripe": rows["stripe"][:1], "total": [total.tobytes()]})
 
-    partial = texts.select("text").mapInArrow(count, "stripe bigint, counts array<int>")
+    partial = map_texts(texts.select("text"), count, "stripe bigint, counts array<int>")
     totals = partial.groupBy("stripe").applyInArrow(add_up, "stripe bigint, total binary")
     counts = np.zeros((STRIPES, COUNTERS // STRIPES), np.int64)
     for row in totals.collect():

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.llm.arrays import owners
-from orderhouse.llm.documents import ROW_KEY, arrow_schema, with_texts
+from orderhouse.llm.documents import ROW_KEY, with_texts
 from orderhouse.llm.jaccard.shingles import ShingleSets, Similarity
+from orderhouse.llm.tasks import arrow_schema
 from orderhouse.operators.joins import join_summary
 from orderhouse.storage.workspace import stage
 

@@ -11,13 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderhouse.llm.arrays import text_slices
-from orderhouse.llm.documents import batched
 from orderhouse.llm.language.ppm import ContextTree, gram_blocks, node_of, text_bits
+from orderhouse.llm.tasks import batched, map_texts
 from orderhouse.storage.workspace import stage
 
 UNDETERMINED = "und"
-COUNTING_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -65,14 +63,14 @@ class LanguageModel:
 
         lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text")
         ddl = "lang_pred string, score double, code_bits double"
-        return docs.withColumns(batched(lambda: judge, ddl, lettered))
+        return docs.withColumns(batched(docs.sparkSession, lambda: judge, ddl, lettered))
 
 
 def _count_nodes(labelled: DataFrame, order: int) -> DataFrame:
     """Tasks count only whole grams. The counts of shorter contexts are sums of those."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, COUNTING_BYTES):
+        for rows in batches:
             for lang in rows["lang"].unique():
                 texts = rows["text"].filter(pc.equal(rows["lang"], lang))
                 for grams, _ in gram_blocks(texts, order):
@@ -83,7 +81,7 @@ def _count_nodes(labelled: DataFrame, order: int) -> DataFrame:
     nodes = F.array(*(node_of(F.col("gram"), length) for length in range(order + 1)))
     total = F.sum("count").alias("count")
     return (
-        labelled.mapInArrow(count, "lang string, gram bigint, count bigint")
+        map_texts(labelled, count, "lang string, gram bigint, count bigint")
         .groupBy("lang", "gram")
         .agg(total)
         .withColumn("node", F.explode(nodes))
@@ -97,6 +95,6 @@ def _most_frequent(nodes: DataFrame, most_nodes: int) -> DataFrame:
     share = most_nodes // max(1, nodes.select("lang").distinct().count())
     graded = nodes.withColumn("octave", F.floor(F.log2("count")))
     from_the_top = Window.partitionBy("lang").orderBy(F.desc("octave"))
-    octaves = graded.groupBy("lang", "octave").agg(F.sum(F.count("*")).over(from_the_top).alias("n"))
-    fitting = stage(octaves.where(F.col("n") <= share), "octaves")
+    fits = (F.sum(F.count("*")).over(from_the_top) <= share).alias("fits")
+    fitting = stage(graded.groupBy("lang", "octave").agg(fits).where("fits"), "octaves")
     return graded.join(fitting, ["lang", "octave"], "left_semi").drop("octave")

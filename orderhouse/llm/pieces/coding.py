@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderhouse.llm.arrays import SLICE_BYTES, lists_of, slices, text_slices
-from orderhouse.llm.documents import arrow_schema, valid_text
+from orderhouse.llm.documents import valid_text
 from orderhouse.llm.pieces.lattice import Lattice
 from orderhouse.llm.pieces.model import PieceModel
 from orderhouse.llm.pieces.search import Search, run_searches
+from orderhouse.llm.tasks import arrow_schema, map_texts
 
 SAMPLE_DDL = (
     "sample_no int, ids array<int>, n_pieces bigint, log_prob double, log_inclusion double, "
@@ -53,7 +54,7 @@ def sample_pieces(
     row_seed = F.xxhash64(F.lit(seed), key)
     keyed = docs.select(key, row_seed, valid_text()).toDF("key", "seed", "text")
     result = StructType([*docs.select(key).schema, *StructType.fromDDL(SAMPLE_DDL)])
-    return keyed.mapInArrow(encode, result)
+    return map_texts(keyed, encode, result)
 
 
 def segment(

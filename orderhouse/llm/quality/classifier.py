@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.llm.arrays import lists_of, text_slices
-from orderhouse.llm.documents import batched, valid_text
+from orderhouse.llm.documents import valid_text
 from orderhouse.llm.quality.labellers import LABELLERS, Labeller, LabelModel, cast_votes
 from orderhouse.llm.quality.scorer import Scorer
 from orderhouse.llm.quality.traits import Traits
+from orderhouse.llm.tasks import batched, map_texts
 
 # The distinct rows of votes are collected, and there can be 3 to the power of this many.
 MOST_LABELLERS = 12
@@ -68,20 +69,20 @@ class QualityModel:
 
         A text that is null or has no words scores 0. A score that equals the threshold is kept.
         """
-        scored = docs.withColumn("score", self._score())
+        scored = docs.withColumn("score", self._score(docs))
         return scored.withColumn("keep", F.col("score") >= threshold)
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that `score` would keep, with their own columns only."""
-        return docs.where(self._score() >= threshold)
+        return docs.where(self._score(docs) >= threshold)
 
-    def _score(self) -> Column:
+    def _score(self, docs: DataFrame) -> Column:
         scorer = self.scorer
 
         def judge(rows: pa.RecordBatch) -> dict:
             return {"score": scorer.scores(Traits(rows["text"]))}
 
-        return batched(lambda: judge, "score double", valid_text())["score"]
+        return batched(docs.sparkSession, lambda: judge, "score double", valid_text())["score"]
 
 
 def _tally(texts: DataFrame, labellers: Sequence[Labeller]) -> tuple[np.ndarray, np.ndarray, int]:
@@ -94,7 +95,7 @@ def _tally(texts: DataFrame, labellers: Sequence[Labeller]) -> tuple[np.ndarray,
             lists = lists_of(votes, np.full(len(rows), len(labellers)))
             yield pa.record_batch({"votes": lists, "words": traits.words.counts})
 
-    voted = texts.mapInArrow(vote, "votes array<tinyint>, words bigint")
+    voted = map_texts(texts, vote, "votes array<tinyint>, words bigint")
     tallies = sorted(voted.groupBy("votes").agg(F.count("*"), F.sum("words")).collect())
     votes = np.array([votes for votes, _, _ in tallies]).reshape(-1, len(labellers))
     return votes, np.array([count for _, count, _ in tallies]), sum(words for *_, words in tallies)

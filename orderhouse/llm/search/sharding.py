@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.llm.arrays import owners
-from orderhouse.llm.documents import arrow_schema
 from orderhouse.llm.search.maxscore import Shard
+from orderhouse.llm.tasks import arrow_schema
 from orderhouse.operators.groups import top_per_key
 from orderhouse.storage.workspace import stage
 

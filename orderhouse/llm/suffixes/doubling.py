@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from orderhouse.llm.arrays import text_slices, whole_groups
 from orderhouse.llm.suffixes import ranks
 from orderhouse.llm.suffixes.minimizers import doubling_offsets
+from orderhouse.llm.tasks import map_texts
 from orderhouse.operators.joins import join_summary
 from orderhouse.operators.membership import may_hold
 from orderhouse.storage.workspace import release_shuffles, stage
@@ -47,7 +48,7 @@ def repeated_windows(stretches: DataFrame, window: int, seed: int, family_limit:
     step = F.col("step")
     leading_bytes = F.col("content").substr(step + 1, F.lit(seed))
     by_bytes = partial(ranks.seed_classes, seed=seed)
-    seeds = stretches.mapInArrow(cut_seeds, SEEDS_DDL)
+    seeds = map_texts(stretches, cut_seeds, SEEDS_DDL)
     ranked, covered = _rank(seeds, [], by_bytes, leading_bytes, family_limit), seed
 
     pair = F.struct(*FIXED_IN_RUN, F.col("rank_start") + step)

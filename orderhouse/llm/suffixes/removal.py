@@ -13,6 +13,7 @@ from orderhouse.llm.arrays import bytes_of, lists_of, text_slices
 from orderhouse.llm.documents import ROW_KEY, keyed_texts, with_texts
 from orderhouse.llm.suffixes.doubling import repeated_windows
 from orderhouse.llm.suffixes.minimizers import minimizer_runs
+from orderhouse.llm.tasks import map_texts
 from orderhouse.operators.frames import with_computed_once
 from orderhouse.operators.joins import join_salted
 from orderhouse.operators.membership import join_few
@@ -73,7 +74,7 @@ def _sketch(texts: DataFrame, window: int) -> DataFrame:
     return (
         texts.withColumns({"n_bytes": F.octet_length("text"), "sha256": F.sha2("text", 256)})
         .where(F.col("n_bytes") >= window)
-        .mapInArrow(sketch, SKETCH_DDL)
+        .transform(map_texts, sketch, SKETCH_DDL)
         .withColumn("text_no", F.monotonically_increasing_id())
     )
 

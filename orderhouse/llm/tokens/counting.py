@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderhouse.llm.documents import BatchFunction, batched, valid_text
+from orderhouse.llm.documents import valid_text
+from orderhouse.llm.tasks import BatchFunction, batched
 from orderhouse.llm.tokens.encoder import Encoder, Vocabulary
 from orderhouse.llm.tokens.tree import TokenTree, edited, in_order
 from orderhouse.operators.membership import join_few
@@ -34,7 +35,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
         return count
 
-    return docs.withColumns(batched(start, COUNT_DDL, valid_text()))
+    return docs.withColumns(batched(docs.sparkSession, start, COUNT_DDL, valid_text()))
 
 
 def attach_edits(counted: DataFrame, edits: DataFrame) -> DataFrame:
@@ -77,8 +78,8 @@ def apply_edits(counted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return update
 
     inputs = valid_text(), F.col("token_tree"), F.col("edits").cast(f"array<{EDIT}>").alias("edits")
-    updated = batched(start, f"text string, reencoded_chars bigint, {COUNT_DDL}", *inputs)
-    return counted.withColumns(updated).drop("edits")
+    ddl = f"text string, reencoded_chars bigint, {COUNT_DDL}"
+    return counted.withColumns(batched(counted.sparkSession, start, ddl, *inputs)).drop("edits")
 
 
 def _columns(trees: list[TokenTree]) -> dict:

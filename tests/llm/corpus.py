@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.llm.documents import WORD, arrow_schema
+from orderhouse.llm.documents import WORD
+from orderhouse.llm.tasks import arrow_schema
 from orderhouse.storage.workspace import stage
 
 DDL = "doc_id bigint, text string, lang string, source string, n_chars bigint"
