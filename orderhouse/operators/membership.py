@@ -57,7 +57,8 @@ def join_few(rows: DataFrame, few: DataFrame, key: Sequence[str], how: str) -> D
     """
     if fits_broadcast(few):
         return join_summary(rows, few, key, how)
-    is_candidate = may_hold(few, key)
+    alike = few.select(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+    is_candidate = may_hold(alike, key)
     joined = join_summary(rows.where(is_candidate), few, key, how)
     if how in ("inner", "left_semi"):
         return joined

@@ -35,7 +35,7 @@ def on_all_slots(rows: DataFrame) -> DataFrame:
 def task_count(rows: DataFrame) -> int:
     """Among how many tasks to share `rows`: one per split of their size, and every slot at least.
 
-    The session's shuffle partitions limit it, because the estimate after a join can be far too high.
+    The session's shuffle partitions limit it, as the estimate after a join can be far too high.
     """
     settings, slots = _settings(rows), rows.sparkSession.sparkContext.defaultParallelism
     splits = _estimated_bytes(rows) // settings.filesMaxPartitionBytes()

@@ -21,7 +21,7 @@ def parts_where(wh: Warehouse, condition: Column, *columns: Column | str) -> Dat
 
 
 def lines_of_parts(wh: Warehouse, lines: DataFrame, parts: DataFrame) -> DataFrame:
-    """Those of `lines` that sold some products, with any columns that `parts` has besides its key."""
+    """Those of `lines` that sold some products, with any other columns that `parts` has."""
     how = "inner" if len(parts.columns) > 1 else "left_semi"
     return join_salted(lines, parts, "l_partkey", "p_partkey", how, wh.hot_keys(LINEITEM))
 

@@ -15,7 +15,8 @@ from orderhouse.sources.lines import HEADER_FILE, read_lines
 from orderhouse.storage.drafts import Draft
 from orderhouse.storage.files import Folder
 
-DOUBLE_PLACES = 6
+# Between these sizes a double is written without an exponent, and still with all its digits.
+PLAIN_DOUBLES, PLAIN_DOUBLE_TYPE = (1e-5, 1e15), DecimalType(38, 22)
 LABEL_FILE = "_label"
 
 
@@ -77,10 +78,11 @@ def _render_cell(field: StructField, places: int | None) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, StringType):
         return blank_out(value, RESERVED)
-    if isinstance(field.dataType, DoubleType):
-        value = value.cast(DecimalType(38, DOUBLE_PLACES if places is None else places))
-    elif isinstance(field.dataType, DecimalType) and places is not None:
+    if isinstance(field.dataType, DoubleType | DecimalType) and places is not None:
         value = value.cast(DecimalType(38, places))
+    elif isinstance(field.dataType, DoubleType):
+        digits = F.regexp_replace(value.cast(PLAIN_DOUBLE_TYPE).cast("string"), r"(?<=\d)0+$", "")
+        return F.when(F.abs(value).between(*PLAIN_DOUBLES), digits).otherwise(value.cast("string"))
     return value.cast("string")
 
 

@@ -12,9 +12,8 @@ from pyspark.sql.types import StructType
 
 from orderhouse.operators.frames import literal_rows
 from orderhouse.schema import TABLES, Table
-from orderhouse.session import in_parallel
 from orderhouse.storage.files import Folder
-from orderhouse.storage.snapshots import Snapshot, SnapshotFolder, StoredTable
+from orderhouse.storage.snapshots import Layout, Snapshot, SnapshotFolder, StoredTable
 from orderhouse.storage.workspace import unique_name, work_folder
 from orderhouse.warehouse import Warehouse
 

@@ -52,6 +52,8 @@ def render(table: Table) -> Column:
 
 def _render_value(field: Field) -> Column:
     text, quote = F.col(field.name).cast("string"), F.lit("'")
+    if field.name == "l_quantity":
+        text = F.substring_index(text, ".00", 1)
     if field.type == TEXT:
         text = F.replace(text, quote, F.lit("''"))
     if field.type in QUOTED_TYPES:

@@ -23,6 +23,7 @@ ORIGIN = ("file_name", "line_no")
 ORIGIN_DDL = "file_name string, line_no bigint"
 REJECTS_DDL = f"{ORIGIN_DDL}, line string, reason string"
 MALFORMED = "malformed line"
+UNWRITABLE = "reserved character in text"
 HEADER_FILE = "header.txt"
 
 
@@ -127,7 +128,7 @@ def export_lines(
     draft = Draft(rows.sparkSession, folder)
     files, quarantine = file_stem(table), f"quarantine/{table.name}"
     unwritable = holds_any(table.text_columns, reserved)
-    refused = rows.where(unwritable).withColumn("reason", F.lit("reserved character in text"))
+    refused = rows.where(unwritable).withColumn("reason", F.lit(UNWRITABLE))
     writes = [
         lambda: rows.where(~unwritable).select(line).write.text(draft / files),
         lambda: refused.write.parquet(draft / quarantine),

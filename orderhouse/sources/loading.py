@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions.arithmetic import sum_or_zero
 from orderhouse.operators.frames import aggregate_each
-from orderhouse.operators.sizing import on_all_slots, with_known_size
+from orderhouse.operators.joins import join_summary
+from orderhouse.operators.membership import join_few
+from orderhouse.operators.sizing import on_all_slots
 from orderhouse.schema import NATION, REGION, SUPPLIER, TABLES, Table
 from orderhouse.session import in_parallel
 from orderhouse.sources import delimited
@@ -27,8 +29,10 @@ from orderhouse.sources.lines import (
     read_lines,
     without_good_text,
 )
+from orderhouse.storage.files import Folder
 from orderhouse.storage.quarantine import WrittenApart, quarantine_name, write_apart
 from orderhouse.storage.snapshots import Snapshot, StoredTable
+from orderhouse.storage.workspace import stage
 from orderhouse.warehouse import Warehouse
 
 Delivery = Callable[[Table], DataFrame]
@@ -130,8 +134,7 @@ def load(delivery: Delivery, database: Database, parse: Parser = delimited.parse
     """
 
     def write(table: Table) -> WrittenApart:
-        judged = _refuse_repeats(parse(delivery(table), table), table)
-        return write_apart(without_good_text(judged), database.new_path(table))
+        return _write_table(delivery(table), parse, table, database.new_path(table))
 
     return _go_live(database, dict(zip(TABLES, in_parallel(database.spark, write, TABLES))))
 
@@ -152,10 +155,10 @@ def reload_leniently(
     database.clear()
 
     def write(table: Table) -> WrittenApart:
-        judged = _refuse_repeats(delimited.parse_lenient(delivery(table), table), table)
-        accepted, refused = write_apart(without_good_text(judged), database.new_path(table))
+        path = database.new_path(table)
+        accepted, refused = _write_table(delivery(table), delimited.parse_lenient, table, path)
         if limit is not None:
-            first_rows = database.spark.read.schema(judged.schema).parquet(accepted)
+            first_rows = database.spark.read.schema(f"{ORIGIN_DDL}, {table.ddl}").parquet(accepted)
             accepted = database.new_path(table)
             first_rows.orderBy(*ORIGIN).limit(limit).write.parquet(accepted)
         return WrittenApart(accepted, refused)
@@ -181,26 +184,35 @@ def _go_live(database: Database, written: Mapping[Table, WrittenApart]) -> Load:
     return Load(database.warehouse(), snapshot)
 
 
-def _refuse_repeats(parsed: DataFrame, table: Table) -> DataFrame:
-    """Give a reason to every good line but the first of its key.
+def _write_table(lines: DataFrame, parse: Parser, table: Table, path: str) -> WrittenApart:
+    """Parse lines once into a new `path`, then set aside all but the first good line of each key.
 
-    Only keys and positions are shuffled to find the repeated keys. As long as those are few, the
-    wide rows are checked against them where they are.
+    Repeats are found from the written keys and positions, and only files with one are rewritten.
     """
-    origin, is_good = F.struct(*ORIGIN), F.col("reason").isNull()
-    repeated = (
-        parsed.where(is_good)
-        .groupBy(*table.key)
-        .agg(F.min(origin).alias("first_origin"), F.count("*").alias("lines"))
-        .where(F.col("lines") > 1)
-        .drop("lines")
-    )
-    reason = F.coalesce("reason", F.when(origin > F.col("first_origin"), REPEATED_KEY))
-    return (
-        parsed.join(with_known_size(repeated, "repeated_keys"), list(table.key), "left")
-        .withColumn("reason", reason)
-        .select(*parsed.columns)
-    )
+    spark, parsed = lines.sparkSession, without_good_text(parse(lines, table))
+    written, reader = write_apart(parsed, path), spark.read.schema(parsed.schema)
+    repeats = stage(_repeats(reader.parquet(written.accepted), table), "repeated_lines")
+    files = [name for (name,) in repeats.select("file").distinct().collect()]
+    if files:
+        marked = lines.withColumn("reason", F.lit(REPEATED_KEY))
+        join_few(marked, repeats, ORIGIN, "left_semi").write.parquet(written.quarantined, "append")
+        accepted = Folder(spark, written.accepted)
+        rewritten = reader.parquet(*(accepted / name for name in files))
+        join_few(rewritten, repeats, ORIGIN, "left_anti").write.parquet(accepted.path, "append")
+        for name in files:
+            accepted.move(name, f"_replaced/{name}")
+    return written
+
+
+def _repeats(rows: DataFrame, table: Table) -> DataFrame:
+    """The origin and the Parquet `file` of each stored row whose key an earlier line has."""
+    origin = F.struct(*ORIGIN)
+    keys = rows.select(*table.key, *ORIGIN, F.col("_metadata.file_name").alias("file"))
+    repeated = stage(rows.groupBy(*table.key).count().where("count > 1"), "repeated_keys")
+    rivals = join_few(keys, repeated, table.key, "left_semi")
+    firsts = rivals.groupBy(*table.key).agg(F.min(origin).alias("first"))
+    later = join_summary(rivals, firsts, table.key).where(origin > F.col("first"))
+    return later.select(*ORIGIN, "file")
 
 
 def _first_bad_field(spark: SparkSession, quarantine: str) -> Row | None:

@@ -13,6 +13,7 @@ from orderhouse.operators.frames import in_even_ranges, literal_rows, union_all
 from orderhouse.schema import BIGINT, LINEITEM, ORDERS, Field, Table
 from orderhouse.session import in_parallel
 from orderhouse.sources import delimited
+from orderhouse.sources.formats import DELIMITED, INSERT, renderer
 from orderhouse.sources.lines import ORIGIN_DDL, REJECTS_DDL, without_good_text
 from orderhouse.storage.drafts import Draft
 from orderhouse.storage.files import Folder
@@ -98,18 +99,24 @@ def describe_import(imported: Snapshot) -> DataFrame:
     )
 
 
-def write_sets(changes: Mapping[str, DataFrame], folder: str, gather: bool = True) -> None:
-    """Write each kind's rows, which carry `set_no` and `segment`, as delimited files.
+def write_sets(
+    changes: Mapping[str, DataFrame], folder: str, file_format: str = DELIMITED, gather: bool = True
+) -> None:
+    """Write each kind's rows, which carry `set_no` and `segment`, as text files.
 
     A file is the folder `set_no=<set>/file=<name>.u<set>.<segment>`, so that several tasks can
     write a large one. Each set replaces its earlier version whole; other sets stay as they are.
     Rows that already come in file order need not be shuffled together, and can skip `gather`.
+    Beside INSERT scripts, the keys to delete are still delimited.
     """
+    render = dict.fromkeys(LAYOUTS, renderer(file_format))
+    if file_format == INSERT:
+        render["delete"] = delimited.render
     lines = union_all(
         rows.select(
             "set_no",
             F.concat(F.lit(f"{FILE_STEMS[kind]}.u"), "set_no", F.lit("."), "segment").alias("file"),
-            delimited.render(LAYOUTS[kind]).alias("line"),
+            render[kind](LAYOUTS[kind]).alias("line"),
         )
         for kind, rows in changes.items()
     )
@@ -122,14 +129,20 @@ def write_sets(changes: Mapping[str, DataFrame], folder: str, gather: bool = Tru
 
 
 def read_set_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The `set_no`, `kind`, `segment` and `orderkey` of every line that `write_sets` wrote."""
+    """The `set_no`, `kind`, `segment` and `orderkey` of every line of delimited sets."""
+    lines = read_set_lines(spark, folder)
+    return lines.withColumn("orderkey", delimited.first_field()).drop("line")
+
+
+def read_set_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The `set_no`, `kind` and `segment` of every `line` that `write_sets` wrote."""
     if not Folder(spark, folder).names():
-        return literal_rows(spark, [], "set_no int, kind string, segment int, orderkey bigint")
+        return literal_rows(spark, [], "set_no int, kind string, segment int, line string")
     files = spark.read.text(folder, lineSep="\n").withColumnRenamed("value", "line")
     kinds = (F.when(F.col("file").startswith(stem), kind) for kind, stem in FILE_STEMS.items())
     return files.select(
         F.col("set_no").cast("int"),
         F.coalesce(*kinds).alias("kind"),
         F.substring_index("file", ".", -1).cast("int").alias("segment"),
-        delimited.first_field().alias("orderkey"),
+        "line",
     )
