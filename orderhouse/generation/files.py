@@ -10,11 +10,11 @@ from orderhouse.generation.tables import Generator
 from orderhouse.generation.vocabulary import VocabularyError
 from orderhouse.schema import TABLES, Table
 from orderhouse.session import in_parallel
-from orderhouse.sources import delimited, insert_script
+from orderhouse.sources import delimited
+from orderhouse.sources.formats import DELIMITED, renderer
 from orderhouse.sources.lines import file_stem
 from orderhouse.storage.drafts import Draft
 
-RENDERERS = {"delimited": delimited.render, "insert": insert_script.render}
 RECIPE = "_recipe"
 UNITS_PER_SLOT_AND_JOB = 10_000_000
 
@@ -30,7 +30,7 @@ def write_files(
     tables: Sequence[Table] = TABLES,
     chunk_count: int = 1,
     chunk_no: int | None = None,
-    file_format: str = "delimited",
+    file_format: str = DELIMITED,
     force: bool = False,
 ) -> dict[Table, list[str]]:
     """Write all chunks of some tables, or just `chunk_no`, and return each table's paths.
@@ -39,8 +39,7 @@ def write_files(
     set. Running again after a stop therefore writes just what is missing. The fixed tables come
     with chunk 1, so that separate runs for different chunks never write the same file.
     """
-    if file_format not in RENDERERS:
-        raise ValueError(f"unknown format {file_format!r}; choose from {list(RENDERERS)}")
+    render = renderer(file_format)
     if not 1 <= (chunk_count if chunk_no is None else chunk_no) <= chunk_count:
         raise ValueError(f"there is no chunk {chunk_no or 1} of {chunk_count}")
     _check_tokens(generator)
@@ -49,7 +48,7 @@ def write_files(
     _agree_on_recipe(draft, f"{generator.recipe.name}-{chunk_count}-{file_format}-chunks", force)
 
     def write(table: Table) -> list[str]:
-        line = RENDERERS[file_format](table)
+        line = render(table)
         count, chunks = (chunk_count, wanted) if table.grows else (1, {1} & set(wanted))
         pending = [no for no in chunks if force or not draft.destination.has(chunk_name(table, no))]
         at_once = _chunks_per_job(generator, table, count)

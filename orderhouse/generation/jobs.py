@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.functions.arithmetic import exact_sum, sum_or_zero
+from orderhouse.functions.arithmetic import sum_or_zero
 from orderhouse.generation.columns import with_category, with_text
 from orderhouse.generation.date_dimension import calendar_covering
 from orderhouse.generation.files import write_files
@@ -113,19 +113,9 @@ def generate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_refresh_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new orders of 150 refresh sets, with the number and quantity of their lines."""
     generator = Generator.mirroring(spark, data_dir)
-    lines = (
-        new_rows(generator, LINEITEM, REFRESH_SETS)
-        .groupBy("l_orderkey")
-        .agg(
-            F.count("*").cast("int").alias("line_count"),
-            exact_sum("l_quantity", 2).alias("sum_qty"),
-        )
-    )
-    return (
-        new_rows(generator, ORDERS, REFRESH_SETS)
-        .join(lines, on(o_orderkey="l_orderkey"))
-        .select("set_no", "o_orderkey", "o_custkey", "o_orderdate", "line_count", "sum_qty")
-    )
+    orders = new_rows(generator, ORDERS, REFRESH_SETS, REFRESH_SEGMENTS, "line_count", "quantity")
+    sum_qty = F.col("quantity").cast("decimal(38,2)").alias("sum_qty")
+    return orders.select("set_no", "o_orderkey", "o_custkey", "o_orderdate", "line_count", sum_qty)
 
 
 def generate_refresh_deletes(spark: SparkSession, data_dir: str) -> DataFrame:

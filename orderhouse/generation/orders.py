@@ -46,6 +46,7 @@ def make_orders(units: DataFrame, recipe: Recipe) -> DataFrame:
         .groupBy(*heads.columns)
         .agg(
             F.sum(taxed).alias("total_cents"),
+            F.sum("quantity").alias("quantity"),
             F.count_if(F.col("ship_day") <= TODAY).alias("lines_shipped"),
         )
         .withColumn("customer", recipe.key("o_custkey", customers))

@@ -19,16 +19,21 @@ from orderhouse.schema import Table
 
 @dataclass(frozen=True)
 class Recipe:
-    """A scale and lists. Codes are equally likely, or follow their lists if `weighted`."""
+    """A scale and lists. Codes are equally likely, or follow their lists if `weighted`.
+
+    A standard draw has 31 bits, so beyond scale factor 10,000 some customers and products are never
+    ordered. `wide_keys` reaches them all, at the price of other than the standard values.
+    """
 
     scale: Scale
     vocabulary: Vocabulary
     weighted: bool
+    wide_keys: bool = False
 
     @property
     def name(self) -> str:
         """A name that only recipes for the very same rows share."""
-        lists = json.dumps([self.vocabulary.lists, self.weighted], sort_keys=True)
+        lists = json.dumps([self.vocabulary.lists, self.weighted, self.wide_keys], sort_keys=True)
         return f"{self.scale.suppliers}-suppliers-{hashlib.sha256(lists.encode()).hexdigest()[:12]}"
 
     def code(self, column: str, state: str = "state") -> Column:
@@ -42,8 +47,8 @@ class Recipe:
         return weighted_token(draw(column, 1, total_weight, state), entries)
 
     def key(self, column: str, count: int, state: str = "state") -> Column:
-        """A key from 1 to `count`. A very large warehouse takes it from a 64-bit hash."""
-        if self.scale.outgrows_draws:
+        """A key from 1 to `count`. Wide ones come from a 64-bit hash."""
+        if self.wide_keys:
             return 1 + F.pmod(F.xxhash64(F.lit(SEEDS[column]), "unit_no", state), count)
         return draw(column, 1, count, state)
 

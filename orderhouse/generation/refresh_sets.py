@@ -12,15 +12,15 @@ from orderhouse.generation.orders import order_key
 from orderhouse.generation.scale import numbered_units
 from orderhouse.generation.tables import Generator
 from orderhouse.schema import LINEITEM, ORDERS, Table
+from orderhouse.sources.formats import DELIMITED
 from orderhouse.sources.refresh_files import delete_segment, insert_segment, write_sets
 
-# After this many sets, inserts move on to the next of the three gaps in the order keys.
-SETS_PER_GAP = 1000
-LAST_SET = 3 * SETS_PER_GAP - 1
+# Once all orders of one gap in the keys are deleted, the sets move on to the next of these.
+GAPS = 3
 
 
 def new_rows(
-    generator: Generator, table: Table, set_nos: Iterable[int], segments: int = 1
+    generator: Generator, table: Table, set_nos: Iterable[int], segments: int = 1, *extras: str
 ) -> DataFrame:
     """The orders or the lines that some sets insert, each with its `set_no` and `segment`.
 
@@ -29,7 +29,8 @@ def new_rows(
     """
     units = _changed_orders(generator, set_nos, insert_segment, segments, gaps_ahead=1)
     continued = units.withColumn("unit_no", generator.scale.orders + F.col("unit_no"))
-    return generator.rows(table, continued).select("set_no", "segment", *table.columns)
+    rows = generator.rows(table, continued, *extras)
+    return rows.select("set_no", "segment", *table.columns, *extras)
 
 
 def deleted_keys(generator: Generator, set_nos: Iterable[int], segments: int = 1) -> DataFrame:
@@ -44,6 +45,7 @@ def write_refresh_sets(
     set_nos: Iterable[int],
     insert_segments: int = 1,
     delete_segments: int = 1,
+    file_format: str = DELIMITED,
 ) -> None:
     """Write some sets as segmented files. A set is either complete or not there at all."""
     set_nos = list(set_nos)
@@ -52,7 +54,7 @@ def write_refresh_sets(
         "line": new_rows(generator, LINEITEM, set_nos, insert_segments),
         "delete": deleted_keys(generator, set_nos, delete_segments),
     }
-    write_sets(changes, folder, gather=False)
+    write_sets(changes, folder, file_format, gather=False)
 
 
 def _changed_orders(
@@ -62,15 +64,15 @@ def _changed_orders(
     segments: int,
     gaps_ahead: int,
 ) -> DataFrame:
-    size = generator.scale.orders_per_refresh
+    size, orders = generator.scale.orders_per_refresh, max(1, generator.scale.orders)
     spans = [(no, range((no - 1) * size + 1, no * size + 1)) for no in sorted(set(set_nos))]
-    if not all(1 <= no <= LAST_SET for no, _ in spans):
-        raise ValueError(f"set numbers run from 1 to {LAST_SET}")
+    if not all(no >= 1 and no * size <= GAPS * orders for no, _ in spans):
+        raise ValueError(f"set numbers run from 1 to {GAPS * orders // max(1, size)}")
     number = F.col("unit_no")
-    gap = whole_quotient(F.col("set_no"), SETS_PER_GAP) + gaps_ahead
+    gap = whole_quotient(number - 1, orders) + gaps_ahead
     return numbered_units(generator.spark, spans, "set_no", apart=False).withColumns(
         {
             "segment": segment_of((number - 1) % max(1, size), F.lit(size), segments),
-            "orderkey": order_key(number, gap),
+            "orderkey": order_key((number - 1) % orders + 1, gap),
         }
     )

@@ -16,6 +16,7 @@ from orderhouse.functions.literals import constant
 SUPPLIERS_AT_FACTOR_ONE = 10_000
 FEWEST_UNITS_PER_TASK = 2_000
 MOST_UNITS_PER_TASK = 1_000_000
+MOST_IDLE_SHARE = 0.05
 
 # Consecutive unit numbers with a tag, such as the number of their chunk.
 Span = tuple[int, range]
@@ -65,11 +66,6 @@ class Scale:
     def orders_per_refresh(self) -> int:
         return _divide_up(self.orders, 1000)
 
-    @property
-    def outgrows_draws(self) -> bool:
-        """From factor 30,000 there are far more keys than a 31-bit draw can reach."""
-        return self.suppliers >= 30_000 * SUPPLIERS_AT_FACTOR_ONE
-
 
 def chunk_span(units: int, chunk_count: int, chunk_no: int) -> range:
     """The unit numbers of one chunk. All are equally long, but the last takes the remainder."""
@@ -89,19 +85,33 @@ def numbered_units(
     long span is shared among many tasks, and if spans are kept `apart`, no task works on two. Spark
     knows that the rows are partitioned by the column `id`, so grouping by it needs no shuffle.
     """
-    longest = max([1, *(len(numbers) for _, numbers in spans)])
-    total = len(spans) * longest
-    worth_a_task = max(len(spans), _divide_up(total, FEWEST_UNITS_PER_TASK))
+    length = _cell_length([len(numbers) for _, numbers in spans])
+    cells = [
+        {"tag": tag, "start": start, "stop": run.stop}
+        for tag, run in spans
+        for start in run[::length]
+    ]
+    total = len(cells) * length
+    worth_a_task = max(len(cells), _divide_up(total, FEWEST_UNITS_PER_TASK))
     slots = spark.sparkContext.defaultParallelism
     tasks = max(1, min(slots, worth_a_task), _divide_up(total, MOST_UNITS_PER_TASK))
-    if apart and spans:
-        tasks = len(spans) * _divide_up(tasks, len(spans))
-    described = [{"tag": tag, "start": run.start, "stop": run.stop} for tag, run in spans]
-    table = constant(described, "array<struct<tag: int, start: bigint, stop: bigint>>")
-    span = table[whole_quotient(F.col("id"), longest)]
-    unit_no = span["start"] + F.col("id") % longest
+    if apart and cells:
+        tasks = len(cells) * _divide_up(tasks, len(cells))
+    table = constant(cells, "array<struct<tag: int, start: bigint, stop: bigint>>")
+    span = table[whole_quotient(F.col("id"), length)]
+    unit_no = span["start"] + F.col("id") % length
     return (
         spark.range(0, total, numPartitions=tasks)
         .where(unit_no < span["stop"])
         .select("id", span["tag"].alias(label), unit_no.alias("unit_no"))
     )
+
+
+def _cell_length(lengths: Sequence[int]) -> int:
+    """Spans lie end to end in cells of one length, short enough to leave few numbers idle."""
+    length = max([1, *lengths])
+    while length > MOST_UNITS_PER_TASK:
+        if sum(-used % length for used in lengths) <= MOST_IDLE_SHARE * sum(lengths):
+            break
+        length = _divide_up(length, 2)
+    return length

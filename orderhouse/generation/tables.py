@@ -41,7 +41,7 @@ class Generator:
     """Makes the tables of one warehouse, whole or in chunks that together equal the whole.
 
     Without a `vocabulary` the built-in lists are used. Codes are equally likely unless `weighted`
-    is set; then they follow their lists' weights.
+    is set; then they follow their lists' weights. For `wide_keys`, see `Recipe`.
     """
 
     def __init__(
@@ -50,11 +50,12 @@ class Generator:
         scale: Scale,
         vocabulary: Vocabulary | None = None,
         weighted: bool = False,
+        wide_keys: bool = False,
     ):
         self.spark = spark
         self.scale = scale
         self.vocabulary = vocabulary or Vocabulary.standard()
-        self.recipe = Recipe(scale, self.vocabulary, weighted)
+        self.recipe = Recipe(scale, self.vocabulary, weighted, wide_keys)
 
     @classmethod
     def mirroring(cls, spark: SparkSession, data_dir: str) -> Generator:
@@ -98,10 +99,12 @@ class Generator:
         spans = [(chunk_no, chunk_span(total, chunk_count, chunk_no)) for chunk_no in chosen]
         return numbered_units(self.spark, spans, "chunk_no")
 
-    def rows(self, table: Table, units: DataFrame) -> DataFrame:
+    def rows(self, table: Table, units: DataFrame, *extras: str) -> DataFrame:
         """A table's rows for some units, after the columns of `units`.
 
-        Offers also have their `slot`. Units of orders may bring their own `orderkey`.
+        Offers also have their `slot`. Units of orders may bring their own `orderkey`, and orders
+        offer `line_count` and `quantity` as `extras`.
         """
         made = _MAKERS[table](units.withColumn("state", state_at(F.col("unit_no"))), self.recipe)
-        return made.select(*units.columns, *(["slot"] if table == PARTSUPP else []), *table.columns)
+        slot = ["slot"] if table == PARTSUPP else []
+        return made.select(*units.columns, *slot, *table.columns, *extras)

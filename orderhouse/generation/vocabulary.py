@@ -34,10 +34,14 @@ class Vocabulary:
 
     @classmethod
     def from_table(cls, named_lists: DataFrame) -> Vocabulary:
-        """Read a table with `list_name`, `pos`, `token` and `weight`."""
-        rows = named_lists.select(*NAMED_LISTS.columns).take(MOST_ENTRIES + 1)
+        """Read a table with `list_name`, `pos`, `token` and `weight`.
+
+        Lists become constants of a plan, so only those that generation uses are read.
+        """
+        used = named_lists.where(named_lists["list_name"].isin(*cls.standard().lists))
+        rows = used.select(*NAMED_LISTS.columns).take(MOST_ENTRIES + 1)
         if len(rows) > MOST_ENTRIES:
-            raise VocabularyError(f"a list table may have at most {MOST_ENTRIES} rows")
+            raise VocabularyError(f"the lists in use may have at most {MOST_ENTRIES} rows")
         lists = defaultdict(dict)
         for name, position, token, weight in sorted(rows):
             lists[name][position] = Entry(token, weight)

@@ -19,9 +19,9 @@ from orderhouse.audits.primary_keys import audit_primary_keys
 from orderhouse.generation import jobs
 from orderhouse.generation.columns import with_category, with_text
 from orderhouse.generation.files import write_files
-from orderhouse.generation.invariance import GROWING_TABLES, check_invariance
+from orderhouse.generation.invariance import CHUNK_COUNTS, GROWING_TABLES, check_invariance
 from orderhouse.generation.refresh_sets import deleted_keys, new_rows
-from orderhouse.generation.scale import Scale, chunk_span
+from orderhouse.generation.scale import Scale, chunk_span, numbered_units
 from orderhouse.generation.tables import Generator
 from orderhouse.generation.vocabulary import Vocabulary, VocabularyError
 from orderhouse.schema import CUSTOMER, LINEITEM, ORDERS, PART, REGION, SUPPLIER
@@ -81,8 +81,42 @@ def test_the_far_end_of_ten_terabytes_equals_the_model(spark, table):
     assert sorted(tuples(made)) == sorted(row for unit in units for row in model(unit))
 
 
-def test_a_hundred_terabytes_reach_keys_beyond_32_bits_and_still_add_up(spark):
-    huge = Generator(spark, Scale.of_factor(100_000))
+@pytest.mark.parametrize("factor", [30_000, 100_000])
+@pytest.mark.parametrize("table", [ORDERS, LINEITEM], ids=lambda table: table.name)
+def test_the_formulas_are_the_same_at_the_largest_scales(spark, table, factor):
+    huge = Generator(spark, Scale.of_factor(factor))
+    model = getattr(Model(huge.scale.suppliers, huge.vocabulary), table.name)
+    last, columns = huge.scale.orders, fixed_columns(table)
+    made = huge.rows(table, huge.units(table, 10**9, [1, 10**9])).select(columns)
+    units = [unit for no in (1, 10**9) for unit in chunk_span(last, 10**9, no)]
+    assert sorted(tuples(made)) == sorted(row for unit in units for row in model(unit))
+    assert new_rows(huge, table, [1]).select(columns).first()[1:] == model(last + 1)[0][1:]
+
+
+def test_unequal_spans_lie_end_to_end(spark):
+    orders = Scale.of_factor(1000).orders
+    spans = [(n, chunk_span(orders, n, no + 1)) for n in CHUNK_COUNTS for no in range(n)]
+    plan = physical_plan(numbered_units(spark, spans, "chunk_count"))
+    assert 12 * orders <= int(re.search(r"Range \(0, (\d+)", plan)[1]) <= 12.6 * orders
+    spans = [(1, range(5, 3_000_005)), (2, range(0)), (3, range(1, 4))]
+    extents = numbered_units(spark, spans, "tag").groupBy("tag").agg(F.count("*"), F.sum("unit_no"))
+    assert sorted(tuples(extents)) == [(1, 3_000_000, sum(range(5, 3_000_005))), (3, 3, 6)]
+
+
+def test_refresh_inserts_are_made_without_a_shuffle(spark, small_dir):
+    assert "hashpartitioning" not in physical_plan(jobs.generate_refresh_inserts(spark, small_dir))
+
+
+def test_sets_beyond_the_thousandth_delete_what_earlier_ones_inserted(spark):
+    made = Generator(spark, Scale(100))
+    held = made.table(ORDERS).union(new_rows(made, ORDERS, [1]).select(ORDERS.columns))
+    keys = deleted_keys(made, [1000, 1001]).select(F.col("orderkey").alias("o_orderkey"))
+    assert keys.join(held, "o_orderkey").count() == 30
+
+
+def test_wide_keys_reach_beyond_32_bits_and_still_add_up(spark):
+    huge = Generator(spark, Scale.of_factor(100_000), wide_keys=True)
+    assert huge.recipe.name != Generator(spark, huge.scale).recipe.name
     last_chunk = Warehouse(spark, lambda table: huge.chunk(table, 10**9, 10**9))
     assert 2**33 < last_chunk.lineitem.agg(F.max("l_partkey")).first()[0] <= huge.scale.parts
     assert last_chunk.orders.agg(F.max("o_orderkey")).first()[0] == 4 * huge.scale.orders
