@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderhouse.operators.differences import fingerprint
 from orderhouse.operators.frames import union_all
 from orderhouse.schema import LINEITEM, ORDERS, Table
 from orderhouse.sources.refresh_files import LAYOUTS
@@ -54,3 +55,9 @@ def feed_from_files(imported: Snapshot) -> DataFrame:
 def set_numbers(feed: DataFrame) -> list[int]:
     """The sets that a feed has records of, in ascending order."""
     return sorted(set_no for (set_no,) in feed.select("set_no").distinct().collect())
+
+
+def set_digests(feed: DataFrame) -> dict[int, str]:
+    """Per set, a digest of what its records say, whatever their order."""
+    content = ["kind", "orderkey", *ORDERS.columns[1:], *LINEITEM.columns[1:]]
+    return dict(feed.groupBy("set_no").agg(fingerprint(content)).collect())

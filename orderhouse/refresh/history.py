@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderhouse.functions.arithmetic import revenue
 from orderhouse.operators.groups import first_per_key
 from orderhouse.operators.joins import mark_present
+from orderhouse.operators.membership import join_few
 from orderhouse.operators.sizing import with_known_size
 from orderhouse.plans.pricing import PRICING_GROUP, shipped_by
 from orderhouse.refresh.feed import PRECEDENCE, deletes, inserts
@@ -36,7 +37,7 @@ def line_lifetimes(stored: DataFrame, feed: DataFrame, columns: list[str]) -> Da
         .select(*LINEITEM.key, *PRECEDENCE, *columns, next_delete.alias("removed_in"))
     )
     inserted = first_per_key(candidates, [*LINEITEM.key, "removed_in"], PRECEDENCE)
-    original = stored.join(deleted, "l_orderkey", "left").select(
+    original = join_few(stored, deleted, ["l_orderkey"], "left").select(
         *columns, F.lit(BEFORE_ALL_SETS).alias("added_in"), first_delete.alias("removed_in")
     )
     return original.union(inserted.select(*columns, "set_no", "removed_in"))

@@ -10,10 +10,10 @@ from orderhouse.refresh.accounts import account_for_deletes, account_for_inserts
 from orderhouse.refresh.feed import DELETE, INSERT_KINDS
 from orderhouse.refresh.history import pricing_summary_per_set
 from orderhouse.refresh.merge import apply_files, apply_sets
-from orderhouse.refresh.segments import write_segmented
+from orderhouse.refresh.segments import write_scripts, write_segmented
 from orderhouse.sources.database import Database
 from orderhouse.sources.loading import delivery_landed, load
-from orderhouse.sources.refresh_files import read_set_keys
+from orderhouse.sources.refresh_files import read_set_keys, read_set_lines
 from orderhouse.storage.workspace import work_folder
 from orderhouse.warehouse import Warehouse
 
@@ -71,3 +71,18 @@ def write_refresh_files(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("orderkey").alias("last_key"),
         )
     )
+
+
+def write_refresh_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each set's inserts as four segments of SQL scripts, and return their statements."""
+    feed = read_input(spark, data_dir, REFRESH_FEED)
+    scripts = write_scripts(feed, work_folder(spark, "refresh_scripts"), segments=4)
+    values = F.split(F.regexp_extract("line", r"VALUES \((.*)", 1), ", ", 5)
+    return read_set_lines(spark, scripts).select(
+        "set_no",
+        "segment",
+        "kind",
+        values[0].cast("bigint").alias("orderkey"),
+        F.when(F.col("kind") == "line", values[3].cast("int")).alias("l_linenumber"),
+        F.col("line").alias("statement"),
+    )

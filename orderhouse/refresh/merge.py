@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.operators.groups import first_per_key
-from orderhouse.operators.joins import mark_present, on
+from orderhouse.operators.joins import mark_present
+from orderhouse.operators.membership import join_few
 from orderhouse.operators.sizing import with_known_size
 from orderhouse.refresh.feed import (
     INSERT_KINDS,
@@ -17,7 +18,7 @@ from orderhouse.refresh.feed import (
     deletes,
     feed_from_files,
     inserts,
-    set_numbers,
+    set_digests,
 )
 from orderhouse.schema import Table
 from orderhouse.sources.refresh_files import import_changes
@@ -37,6 +38,9 @@ def apply_sets(
     The first snapshot is a full copy, which leaves `wh` as it is. Later snapshots rewrite
     only the files that hold a deleted key. A snapshot notes its `applied_sets`, and those are
     skipped, so the call can be repeated. Unusable records go to `quarantine_<snapshot number>`.
+
+    An applied set that comes again with other records, as when one of its files was late, is
+    refused. Apply the whole feed to `wh` in a new folder then, or use the stream, which takes them.
     """
     snapshots = SnapshotFolder(wh.spark, folder)
     latest = snapshots.latest()
@@ -45,15 +49,19 @@ def apply_sets(
         feed = feed.where(F.col("set_no") >= first_set)
     if last_set is not None:
         feed = feed.where(F.col("set_no") <= last_set)
-    feed = feed.where(~F.col("set_no").isin(applied))
-    pending = set_numbers(feed)
+    digests, noted = set_digests(feed), dict(latest.notes.get("set_digests", ())) if latest else {}
+    if changed := sorted(no for no, digest in digests.items() if noted.get(no, digest) != digest):
+        raise ValueError(f"the sets {changed} were applied with other records than they have now")
+    feed, pending = feed.where(~F.col("set_no").isin(applied)), sorted(digests.keys() - applied)
     if latest and not pending:
         return latest
     if applied and pending[0] < applied[-1]:
         raise ValueError(f"set {pending[0]} cannot follow set {applied[-1]}, which is applied")
     written = _write_next_tables(wh, feed, snapshots, latest)
     base = latest.notes.get("base") if latest else wh.location
-    return snapshots.publish(written, after=latest, base=base, applied_sets=applied + pending)
+    pairs = sorted(map(list, (noted | digests).items()))
+    notes = {"base": base, "applied_sets": applied + pending, "set_digests": pairs}
+    return snapshots.publish(written, after=latest, **notes)
 
 
 def apply_files(wh: Warehouse, lines: DataFrame, folder: str, **set_range: int | None) -> Snapshot:
@@ -94,7 +102,7 @@ def merged(
     inserted = first_per_key(candidates, table.key, PRECEDENCE).toDF(
         *table.columns, "source_set", "source_record"
     )
-    survivors = (stored if rewritten is None else rewritten).join(deleted, order, "left_anti")
+    survivors = join_few(stored if rewritten is None else rewritten, deleted, order, "left_anti")
     return survivors.unionByName(inserted, allowMissingColumns=True).select(inserted.columns)
 
 
@@ -108,7 +116,8 @@ def _write_next_tables(
     for table in INSERT_KINDS:
         if table.name in earlier:
             stored = latest[table.name]
-            rewritten, untouched[table.name] = _split_by_deletes(stored, table, deleted)
+            keys = deleted.select(F.col("orderkey").alias(table.key[0]))
+            rewritten, untouched[table.name] = split_by_keys(stored, keys)
         else:
             stored = rewritten = wh[table]
         tables[table.name] = merged(stored, table, feed, deleted, rewritten)
@@ -118,12 +127,10 @@ def _write_next_tables(
     return {**earlier, **written}
 
 
-def _split_by_deletes(
-    stored: DataFrame, table: Table, deleted: DataFrame
-) -> tuple[DataFrame, list[str]]:
-    """The rows of the files that hold a deleted key, and the paths of all other files."""
-    keys = stored.select(table.key[0], F.col("_metadata.file_path").alias("file"))
-    hits = keys.join(deleted, on(**{table.key[0]: "orderkey"}), "left_semi")
+def split_by_keys(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows of the files that hold one of some keys, and the paths of all other files."""
+    placed = stored.select(*keys.columns, F.col("_metadata.file_path").alias("file"))
+    hits = join_few(placed, keys, keys.columns, "left_semi")
     hit = {urlsplit(uri).path for (uri,) in hits.select("file").distinct().collect()}
     touched, untouched = [], []
     for uri in sorted(stored.inputFiles()):

@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderhouse.functions.text import holds_any
+from orderhouse.operators.frames import union_all
 from orderhouse.operators.groups import first_per_key
 from orderhouse.operators.joins import join_summary
 from orderhouse.operators.positions import with_positions
-from orderhouse.refresh.feed import DELETE, INSERT_KINDS, defect, inserts
+from orderhouse.refresh.feed import DELETE, INSERT_KINDS, defect, inserts, set_numbers
+from orderhouse.sources import insert_script
 from orderhouse.sources.delimited import blank_reserved
+from orderhouse.sources.formats import INSERT
+from orderhouse.sources.lines import UNWRITABLE
 from orderhouse.sources.refresh_files import delete_segment, insert_segment, write_sets
+from orderhouse.storage.drafts import Draft
 
 
 def write_segmented(
@@ -21,13 +27,38 @@ def write_segmented(
     Segments are ranges of order keys, so a line stays with its order. Pipes and line breaks in
     texts become spaces. Sets that the feed lacks stay in `folder` as they are.
     """
+    changes = _segmented(feed, insert_segments, delete_segments)
+    blanked = {kind: blank_reserved(changes[kind], table) for table, kind in INSERT_KINDS.items()}
+    write_sets(changes | blanked, folder)
+
+
+def write_scripts(feed: DataFrame, folder: str, segments: int) -> str:
+    """Like `write_segmented`, but only the inserts, as SQL scripts. Returns the scripts' folder.
+
+    Records with a line break in a text go to `<folder>/quarantine`, which is also kept per set.
+    """
+    changes, fitting, refused = _segmented(feed, segments, segments), {}, []
+    for table, kind in INSERT_KINDS.items():
+        has_break = holds_any(table.text_columns, insert_script.RESERVED)
+        fitting[kind] = changes[kind].where(~has_break)
+        refused.append(changes[kind].where(has_break).withColumn("kind", F.lit(kind)))
+    draft = Draft(feed.sparkSession, f"{folder}/quarantine")
+    rows = union_all(refused, fill=True).withColumn("reason", F.lit(UNWRITABLE))
+    rows.write.partitionBy("set_no").parquet(draft / "sets")
+    for set_no in set_numbers(feed):
+        draft.publish(f"sets/set_no={set_no}", f"set_no={set_no}")
+    write_sets(fitting, f"{folder}/scripts", INSERT)
+    return f"{folder}/scripts"
+
+
+def _segmented(feed: DataFrame, insert_segments: int, delete_segments: int) -> dict[str, DataFrame]:
     placed = _segment_of_keys(feed, insert_segments, delete_segments)
     changes = {DELETE: placed.where("is_delete")}
     for table, kind in INSERT_KINDS.items():
         records = first_per_key(inserts(feed, table), ["set_no", *table.key], ["record_id"])
         segments = placed.where("NOT is_delete").withColumnRenamed("orderkey", table.key[0])
-        changes[kind] = blank_reserved(records, table).join(segments, ["set_no", table.key[0]])
-    write_sets(changes, folder)
+        changes[kind] = records.join(segments.drop("is_delete"), ["set_no", table.key[0]])
+    return changes
 
 
 def _segment_of_keys(feed: DataFrame, insert_segments: int, delete_segments: int) -> DataFrame:
