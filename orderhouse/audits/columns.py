@@ -19,13 +19,19 @@ def audit_columns(wh: Warehouse) -> DataFrame:
     )
 
 
-def _measures(wh: Warehouse, table: Table, field: Field) -> dict[str, str]:
-    name, oversized, longest = field.name, "0L", "int(NULL)"
+def is_oversized(rows: DataFrame, field: Field) -> str:
+    """SQL for whether a value is too long or too large for its declaration."""
     if field.type == TEXT:
-        oversized, longest = f"count_if(length({name}) > {field.length})", f"max(length({name}))"
-    elif field.type == DECIMAL and (name, DECIMAL) not in wh[table].dtypes:
-        # Only a column that is stored in a wider type than the declared one can be out of range.
-        oversized = f"count_if(abs({name}) >= {10**WHOLE_DIGITS})"
+        return f"length({field.name}) > {field.length}"
+    # Only a column that is stored in a wider type than the declared one can be out of range.
+    if field.type == DECIMAL and (field.name, DECIMAL) not in rows.dtypes:
+        return f"abs({field.name}) >= {10**WHOLE_DIGITS}"
+    return "false"
+
+
+def _measures(wh: Warehouse, table: Table, field: Field) -> dict[str, str]:
+    name, oversized = field.name, f"count_if({is_oversized(wh[table], field)})"
+    longest = f"max(length({name}))" if field.type == TEXT else "int(NULL)"
     return {
         "table_name": f"'{table.name}'",
         "column_name": f"'{name}'",

@@ -15,6 +15,7 @@ from orderhouse.audits.primary_keys import repeated_keys, versions
 from orderhouse.functions.arithmetic import sum_or_zero
 from orderhouse.operators.frames import aggregate_each
 from orderhouse.operators.joins import join_summary
+from orderhouse.operators.membership import join_few
 from orderhouse.operators.sizing import fits_broadcast, with_known_size
 from orderhouse.schema import FOREIGN_KEYS, TABLES, ForeignKey, Table
 from orderhouse.session import in_parallel
@@ -106,7 +107,7 @@ def _judge_rows(rows: DataFrame, table: Table, repeated: DataFrame | None) -> Da
         ),
     )
     settled = join_summary(contested, rivals, key).select(*table.columns, F.inline(shares))
-    uncontested = rows.join(repeated, key, "left_anti").withColumns(verdict)
+    uncontested = join_few(rows, repeated, key, "left_anti").withColumns(verdict)
     return settled.where("copies > 0").unionByName(uncontested)
 
 

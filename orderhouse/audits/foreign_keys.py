@@ -12,7 +12,9 @@ from orderhouse.functions.arithmetic import sum_or_zero
 from orderhouse.functions.literals import constant
 from orderhouse.operators.frames import literal_rows
 from orderhouse.operators.joins import on
+from orderhouse.operators.membership import join_few
 from orderhouse.schema import CUSTOMER, FOREIGN_KEYS, ORDERS, PART, SUPPLIER, ForeignKey
+from orderhouse.storage.workspace import stage
 from orderhouse.warehouse import Warehouse
 
 # Parents that are expected to be in use, unlike a nation or an offer.
@@ -27,7 +29,9 @@ def names_parent(link: ForeignKey) -> list[Column]:
 def orphan_rows(wh: Warehouse, link: ForeignKey) -> DataFrame:
     """The child rows that name a parent which does not exist. A null names nothing."""
     children = wh[link.child].dropna(subset=link.columns)
-    return children.join(wh[link.parent], names_parent(link), "left_anti")
+    named = children.groupBy(*link.columns).count()
+    missing = stage(named.join(wh[link.parent], names_parent(link), "left_anti"), "missing_keys")
+    return join_few(children, missing, link.columns, "left_semi")
 
 
 def audit_foreign_keys(wh: Warehouse) -> DataFrame:

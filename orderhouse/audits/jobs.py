@@ -12,6 +12,7 @@ from orderhouse.audits.control_copies import verify_copies
 from orderhouse.audits.foreign_keys import audit_foreign_keys, audit_unused_parents
 from orderhouse.audits.primary_keys import audit_primary_keys
 from orderhouse.audits.tolerance import classes_from_lists
+from orderhouse.audits.violations import FINDINGS, save_violations
 from orderhouse.inputs import LANDING_LINES, NAMED_LISTS, RESULT_LINES, read_input
 from orderhouse.schema import ORDERS
 from orderhouse.sources.lines import lines_of
@@ -39,6 +40,12 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_columns(Warehouse.from_folder(spark, data_dir))
 
 
+def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save all rows that break a declaration, and list every violation by key, rule and subject."""
+    wh = Warehouse.from_folder(spark, data_dir)
+    return save_violations(wh, work_folder(spark, "violations"))[FINDINGS]
+
+
 def check_line_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines keep each rule on ranges, prices, dates and flags."""
     return audit_line_rules(Warehouse.from_folder(spark, data_dir))

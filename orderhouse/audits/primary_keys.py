@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderhouse.functions.arithmetic import sum_or_zero
 from orderhouse.operators.frames import union_all
 from orderhouse.operators.joins import regroup
+from orderhouse.operators.membership import join_few
 from orderhouse.plans.reports import row_counts
 from orderhouse.schema import TABLES, Table
 from orderhouse.storage.files import Folder
@@ -49,7 +50,7 @@ def repeated_keys(wh: Warehouse) -> dict[Table, DataFrame]:
 
 def versions(rows: DataFrame, table: Table, keys: DataFrame) -> DataFrame:
     """The different rows that have one of the `keys`, each with its number of `copies`."""
-    sharing = rows.join(keys, list(table.key), "left_semi")
+    sharing = join_few(rows, keys, table.key, "left_semi")
     return regroup(sharing, table.columns, F.count("*").alias("copies"))
 
 
