@@ -30,7 +30,7 @@ def compacting(
         if parts:
             touched = {f"part={value}" for (value,) in batch.select(part).distinct().collect()}
             earlier = (stored for name, stored in parts.items() if name in touched)
-            batch = batch.unionByName(_read_parts(spark, earlier, ddl))
+            batch = batch.unionByName(read_parts(spark, earlier, ddl))
         written = Folder(spark, snapshots.new_path("parts"))
         compact(batch).withColumn("part", part).write.partitionBy("part").parquet(written.path)
         return parts | {name: StoredTable(written / name, ddl) for name in written.names()}
@@ -41,9 +41,10 @@ def compacting(
 def kept_records(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
     """The records of all parts as of the last finished batch."""
     latest = SnapshotFolder(spark, folder).latest()
-    return _read_parts(spark, latest.tables.values() if latest else (), ddl)
+    return read_parts(spark, latest.tables.values() if latest else (), ddl)
 
 
-def _read_parts(spark: SparkSession, parts: Iterable[StoredTable], ddl: str) -> DataFrame:
+def read_parts(spark: SparkSession, parts: Iterable[StoredTable], ddl: str) -> DataFrame:
+    """The rows of any number of stored parts."""
     paths = [stored.path for stored in parts]
     return spark.read.schema(ddl).parquet(*paths) if paths else literal_rows(spark, [], ddl)

@@ -13,7 +13,7 @@ from orderhouse.sources.lines import lines_of
 from orderhouse.storage.workspace import work_folder
 from orderhouse.streaming.assembly import current_assembly, maintain_assembly
 from orderhouse.streaming.loading import load_continuously, loaded_lines
-from orderhouse.streaming.orders import deciding_records, maintain_orders, publish_orders
+from orderhouse.streaming.orders import current_orders, deciding_records, maintain_orders
 from orderhouse.streaming.pricing import current_summary, maintain_summary
 from orderhouse.streaming.running import catch_up, read_stream
 from orderhouse.warehouse import Warehouse, table_path
@@ -27,7 +27,7 @@ def stream_load_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the bulk delivery's order lines as they land, and account for each file."""
     lines = lines_of(_input_stream(spark, data_dir, LANDING_LINES), "bulk", LINEITEM)
     folder = work_folder(spark, "streamed_load")
-    catch_up(spark, load_continuously(lines, LINEITEM, folder))
+    catch_up(load_continuously(lines, LINEITEM, folder))
     is_loaded = F.col("reason").isNull()
     return (
         loaded_lines(spark, LINEITEM, folder)
@@ -44,7 +44,7 @@ def stream_pricing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly pricing summary after all order lines have streamed in."""
     lines = read_stream(spark, table_path(data_dir, LINEITEM), LINEITEM)
     folder = work_folder(spark, "streamed_summary")
-    catch_up(spark, maintain_summary(lines, folder))
+    catch_up(maintain_summary(lines, folder))
     return current_summary(spark, folder)
 
 
@@ -52,14 +52,14 @@ def stream_apply_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the orders current from the feed, and tell the fate of every key that it names."""
     stored = Warehouse.from_folder(spark, data_dir).orders
     folder = work_folder(spark, "streamed_orders")
-    catch_up(spark, maintain_orders(_input_stream(spark, data_dir, REFRESH_FEED), folder))
+    catch_up(maintain_orders(_input_stream(spark, data_dir, REFRESH_FEED), stored, folder))
     named = deciding_records(spark, folder).select("orderkey").distinct()
     state = (
         F.when(F.col("o_orderkey").isNull(), "absent")
         .when(F.col("source_record").isNull(), "original")
         .otherwise("inserted")
     )
-    return named.join(publish_orders(stored, folder), on(orderkey="o_orderkey"), "left").select(
+    return named.join(current_orders(stored, folder), on(orderkey="o_orderkey"), "left").select(
         "orderkey", state.alias("state"), "source_record", "o_custkey", "o_totalprice"
     )
 
@@ -67,5 +67,5 @@ def stream_apply_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the feed's new orders with their lines, and show which still lack a side."""
     folder = work_folder(spark, "streamed_assembly")
-    catch_up(spark, maintain_assembly(_input_stream(spark, data_dir, REFRESH_FEED), folder))
+    catch_up(maintain_assembly(_input_stream(spark, data_dir, REFRESH_FEED), folder))
     return current_assembly(spark, folder)

@@ -2,54 +2,84 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderhouse.inputs import REFRESH_FEED
 from orderhouse.operators.groups import first_per_key
+from orderhouse.operators.membership import join_few
 from orderhouse.refresh.feed import DELETE, INSERT_KINDS
-from orderhouse.refresh.merge import last_deletes, merged
+from orderhouse.refresh.merge import last_deletes, merged, split_by_keys
 from orderhouse.schema import ORDERS
-from orderhouse.storage.snapshots import SnapshotFolder
-from orderhouse.streaming.compaction import compacting, kept_records
+from orderhouse.storage.snapshots import Snapshot, SnapshotFolder, StoredTable
+from orderhouse.storage.workspace import stage, unique_name
+from orderhouse.streaming.compaction import read_parts
+from orderhouse.streaming.running import publishing
 
-# A set's order keys tend to be neighbours, so records are kept in parts by key range.
-KEY_RANGE_BITS = 28
-PARTS = 256
+# Each batch appends its records as a log of its own. So many logs are compacted into one.
+MOST_LOGS = 16
 
 
-def maintain_orders(feed: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep, in `folder`, the order and delete records that can still decide an order's fate.
+def maintain_orders(feed: DataFrame, stored: DataFrame, folder: str) -> DataStreamWriter:
+    """Publish in `folder`, with every batch, the `stored` orders as all records so far leave them.
 
-    Those are a key's last delete and its first insert in each later set: a delete that is still on
-    its way may yet bring one of them into force. A batch never rewrites the stored orders.
+    A batch works out the keys that it names afresh, from `stored` and from their records, so a late
+    record is as good as a punctual one. After the first batch only the files that hold such a key
+    are rewritten. The table is plain Parquet, and `Warehouse.open` finds it in the folder.
     """
-    records = feed.where(F.col("kind").isin(INSERT_KINDS[ORDERS], DELETE))
+
+    def add_batch(
+        batch: DataFrame, latest: Snapshot | None, snapshots: SnapshotFolder
+    ) -> dict[str, StoredTable]:
+        spark = snapshots.spark
+        added = snapshots.write({unique_name("records"): _still_deciding(batch)})
+        logs = _logs(latest) | added
+        if len(logs) > MOST_LOGS:
+            logs = snapshots.write({unique_name("records"): _still_deciding(_read(spark, logs))})
+
+        named = stage(_read(spark, added).select("orderkey").distinct(), "named_keys")
+        records = join_few(_read(spark, logs), named, ["orderkey"], "left_semi")
+        keys = named.toDF(*ORDERS.key)
+        originals = join_few(stored, keys, ORDERS.key, "left_semi")
+        decided = merged(originals, ORDERS, records, last_deletes(records))
+
+        rest, untouched = split_by_keys(latest[ORDERS.name], keys) if latest else (stored, [])
+        others = join_few(rest, keys, ORDERS.key, "left_anti")
+        rows = decided.unionByName(others, allowMissingColumns=True)
+        (written,) = snapshots.write({ORDERS.name: rows}).values()
+        return logs | {ORDERS.name: written._replace(shared_files=tuple(untouched))}
+
+    changes = feed.where(F.col("kind").isin(INSERT_KINDS[ORDERS], DELETE))
     columns = ("orderkey", "set_no", "kind", "record_id", *ORDERS.columns[1:])
-    part = F.pmod(F.shiftright("orderkey", KEY_RANGE_BITS), PARTS)
-    return compacting(records.select(*columns), folder, part, _still_deciding)
+    return publishing(changes.select(*columns), folder, add_batch)
 
 
 def deciding_records(spark: SparkSession, folder: str) -> DataFrame:
     """The kept records as of the last finished batch, in the layout of the feed."""
-    return kept_records(spark, folder, REFRESH_FEED.ddl)
+    return _read(spark, _logs(SnapshotFolder(spark, folder).latest()))
 
 
 def current_orders(stored: DataFrame, folder: str) -> DataFrame:
-    """All columns of all orders as of the last finished batch, with each insert's source."""
-    records = deciding_records(stored.sparkSession, folder)
-    return merged(stored, ORDERS, records, last_deletes(records))
+    """The table that the last finished batch published, or before any batch the stored orders."""
+    if latest := SnapshotFolder(stored.sparkSession, folder).latest():
+        return latest[ORDERS.name]
+    return stored.selectExpr("*", "int(NULL) AS source_set", "bigint(NULL) AS source_record")
+
+
+def _logs(snapshot: Snapshot | None) -> dict[str, StoredTable]:
+    tables = snapshot.tables if snapshot else {}
+    return {name: table for name, table in tables.items() if name != ORDERS.name}
 
 
-def publish_orders(stored: DataFrame, folder: str) -> DataFrame:
-    """Write the current orders as a plain table, for readers that do not use this library."""
-    snapshots = SnapshotFolder(stored.sparkSession, f"{folder}/published")
-    written = snapshots.write({ORDERS.name: current_orders(stored, folder)})
-    return snapshots.publish(written, after=snapshots.latest())[ORDERS.name]
+def _read(spark: SparkSession, logs: Mapping[str, StoredTable]) -> DataFrame:
+    return read_parts(spark, logs.values(), REFRESH_FEED.ddl)
 
 
 def _still_deciding(records: DataFrame) -> DataFrame:
+    """A key's last delete, and its first insert of each later set, which a late delete may free."""
     set_no, is_delete = F.col("set_no"), F.col("kind") == DELETE
     # After the grouping, an order has at most two records per set.
     last_delete = F.max(F.when(is_delete, set_no)).over(Window.partitionBy("orderkey"))

@@ -14,6 +14,7 @@ from orderhouse.storage.snapshots import Snapshot, SnapshotFolder, StoredTable
 from orderhouse.streaming.running import publishing
 
 GROUP = ("ship_month", *PRICING_GROUP)
+LANES = 256
 SUMMARY_DDL = (
     "ship_month date, l_returnflag string, l_linestatus string, count_order bigint, "
     "sum_qty decimal(38,2), sum_disc_price decimal(38,4), sum_charge decimal(38,6)"
@@ -23,18 +24,18 @@ SUMMARY_DDL = (
 def maintain_summary(lines: DataFrame, folder: str, days_back: int = 90) -> DataStreamWriter:
     """Keep the summary in `folder` current. Copies of a line count once, however late they come.
 
-    Copies are recognised by an aggregate that remembers the first and last batch a line was
-    in: it is new while the two are the same. Unlike `dropDuplicates`, an aggregate merges copies
-    before the shuffle, so a flood of one line does not land in one task.
+    The stream's state knows every line seen. Copies are first dropped within each of several lanes,
+    so that a flood of one line does not land in one task.
     """
-    values = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
-    sightings = (
+    line = [*LINEITEM.key, *GROUP, "l_quantity", "l_extendedprice", "l_discount", "l_tax"]
+    new_lines = (
         lines.where(shipped_by(days_back))
-        .withColumns({"ship_month": F.trunc("l_shipdate", "month"), "batch": F.current_timestamp()})
-        .groupBy(*LINEITEM.key, *GROUP, *values)
-        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
+        .withColumn("ship_month", F.trunc("l_shipdate", "month"))
+        .select(*line, (F.spark_partition_id() % LANES).alias("lane"))
+        .dropDuplicates()
+        .dropDuplicates(line)
     )
-    return publishing(sightings, folder, _add_batch).outputMode("update")
+    return publishing(new_lines, folder, _add_batch)
 
 
 def current_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,8 +48,7 @@ def _add_batch(
     batch: DataFrame, latest: Snapshot | None, snapshots: SnapshotFolder
 ) -> dict[str, StoredTable]:
     totals = (
-        batch.where("is_new")
-        .groupBy(*GROUP, "l_discount", "l_tax")
+        batch.groupBy(*GROUP, "l_discount", "l_tax")
         .agg(
             F.count("*").alias("count_order"),
             F.sum("l_quantity").alias("sum_qty"),

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from orderhouse.schema import Table
 from orderhouse.storage.snapshots import Snapshot, SnapshotFolder, StoredTable
@@ -24,42 +23,33 @@ STATE_ON_DISK = {
 # Given a batch and the snapshot so far, writes and returns the tables of the next snapshot.
 Step = Callable[[DataFrame, Snapshot | None, SnapshotFolder], Mapping[str, StoredTable]]
 
-_starting = threading.Lock()
-
 
 def read_stream(
     spark: SparkSession, path: str, table: Table, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that are or arrive at `path`. A backlog comes in bounded batches."""
     parent, name = path.rstrip("/").rsplit("/", 1)
-    reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = _session_for_stream(spark).readStream.schema(table.ddl)
+    reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # As a pattern, the path may be a single file as well as a folder.
     return reader.parquet(f"{parent}/{{{name}}}")
 
 
-def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream. Its state goes to disk, not the heap, unless the session says otherwise.
-
-    A stream copies the session's settings as it starts, so the defaults are set only meanwhile.
-    """
-    defaults = dict(STATE_ON_DISK)
+def _session_for_stream(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which state goes to disk, unless the session says otherwise."""
+    own, defaults = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession()), {}
     if runs_in_one_process(spark):
         # A stream cannot merge small partitions at run time, and each has a store of its own.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        try:
-            return writer.start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
-def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+    for name, value in (STATE_ON_DISK | defaults).items():
+        if own.conf.get(name, None) is None:
+            own.conf.set(name, value)
+    return own
+
+
+def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the stream's saved progress, then stop."""
-    start(spark, writer.trigger(availableNow=True)).awaitTermination()
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def publishing(stream: DataFrame, folder: str, step: Step) -> DataStreamWriter:

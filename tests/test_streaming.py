@@ -13,7 +13,8 @@ from orderhouse.inputs import LANDING_LINES, REFRESH_FEED, input_path, read_inpu
 from orderhouse.refresh.merge import apply_sets
 from orderhouse.schema import LINEITEM
 from orderhouse.storage.snapshots import SnapshotFolder
-from orderhouse.streaming import jobs
+from orderhouse.storage.workspace import stage
+from orderhouse.streaming import jobs, orders
 from orderhouse.streaming.assembly import current_assembly, maintain_assembly
 from orderhouse.streaming.loading import load_continuously, loaded_lines
 from orderhouse.streaming.orders import current_orders, maintain_orders
@@ -33,7 +34,7 @@ def trickle(spark, source, table, workspace: Path, maintain, run=catch_up) -> st
         for part in delivery:
             pq.write_table(rows.take(list(range(part, len(rows), 4))), inbox / f"{part}.parquet")
         stream = read_stream(spark, str(inbox), table, bytes_per_batch=1)
-        run(spark, maintain(stream, folder=folder))
+        run(maintain(stream, folder=folder))
     return folder
 
 
@@ -53,12 +54,12 @@ def with_crashes(monkeypatch):
         maybe_crash((notes.get("batch_id"), "after"))
         return published
 
-    def run(spark, writer):
+    def run(writer):
         try:
-            catch_up(spark, writer)
+            catch_up(writer)
         except StreamingQueryException as error:
             assert "planned crash" in str(error)
-            catch_up(spark, writer)
+            catch_up(writer)
 
     monkeypatch.setattr(SnapshotFolder, "publish", unreliable)
     yield run
@@ -87,11 +88,13 @@ def test_copies_of_a_line_count_once_across_batches(spark, hostile_dir, tmp_path
 
 
 def test_streamed_orders_equal_those_of_the_batch_refresh(
-    spark, hostile_dir, tmp_path, with_crashes
+    spark, hostile_dir, tmp_path, with_crashes, monkeypatch
 ):
     source = input_path(hostile_dir, REFRESH_FEED)
-    folder = trickle(spark, source, REFRESH_FEED, tmp_path, maintain_orders, with_crashes)
     wh = Warehouse.from_folder(spark, hostile_dir)
+    monkeypatch.setattr(orders, "MOST_LOGS", 2)
+    maintain = partial(maintain_orders, stored=wh.orders)
+    folder = trickle(spark, source, REFRESH_FEED, tmp_path, maintain, with_crashes)
     batch = apply_sets(wh, read_input(spark, hostile_dir, REFRESH_FEED), str(tmp_path / "batch"))
     assert in_any_order(current_orders(wh.orders, folder)) == in_any_order(batch["orders"])
 
@@ -112,9 +115,24 @@ def test_a_batch_rewrites_only_the_parts_that_it_has_records_of(spark, tmp_path)
     def deliver(record_id, *set_nos):
         records = [{"set_no": no, "record_id": record_id, "kind": "order"} for no in set_nos]
         pq.write_table(arrow_table(REFRESH_FEED, records), inbox / f"{record_id}.parquet")
-        catch_up(spark, maintain_assembly(read_stream(spark, str(inbox), REFRESH_FEED), folder))
+        catch_up(maintain_assembly(read_stream(spark, str(inbox), REFRESH_FEED), folder))
         return SnapshotFolder(spark, folder).latest().tables
 
     before, after = deliver(7, 1, 2), deliver(3, 2)
     assert {name for name in after if after[name] != before[name]} == {"part=2"}
     assert current_assembly(spark, folder).count() == 2
+
+
+def test_orders_can_be_read_between_batches_and_mostly_stay_in_place(spark, tiny_dir, tmp_path):
+    inbox, folder = tmp_path / "in", str(tmp_path / "out")
+    inbox.mkdir()
+    stored = stage(Warehouse.from_folder(spark, tiny_dir).orders.repartition(6), "orders")
+    files = []
+    for number, order in enumerate(stored.take(2), start=1):
+        record = {"set_no": 1, "record_id": number, "kind": "delete", "orderkey": order.o_orderkey}
+        pq.write_table(arrow_table(REFRESH_FEED, [record]), inbox / f"{number}.parquet")
+        catch_up(maintain_orders(read_stream(spark, str(inbox), REFRESH_FEED), stored, folder))
+        current = Warehouse.open(spark, folder).orders
+        assert current.count() == stored.count() - number
+        files.append(set(current.inputFiles()))
+    assert len(files[0]) > 2 and len(files[0] - files[1]) == 1
