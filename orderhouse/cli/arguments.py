@@ -10,6 +10,7 @@ from orderhouse.cli import commands
 from orderhouse.generation.scale import Scale
 from orderhouse.plans.catalogue import QUERIES, parse_parameter
 from orderhouse.schema import TABLES, table_named
+from orderhouse.sources.formats import DELIMITED, RENDERERS
 
 
 def setting(text: str) -> tuple[str, str]:
@@ -50,21 +51,23 @@ def build_parser() -> ArgumentParser:
     generator.add_argument("--scale", type=scale_factor, required=True, help="1 is about 1 GB")
     generator.add_argument("--lists", help="a Parquet table of lists to replace the built-in ones")
     generator.add_argument("--weighted", action="store_true", help="draw codes by their weights")
+    generator.add_argument("--wide-keys", action="store_true", help="draw keys with 64 bits")
     output.add_argument("output", help="the folder to write to")
     tables.add_argument("--tables", type=table_named, nargs="+", default=TABLES)
-    text.add_argument("--format", choices=commands.FORMATS, default="delimited")
+    text.add_argument("--format", choices=RENDERERS, default=DELIMITED)
 
     option = command(commands.generate, generator, output, tables, text)
     option("--chunks", type=int, default=1, help="the number of chunks of each growing table")
     option("--chunk", type=int, help="make only this chunk")
     option("--force", action="store_true", help="replace finished chunks")
 
-    option = command(commands.generate_refresh, generator, output)
+    option = command(commands.generate_refresh, generator, output, text)
     option("--sets", type=int, nargs="+", default=[1])
     option("--insert-segments", type=int, default=1)
     option("--delete-segments", type=int, default=1)
 
-    option = command(commands.load, text)
+    option = command(commands.load)
+    option("--format", choices=commands.PARSERS, default=DELIMITED)
     option("files", help="a folder of <table>.tbl files")
     option("output", help="the folder of the database's tables")
     option("--database", default="orderhouse")
@@ -80,7 +83,7 @@ def build_parser() -> ArgumentParser:
     option("--database", default="orderhouse")
 
     option = command(commands.export, warehouse, output, tables)
-    option("--format", choices=commands.EXPORTS, default="delimited")
+    option("--format", choices=[*RENDERERS, "columns"], default=DELIMITED)
 
     command(commands.export_jdbc, warehouse)
 
@@ -103,6 +106,7 @@ def build_parser() -> ArgumentParser:
 
     option = command(commands.audit, warehouse)
     option("--checks", nargs="+", choices=commands.AUDITS, default=commands.AUDITS)
+    option("--output", help="also save all results and all offending rows in this folder")
 
     command(commands.enforce, warehouse, output)
 
@@ -117,11 +121,11 @@ def build_parser() -> ArgumentParser:
     option("systems", type=setting, nargs="+", metavar="NAME=FOLDER", help="expected ones first")
 
     option = command(commands.qualify, output)
-    option("--published", help="a folder of published answer sets to compare in full")
+    option("--published", help="a folder of answer sets to use instead of the built-in")
 
     option = command(commands.sessions, warehouse)
     option("feed", help="a Parquet feed of refresh records")
-    option("output", help="a new folder for the refreshed snapshots")
+    option("output", help="a new folder for the refreshed snapshots and the log")
     option("--users", type=int, default=3)
     option("--refreshes", type=int, default=2)
 

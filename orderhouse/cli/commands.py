@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from argparse import Namespace
-from functools import partial
 from itertools import combinations
 from random import Random
 
@@ -16,6 +15,7 @@ from orderhouse.audits.constraints import describe_enforcement, enforce_constrai
 from orderhouse.audits.foreign_keys import audit_foreign_keys
 from orderhouse.audits.primary_keys import audit_primary_keys
 from orderhouse.audits.tolerance import standard_classes
+from orderhouse.audits.violations import save_violations
 from orderhouse.generation.files import write_files
 from orderhouse.generation.refresh_sets import write_refresh_sets
 from orderhouse.generation.tables import Generator
@@ -27,8 +27,11 @@ from orderhouse.refresh.merge import apply_files, apply_sets
 from orderhouse.registry import all_jobs
 from orderhouse.sources import clustered, columns, delimited, insert_script, jdbc, loading
 from orderhouse.sources.answer_sets import write_answer_set
+from orderhouse.sources.bulk_export import export_tables
 from orderhouse.sources.database import Database
+from orderhouse.sources.formats import DELIMITED, INSERT
 from orderhouse.sources.lines import read_lines
+from orderhouse.storage.drafts import Draft
 from orderhouse.storage.workspace import stage
 from orderhouse.warehouse import Warehouse
 from orderhouse.workflows import qualification
@@ -39,13 +42,8 @@ from orderhouse.workflows.random_parameters import Choices, draw_parameters
 from orderhouse.workflows.report_suite import run_reports
 
 PRINTED_ROWS = 200
-FORMATS = {"delimited": delimited.parse, "insert": insert_script.parse}
-EXPORTS = {
-    "delimited": delimited.export,
-    "delimited-without-final-pipe": partial(delimited.export, final_pipe=False),
-    "insert": insert_script.export,
-    "columns": columns.split_columns,
-}
+PARSERS = {DELIMITED: delimited.parse, INSERT: insert_script.parse}
+OTHER_EXPORTS = {INSERT: insert_script.export, "columns": columns.split_columns}
 # Each audit, and which of its result rows show a fault.
 AUDITS = {
     "primary-keys": (audit_primary_keys, "repeated_keys > 0"),
@@ -69,11 +67,18 @@ def _show_check(results: DataFrame, is_fault: str, title: str | None = None) ->
     return int(not results.where(is_fault).isEmpty())
 
 
+def _saved(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Keep a whole result, of which only the first rows are printed, as `<folder>/<name>`."""
+    draft = Draft(rows.sparkSession, folder)
+    rows.write.parquet(draft / name)
+    return rows.sparkSession.read.schema(rows.schema).parquet(draft.publish(name))
+
+
 def _generator(spark: SparkSession, args: Namespace) -> Generator:
     vocabulary = Vocabulary.standard()
     if args.lists:
         vocabulary = vocabulary.taking(Vocabulary.from_table(spark.read.parquet(args.lists)))
-    return Generator(spark, args.scale, vocabulary, args.weighted)
+    return Generator(spark, args.scale, vocabulary, args.weighted, args.wide_keys)
 
 
 def generate(spark: SparkSession, args: Namespace) -> None:
@@ -86,12 +91,12 @@ def generate(spark: SparkSession, args: Namespace) -> None:
 def generate_refresh(spark: SparkSession, args: Namespace) -> None:
     """Generate refresh sets as segmented text files."""
     segments = (args.insert_segments, args.delete_segments)
-    write_refresh_sets(_generator(spark, args), args.output, args.sets, *segments)
+    write_refresh_sets(_generator(spark, args), args.output, args.sets, *segments, args.format)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load text files into the eight tables of a database."""
-    parse = FORMATS[args.format]
+    parse = PARSERS[args.format]
     _show(loading.load_folder(spark, args.files, args.database, args.output, parse).report())
 
 
@@ -113,8 +118,11 @@ def provision(spark: SparkSession, args: Namespace) -> None:
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write tables as text files, or as one output per column."""
     wh = Warehouse.open(spark, args.warehouse)
-    for table in args.tables:
-        print(EXPORTS[args.format](wh[table], table, args.output))
+    if args.format in OTHER_EXPORTS:
+        for table in args.tables:
+            print(OTHER_EXPORTS[args.format](wh[table], table, args.output))
+    else:
+        print(export_tables(wh, args.output, args.tables, final_pipe=args.format == DELIMITED))
 
 
 def export_jdbc(spark: SparkSession, args: Namespace) -> None:
@@ -136,7 +144,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
     wh = Warehouse.open(spark, args.warehouse)
     preset = STANDARD_PLACES if args.standard_places else {}
     if args.seed is not None:
-        preset = draw_parameters(Random(args.seed), Choices.found_in(wh))
+        preset = draw_parameters(Random(args.seed), Choices.drawn_from(wh, args.seed))
     parameters = {query_no: dict(given) for query_no, given in preset.items()}
     for query_no, name, value in args.set:
         parameters.setdefault(query_no, {})[name] = value
@@ -162,8 +170,11 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 def audit(spark: SparkSession, args: Namespace) -> int:
     """Check keys, columns and business rules."""
     wh = Warehouse.open(spark, args.warehouse).pinned()
-    chosen = ((name, *AUDITS[name]) for name in args.checks)
-    return max(_show_check(run(wh), is_fault, name) for name, run, is_fault in chosen)
+    results = {name: AUDITS[name][0](wh) for name in args.checks}
+    if args.output:
+        results = {name: _saved(rows, args.output, name) for name, rows in results.items()}
+        save_violations(wh, f"{args.output}/violations")
+    return max(_show_check(rows, AUDITS[name][1], name) for name, rows in results.items())
 
 
 def enforce(spark: SparkSession, args: Namespace) -> None:
@@ -207,7 +218,8 @@ def sessions(spark: SparkSession, args: Namespace) -> None:
     """Time several users' queries while refresh sets are being applied."""
     feed = spark.read.schema(REFRESH_FEED.ddl).parquet(args.feed)
     wh = Warehouse.open(spark, args.warehouse)
-    _show(run_sessions(wh, feed, args.output, args.users, args.refreshes).drop("fingerprint"))
+    log = run_sessions(wh, feed, args.output, args.users, args.refreshes)
+    _show(_saved(log, args.output, "log").drop("fingerprint"))
 
 
 def job(spark: SparkSession, args: Namespace) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from datetime import date, timedelta
 from operator import ge, le
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderhouse import schema
 from orderhouse.functions.dates import add_months, day_literal
+from orderhouse.operators.differences import fingerprint
 from orderhouse.operators.joins import HotKeys
 from orderhouse.schema import TABLES, YEAR_PARTITIONS, Table
 from orderhouse.storage.files import Folder
@@ -113,6 +115,15 @@ class Warehouse:
         keys = (name for name in table.columns if name.endswith("key"))
         return self._hot_keys.setdefault(table, HotKeys(self[table], *keys))
 
+    def identity(self) -> str:
+        """A text that changes with the tables: it digests their files' names, sizes and times."""
+        files = {table: self[table].inputFiles() for table in TABLES}
+        parts = [str(self[table].semanticHash()) for table in TABLES if not files[table]]
+        if paths := [unquote(uri) for uris in files.values() for uri in uris]:
+            listing = self.spark.read.format("binaryFile").load(paths)
+            parts += listing.agg(fingerprint(["path", "length", "modificationTime"])).first()
+        return " ".join(parts)
+
     def pinned(self) -> Warehouse:
         """Open all tables now, so that a missing one fails before any work is done."""
         for table in TABLES:

@@ -50,7 +50,7 @@ def run_sessions(
     in `refreshes` instalments, and a session moves on to the next at evenly spaced points of its
     run. A query so sees whole sets in both tables, and the trial gives the same answers each time.
     """
-    wh, choices, query_nos = wh.pinned(), Choices.found_in(wh), sorted(query_nos)
+    wh, query_nos = wh.pinned(), sorted(query_nos)
     sets = set_numbers(feed)
     last_sets = sorted({sets[-1 - len(sets) * no // refreshes] for no in range(refreshes) if sets})
     states = [Future() for _ in range(len(last_sets) + 1)]
@@ -59,6 +59,7 @@ def run_sessions(
     def query(session_no: int) -> list[tuple]:
         wh.spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"session_{session_no}")
         random = Random(f"{seed} {session_no}")
+        choices = Choices.drawn_from(wh, f"{seed} {session_no}")
         parameters, entries = draw_parameters(random, choices), []
         for index, query_no in enumerate(random.sample(query_nos, len(query_nos))):
             state = states[index * len(states) // len(query_nos)].result()

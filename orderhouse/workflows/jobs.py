@@ -10,12 +10,13 @@ from orderhouse.generation.vocabulary import Vocabulary
 from orderhouse.inputs import NAMED_LISTS, REFRESH_FEED, read_input
 from orderhouse.plans.pricing import PRICING_GROUP, pricing_summary
 from orderhouse.sources.database import Database
-from orderhouse.storage.workspace import work_folder
+from orderhouse.storage.workspace import unique_name, work_folder
 from orderhouse.warehouse import Warehouse
 from orderhouse.workflows.concurrent_sessions import run_sessions
 from orderhouse.workflows.provisioning import provision_through_files
 from orderhouse.workflows.qualification import qualify
 from orderhouse.workflows.query_suite import run_queries
+from orderhouse.workflows.refresh_cycle import run_refresh_cycle
 from orderhouse.workflows.report_suite import in_long_form, run_reports
 
 
@@ -37,6 +38,12 @@ def generate_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select(*PRICING_GROUP, "count_order", "sum_qty", "sum_base_price")
 
 
+def generate_load_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generate, load and apply 150 refresh sets through files, and tell every order's fate."""
+    generator, folder = Generator.mirroring(spark, data_dir), work_folder(spark, "cycle")
+    return run_refresh_cycle(generator, 150, folder, unique_name("cycle"), final_pipe=False)
+
+
 def qualify_against_published_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build scale factor 1 from the folder's lists, and judge it by the published answers."""
     lists = read_input(spark, data_dir, NAMED_LISTS)

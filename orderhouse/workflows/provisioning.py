@@ -9,21 +9,26 @@ from orderhouse.generation.tables import Generator
 from orderhouse.schema import TABLES, Table
 from orderhouse.session import in_parallel
 from orderhouse.sources.database import Database
+from orderhouse.sources.formats import DELIMITED, WITHOUT_FINAL_PIPE
 from orderhouse.sources.loading import delivery_in, load
 from orderhouse.storage.drafts import Draft
 from orderhouse.warehouse import Warehouse
 
 LOAD_REPORT = "load_report"
+ORDERS_PER_CHUNK = 150_000_000
 
 
-def provision_through_files(generator: Generator, folder: str, database: Database) -> DataFrame:
+def provision_through_files(
+    generator: Generator, folder: str, database: Database, final_pipe: bool = True
+) -> DataFrame:
     """Generate delimited files in `folder`, and replace the database's tables by loading them.
 
     Returns the load's row counts per table, which are also stored in the folder. A rerun after a
-    stop keeps the finished files and loads afresh.
+    stop keeps the finished chunks and loads afresh.
     """
-    spark = generator.spark
-    write_files(generator, folder)
+    spark, chunks = generator.spark, 1 + generator.scale.orders // ORDERS_PER_CHUNK
+    file_format = DELIMITED if final_pipe else WITHOUT_FINAL_PIPE
+    write_files(generator, folder, chunk_count=chunks, file_format=file_format)
     report = load(delivery_in(spark, folder), database).report()
     draft = Draft(spark, folder)
     report.write.parquet(draft / LOAD_REPORT)

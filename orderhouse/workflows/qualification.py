@@ -13,8 +13,8 @@ from orderhouse.operators.frames import literal_rows
 from orderhouse.plans.catalogue import STANDARD_PLACES
 from orderhouse.sources.answer_sets import answer_rows, read_answer_lines
 from orderhouse.sources.database import Database
-from orderhouse.workflows.provisioning import provision_directly
-from orderhouse.workflows.published_figures import CONTROL_FIGURES
+from orderhouse.workflows.provisioning import provision_through_files
+from orderhouse.workflows.published_figures import PUBLISHED_ANSWERS
 from orderhouse.workflows.query_suite import run_queries
 
 # Comments are generated in the published shape, but not word for word. These queries show one in
@@ -31,14 +31,15 @@ def qualify(
     vocabulary: Vocabulary | None = None,
     published_folder: str | None = None,
 ) -> DataFrame:
-    """Generate and load scale factor 1, answer the 22 queries in `folder`, and judge each.
+    """Generate scale factor 1 as text, load it, answer the 22 queries in `folder` and judge each.
 
     The places and colours of `vocabulary` give way to the standard ones, which the answers name.
     """
     standard = Vocabulary.standard()
     lists = (vocabulary or standard).taking(standard, "regions", "nations", "colours")
-    wh = provision_directly(Generator(database.spark, Scale.of_factor(1), lists), database)
-    sizes = run_queries(wh, folder, parameters=STANDARD_PLACES)
+    generator = Generator(database.spark, Scale.of_factor(1), lists)
+    provision_through_files(generator, f"{folder}/files", database)
+    sizes = run_queries(database.warehouse(), folder, parameters=STANDARD_PLACES)
     return judge_answers(sizes, folder, classes, published_folder)
 
 
@@ -47,11 +48,13 @@ def judge_answers(
 ) -> DataFrame:
     """A `verdict` per query of a finished suite: `passed`, `failed` or `not compared`.
 
-    A folder of published answer sets is compared in full. Without one, the built-in control
-    figures stand in: each result's number of rows and its leading rows.
+    Every row of the built-in answers, or of a folder of published answer sets, is compared, and a
+    row that either side lacks is a mismatch. A `reason` says why a query was not compared.
     """
     spark = sizes.sparkSession
-    published, expected_sizes = _published(spark, published_folder)
+    published = _published_lines(spark, published_folder)
+    rows = answer_rows(published, ["query_no"])
+    expected_sizes = rows.groupBy("query_no").agg(F.count("*").alias("published_rows"))
     lines = as_system(published, "published").union(
         as_system(read_answer_lines(spark, folder), "computed")
     )
@@ -59,15 +62,17 @@ def judge_answers(
     is_comment = query_no.isin(*QUERIES_WITH_COMMENT) & (F.col("col_no") == COMMENT_COLUMN)
     differences = (
         compare(lines, classes, [("published", "computed")], f"{folder}/comparison")
-        .findings.where(~is_comment & (verdict != "row_missing"))
+        .findings.where(~F.coalesce(is_comment, F.lit(False)) & (query_no != FREE_TEXT_QUERY))
         .groupBy(query_no)
         .agg(
             F.count_if(verdict != "tolerated").alias("mismatches"),
             F.count_if(verdict == "tolerated").alias("tolerated"),
         )
     )
+    reason = F.when(query_no == FREE_TEXT_QUERY, "its counts depend on the wording of comments")
+    reason = reason.when(F.col("published_rows").isNull(), "no answer is published")
     outcome = (
-        F.when(F.col("published_rows").isNull() | (query_no == FREE_TEXT_QUERY), "not compared")
+        F.when(reason.isNotNull(), "not compared")
         .when(F.expr("published_rows = row_count AND mismatches = 0"), "passed")
         .otherwise("failed")
     )
@@ -75,24 +80,17 @@ def judge_answers(
         sizes.select(query_no, "row_count")
         .join(expected_sizes, "query_no", "left")
         .join(differences, "query_no", "left")
-        .fillna(0, ["compared_rows", "mismatches", "tolerated"])
-        .withColumn("verdict", outcome)
+        .fillna(0, ["mismatches", "tolerated"])
+        .withColumns({"verdict": outcome, "reason": reason})
     )
 
 
-def _published(spark: SparkSession, folder: str | None) -> tuple[DataFrame, DataFrame]:
-    """The published lines, and per query its `published_rows` and `compared_rows`."""
+def _published_lines(spark: SparkSession, folder: str | None) -> DataFrame:
     if folder is not None:
-        lines = read_answer_lines(spark, folder)
-        counts = (F.count("*").alias(name) for name in ("published_rows", "compared_rows"))
-        return lines, answer_rows(lines, ["query_no"]).groupBy("query_no").agg(*counts)
+        return read_answer_lines(spark, folder)
     lines = [
         (query_no, line_no, line)
-        for query_no, (_, *rows) in CONTROL_FIGURES.items()
+        for query_no, rows in PUBLISHED_ANSWERS.items()
         for line_no, line in enumerate(["header", *rows], start=1)
     ]
-    sizes = [(query_no, size, len(rows)) for query_no, (size, *rows) in CONTROL_FIGURES.items()]
-    return (
-        literal_rows(spark, lines, "query_no int, line_no bigint, line string"),
-        literal_rows(spark, sizes, "query_no int, published_rows bigint, compared_rows bigint"),
-    )
+    return literal_rows(spark, lines, "query_no int, line_no bigint, line string")

@@ -25,8 +25,8 @@ def run_queries(
 ) -> DataFrame:
     """Write each query's ordered result to `<folder>/q<number>.out`, and return their sizes.
 
-    All queries see one state of the tables. An answer set that was finished with the same
-    parameters is kept unless `force` is set, so a rerun after a stop only completes the rest.
+    All queries see one state of the tables. An answer set that was finished on the same state with
+    the same parameters is kept unless `force` is set, so a rerun after a stop completes the rest.
     """
     query_nos, parameters = sorted(set(query_nos)), parameters or {}
     if not query_nos:
@@ -34,10 +34,11 @@ def run_queries(
     for query_no in {*query_nos, *parameters}:
         check_parameters(query_no, parameters.get(query_no, {}))
     wh, answers = wh.pinned(), Folder(wh.spark, folder)
+    state = wh.identity()
 
     def answer(query_no: int) -> str:
         name, given = answer_name(query_no), parameters.get(query_no, {})
-        label = json.dumps(given, default=str, sort_keys=True) if given else ""
+        label = json.dumps({"tables": state, "parameters": given}, default=str, sort_keys=True)
         if force or not has_answer_set(answers, name, label):
             write_answer_set(QUERIES[query_no](wh, **given), folder, name, label=label)
         return answers / name

@@ -6,16 +6,20 @@ from dataclasses import dataclass
 from datetime import date
 from random import Random
 
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderhouse.functions.dates import add_months
 from orderhouse.generation import standard_lists as lists
-from orderhouse.generation.standard_values import COLOURS, NATIONS
+from orderhouse.generation.standard_values import NATIONS
 from orderhouse.operators.joins import on
 from orderhouse.plans.catalogue import Parameters
 from orderhouse.plans.sweeps import FORECAST_DISCOUNTS, FORECAST_QUANTITIES, FORECAST_YEARS
 from orderhouse.warehouse import Warehouse
 
+PLACES_PER_SET = 8
+COLOURS_PER_SET = 2
+
 
 @dataclass(frozen=True)
 class Choices:
@@ -25,14 +29,20 @@ class Choices:
     colours: tuple[str, ...] = lists.COLOURS
 
     @classmethod
-    def found_in(cls, wh: Warehouse) -> Choices:
-        """A warehouse's first places and colours, as many as a generated one has."""
-        located = wh.nation.join(wh.region, on(n_regionkey="r_regionkey"))
-        places = located.orderBy("n_nationkey").select("n_name", "r_name")
-        colours = wh.part.select(F.substring_index("p_name", " ", 1).alias("colour")).dropna()
+    def drawn_from(cls, wh: Warehouse, seed: int | str) -> Choices:
+        """Enough for one set of parameters, drawn from all of a warehouse's places and colours.
+
+        A colour is a word of small letters that starts the name of a product.
+        """
+
+        def draw(rows: DataFrame, count: int) -> list[Row]:
+            return rows.distinct().orderBy(F.xxhash64(F.lit(seed), *rows.columns)).take(count)
+
+        places = wh.nation.join(wh.region, on(n_regionkey="r_regionkey")).select("n_name", "r_name")
+        words = wh.part.select(F.regexp_extract("p_name", r"^(\p{Ll}+)( |$)", 1).alias("colour"))
         return cls(
-            tuple(map(tuple, places.take(NATIONS))) or cls.places,
-            tuple(row.colour for row in colours.distinct().orderBy("colour").take(COLOURS))
+            tuple(map(tuple, draw(places.dropna(), PLACES_PER_SET))) or cls.places,
+            tuple(row.colour for row in draw(words.where("colour != ''"), COLOURS_PER_SET))
             or cls.colours,
         )
 

@@ -34,8 +34,9 @@ def test_generate_load_refresh_query_and_compare(spark, tmp_path, capsys):
     assert text_lines(at / "own")[1:] == ["MIDDLE EAST|6.0", "EUROPE|4.5"]
 
 
-def test_an_audit_of_dirty_tables_fails(spark, tiny_dir):
-    assert run(f"audit {tiny_dir} --checks foreign-keys") == 1
+def test_an_audit_of_dirty_tables_fails_and_saves_its_findings(spark, tiny_dir, tmp_path):
+    assert run(f"audit {tiny_dir} --checks foreign-keys --output {tmp_path}") == 1
+    assert spark.read.parquet(f"{tmp_path}/foreign-keys").count() == 10
 
 
 def test_unusable_input_is_explained(spark, tmp_path, capsys):

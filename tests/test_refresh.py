@@ -16,15 +16,27 @@ from orderhouse.operators.differences import differing_rows
 from orderhouse.refresh.accounts import account_for_deletes, account_for_inserts
 from orderhouse.refresh.feed import feed_from_files
 from orderhouse.refresh.history import pricing_summary_per_set
-from orderhouse.refresh.merge import apply_sets
-from orderhouse.refresh.segments import write_segmented
+from orderhouse.refresh.merge import apply_sets, last_deletes, merged
+from orderhouse.refresh.segments import write_scripts, write_segmented
 from orderhouse.schema import LINEITEM, ORDERS
+from orderhouse.sources import insert_script
 from orderhouse.sources.database import Database
 from orderhouse.sources.lines import read_lines
-from orderhouse.sources.refresh_files import import_changes
+from orderhouse.sources.refresh_files import import_changes, read_set_lines
 from orderhouse.warehouse import Warehouse, table_path
 from orderhouse.workflows.provisioning import provision_directly
-from tests.support import frame, in_any_order, stored_rows, text_lines, tuples
+from orderhouse.workflows.refresh_cycle import run_refresh_cycle
+from tests.generation_model import Model
+from tests.support import (
+    AS_IF_LARGE,
+    frame,
+    in_any_order,
+    physical_plan,
+    settings,
+    stored_rows,
+    text_lines,
+    tuples,
+)
 
 
 def states_one_by_one(data_dir, table, kind):
@@ -153,3 +165,43 @@ def test_generated_files_refresh_a_generated_warehouse(spark, tmp_path):
     assert len(expected) == generator.scale.orders
     assert in_any_order(after.orders) == in_any_order(expected)
     assert audit_order_rollups(after).isEmpty()
+
+
+def test_late_records_of_an_applied_set_are_refused(wh, feed, tmp_path):
+    apply_sets(wh, feed.where("record_id % 2 = 0"), str(tmp_path))
+    with pytest.raises(ValueError, match="applied with other records"):
+        apply_sets(wh, feed, str(tmp_path))
+
+
+def test_certain_survivors_pass_by_the_join_with_many_deletes(spark, wh, feed, states):
+    with settings(spark, AS_IF_LARGE):
+        lines = merged(wh.lineitem, LINEITEM, feed, last_deletes(feed)).select(LINEITEM.columns)
+        assert "xxhash64(l_orderkey" in physical_plan(lines)
+    expected = (tuple(row.values()) for row in states[LINEITEM][40])
+    assert in_any_order(lines) == in_any_order(expected)
+
+
+def test_scripts_parse_back_and_set_line_breaks_aside(spark, tmp_path):
+    line = {"set_no": 1, "kind": "line", "orderkey": 9, "l_linenumber": 1, "l_quantity": 3}
+    records = [line | {"l_comment": "it's|\\"}, line, line | {"set_no": 2, "l_comment": "a\nb"}]
+    feed = frame(spark, REFRESH_FEED, [row | {"record_id": no} for no, row in enumerate(records)])
+    lines = read_set_lines(spark, write_scripts(feed, str(tmp_path), 2))
+    (parsed,) = insert_script.parse(lines, LINEITEM).collect()
+    assert parsed.l_comment == "it's|\\" and "VALUES (9, NULL, NULL, 1, 3, NULL" in parsed.line
+    assert [row["l_comment"] for row in stored_rows(tmp_path / "quarantine/set_no=2")] == ["a\nb"]
+
+
+def test_a_cycle_through_files_tells_every_orders_fate(spark, tmp_path):
+    generator = Generator(spark, Scale(10))
+    model = Model(10, generator.vocabulary)
+
+    def fate(number, gap, unit, inserted_by, deleted_by):
+        quantities = [] if deleted_by else [line[4] for line in model.lineitem(unit)]
+        key = 32 * (number // 8) + 8 * gap + number % 8
+        return key, inserted_by, deleted_by, len(quantities), sum(quantities) or None
+
+    expected = [fate(no, 0, no, None, (no + 1) // 2 if no <= 6 else None) for no in range(1, 1501)]
+    expected += [fate(no, 1, 1500 + no, (no + 1) // 2, None) for no in range(1, 7)]
+    fates = run_refresh_cycle(generator, 3, str(tmp_path), "whole_cycle", final_pipe=False)
+    assert sorted(tuples(fates)) == sorted(expected)
+    assert text_lines(tmp_path / "sets/set_no=1/file=delete.u1.1") == ["1", "2"]

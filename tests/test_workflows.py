@@ -14,12 +14,12 @@ from orderhouse.plans.catalogue import QUERIES, check_parameters
 from orderhouse.refresh.merge import apply_sets
 from orderhouse.warehouse import MissingTableError, Warehouse
 from orderhouse.workflows import concurrent_sessions, jobs
-from orderhouse.workflows.published_figures import CONTROL_FIGURES
+from orderhouse.workflows.published_figures import PUBLISHED_ANSWERS
 from orderhouse.workflows.qualification import judge_answers
 from orderhouse.workflows.query_suite import run_queries
 from orderhouse.workflows.random_parameters import Choices, draw_parameters
 from orderhouse.workflows.report_suite import run_reports
-from tests.support import text_folder, text_lines, tuples
+from tests.support import text_folder, text_lines, tuples, warehouse
 
 
 @pytest.fixture
@@ -62,8 +62,32 @@ def test_the_reports_name_a_missing_table(spark, tmp_path):
 def test_scale_factor_one_gives_the_published_figures(spark, tiny_dir):
     verdicts = jobs.qualify_against_published_answers(spark, tiny_dir).collect()
     assert {row.query_no: row.verdict for row in verdicts} == {
-        no: "passed" if no in CONTROL_FIGURES else "not compared" for no in QUERIES
+        no: "passed" if no in PUBLISHED_ANSWERS else "not compared" for no in QUERIES
     }
+    assert all((row.verdict == "not compared") == bool(row.reason) for row in verdicts)
+
+
+def test_a_wrong_last_row_or_a_missing_one_fails_the_qualification(spark, tmp_path):
+    answers = {f"q{no}.out": ["header", *PUBLISHED_ANSWERS[no]] for no in (9, 18, 21)}
+    answers["q9.out"][-1] = answers["q9.out"][-1].rsplit("|", 1)[0] + "|1.00"
+    answers["q18.out"].pop()
+    sizes = spark.createDataFrame([(9, 175), (18, 57), (21, 100)], "query_no int, row_count bigint")
+    verdicts = judge_answers(sizes, text_folder(tmp_path, answers), standard_classes(spark))
+    assert [row.verdict for row in sorted(verdicts.collect())] == ["failed", "failed", "passed"]
+
+
+def test_answers_on_other_tables_are_not_kept(spark, wh, small_dir, tmp_path):
+    other = Warehouse.from_folder(spark, small_dir)
+    run_queries(wh, str(tmp_path), [6])
+    run_queries(other, str(tmp_path), [6])
+    assert text_lines(tmp_path / "q6.out")[1] == str(QUERIES[6](other).first().revenue)
+
+
+def test_any_real_colour_can_be_drawn_and_no_dirt(spark):
+    colours = [first + second for first in "abcdefghijklmnop" for second in "abcdefghijkl"]
+    wh = warehouse(spark, part=[{"p_name": f"{word} blue"} for word in ["", "Forest", *colours]])
+    drawn = {colour for seed in range(6) for colour in Choices.drawn_from(wh, seed).colours}
+    assert drawn <= set(colours) and drawn & set(colours[100:])
 
 
 def test_published_answer_files_are_compared_in_full_but_for_comments(spark, wh, tmp_path):
@@ -104,7 +128,8 @@ def test_concurrent_answers_equal_serial_ones_on_the_state_they_saw(spark, wh, t
     for last in (3, 6):
         states[last] = wh.with_snapshot(apply_sets(wh, feed, f"{tmp_path}/{last}", last_set=last))
     for entry in log:
-        drawn = draw_parameters(Random(f"0 {entry.session_no}"), Choices.found_in(wh))
+        seed = f"0 {entry.session_no}"
+        drawn = draw_parameters(Random(seed), Choices.drawn_from(wh, seed))
         answer = QUERIES[entry.query_no](states[entry.last_set], **drawn[entry.query_no])
         assert answer.agg(fingerprint(answer.columns)).first()[0] == entry.fingerprint
 
