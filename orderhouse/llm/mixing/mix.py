@@ -25,8 +25,8 @@ class Mix:
     """The mix of some documents by a recipe. It is planned on word counts alone.
 
     A word is a run of anything but ASCII white space. Null texts have none, null sources form a
-    source of their own, and repeated rows or ids count each time. Only `doc_id`, `text` and `source`
-    are looked at, so other columns may have any name.
+    source of their own, and repeated rows or ids count each time. Only `doc_id`, `text` and
+    `source` are looked at, so other columns may have any name.
     """
 
     def __init__(self, docs: DataFrame, recipe: MixRecipe):

@@ -102,7 +102,7 @@ class Search:
             heappush(self._agenda, Hypothesis(-child_key, *child[1:]))
 
     def _later_turns(self, sample: int, step: int) -> list[tuple[float, int, int, int]]:
-        """All ways to leave a sample from `step` on with their log-probability, if there are any."""
+        """All ways to leave a sample from `step` on, if any, with their log-probability."""
         log_rest = self.samples[sample].log_rest
         if (rest := float(log_rest[step])) >= 0:
             return []

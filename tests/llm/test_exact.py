@@ -43,7 +43,8 @@ def test_repeats_hit_across_many_resizes():
 
 
 def test_the_job_matches_its_statement(spark, small_dir):
-    assert_matches_sql(jobs.exact_copies(spark, small_dir), expected_sql(jobs.exact_copies), small_dir)
+    verdicts = jobs.exact_copies(spark, small_dir)
+    assert_matches_sql(verdicts, expected_sql(jobs.exact_copies), small_dir)
 
 
 def test_odd_rows_get_their_stated_verdicts(spark):
@@ -79,7 +80,8 @@ def test_an_index_grows_forgets_and_survives_being_saved(spark, tmp_path):
 
     batch = documents(spark, [(100 + no, f"t  {no}") for no in range(500)])
     index, verdicts = DigestIndex.open(spark, str(tmp_path)).insert(batch)
-    assert in_any_order(verdicts.where("NOT kept").select("doc_id", "keep_id")) == [(101, 1), (102, 2)]
+    dropped = verdicts.where("NOT kept").select("doc_id", "keep_id")
+    assert in_any_order(dropped) == [(101, 1), (102, 2)]
     assert min(len(row.slots) for row in index.filters.collect()) > small
 
     index = index.delete(documents(spark, [(1, ""), (1, ""), (103, ""), (102, ""), (None, "")]))

@@ -38,7 +38,8 @@ def by_all_pairs(rows: list[tuple], similarity: Similarity) -> list[tuple]:
     labels, links = list(ids), [0] * len(rows)
     for a, b in linked_pairs(sets, similarity):
         if None not in (ids[a], ids[b]):
-            links[a], links[b], (low, high) = links[a] + 1, links[b] + 1, sorted((labels[a], labels[b]))
+            links[a], links[b] = links[a] + 1, links[b] + 1
+            low, high = sorted((labels[a], labels[b]))
             labels = [low if label == high else label for label in labels]
     return in_any_order(zip(ids, map(len, sets), labels, links))
 
@@ -70,9 +71,8 @@ def rows() -> list[tuple]:
 @pytest.mark.parametrize("seed", range(5))
 def test_neither_signatures_nor_bitmaps_lose_a_link(similarity, seed):
     texts = drifting_texts(Random(seed))
-    sets, exact = ShingleSets.of(pa.array(texts), similarity.words), [
-        shingles(text, similarity.words) for text in texts
-    ]
+    sets = ShingleSets.of(pa.array(texts), similarity.words)
+    exact = [shingles(text, similarity.words) for text in texts]
     rarity = np.random.default_rng(seed).integers(1, 17, COUNTERS, np.uint8)
     shown, maps = signatures(sets, similarity, rarity).to_pylist(), bitmaps(sets)
     assert sets.sizes.tolist() == list(map(len, exact))

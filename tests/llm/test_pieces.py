@@ -41,7 +41,8 @@ def chances(model, processor) -> dict[tuple, float]:
             if piece := processor.piece_to_id(rest[:length]):
                 yield from ((piece, *more) for more in all_of(rest[length:]))
 
-    weights = {ids: np.exp(ALPHA * model.log_probs[list(ids)].sum()) for ids in all_of("▁the,▁cat")}
+    every = all_of("▁the,▁cat")
+    weights = {ids: np.exp(ALPHA * model.log_probs[list(ids)].sum()) for ids in every}
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
 
@@ -79,6 +80,7 @@ def test_odd_texts_come_back_whole_and_alike_in_any_partitioning(spark, model, p
 
 
 def test_decoding_takes_any_ids(spark, model, processor):
-    lists = spark.createDataFrame([(None,), ([],), ([1, 264, None, -5, 10**9, 258],)], "ids array<int>")
+    rows = [(None,), ([],), ([1, 264, None, -5, 10**9, 258],)]
+    lists = spark.createDataFrame(rows, "ids array<int>")
     expected = [None, "", processor.decode([1, 264, 0, 0, 0, 258])]
     assert [row.text for row in decode_pieces(lists, model).collect()] == expected

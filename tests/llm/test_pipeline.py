@@ -30,7 +30,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     clean = [prose(random, 200) for _ in range(60)]
     # Made up for the test: shouted junk, a copy with other spacing and a near copy.
     junk = [(100 + no, clean[no].upper().replace(" ", "!! ")) for no in range(6)]
-    copies = [(200, clean[0].replace(". ", ".\n")), (1, clean[1]), (201, reworded(random, clean[2], 2))]
+    copies = [(200, clean[0].replace(". ", ".\n")), (1, clean[1])]
+    copies.append((201, reworded(random, clean[2], 2)))
     rows = [*enumerate(clean), *junk, *copies, *((None, text) for text in ODD_TEXTS[:3])]
     docs = first = documents(spark, [(*row, None, random.choice(["a", "b", None])) for row in rows])
 

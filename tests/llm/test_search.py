@@ -61,9 +61,11 @@ def test_odd_vectors(spark):
     table = spark.createDataFrame([(*row, 0) for row in rows], "key int, v array<double>, id int")
     vectors = quantised(table, "key", "v")
 
+    def product(one: list[float], other: list[float]) -> float:
+        return sum((256 * a // 1) * (256 * b // 1) for a, b in zip(one, other))
+
     def best(query_id: int, query: list[float]) -> list[tuple]:
-        products = ((sum(256 * a // 1 * (256 * b // 1) for a, b in zip(query, v)), key) for key, v in usable)
-        ranked = sorted((-score, key) for score, key in products if key != query_id)[:3]
+        ranked = sorted((-product(query, v), key) for key, v in usable if key != query_id)[:3]
         return [(query_id, rank, key, -score) for rank, (score, key) in enumerate(ranked, start=1)]
 
     found = top_k(vectors, vectors, 3, skip_own_id=True)

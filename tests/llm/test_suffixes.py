@@ -46,7 +46,8 @@ def test_every_repeated_window_has_a_minimizer_that_two_runs_share():
         length = random.randint(1, 12)
         texts = ["".join(random.choices("ab", k=random.randrange(25))).encode() for _ in range(2)]
         runs = minimizer_runs(*bytes_of(pa.array(texts)), length, (length + 1) // 2)
-        counts, shared = Counter(w for t in texts for w in windows(t, length)), Counter(runs.minimizer)
+        counts = Counter(window for text in texts for window in windows(text, length))
+        shared = Counter(runs.minimizer)
         assert runs.length.sum() == counts.total()
         for owner, start, size, minimizer in zip(*runs):
             own = windows(texts[owner], length)[start : start + size]
@@ -56,10 +57,14 @@ def test_every_repeated_window_has_a_minimizer_that_two_runs_share():
 def test_repeats_are_cut_to_the_byte(spark):
     random = Random(9)
     passage, long, twice = prose(random, 200), prose(random, 50_000), prose(random, 60)
-    texts = [*ODD_TEXTS, f"1{passage[:199]}2", f"3{passage[:199]}4", passage[300:500], passage[300:600]]
-    texts += ["z" * 200, "y" * 201, "ab" * 400, f"{twice} and {twice}", long, reworded(random, long, 400)]
-    texts += [passage[700:800], passage[800:900], passage[700:900], f"é{twice[::-1]}é", f"©{twice[::-1]}è"]
-    rows = [*enumerate(texts), *[(90, prose(random, 50))] * 2, (90, "short"), (None, passage[350:650])]
+    texts = [*ODD_TEXTS, f"1{passage[:199]}2", f"3{passage[:199]}4"]
+    texts += [passage[300:500], passage[300:600]]
+    texts += ["z" * 200, "y" * 201, "ab" * 400, f"{twice} and {twice}"]
+    texts += [long, reworded(random, long, 400)]
+    texts += [passage[700:800], passage[800:900], passage[700:900]]
+    texts += [f"é{twice[::-1]}é", f"©{twice[::-1]}è"]
+    rows = [*enumerate(texts), *[(90, prose(random, 50))] * 2, (90, "short")]
+    rows.append((None, passage[350:650]))
     with settings(spark, NO_BROADCASTS):
         assert found(spark, rows) == in_any_order(by_counting(rows, 200))
 

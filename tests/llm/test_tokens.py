@@ -15,7 +15,7 @@ from orderhouse.llm.tokens.tree import TokenTree, edited, in_order
 from orderhouse.storage.workspace import stage
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\u3000", "\x1c", "'", "'s", "ll", "the", "é", "漢", "。", "12", "!", "🙂"]
+FRAGMENTS = [*" \n\u3000\x1c'é漢。!🙂", "  ", "'s", "ll", "the", "12"]
 
 
 @pytest.fixture(scope="module")
@@ -43,10 +43,8 @@ def test_a_tree_stays_right_through_random_edits(vocabulary, count, leaf_chars):
         tree = TokenTree.over(encoder.leaves(text, leaf_chars))
         for _ in range(12):
             starts = random.choices(range(-2, len(text) + 3), k=random.randrange(4))
-            given = [
-                {"start": at, "end": at + random.choice([-1, 0, 1, 3, 99]), "replacement": some_text()}
-                for at in starts
-            ]
+            spans = [(at, at + random.choice([-1, 0, 1, 3, 99])) for at in starts]
+            given = [{"start": at, "end": end, "replacement": some_text()} for at, end in spans]
             edits = list(in_order(given, len(text)))
             tree.apply(text, edits, encoder)
             text = edited(text, edits)
@@ -59,7 +57,8 @@ def test_a_very_long_run_of_white_space_is_counted(vocabulary):
 
 def test_stored_trees_follow_a_table_of_edits(spark, vocabulary, count):
     long = prose(Random(5), 200_000)
-    rows = [*enumerate(ODD_TEXTS), (20, long), (21, "<|endoftext|>"), *[(22, "abc")] * 2, (None, "a")]
+    rows = [*enumerate(ODD_TEXTS), (20, long), (21, "<|endoftext|>")]
+    rows += [(22, "abc"), (22, "abc"), (None, "a")]
     counted = stage(count_tokens(documents(spark, rows), vocabulary), "counted")
     assert all(row.n_tokens == count(row.text) for row in counted.collect())
 

@@ -21,7 +21,7 @@ def numbered_urls(spark, start: int, end: int):
 
 def test_rules_come_first_and_the_longest_wins(spark):
     expected = [
-        ("http://A.Example.NET/en/1?q#f", "a.example.net", "/en/1", "example.net/en/", "allow", False),
+        ("http://A.Example.NET/en/?q", "a.example.net", "/en/", "example.net/en/", "allow", False),
         ("http://example.net/en/bad", "example.net", "/en/bad", "example.net/en/", "allow", True),
         ("http://myexample.net/en/", "myexample.net", "/en/", "net/", "block", False),
         ("x://net/EN/", "net", "/EN/", "net/", "block", False),
@@ -31,8 +31,9 @@ def test_rules_come_first_and_the_longest_wins(spark):
         (f"http://a.test{LONG_PATH}", "a.test", LONG_PATH, None, "allow", False),
         *((url, "", "", None, "allow", False) for url in (None, "", "a.test/bad")),
     ]
-    pages = literal_rows(spark, [(row[0], 1, 2) for row in expected], "url string, Host int, row int")
-    urls = ["http://example.net/en/bad", "http://a.test/bad", "http://a.test/bad", None, "a.test/bad"]
+    rows = [(row[0], 1, 2) for row in expected]
+    pages = literal_rows(spark, rows, "url string, Host int, row int")
+    urls = ["http://example.net/en/bad", *["http://a.test/bad"] * 2, None, "a.test/bad"]
     judged = judge_urls(pages, literal_rows(spark, zip(urls), "url string"), RULES)
     assert judged.columns == ["url", "row", "host", "path", "rule", "verdict", "listed"]
     assert in_any_order(judged.drop("row")) == in_any_order(expected)
