@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from orderhouse.llm.mixing.recipe import MixRecipe
 from orderhouse.operators.positions import rows_before
+from orderhouse.operators.sizing import shuffle_partitions
+from orderhouse.storage.workspace import stage
 
 SHUFFLE_ROUNDS = 40
 FEWEST_CELLS = 1024
@@ -39,6 +41,9 @@ def fill_slots(sources: DataFrame, recipe: MixRecipe) -> DataFrame:
 
     A source's draws go through its full blocks in a new order every epoch, each time followed by
     its short last block. The last draw is cut, so the words taken are the rounded target.
+
+    The slots are stored. Spark would otherwise take them to be as few as the counts that they are
+    expanded from, and broadcast them however many they are.
     """
     length, size = recipe.block_words, F.col("source_size")
     wanted = F.least(F.round("target"), F.floor(size * float(recipe.most_epochs))).cast("bigint")
@@ -52,7 +57,7 @@ def fill_slots(sources: DataFrame, recipe: MixRecipe) -> DataFrame:
     turn, full_blocks = F.col("turn"), F.expr(f"source_size div {length}")
     shuffled = permuted(turn, full_blocks, F.xxhash64(F.lit(recipe.seed), "source_no", "epoch"))
     epoch_words = F.least(size, F.col("wanted") - F.col("epoch") * size)
-    return (
+    slots = (
         _numbered_draws(quotas, recipe)
         .withColumns({"epoch": F.expr("draw div blocks"), "turn": F.expr("draw % blocks")})
         .select(
@@ -63,6 +68,7 @@ def fill_slots(sources: DataFrame, recipe: MixRecipe) -> DataFrame:
             F.least(F.lit(length), epoch_words - turn * length).alias("words"),
         )
     )
+    return stage(slots, "slots")
 
 
 def _numbered_draws(quotas: DataFrame, recipe: MixRecipe) -> DataFrame:
@@ -79,13 +85,15 @@ def _numbered_draws(quotas: DataFrame, recipe: MixRecipe) -> DataFrame:
     end = F.least(first + F.col("count"), "quota")
     per_closing_shard = F.ceil(F.col("quota") / total * recipe.shard_blocks)
     later = F.when(is_closing, F.floor((F.col("draw") - first) / per_closing_shard)).otherwise(0)
+    # A fixed number of tasks, or adaptive execution would give the few counts to a single one.
+    tasks = min(shards, shuffle_partitions(quotas.sparkSession))
     return (
         _multinomial_counts(quotas, total, sources, recipe)
         .union(closing)
         .withColumn("first", rows_before(["source_no"], ["shard"], "count"))
         .join(quotas, "source_no")
         .where(first < end)
-        .repartition("shard", "source_no")
+        .repartition(tasks, "shard", "source_no")
         .withColumn("draw", F.explode(F.sequence(first, end - 1)))
         .withColumn("shard", F.col("shard") + later)
     )

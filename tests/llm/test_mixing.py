@@ -96,3 +96,13 @@ def test_counts_per_shard_vary_like_a_multinomial(spark):
     assert {source for source, _, _ in counts} == {0, 1}
     assert np.mean(of_first) == pytest.approx(75, abs=1)
     assert np.var(of_first) == pytest.approx(100 * 0.75 * 0.25, rel=0.3)
+
+
+def test_many_slots_are_filled_by_many_tasks_and_are_not_broadcast(spark):
+    docs = documents(spark, [(doc, "word " * 1000, None, "only") for doc in range(30)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 20_000}):
+        slots = Mix(docs, MixRecipe([1], block_words=1, shard_blocks=1000)).slots
+        joined = spark.range(100_000).toDF("block").join(slots, "block", "left_anti")
+        assert len(joined.collect()) == 70_000
+    assert "Broadcast" not in physical_plan(joined)
+    assert len(slots.inputFiles()) > 1
