@@ -216,7 +216,8 @@ def test_the_mean_price_is_rounded_only_once(spark):
 def test_filters_and_projections_reach_the_scan(spark, small_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = physical_plan(pricing.forecast_revenue(Warehouse.from_folder(spark, small_dir)))
-    assert "LessThan(l_shipdate,1995-01-01)" in plan
+    assert "GreaterThanOrEqual(l_shipdate,1994-01-01)" in plan
+    assert "LessThanOrEqual(l_shipdate,1994-12-31)" in plan
     assert "GreaterThanOrEqual(l_discount,0.05)" in plan
     assert "LessThan(l_quantity,24.00)" in plan
     assert "l_comment" not in plan
