@@ -131,13 +131,30 @@ class DigestIndex:
     def delete(self, ids: DataFrame) -> DigestIndex:
         """The index without the texts that these `doc_id`s hold, so that they count as new again.
 
-        Ids that hold no text are ignored. The bytes stay in their segment, but are never matched.
+        Ids that hold no text are ignored. The bytes stay in their segment until `compact`, but are
+        never matched.
         """
         holders = stage(ids.select(F.col("doc_id").cast("bigint").alias("keep_id")), "holders")
         removed = join_few(self.keys, holders, ["keep_id"], "left_semi")
         keys = join_few(self.keys, holders, ["keep_id"], "left_anti")
         return replace(self, keys=keys)._with_marks(removed, inserting=False)
 
+    def compact(self) -> DigestIndex:
+        """The index with one segment that has each live text once. It gives the same verdicts.
+
+        Every insert adds a segment that later hits must search, so compact now and then. This moves
+        all live content. The files of earlier snapshots are left as they are.
+        """
+        if not (segments := self._segments()):
+            return self
+        stored = union_all(segments).withColumn("text_sha256", F.sha2("content", 256))
+        live = stored.dropDuplicates(["text_sha256"]).join(self.keys, "text_sha256", "left_semi")
+        return replace(self, saved_content={}, new_content=(live.select(*CONTENT),))
+
+    def _segments(self) -> list[DataFrame]:
+        saved = (segment.read(self.keys.sparkSession) for segment in self.saved_content.values())
+        return [*saved, *self.new_content]
+
     def _screen(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The digests of all distinct rows, and the ids of those whose digest hits a filter."""
         narrow = _normalised(docs).drop("content")
@@ -149,9 +166,7 @@ class DigestIndex:
 
     def _with_holders(self, groups: DataFrame) -> DataFrame:
         """Add the `holder` of each group whose content is that of a live text."""
-        saved = (segment.read(groups.sparkSession) for segment in self.saved_content.values())
-        segments = [*saved, *self.new_content]
-        if not segments:
+        if not (segments := self._segments()):
             return groups.withColumn("holder", F.lit(None).cast("struct<keep_id: bigint>"))
         groups = stage(groups, "hit_content")
         stored = union_all(segments).where(may_hold(groups, ["digest"]))

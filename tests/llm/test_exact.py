@@ -87,3 +87,16 @@ def test_an_index_grows_forgets_and_survives_being_saved(spark, tmp_path):
     index = index.delete(documents(spark, [(1, ""), (1, ""), (103, ""), (102, ""), (None, "")]))
     again = index.save(str(tmp_path)).judge(batch)
     assert sorted(row.doc_id for row in again.where("kept").collect()) == [101, 103]
+
+
+def test_compacting_keeps_each_live_text_once_and_no_deleted_one(spark, tmp_path):
+    batch = documents(spark, [(1, "gone"), (2, "back"), (3, "st ays"), (3, "st ays"), (4, None)])
+    index, _ = DigestIndex.empty(spark, 2).compact().insert(batch)
+    index = index.delete(batch.where("doc_id <= 2")).save(str(tmp_path))
+    index, _ = index.insert(documents(spark, [(9, "b ack")]))
+
+    index = index.compact().save(str(tmp_path))
+    (segment,) = index.saved_content.values()
+    assert sorted(row.content for row in segment.read(spark).collect()) == ["", "back", "stays"]
+    verdicts = in_any_order(index.judge(batch).select("doc_id", "keep_id", "kept"))
+    assert verdicts == [(1, 1, True), (2, 9, False), (3, 3, False), (4, 4, False)]
