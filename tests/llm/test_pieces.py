@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 from collections import Counter
 from collections.abc import Iterator
 from random import Random
@@ -18,6 +19,22 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import in_any_order
 
 ALPHA, RUNS = 0.2, 20_000
+# The pieces and log-probabilities of a unigram model that is made up for the test.
+UNIGRAMS = {"▁": -2.5, "a": -2.1, "b": -2.3, "▁a": -1.7, "ab": -1.2, "ba": -2.9, "▁ab": -3.4}
+
+
+def unigram_file() -> bytes:
+    """`UNIGRAMS` as a model file: a protocol buffer that lists each piece, its score and type."""
+    normal, unknown, control = 1, 2, 3
+    special = [("<unk>", 0, unknown), ("<s>", 0, control), ("</s>", 0, control)]
+
+    def first_field(content: bytes) -> bytes:
+        return bytes([0x0A, len(content)]) + content
+
+    return b"".join(
+        first_field(first_field(piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+        for piece, score, kind in [*special, *((*entry, normal) for entry in UNIGRAMS.items())]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +83,23 @@ def test_draws_are_without_replacement_and_inclusion_scores_are_unbiased(model,
     assert (weights.sum(), weights @ found["n_pieces"]) == pytest.approx((1, mean_pieces), rel=0.02)
 
 
+def test_a_unigram_model_gives_the_distribution_that_sentencepiece_has():
+    text, processor = "abab ba ab", SentencePieceProcessor(model_proto=unigram_file())
+    _, found = segment(PieceModel(unigram_file()), [text], [1], 500, ALPHA)
+    ids, every = found["ids"].to_pylist(), processor.nbest_encode_as_ids(text, 500)
+    assert sorted(ids) == sorted(every) and all(found["round_trip"])
+    assert ids[np.argmax(found["log_prob"])] == processor.encode(text)
+    weights = np.exp([ALPHA * sum(map(processor.get_score, one)) for one in ids])
+    assert np.exp(found["log_prob"]) == pytest.approx(weights / weights.sum())
+
+
+def test_without_byte_fallback_a_foreign_character_is_the_unknown_piece():
+    processor = SentencePieceProcessor(model_proto=unigram_file())
+    _, found = segment(PieceModel(unigram_file()), ["b漢b"], [1], 5, ALPHA)
+    assert found["ids"].to_pylist() == [processor.encode("b漢b")]
+    assert found["round_trip"] == [False]
+
+
 def test_odd_texts_come_back_whole_and_alike_in_any_partitioning(spark, model, processor):
     texts = [*ODD_TEXTS, "  a  b\r\n", "▁", "a" * 5000, "🙂" * 5000, prose(Random(6), 200_000)]
     rows = [*enumerate(texts), (None, "no key"), *[(50, "the same row")] * 2, (51, texts[-1])]
