@@ -48,10 +48,12 @@ def volume_shipping(
     partner: str = "HESPAVON",
     start: date = date(1995, 1, 1),
 ) -> DataFrame:
-    """The yearly value of goods shipped each way between two nations over two years."""
+    """The yearly value of goods shipped each way between two nations over two years.
+
+    Sales within a nation do not count, so a nation that is its own partner has no rows.
+    """
     nations = nations_named(wh, nation, partner)
     names = nations.select("n_nationkey", "n_name")
-    opposite = F.when(F.col("supp_nation") == nation, partner).otherwise(nation)
     lines = wh.in_period(LINEITEM, start, 24)
     exported = _with_suppliers(wh, lines, suppliers_in(wh, nations))
     ordered = _with_orders(wh, exported, wh.orders.select("o_orderkey", "o_custkey"))
@@ -65,7 +67,7 @@ def volume_shipping(
     return (
         traded.join(names.toDF("s_nationkey", "supp_nation"), "s_nationkey")
         .join(names.toDF("c_nationkey", "cust_nation"), "c_nationkey")
-        .where(F.col("cust_nation") == opposite)
+        .where(F.col("cust_nation") != F.col("supp_nation"))
         .groupBy("supp_nation", "cust_nation", "l_year")
         .agg(exact_sum("amount", 4).alias("revenue"))
         .orderBy("supp_nation", "cust_nation", "l_year")
