@@ -126,6 +126,7 @@ def build_parser() -> ArgumentParser:
     option = command(commands.sessions, warehouse)
     option("feed", help="a Parquet feed of refresh records")
     option("output", help="a new folder for the refreshed snapshots and the log")
+    option("--requests", help="a Parquet table of requests to replay, in place of drawn ones")
     option("--users", type=int, default=3)
     option("--refreshes", type=int, default=2)
 

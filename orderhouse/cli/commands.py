@@ -20,7 +20,7 @@ from orderhouse.generation.files import write_files
 from orderhouse.generation.refresh_sets import write_refresh_sets
 from orderhouse.generation.tables import Generator
 from orderhouse.generation.vocabulary import Vocabulary
-from orderhouse.inputs import REFRESH_FEED
+from orderhouse.inputs import REFRESH_FEED, SESSION_REQUESTS
 from orderhouse.plans.catalogue import STANDARD_PLACES
 from orderhouse.plans.pricing import pricing_summary
 from orderhouse.refresh.merge import apply_files, apply_sets
@@ -35,11 +35,12 @@ from orderhouse.storage.drafts import Draft
 from orderhouse.storage.workspace import stage
 from orderhouse.warehouse import Warehouse
 from orderhouse.workflows import qualification
-from orderhouse.workflows.concurrent_sessions import run_sessions
+from orderhouse.workflows.concurrent_sessions import run_sessions, serve_requests
 from orderhouse.workflows.provisioning import provision_through_files
 from orderhouse.workflows.query_suite import run_queries
 from orderhouse.workflows.random_parameters import Choices, draw_parameters
 from orderhouse.workflows.report_suite import run_reports
+from orderhouse.workflows.requests import read_requests
 
 PRINTED_ROWS = 200
 PARSERS = {DELIMITED: delimited.parse, INSERT: insert_script.parse}
@@ -218,7 +219,11 @@ def sessions(spark: SparkSession, args: Namespace) -> None:
     """Time several users' queries while refresh sets are being applied."""
     feed = spark.read.schema(REFRESH_FEED.ddl).parquet(args.feed)
     wh = Warehouse.open(spark, args.warehouse)
-    log = run_sessions(wh, feed, args.output, args.users, args.refreshes)
+    if args.requests:
+        requests = read_requests(spark.read.schema(SESSION_REQUESTS.ddl).parquet(args.requests))
+        log = serve_requests(wh, feed, args.output, requests)
+    else:
+        log = run_sessions(wh, feed, args.output, args.users, args.refreshes)
     _show(_saved(log, args.output, "log").drop("fingerprint"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderhouse.schema import BIGINT, INT, LINEITEM, ORDERS, TEXT, Field, Table
+from orderhouse.schema import BIGINT, DATE, DECIMAL, INT, LINEITEM, ORDERS, TEXT, Field, Table
 
 # Delivered text files, one row per line.
 LANDING_LINES = Table(
@@ -51,6 +51,24 @@ REFRESH_FEED = Table(
         *LINEITEM.fields[1:],
     ),
 )
+# What users ask. The columns from `day` on are parameters, and a null keeps the query's default.
+SESSION_REQUESTS = Table(
+    "session_requests",
+    key=("request_id",),
+    fields=(
+        Field("request_id", BIGINT),
+        *(Field(name, INT) for name in ("session_no", "query_no", "after_set")),
+        Field("day", DATE),
+        *(Field(name, TEXT) for name in ("region", "nation", "nation2", "segment", "type_text")),
+        *(Field(name, TEXT) for name in ("colour", "container", "brand", "brand2", "brand3")),
+        *(Field(name, INT) for name in ("quantity", "quantity2", "quantity3")),
+        Field("discount", DECIMAL),
+        *(Field(name, TEXT) for name in ("word1", "word2")),
+        Field("size", INT),
+        Field("sizes", "array<int>"),
+        *(Field(name, "array<string>") for name in ("modes", "codes")),
+    ),
+)
 
 
 def input_path(data_dir: str, table: Table) -> str:

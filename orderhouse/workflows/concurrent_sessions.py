@@ -1,14 +1,14 @@
-"""A trial in which several users query the warehouse while it is being refreshed."""
+"""Several users query the warehouse while it is being refreshed."""
 
 from __future__ import annotations
 
 import json
 import time
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import Future
 from functools import partial
 from random import Random
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,20 +21,16 @@ from orderhouse.refresh.merge import apply_sets
 from orderhouse.session import in_parallel
 from orderhouse.warehouse import Warehouse
 from orderhouse.workflows.random_parameters import Choices, draw_parameters
+from orderhouse.workflows.requests import Request
 
+# Further sessions wait for one of these to end.
+MOST_OPEN_SESSIONS = 64
 LOG_DDL = (
     "session_no int, position int, query_no int, parameters string, last_set int, "
-    "row_count bigint, fingerprint string, seconds double"
+    "row_count bigint, fingerprint string, seconds double, request_id bigint"
 )
 
 
-class State(NamedTuple):
-    """A published warehouse, and the last refresh set in it."""
-
-    warehouse: Warehouse
-    last_set: int | None
-
-
 def run_sessions(
     wh: Warehouse,
     feed: DataFrame,
@@ -44,47 +40,71 @@ def run_sessions(
     query_nos: Iterable[int] = QUERIES,
     seed: int = 0,
 ) -> DataFrame:
-    """Run the sessions side by side while the feed is applied in `folder`, and log every query.
+    """Draw the requests of some sessions, serve them, and log every query.
 
     Each session has its own order of queries and its own parameters. The feed's sets are published
     in `refreshes` instalments, and a session moves on to the next at evenly spaced points of its
-    run. A query so sees whole sets in both tables, and the trial gives the same answers each time.
+    run. The trial gives the same answers each time.
     """
-    wh, query_nos = wh.pinned(), sorted(query_nos)
-    sets = set_numbers(feed)
-    last_sets = sorted({sets[-1 - len(sets) * no // refreshes] for no in range(refreshes) if sets})
-    states = [Future() for _ in range(len(last_sets) + 1)]
-    states[0].set_result(State(wh, None))
-
-    def query(session_no: int) -> list[tuple]:
-        wh.spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"session_{session_no}")
+    wh, query_nos, sets = wh.pinned(), sorted(query_nos), set_numbers(feed)
+    last_sets = {sets[-1 - len(sets) * no // refreshes] for no in range(refreshes) if sets}
+    instalments, requests = [None, *sorted(last_sets)], []
+    for session_no in range(1, sessions + 1):
         random = Random(f"{seed} {session_no}")
-        choices = Choices.drawn_from(wh, f"{seed} {session_no}")
-        parameters, entries = draw_parameters(random, choices), []
+        drawn = draw_parameters(random, Choices.drawn_from(wh, f"{seed} {session_no}"))
         for index, query_no in enumerate(random.sample(query_nos, len(query_nos))):
-            state = states[index * len(states) // len(query_nos)].result()
-            started = time.monotonic()
-            answer = QUERIES[query_no](state.warehouse, **parameters[query_no])
-            digest = answer.agg(F.count("*"), fingerprint(answer.columns)).first()
-            asked = (query_no, json.dumps(parameters[query_no], default=str), state.last_set)
-            entries.append((session_no, index + 1, *asked, *digest, time.monotonic() - started))
-        return entries
-
-    refresh = partial(_publish_states, wh, feed, folder, last_sets, states[1:])
-    users = [refresh, *(partial(query, no) for no in range(1, sessions + 1))]
-    _, *logs = in_parallel(wh.spark, lambda user: user(), users, width=len(users))
+            seen = instalments[index * len(instalments) // len(query_nos)]
+            requests.append(Request(len(requests) + 1, session_no, query_no, seen, drawn[query_no]))
+    return serve_requests(wh, feed, folder, requests).drop("request_id")
+
+
+def serve_requests(
+    wh: Warehouse, feed: DataFrame, folder: str, requests: Sequence[Request]
+) -> DataFrame:
+    """Answer each session's requests in their order while the feed is applied in `folder`.
+
+    Sessions run side by side, and one waits only if its next request needs a state that is not yet
+    published. A query so sees whole sets in both tables, and may go back to an earlier state. Only
+    states that are asked for are published. The log has a row per request: the `last_set` of the
+    feed that it saw, and the size and fingerprint of its answer.
+    """
+    wh, sets, sessions = wh.pinned(), set_numbers(feed), defaultdict(list)
+    for request in requests:
+        sessions[request.session_no].append(request)
+    last_sets = {asked: _last_set(sets, asked) for asked in {one.after_set for one in requests}}
+    states = {last_set: Future() for last_set in sorted(set(last_sets.values()) - {None})}
+
+    def answer(position: int, request: Request) -> tuple:
+        last_set = last_sets[request.after_set]
+        state = wh if last_set is None else states[last_set].result()
+        started = time.monotonic()
+        rows = QUERIES[request.query_no](state, **request.parameters)
+        digest = rows.agg(F.count("*"), fingerprint(rows.columns)).first()
+        seconds = time.monotonic() - started
+        asked = (request.query_no, json.dumps(request.parameters, default=str), last_set)
+        return (request.session_no, position, *asked, *digest, seconds, request.request_id)
+
+    def serve(session_no: int) -> list[tuple]:
+        wh.spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"session_{session_no}")
+        return [answer(*numbered) for numbered in enumerate(sessions[session_no], start=1)]
+
+    refresh = partial(_publish_states, wh, feed, folder, states)
+    users = [refresh, *(partial(serve, session_no) for session_no in sorted(sessions))]
+    _, *logs = in_parallel(wh.spark, lambda user: user(), users, width=1 + MOST_OPEN_SESSIONS)
     return literal_rows(wh.spark, [entry for log in logs for entry in log], LOG_DDL)
 
 
+def _last_set(sets: Sequence[int], after_set: int | None) -> int | None:
+    return max((no for no in sets if after_set is not None and no <= after_set), default=None)
+
+
 def _publish_states(
-    wh: Warehouse, feed: DataFrame, folder: str, last_sets: Sequence[int], states: Sequence[Future]
+    wh: Warehouse, feed: DataFrame, folder: str, states: Mapping[int, Future]
 ) -> None:
     """Apply the instalments in turn. If one fails, the waiting sessions are released."""
     try:
-        for last_set, state in zip(last_sets, states):
-            published = apply_sets(wh, feed, folder, last_set=last_set)
-            applied = published.notes["applied_sets"]
-            state.set_result(State(wh.with_snapshot(published), applied[-1]))
+        for last_set, state in states.items():
+            state.set_result(wh.with_snapshot(apply_sets(wh, feed, folder, last_set=last_set)))
     finally:
-        for state in states:
+        for state in states.values():
             state.cancel()

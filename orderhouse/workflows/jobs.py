@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from orderhouse.audits.tolerance import classes_from_lists
 from orderhouse.generation.tables import Generator
 from orderhouse.generation.vocabulary import Vocabulary
-from orderhouse.inputs import NAMED_LISTS, REFRESH_FEED, read_input
+from orderhouse.inputs import NAMED_LISTS, REFRESH_FEED, SESSION_REQUESTS, read_input
 from orderhouse.plans.pricing import PRICING_GROUP, pricing_summary
 from orderhouse.sources.database import Database
 from orderhouse.storage.workspace import unique_name, work_folder
 from orderhouse.warehouse import Warehouse
-from orderhouse.workflows.concurrent_sessions import run_sessions
+from orderhouse.workflows.concurrent_sessions import run_sessions, serve_requests
 from orderhouse.workflows.provisioning import provision_through_files
 from orderhouse.workflows.qualification import qualify
 from orderhouse.workflows.query_suite import run_queries
 from orderhouse.workflows.refresh_cycle import run_refresh_cycle
 from orderhouse.workflows.report_suite import in_long_form, run_reports
+from orderhouse.workflows.requests import read_requests
 
 
 def run_query_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +56,10 @@ def run_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let three users run all 22 queries during refreshes, and log what each asked and saw."""
     wh, feed = Warehouse.from_folder(spark, data_dir), read_input(spark, data_dir, REFRESH_FEED)
     return run_sessions(wh, feed, work_folder(spark, "sessions")).drop("seconds")
+
+
+def replay_session_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the users' stored requests during refreshes, each on the state that it names."""
+    wh, feed = Warehouse.from_folder(spark, data_dir), read_input(spark, data_dir, REFRESH_FEED)
+    requests = read_requests(read_input(spark, data_dir, SESSION_REQUESTS))
+    return serve_requests(wh, feed, work_folder(spark, "sessions"), requests).drop("seconds")
