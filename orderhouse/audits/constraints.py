@@ -14,7 +14,7 @@ from orderhouse.audits.foreign_keys import names_parent
 from orderhouse.audits.primary_keys import repeated_keys, versions
 from orderhouse.functions.arithmetic import sum_or_zero
 from orderhouse.operators.frames import aggregate_each
-from orderhouse.operators.joins import join_summary
+from orderhouse.operators.joins import join_summary, join_summary_salted
 from orderhouse.operators.membership import join_few
 from orderhouse.operators.sizing import fits_broadcast, with_known_size
 from orderhouse.schema import FOREIGN_KEYS, TABLES, ForeignKey, Table
@@ -107,7 +107,7 @@ def _judge_rows(rows: DataFrame, table: Table, repeated: DataFrame | None) -> Da
         ),
     )
     settled = join_summary(contested, rivals, key).select(*table.columns, F.inline(shares))
-    uncontested = join_few(rows, repeated, key, "left_anti").withColumns(verdict)
+    uncontested = join_few(rows, repeated, key, "left_anti", salted=True).withColumns(verdict)
     return settled.where("copies > 0").unionByName(uncontested)
 
 
@@ -120,12 +120,14 @@ def _refuse_orphans(
     of `rows` alone. While few are missing, the wide rows are then checked without a shuffle.
     """
     key = list(link.parent.key)
-    lookup, is_orphan = parents.select(key), F.col(key[0]).isNull()
-    if not fits_broadcast(lookup):
+    lookup = parents.select(key)
+    if fits_broadcast(lookup):
+        marked = judged.join(lookup, names_parent(link), "left")
+        marked = marked.withColumn("is_orphan", F.col(key[0]).isNull())
+    else:
         missing = rows.select(*link.columns).toDF(*key).distinct().join(lookup, key, "left_anti")
-        lookup, is_orphan = with_known_size(missing, "missing_keys"), ~is_orphan
-    return (
-        judged.join(lookup, names_parent(link), "left")
-        .withColumn("reason", F.coalesce("reason", F.when(is_orphan, ORPHAN)))
-        .drop(*key)
-    )
+        missing = missing.toDF(*link.columns).withColumn("is_orphan", F.lit(True))
+        missing = with_known_size(missing, "missing_keys")
+        marked = join_summary_salted(judged, missing, link.columns, "left", rows)
+    reason = F.coalesce("reason", F.when(F.col("is_orphan"), ORPHAN))
+    return marked.withColumn("reason", reason).select(judged.columns)

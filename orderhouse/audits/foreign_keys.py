@@ -31,7 +31,7 @@ def orphan_rows(wh: Warehouse, link: ForeignKey) -> DataFrame:
     children = wh[link.child].dropna(subset=link.columns)
     named = children.groupBy(*link.columns).count()
     missing = stage(named.join(wh[link.parent], names_parent(link), "left_anti"), "missing_keys")
-    return join_few(children, missing, link.columns, "left_semi")
+    return join_few(children, missing, link.columns, "left_semi", salted=True)
 
 
 def audit_foreign_keys(wh: Warehouse) -> DataFrame:

@@ -50,7 +50,7 @@ def repeated_keys(wh: Warehouse) -> dict[Table, DataFrame]:
 
 def versions(rows: DataFrame, table: Table, keys: DataFrame) -> DataFrame:
     """The different rows that have one of the `keys`, each with its number of `copies`."""
-    sharing = join_few(rows, keys, table.key, "left_semi")
+    sharing = join_few(rows, keys, table.key, "left_semi", salted=True)
     return regroup(sharing, table.columns, F.count("*").alias("copies"))
 
 

@@ -48,7 +48,7 @@ def _offenders(wh: Warehouse, table: Table, repeated: dict) -> Iterator[DataFram
     faulty = rows.where(F.coalesce(*faults).isNotNull())
     yield faulty.select("*", F.inline(F.array_compact(F.array(*faults))))
     if table in repeated:
-        sharing = join_few(rows, repeated[table], table.key, "left_semi")
+        sharing = join_few(rows, repeated[table], table.key, "left_semi", salted=True)
         yield sharing.select("*", F.inline(F.array(_fault("repeated_key", "primary_key"))))
     for link in (link for link in FOREIGN_KEYS if link.child == table):
         fault = _fault("orphan", link.parent.name)

@@ -85,16 +85,37 @@ def join_salted(
     hot = [] if fits_broadcast(other) or fits_broadcast(source.rows) else source[key]
     if not hot:
         return rows.join(other, condition, how)
-    salts = max(FEWEST_SALTS, task_count(source.rows))
     is_hot = F.col(key).isNull() | F.col(key).isin(hot)
-    # Unlike a random number, a row's partition is the same when a lost task is run again.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    last_salt = F.when(F.col(other_key).isin(hot), salts - 1).otherwise(0)
-    repeated = other.withColumn("other_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    salt, other_salt = _salts(is_hot, F.col(other_key).isin(hot), source.rows)
+    repeated = other.withColumn("other_salt", other_salt)
     joined = rows.withColumn("salt", salt).join(repeated, [*condition, *on(salt="other_salt")], how)
     return joined.drop("salt", "other_salt")
 
 
+def join_summary_salted(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str, source: DataFrame
+) -> DataFrame:
+    """`join_summary`, with the keys salted that are hot in `source`, the table `rows` came from.
+
+    The key may have several columns, and nulls. `source` is sampled only if the join must shuffle.
+    """
+    hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+    sample = HotKeys(source.select(hashed.alias("hash")), "hash")
+    if fits_broadcast(summary) or not (hot := sample["hash"]):
+        return join_summary(rows, summary, key, how)
+    salt, other_salt = _salts(hashed.isin(hot), hashed.isin(hot), source)
+    rows, summary = rows.withColumn("salt", salt), summary.withColumn("salt", other_salt)
+    return join_summary(rows, summary, [*key, "salt"], how).drop("salt")
+
+
+def _salts(is_hot: Column, is_hot_partner: Column, source: DataFrame) -> tuple[Column, Column]:
+    """A row's one salt, and all the salts of its partner. Other than hot keys have only salt 0."""
+    salts = max(FEWEST_SALTS, task_count(source))
+    # Unlike a random number, a row's partition is the same when a lost task is run again.
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    return salt, F.explode(F.sequence(F.lit(0), F.when(is_hot_partner, salts - 1).otherwise(0)))
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

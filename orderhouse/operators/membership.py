@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderhouse.operators.joins import join_summary
+from orderhouse.operators.joins import join_summary, join_summary_salted
 from orderhouse.operators.sizing import fits_broadcast
 
 # The filter that every task gets has at most this many 64-bit words, which is 16 MB.
@@ -49,17 +49,21 @@ def _bit(hashed: Column, skipped: int) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), distance)
 
 
-def join_few(rows: DataFrame, few: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def join_few(
+    rows: DataFrame, few: DataFrame, key: Sequence[str], how: str, salted: bool = False
+) -> DataFrame:
     """Join `rows` to the stored table `few`, which has partners for a small share of them.
 
     `how` is inner, left, left_semi or left_anti, and a null key matches a null key. If `few` is too
-    large to broadcast, only the rows that `may_hold` lets through are shuffled.
+    large to broadcast, only the rows that `may_hold` lets through are shuffled. Ask for a `salted`
+    join where one key may have a flood of rows; that costs a sample of the key columns.
     """
     if fits_broadcast(few):
         return join_summary(rows, few, key, how)
     alike = few.select(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
     is_candidate = may_hold(alike, key)
-    joined = join_summary(rows.where(is_candidate), few, key, how)
+    join = partial(join_summary_salted, source=rows) if salted else join_summary
+    joined = join(rows.where(is_candidate), few, key, how)
     if how in ("inner", "left_semi"):
         return joined
     return rows.where(~is_candidate).unionByName(joined, allowMissingColumns=True)

@@ -37,7 +37,7 @@ def line_lifetimes(stored: DataFrame, feed: DataFrame, columns: list[str]) -> Da
         .select(*LINEITEM.key, *PRECEDENCE, *columns, next_delete.alias("removed_in"))
     )
     inserted = first_per_key(candidates, [*LINEITEM.key, "removed_in"], PRECEDENCE)
-    original = join_few(stored, deleted, ["l_orderkey"], "left").select(
+    original = join_few(stored, deleted, ["l_orderkey"], "left", salted=True).select(
         *columns, F.lit(BEFORE_ALL_SETS).alias("added_in"), first_delete.alias("removed_in")
     )
     return original.union(inserted.select(*columns, "set_no", "removed_in"))

@@ -102,7 +102,8 @@ def merged(
     inserted = first_per_key(candidates, table.key, PRECEDENCE).toDF(
         *table.columns, "source_set", "source_record"
     )
-    survivors = join_few(stored if rewritten is None else rewritten, deleted, order, "left_anti")
+    carried = stored if rewritten is None else rewritten
+    survivors = join_few(carried, deleted, order, "left_anti", salted=True)
     return survivors.unionByName(inserted, allowMissingColumns=True).select(inserted.columns)
 
 
@@ -130,7 +131,7 @@ def _write_next_tables(
 def split_by_keys(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, list[str]]:
     """The rows of the files that hold one of some keys, and the paths of all other files."""
     placed = stored.select(*keys.columns, F.col("_metadata.file_path").alias("file"))
-    hits = join_few(placed, keys, keys.columns, "left_semi")
+    hits = join_few(placed, keys, keys.columns, "left_semi", salted=True)
     hit = {urlsplit(uri).path for (uri,) in hits.select("file").distinct().collect()}
     touched, untouched = [], []
     for uri in sorted(stored.inputFiles()):

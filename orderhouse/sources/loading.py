@@ -209,7 +209,7 @@ def _repeats(rows: DataFrame, table: Table) -> DataFrame:
     origin = F.struct(*ORIGIN)
     keys = rows.select(*table.key, *ORIGIN, F.col("_metadata.file_name").alias("file"))
     repeated = stage(rows.groupBy(*table.key).count().where("count > 1"), "repeated_keys")
-    rivals = join_few(keys, repeated, table.key, "left_semi")
+    rivals = join_few(keys, repeated, table.key, "left_semi", salted=True)
     firsts = rivals.groupBy(*table.key).agg(F.min(origin).alias("first"))
     later = join_summary(rivals, firsts, table.key).where(origin > F.col("first"))
     return later.select(*ORIGIN, "file")

@@ -9,12 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderhouse.audits.business_rules import audit_line_rules
+from orderhouse.audits.constraints import enforce_constraints
+from orderhouse.inputs import REFRESH_FEED
 from orderhouse.operators.joins import HotKeys
 from orderhouse.plans import customers, fulfilment, pricing, sweeps, trade, variants
+from orderhouse.refresh.merge import last_deletes, merged
 from orderhouse.schema import LINEITEM
 from orderhouse.storage.workspace import stage
 from orderhouse.warehouse import Warehouse
-from tests.support import AS_IF_LARGE, in_any_order, physical_plan, settings
+from tests.support import AS_IF_LARGE, frame, in_any_order, physical_plan, settings
 
 SALTED = (
     trade.local_supplier_volume,
@@ -81,3 +84,27 @@ def test_the_lines_of_one_state_are_sampled_once(spark, small_dir, monkeypatch):
         for query in (*SALTED, pricing.discounted_revenue):
             query(wh)
     assert [rows.columns for rows in sampled].count(LINEITEM.columns) == 1
+
+
+def test_the_lines_of_a_flooded_order_are_salted_when_it_is_deleted(spark, flooded):
+    order = min(flooded.hot_keys(LINEITEM)["l_orderkey"])
+    delete = {"record_id": 1, "set_no": 1, "kind": "delete", "orderkey": order}
+    feed = frame(spark, REFRESH_FEED, [delete])
+
+    def lines_left(wh):
+        return merged(wh.lineitem, LINEITEM, feed, last_deletes(feed)).agg(F.count("*"))
+
+    assert re.search(r"hashpartitioning\(.*salt#", plan_as_if_large(spark, lines_left, flooded))
+
+
+def test_a_flood_of_orphans_is_refused_alike_without_broadcasts(spark, tiny_dir, tmp_path):
+    wh = Warehouse.from_folder(spark, tiny_dir)
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(5000)))
+    orphans = wh.lineitem.dropna().limit(1).withColumn("l_linenumber", numbers)
+    lines = wh.lineitem.union(orphans.withColumn("l_orderkey", F.lit(-5)))
+    wh = wh.replacing({LINEITEM: stage(lines, "flooded")})
+    expected = enforce_constraints(wh, f"{tmp_path}/small")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = enforce_constraints(wh, f"{tmp_path}/large")
+    for name in expected.tables:
+        assert in_any_order(found[name]) == in_any_order(expected[name])

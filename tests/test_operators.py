@@ -134,3 +134,17 @@ def test_a_join_to_a_few_keys_shuffles_little_and_loses_nothing(spark, how):
         joined = join_few(rows, few, ["key"], how)
     assert in_any_order(joined) == in_any_order(join_summary(rows, few, ["key"], how))
     assert 200 <= rows.where(may_hold(few, ["key"])).count() < 600
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_floods_of_one_of_a_few_keys_are_shared_among_tasks(spark, how):
+    flooded = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
+    rows = spark.range(0, 15_000, numPartitions=8).selectExpr(flooded, "1 AS line")
+    few = literal_rows(spark, [(7, 1, 1), (None, 1, 2), (10, 1, 3)], "key int, line int, more int")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": False}):
+        joined = join_few(rows, few, ["key", "line"], how, salted=True)
+        found = tuples(joined.select("*", F.spark_partition_id()))
+    expected = in_any_order(join_summary(rows, few, ["key", "line"], how))
+    assert in_any_order(row[:-1] for row in found) == expected
+    for key in (7, None):
+        assert how == "left_anti" or len({row[-1] for row in found if row[0] == key}) >= 4
