@@ -12,8 +12,9 @@ from orderhouse.llm.documents import WHITE_SPACE, WORD
 from orderhouse.llm.mixing.recipe import MixRecipe
 from orderhouse.llm.mixing.slots import fill_slots
 from orderhouse.operators.frames import with_computed_once
-from orderhouse.operators.joins import join_summary
+from orderhouse.operators.joins import HotKeys, join_salted, join_summary
 from orderhouse.operators.positions import rows_before
+from orderhouse.operators.sizing import task_count
 from orderhouse.storage.workspace import stage
 
 # Together these name a packed row, even if another row is equal to it.
@@ -37,6 +38,7 @@ class Mix:
         self.sources = stage(recipe.targets(per_source), "sources")
         self.slots = fill_slots(self.sources, recipe)
         self._packed = self._pack(sizes)
+        self._floods = HotKeys(sizes.select(_key(F.col("identity"))), "key")
 
     def taken(self) -> DataFrame:
         """Per row: `doc_id`, `size`, its source's `source_size` and `target`, and words `taken`."""
@@ -100,28 +102,41 @@ class Mix:
 
         Rows are summed up within piles, and the piles within their source. With as many piles as a
         pile has rows, no task sees more than the square root of all rows, however large a source.
+        Equal rows travel as bundles of that many `copies` at most, each to a pile of its own.
         """
-        pile = F.pmod("identity.lot", math.isqrt(sizes.count()) + 1).alias("number")
-        piled = sizes.withColumn("pile", F.struct("source", pile))
+        side = math.isqrt(sizes.count()) + 1
+        pile = ((F.pmod("identity.lot", side) + F.col("bundle")) % side).alias("number")
+        bundles = (
+            sizes.groupBy(*sizes.columns)
+            .agg(F.count("*").alias("copies"))
+            .withColumn("bundle", F.explode(F.expr(f"sequence(0, (copies - 1) div {side})")))
+            .withColumn("copies", F.least(F.col("copies") - F.col("bundle") * side, F.lit(side)))
+            .withColumn("pile", F.struct("source", pile))
+        )
         piles = (
-            piled.groupBy("source", "pile")
-            .agg(F.sum("size").alias("words"))
+            bundles.groupBy("source", "pile")
+            .agg(F.sum(F.col("size") * F.col("copies")).alias("words"))
             .withColumn("pile_start", rows_before(["source"], ["pile"], "words"))
             .transform(join_summary, self.sources, ["source"])
             .drop("source", "words")
         )
         seat = F.row_number().over(Window.partitionBy("pile").orderBy("identity"))
         return (
-            piled.join(piles, "pile")
+            bundles.repartition(task_count(sizes), "pile")
+            .join(piles, "pile")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
             .withColumn("seat", seat)
             .withColumn("start", F.col("pile_start") + rows_before(["pile"], ["seat"], "size"))
         )
 
     def _pieces(self, how: str) -> DataFrame:
-        """Join rows to the slots of their blocks: each takes `count` words from the `first` on."""
+        """Join rows to the slots of their blocks: each takes `count` words from the `first` on.
+
+        Any number of empty rows can start in one block, so they get their pile's negative number.
+        """
         length, start, end = self._recipe.block_words, F.col("start"), F.expr("start + size")
-        last_block = F.expr(f"(start + greatest(size, 1) - 1) div {length}")
-        blocks = F.sequence(F.expr(f"start div {length}"), last_block)
+        spanned = F.expr(f"sequence(start div {length}, (start + size - 1) div {length})")
+        blocks = F.when(F.col("size") > 0, spanned).otherwise(F.array(-1 - F.col("pile.number")))
         block_start = F.col("block") * length
         begin, stop = F.greatest(start, block_start), F.least(end, block_start + F.col("words"))
         count = F.when(F.col("words").isNotNull() & (stop > begin), stop - begin)
@@ -134,14 +149,19 @@ class Mix:
     def _passes(self) -> DataFrame:
         """Each original `row` with the `spans` that one epoch takes of it."""
         spans = F.sort_array(F.collect_list(F.struct("first", "count", "shard", "block")))
-        rows = self._docs.select(self._identity(), F.struct("*").alias("row"))
-        return (
+        rows = self._docs.select(_key(self._identity()), F.struct("*")).toDF("row_key", "row")
+        passes = (
             self._pieces("inner")
             .where("count IS NOT NULL")
-            .groupBy(*SEAT, "identity", "start", "size", "epoch")
+            .groupBy(*SEAT, _key(F.col("identity")), "start", "size", "epoch")
             .agg(spans.alias("spans"))
-            .join(rows.dropDuplicates(["identity"]), "identity")
         )
+        originals = rows.dropDuplicates(["row_key"])
+        return join_salted(passes, originals, "key", "row_key", source=self._floods)
+
+
+def _key(identity: Column) -> Column:
+    return identity.cast("string").alias("key")
 
 
 def _matches(pattern: str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import replace
 from random import Random
@@ -78,6 +79,22 @@ def test_reruns_agree_whatever_the_partitioning_and_seeds_differ(spark, rows):
     assert first == again != other
 
 
+def test_floods_of_equal_and_of_empty_rows_are_spread_and_all_counted(spark):
+    equal = [(0, "one two three", None, "a")] * 6000
+    empty = [(doc, None, None, "b") for doc in range(1, 6001)]
+    others = [(doc, f"word{doc}", None, "a") for doc in range(6001, 12_001)]
+    rows = [*equal, *empty, *others]
+    with settings(spark, NO_BROADCASTS):
+        mix = Mix(documents(spark, rows), MixRecipe([1], block_words=16))
+        taken, mixed = mix.taken(), mix.documents().select("doc_id", "text")
+        assert Counter(tuples(taken.select("size", "taken"))) == {(n, n): 6000 for n in (0, 1, 3)}
+        assert Counter(tuples(mixed)) == Counter(row[:2] for row in [*equal, *others])
+        assert re.search(r"hashpartitioning\(.*salt#", physical_plan(mixed))
+        pieces = mix._pieces("left").select("pile", "source_no", "block").collect()
+    assert max(Counter(piece.pile for piece in pieces).values()) < 400
+    assert max(Counter(piece[1:] for piece in pieces).values()) < 400
+
+
 def test_indexes_are_permuted_at_every_size(spark):
     sizes = literal_rows(spark, [(1,), (2,), (7,), (64,), (1000,)], "size bigint")
     indexes = F.sequence(F.lit(0), F.col("size") - 1)
