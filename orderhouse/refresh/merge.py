@@ -39,6 +39,9 @@ def apply_sets(
     only the files that hold a deleted key. A snapshot notes its `applied_sets`, and those are
     skipped, so the call can be repeated. Unusable records go to `quarantine_<snapshot number>`.
 
+    Rows that a set after `last_set` is going to delete are put in files of their own. That set
+    then drops whole files, so a feed that is applied in instalments copies the tables only once.
+
     An applied set that comes again with other records, as when one of its files was late, is
     refused. Apply the whole feed to `wh` in a new folder then, or use the stream, which takes them.
     """
@@ -47,7 +50,9 @@ def apply_sets(
     applied = latest.notes.get("applied_sets", []) if latest else []
     if first_set is not None:
         feed = feed.where(F.col("set_no") >= first_set)
+    due = None
     if last_set is not None:
+        due = _deletes_after(feed.where(~F.col("set_no").isin(applied)), last_set)
         feed = feed.where(F.col("set_no") <= last_set)
     digests, noted = set_digests(feed), dict(latest.notes.get("set_digests", ())) if latest else {}
     if changed := sorted(no for no, digest in digests.items() if noted.get(no, digest) != digest):
@@ -57,7 +62,7 @@ def apply_sets(
         return latest
     if applied and pending[0] < applied[-1]:
         raise ValueError(f"set {pending[0]} cannot follow set {applied[-1]}, which is applied")
-    written = _write_next_tables(wh, feed, snapshots, latest)
+    written = _write_next_tables(wh, feed, due, snapshots, latest)
     base = latest.notes.get("base") if latest else wh.location
     pairs = sorted(map(list, (noted | digests).items()))
     notes = {"base": base, "applied_sets": applied + pending, "set_digests": pairs}
@@ -76,26 +81,36 @@ def last_deletes(feed: DataFrame) -> DataFrame:
     return with_known_size(deleted, "deleted_keys")
 
 
+def _deletes_after(feed: DataFrame, last_set: int) -> DataFrame:
+    """Per `orderkey` that only sets after `last_set` delete, the first of them, as `due_in`."""
+    first = deletes(feed).groupBy("orderkey").agg(F.min("set_no").alias("due_in"))
+    return first.where(F.col("due_in") > last_set)
+
+
 def merged(
     stored: DataFrame,
     table: Table,
     feed: DataFrame,
     deleted: DataFrame,
     rewritten: DataFrame | None = None,
+    set_apart: DataFrame | None = None,
 ) -> DataFrame:
     """Orders or lines after all sets of a feed, given the feed's `last_deletes`.
 
     A stored row survives if its order is never deleted. Of the inserts after a key's last delete
     the first survives, unless a stored row is still in its way. Inserted rows tell their
     `source_set` and `source_record`. With `rewritten`, only that part of `stored` is carried over.
+    The stored rows of an `orderkey` in `set_apart` are left for the caller to carry over.
     """
     order = [table.key[0]]
     deleted = deleted.withColumnRenamed("orderkey", *order)
     is_free = F.coalesce(F.col("set_no") > F.col("deleted_in"), ~F.col("is_stored"))
+    offered = inserts(feed, table)
+    named = with_known_size(offered.select(*order).distinct(), "inserted_keys")
+    rivals = join_few(stored.select(*table.key), named, order, "left_semi", salted=True)
     candidates = (
-        inserts(feed, table)
-        .join(deleted, order, "left")
-        .transform(mark_present, stored, table.key, "is_stored")
+        offered.join(deleted, order, "left")
+        .transform(mark_present, rivals, table.key, "is_stored")
         .where(is_free)
         .select(*table.columns, *PRECEDENCE)
     )
@@ -103,31 +118,53 @@ def merged(
         *table.columns, "source_set", "source_record"
     )
     carried = stored if rewritten is None else rewritten
-    survivors = join_few(carried, deleted, order, "left_anti", salted=True)
+    dropped = deleted.select(*order)
+    if set_apart is not None:
+        dropped = dropped.union(set_apart.select("orderkey"))
+    survivors = join_few(carried, dropped, order, "left_anti", salted=True)
     return survivors.unionByName(inserted, allowMissingColumns=True).select(inserted.columns)
 
 
 def _write_next_tables(
-    wh: Warehouse, feed: DataFrame, snapshots: SnapshotFolder, latest: Snapshot | None
+    wh: Warehouse,
+    feed: DataFrame,
+    due: DataFrame | None,
+    snapshots: SnapshotFolder,
+    latest: Snapshot | None,
 ) -> dict[str, StoredTable]:
     deleted, earlier = last_deletes(feed), latest.tables if latest else {}
+    due = None if due is None or due.isEmpty() else with_known_size(due, "due_keys")
     unusable = feed.withColumn("reason", defect()).where(F.col("reason").isNotNull())
     tables = {f"quarantine_{latest.number + 1 if latest else 1}": unusable}
-    untouched: dict[str, list[str]] = {}
+    other_files: dict[str, list[str]] = {}
     for table in INSERT_KINDS:
         if table.name in earlier:
             stored = latest[table.name]
             keys = deleted.select(F.col("orderkey").alias(table.key[0]))
-            rewritten, untouched[table.name] = split_by_keys(stored, keys)
+            rewritten, untouched = split_by_keys(stored, keys)
         else:
-            stored = rewritten = wh[table]
-        tables[table.name] = merged(stored, table, feed, deleted, rewritten)
+            stored, rewritten, untouched = wh[table], wh[table], []
+        tables[table.name] = merged(stored, table, feed, deleted, rewritten, due)
+        apart = [] if due is None else _write_due_rows(rewritten, table, due, snapshots)
+        other_files[table.name] = untouched + apart
     written = snapshots.write(tables)
-    for name, files in untouched.items():
+    for name, files in other_files.items():
         written[name] = written[name]._replace(shared_files=tuple(files))
     return {**earlier, **written}
 
 
+def _write_due_rows(
+    rows: DataFrame, table: Table, due: DataFrame, snapshots: SnapshotFolder
+) -> list[str]:
+    """Write the rows that later sets delete, in separate files per set, and return their paths."""
+    order, path = [table.key[0]], snapshots.new_path(f"{table.name}_due")
+    keys = due.withColumnRenamed("orderkey", *order)
+    found = join_few(rows, keys, order, "inner", salted=True)
+    found.hint("rebalance", "due_in").write.partitionBy("due_in").parquet(path)
+    written = rows.sparkSession.read.schema(found.schema).parquet(path)
+    return sorted(unquote(uri) for uri in written.inputFiles())
+
+
 def split_by_keys(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, list[str]]:
     """The rows of the files that hold one of some keys, and the paths of all other files."""
     placed = stored.select(*keys.columns, F.col("_metadata.file_path").alias("file"))

@@ -23,6 +23,7 @@ from orderhouse.sources import insert_script
 from orderhouse.sources.database import Database
 from orderhouse.sources.lines import read_lines
 from orderhouse.sources.refresh_files import import_changes, read_set_lines
+from orderhouse.storage.workspace import stage
 from orderhouse.warehouse import Warehouse, table_path
 from orderhouse.workflows.provisioning import provision_directly
 from orderhouse.workflows.refresh_cycle import run_refresh_cycle
@@ -36,6 +37,7 @@ from tests.support import (
     stored_rows,
     text_lines,
     tuples,
+    warehouse,
 )
 
 
@@ -102,6 +104,53 @@ def test_a_later_refresh_rewrites_only_the_files_with_deleted_keys(spark, tmp_pa
     assert sorted(tuples(changed)) == [(1, -1), (9, 1)]
 
 
+@pytest.fixture
+def numbered(spark):
+    """Orders 0 to 59 with two lines each, in one file per table."""
+    lines = [{"l_orderkey": key, "l_linenumber": no} for key in range(60) for no in (1, 2)]
+    wh = warehouse(spark, orders=[{"o_orderkey": key} for key in range(60)], lineitem=lines)
+    return wh.replacing({t: stage(wh[t].coalesce(1), t.name) for t in (ORDERS, LINEITEM)})
+
+
+def change_feed(spark, *changes):
+    """Records of (set_no, kind, orderkey). A line is the first of its order."""
+    names = ("record_id", "set_no", "kind", "orderkey", "l_linenumber")
+    records = (dict(zip(names, (no, *change, 1))) for no, change in enumerate(changes))
+    return frame(spark, REFRESH_FEED, records).coalesce(1)
+
+
+@pytest.mark.parametrize("session_settings", [{}, AS_IF_LARGE])
+def test_instalments_write_each_stored_row_once(spark, numbered, tmp_path, session_settings):
+    deleted_in = {5: 1, 55: 1, 6: 2, 56: 2, 7: 3, 57: 3}
+    changes = [(set_no, "delete", key) for key, set_no in deleted_in.items()]
+    feed, folder = change_feed(spark, *changes, (3, "delete", 5)), str(tmp_path / "live state")
+    with settings(spark, session_settings):
+        published = {no: apply_sets(numbered, feed, folder, last_set=no) for no in (1, 2, 3)}
+    for table, per_order in ((ORDERS, 1), (LINEITEM, 2)):
+        for no, snapshot in published.items():
+            left = [(key,) for key in range(60) if deleted_in.get(key, 4) > no] * per_order
+            assert sorted(tuples(snapshot[table.name].select(table.key[0]))) == sorted(left)
+        files = tmp_path.glob(f"*/tables/{table.name}_*/**/*.parquet")
+        assert sum(len(stored_rows(path)) for path in files) == 58 * per_order
+
+
+def test_a_delete_takes_effect_only_if_its_set_still_has_it(spark, numbered, tmp_path):
+    first = (1, "delete", 1)
+    apply_sets(numbered, change_feed(spark, first, (2, "delete", 2)), str(tmp_path), last_set=1)
+    corrected = change_feed(spark, first, (2, "delete", 3), (2, "order", 2))
+    orders = apply_sets(numbered, corrected, str(tmp_path))[ORDERS.name]
+    expected = [(key, None) for key in range(60) if key not in (1, 3)]
+    assert in_any_order(orders.select("o_orderkey", "source_set")) == in_any_order(expected)
+
+
+def test_only_stored_keys_of_inserted_orders_are_shuffled(spark, numbered):
+    feed = change_feed(spark, (1, "line", 5), (1, "line", 99))
+    with settings(spark, AS_IF_LARGE):
+        lines = merged(numbered.lineitem, LINEITEM, feed, last_deletes(feed))
+        assert "xxhash64(l_orderkey" in physical_plan(lines)
+    assert tuples(lines.where("source_set = 1").select("l_orderkey")) == [(99,)]
+
+
 def test_applied_sets_are_skipped_and_earlier_ones_refused(wh, feed, tmp_path):
     published = apply_sets(wh, feed, str(tmp_path), first_set=2, last_set=3)
     assert published.notes["applied_sets"] == [2, 3]
