@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +18,33 @@ KEYS_PER_WORD = 4
 BITS_PER_KEY = 4
 
 
-def may_hold(keys: DataFrame, key: Sequence[str]) -> Column:
+class Extent(NamedTuple):
+    """How many keys there are, and a condition for the range of their leading column."""
+
+    key_count: int
+    in_range: Column
+
+
+def extent_of(keys: DataFrame, key: Sequence[str]) -> Extent:
+    """The extent of `keys`. A null counts as in range, so the condition itself is never null.
+
+    It is made of plain comparisons, by which a Parquet scan can skip row groups and pages.
+    """
+    leading = F.col(key[0])
+    count, least, greatest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+    if least is None:
+        return Extent(count, leading.isNull())
+    return Extent(count, leading.isNull() | leading.between(F.lit(least), F.lit(greatest)))
+
+
+def may_hold(keys: DataFrame, key: Sequence[str], extent: Extent | None = None) -> Column:
     """A condition on the columns `key` that holds for all rows of `keys`, and for few others.
 
     It combines the range of the leading column with a Bloom filter of bounded size. Too many keys
     make it less selective, never wrong. `keys` is read twice, so it should be a stored table.
+    Giving its `extent` saves one of the reads.
     """
-    leading = F.col(key[0])
-    count, least, greatest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+    count, in_range = extent or extent_of(keys, key)
     if count == 0:
         return F.lit(False)
     words = min(MOST_WORDS, count // KEYS_PER_WORD + 1)
@@ -39,7 +59,6 @@ def may_hold(keys: DataFrame, key: Sequence[str]) -> Column:
         .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
         .scalar()
     )
-    in_range = F.coalesce(leading.between(F.lit(least), F.lit(greatest)), F.lit(True))
     return in_range & (F.get(bits, word.cast("int")).bitwiseAND(mask) == mask)
 
 
@@ -56,13 +75,14 @@ def join_few(
 
     `how` is inner, left, left_semi or left_anti, and a null key matches a null key. If `few` is too
     large to broadcast, only the rows that `may_hold` lets through are shuffled. Ask for a `salted`
-    join where one key may have a flood of rows; that costs a sample of the key columns.
+    join where one key may have a flood of rows; that costs a sample of the keys in `few`'s range.
     """
     if fits_broadcast(few):
         return join_summary(rows, few, key, how)
     alike = few.select(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
-    is_candidate = may_hold(alike, key)
-    join = partial(join_summary_salted, source=rows) if salted else join_summary
+    extent = extent_of(alike, key)
+    is_candidate, in_range = may_hold(alike, key, extent), rows.where(extent.in_range)
+    join = partial(join_summary_salted, source=in_range) if salted else join_summary
     joined = join(rows.where(is_candidate), few, key, how)
     if how in ("inner", "left_semi"):
         return joined

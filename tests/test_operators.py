@@ -22,6 +22,7 @@ from orderhouse.operators.joins import (
 )
 from orderhouse.operators.membership import join_few, may_hold
 from orderhouse.operators.positions import renumber, with_positions
+from orderhouse.storage.workspace import stage
 from tests.support import AS_IF_LARGE, in_any_order, physical_plan, settings, tuples
 
 
@@ -136,6 +137,17 @@ def test_a_join_to_a_few_keys_shuffles_little_and_loses_nothing(spark, how):
     assert 200 <= rows.where(may_hold(few, ["key"])).count() < 600
 
 
+@pytest.mark.parametrize("wanted", [[], [None], [2], [None, 2, 2]])
+def test_null_and_repeated_keys_fall_on_one_side_of_a_range(spark, wanted):
+    keys = [(None,), (None,), (1,), (2,), (2,), (3,)]
+    rows = stage(literal_rows(spark, keys, "key bigint"), "rows")
+    few = literal_rows(spark, [(key,) for key in wanted], "key bigint")
+    with settings(spark, AS_IF_LARGE):
+        for how, is_wanted in (("left_semi", True), ("left_anti", False)):
+            expected = [row for row in keys if (row[0] in wanted) == is_wanted]
+            assert in_any_order(join_few(rows, few, ["key"], how)) == in_any_order(expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_floods_of_one_of_a_few_keys_are_shared_among_tasks(spark, how):
     flooded = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"

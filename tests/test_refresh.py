@@ -13,6 +13,7 @@ from orderhouse.generation.scale import Scale
 from orderhouse.generation.tables import Generator
 from orderhouse.inputs import REFRESH_FEED, input_path, read_input
 from orderhouse.operators.differences import differing_rows
+from orderhouse.operators.joins import HotKeys
 from orderhouse.refresh.accounts import account_for_deletes, account_for_inserts
 from orderhouse.refresh.feed import feed_from_files
 from orderhouse.refresh.history import pricing_summary_per_set
@@ -151,6 +152,30 @@ def test_only_stored_keys_of_inserted_orders_are_shuffled(spark, numbered):
     assert tuples(lines.where("source_set = 1").select("l_orderkey")) == [(99,)]
 
 
+def test_stored_lines_are_searched_only_in_the_range_of_the_changes(spark, numbered, monkeypatch):
+    sampled, sample = [], HotKeys._sample
+    monkeypatch.setattr(HotKeys, "_sample", lambda hot: sampled.append(hot.rows) or sample(hot))
+    feed = change_feed(spark, (1, "line", 50), (1, "line", 99), (1, "delete", 7), (1, "delete", 9))
+    with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": 1000}):
+        lines = merged(numbered.lineitem, LINEITEM, feed, last_deletes(feed))
+        plans = [physical_plan(lines), "".join(map(physical_plan, sampled))]
+    for least, greatest in ((50, 99), (7, 9)):
+        at_scan = f"GreaterThanOrEqual(l_orderkey,{least}),LessThanOrEqual(l_orderkey,{greatest})"
+        assert all(at_scan in plan for plan in plans)
+    assert lines.count() == 117
+
+
+@pytest.mark.parametrize("session_settings", [{}, AS_IF_LARGE])
+def test_only_a_stored_row_with_the_whole_key_blocks_an_insert(spark, session_settings):
+    keys = [(5, 1)] * 300 + [(6, no) for no in range(2, 300)] + [(7, None), (None, 1), (8, 1)]
+    stored = frame(spark, LINEITEM, (dict(zip(LINEITEM.key, key)) for key in keys))
+    feed = change_feed(spark, *((1, "line", order) for order in (5, 6, 6, 7, None, 9)))
+    with settings(spark, session_settings):
+        lines = merged(stage(stored, "lines"), LINEITEM, feed, last_deletes(feed))
+        found = in_any_order(lines.select(*LINEITEM.key))
+    assert found == in_any_order([*keys, (6, 1), (7, 1), (None, 1), (9, 1)])
+
+
 def test_applied_sets_are_skipped_and_earlier_ones_refused(wh, feed, tmp_path):
     published = apply_sets(wh, feed, str(tmp_path), first_set=2, last_set=3)
     assert published.notes["applied_sets"] == [2, 3]
