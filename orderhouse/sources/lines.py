@@ -26,6 +26,8 @@ MALFORMED = "malformed line"
 UNWRITABLE = "reserved character in text"
 HEADER_FILE = "header.txt"
 
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+
 
 @dataclass(frozen=True)
 class Export:
@@ -49,8 +51,8 @@ def read_lines(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     """The numbered lines of the files in `folder` whose names start with `prefix`.
 
     A subfolder of part files, as the writers here make them, counts as one file with the name of
-    the subfolder. Large files are read in parallel splits. The lines are staged, because the
-    splits change with the number of executors and the numbering depends on them.
+    the subfolder. Large files are read in parallel splits. Only an offset per split is staged, so
+    the files must stay as they are while the lines are in use.
     """
     root = Folder(spark, folder)
     if not root.has(""):
@@ -58,14 +60,7 @@ def read_lines(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     paths = [root / name for name in root.names() if name.startswith(prefix)]
     if not paths:
         return literal_rows(spark, [], LANDING_LINES.ddl)
-    split = ["path", "start"]
-    scanned = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("id"),
-        F.col("value").alias("line"),
-    )
-    landed = stage(scanned, "lines")
+    split, landed = ["path", "start"], _scan_in_fixed_splits(spark, paths)
     offset = rows_before(["file_name"], split, "lines") + 1 - F.col("first_id")
     splits = (
         landed.groupBy(*split)
@@ -78,6 +73,25 @@ def read_lines(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     )
 
 
+def _scan_in_fixed_splits(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each `line` with the `path` and `start` of its split, and an `id` that every scan repeats.
+
+    Spark cuts files anew for each query, by the settings of the session that opened them and by the
+    number of executors. So they are opened in a copy of the session, in which both are held fixed.
+    """
+    fixed = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    if fixed.conf.get(_FEWEST_SPLITS, None) is None:
+        fixed.conf.set(_FEWEST_SPLITS, spark._jsparkSession.leafNodeDefaultParallelism())
+    scanned = fixed.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("id"),
+        F.col("value").alias("line"),
+    )
+    # A union belongs to the session of its first part, so the caller's session runs the scan.
+    return literal_rows(spark, [], scanned.schema.toDDL()).limit(0).union(scanned)
+
+
 def _name_inside(root: Folder, uri: Column) -> Column:
     depth = urlsplit(root.path, allow_fragments=False).path.rstrip("/").count("/")
     inside = F.regexp_replace(F.parse_url(uri, F.lit("PATH")), rf"^(/[^/]*){{{depth}}}/", "")

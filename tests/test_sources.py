@@ -61,6 +61,27 @@ def test_lines_are_numbered_across_splits_and_part_files(spark, tmp_path):
     )
 
 
+def test_lines_come_straight_from_their_files(spark, tmp_path):
+    files = {"t.tbl.1": ["a", "", "a"], "t.tbl.2": [], "t.tbl.3": [""]}
+    lines = read_lines(spark, text_folder(tmp_path, files))
+    assert lines.sparkSession is spark
+    assert physical_plan(lines).count("FileScan text") == 1
+    assert sorted(tuples(lines)) == [
+        (name, no, line) for name, held in files.items() for no, line in enumerate(held, start=1)
+    ]
+
+
+@pytest.mark.parametrize(("slots_before", "slots_after"), [(2, 13), (13, 2)])
+def test_line_numbers_outlast_a_change_of_cluster_size(spark, tmp_path, slots_before, slots_after):
+    files = {f"t.tbl.{size}": [str(no) for no in range(1, size + 1)] for size in (3, 40, 41, 900)}
+    slots = "spark.sql.leafNodeDefaultParallelism"
+    with settings(spark, {"spark.sql.files.openCostInBytes": 10, slots: slots_before}):
+        lines = read_lines(spark, text_folder(tmp_path, files))
+        with settings(spark, {slots: slots_after}):
+            found = sorted(tuples(lines))
+    assert found == [(name, int(line), line) for name, held in files.items() for line in held]
+
+
 def test_a_bad_delimited_line_names_its_first_fault(spark):
     expected = {
         "1|N|2|text|": None,
