@@ -191,7 +191,11 @@ def _write_table(lines: DataFrame, parse: Parser, table: Table, path: str) -> Wr
     """
     spark, parsed = lines.sparkSession, without_good_text(parse(lines, table))
     written, reader = write_apart(parsed, path), spark.read.schema(parsed.schema)
-    repeats = stage(_repeats(reader.parquet(written.accepted), table), "repeated_lines")
+    rows = reader.parquet(written.accepted)
+    repeated = stage(rows.groupBy(*table.key).count().where("count > 1"), "repeated_keys")
+    if repeated.isEmpty():
+        return written
+    repeats = stage(_repeats(rows, repeated, table), "repeated_lines")
     files = [name for (name,) in repeats.select("file").distinct().collect()]
     if files:
         marked = lines.withColumn("reason", F.lit(REPEATED_KEY))
@@ -204,11 +208,10 @@ def _write_table(lines: DataFrame, parse: Parser, table: Table, path: str) -> Wr
     return written
 
 
-def _repeats(rows: DataFrame, table: Table) -> DataFrame:
-    """The origin and the Parquet `file` of each stored row whose key an earlier line has."""
+def _repeats(rows: DataFrame, repeated: DataFrame, table: Table) -> DataFrame:
+    """The origin and the Parquet `file` of all but the first stored row of each `repeated` key."""
     origin = F.struct(*ORIGIN)
     keys = rows.select(*table.key, *ORIGIN, F.col("_metadata.file_name").alias("file"))
-    repeated = stage(rows.groupBy(*table.key).count().where("count > 1"), "repeated_keys")
     rivals = join_few(keys, repeated, table.key, "left_semi", salted=True)
     firsts = rivals.groupBy(*table.key).agg(F.min(origin).alias("first"))
     later = join_summary(rivals, firsts, table.key).where(origin > F.col("first"))

@@ -151,6 +151,20 @@ def test_a_load_replaces_all_tables_and_keeps_the_first_line_of_a_key(spark, tmp
     ]
 
 
+def test_only_tables_with_a_repeated_key_are_searched_again(spark, tmp_path, database, monkeypatch):
+    searched, repeats = [], loading._repeats
+    monkeypatch.setattr(loading, "_repeats", lambda *args: searched.append(args) or repeats(*args))
+    files = {"region.tbl": ["1|R|c|"] * 2, "nation.tbl": ["1|N|1|c|", "|N|1|c|", "|N|1|c|", ""]}
+    loaded = loading.load_folder(spark, text_folder(tmp_path, files), database.name)
+
+    assert [table for *_, table in searched] == [REGION]
+    report = loaded.report().where("lines_read > 0")
+    assert sorted(tuples(report.select("table_name", "rejected", "repeated", "row_count"))) == [
+        ("nation", 3, 0, 1),
+        ("region", 0, 1, 1),
+    ]
+
+
 def test_a_failed_load_leaves_the_earlier_tables(spark, tmp_path, database):
     files = loading.delivery_in(spark, text_folder(tmp_path, {"region.tbl": ["1|old|c|"]}))
     loading.load(files, database)
