Shuffle streamed lines once unless their order is hot

Symptom: stream_pricing_summary shuffled 133 MB for 0.06 GB of order lines.
Evidence: Every line went through two stateful deduplications, each with a shuffle of its own (63 and 64 MB). The first only guards against floods of one line, and dropped 2,790 of 2,023,295 rows.
Fix: A run that catches up samples the order keys of its backlog, and only hot or null orders take the first step. All lines still pass the final deduplication, so the sample cannot change the result. A stream without a backlog keeps both steps for every line.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 770 -> 624 s, shuffle 1.43 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.23 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3315 -> 1967 s, shuffle 7.98 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.39 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 839 -> 530 s, shuffle 1.43 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.23 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -44,7 +44,8 @@ def stream_pricing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly pricing summary after all order lines have streamed in."""
     lines = read_stream(spark, table_path(data_dir, LINEITEM), LINEITEM)
     folder = work_folder(spark, "streamed_summary")
-    catch_up(maintain_summary(lines, folder))
+    backlog = Warehouse.from_folder(spark, data_dir).lineitem
+    catch_up(maintain_summary(lines, folder, backlog=backlog))
     return current_summary(spark, folder)
 
 

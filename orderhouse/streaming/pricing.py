@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderhouse.functions.arithmetic import charge, exact_sum, revenue
 from orderhouse.operators.frames import literal_rows
+from orderhouse.operators.joins import HotKeys
 from orderhouse.plans.pricing import PRICING_GROUP, shipped_by
 from orderhouse.schema import LINEITEM
 from orderhouse.storage.snapshots import Snapshot, SnapshotFolder, StoredTable
@@ -21,21 +22,30 @@ SUMMARY_DDL = (
 )
 
 
-def maintain_summary(lines: DataFrame, folder: str, days_back: int = 90) -> DataStreamWriter:
+def maintain_summary(
+    lines: DataFrame, folder: str, days_back: int = 90, backlog: DataFrame | None = None
+) -> DataStreamWriter:
     """Keep the summary in `folder` current. Copies of a line count once, however late they come.
 
     The stream's state knows every line seen. Copies are first dropped within each of several lanes,
     so that a flood of one line does not land in one task.
+
+    A run that only catches up can give the waiting lines as the table `backlog`. Just the orders
+    that are hot in it then take the lanes, and all others are shuffled and remembered once instead
+    of twice. The result is the same. Give a backlog to every run on a folder, or to none.
     """
     line = [*LINEITEM.key, *GROUP, "l_quantity", "l_extendedprice", "l_discount", "l_tax"]
-    new_lines = (
+    shipped = (
         lines.where(shipped_by(days_back))
         .withColumn("ship_month", F.trunc("l_shipdate", "month"))
-        .select(*line, (F.spark_partition_id() % LANES).alias("lane"))
-        .dropDuplicates()
-        .dropDuplicates(line)
+        .select(*line)
     )
-    return publishing(new_lines, folder, _add_batch)
+    if backlog is None:
+        thinned = _once_per_lane(shipped)
+    else:
+        is_hot = _of_hot_order(backlog)
+        thinned = shipped.where(~is_hot).unionByName(_once_per_lane(shipped.where(is_hot)))
+    return publishing(thinned.dropDuplicates(line), folder, _add_batch)
 
 
 def current_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +54,17 @@ def current_summary(spark: SparkSession, folder: str) -> DataFrame:
     return latest["summary"] if latest else literal_rows(spark, [], SUMMARY_DDL)
 
 
+def _of_hot_order(backlog: DataFrame) -> Column:
+    """Whether a line has no order, or one that stands out in `backlog`; never null."""
+    order = "l_orderkey"
+    hot = [key for key in HotKeys(backlog, order)[order] if key is not None]
+    return F.col(order).isNull() | F.col(order).isin(hot)
+
+
+def _once_per_lane(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("lane", F.spark_partition_id() % LANES).dropDuplicates().drop("lane")
+
+
 def _add_batch(
     batch: DataFrame, latest: Snapshot | None, snapshots: SnapshotFolder
 ) -> dict[str, StoredTable]:

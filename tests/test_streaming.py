@@ -21,7 +21,7 @@ from orderhouse.streaming.orders import current_orders, maintain_orders
 from orderhouse.streaming.pricing import current_summary, maintain_summary
 from orderhouse.streaming.running import STATE_ON_DISK, catch_up, read_stream
 from orderhouse.warehouse import Warehouse, table_path
-from tests.support import arrow_table, in_any_order
+from tests.support import arrow_table, frame, in_any_order
 
 DELIVERIES = ([0, 1], [2], [], [3])
 
@@ -87,6 +87,32 @@ def test_copies_of_a_line_count_once_across_batches(spark, hostile_dir, tmp_path
     assert all(spark.conf.get(name, None) is None for name in STATE_ON_DISK)
 
 
+def test_only_hot_orders_take_the_lanes_and_every_line_counts_once(spark, tmp_path):
+    inbox, folder = tmp_path / "in", str(tmp_path / "out")
+    inbox.mkdir()
+
+    def deliver(name, lines):
+        """Catch up with (order, line number, quantity) rows, and tell what each state gained."""
+        columns = ("l_shipdate", *LINEITEM.key, "l_quantity")
+        rows = [dict(zip(columns, ("1995-01-02", *line))) for line in lines]
+        pq.write_table(arrow_table(LINEITEM, rows), inbox / f"{name}.parquet")
+        stream = read_stream(spark, str(inbox), LINEITEM)
+        writer = maintain_summary(stream, folder, backlog=frame(spark, LINEITEM, rows))
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return sorted(state.numRowsUpdated for state in query.lastProgress.stateOperators)
+
+    plain = [(order, 1, 1) for order in range(500)]
+    odd = [(3, None, 1), (3, None, 1), (4, 1, 2), (5, 1, None)]
+    floods = [(7, 1, 1), (None, 1, 1)] * 5000
+    assert deliver("empty", []) == [0, 0]
+    assert deliver("plain", plain + odd) == [0, 503]
+    assert deliver("flooded", plain + floods) == [1, 2]
+    assert deliver("late", [*odd, *floods[:2], (600, 1, 1)]) == [0, 1]
+    totals = current_summary(spark, folder).select("count_order", "sum_qty")
+    assert in_any_order(totals) == [(505, 505)]
+
+
 def test_streamed_orders_equal_those_of_the_batch_refresh(
     spark, hostile_dir, tmp_path, with_crashes, monkeypatch
 ):
